@@ -1,0 +1 @@
+"""Building blocks that stay parallel when one key holds a large share of the rows."""

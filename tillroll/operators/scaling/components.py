@@ -1,0 +1,46 @@
+"""Connected components by alternating star contractions.
+
+The method is that of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It
+needs a number of passes that is logarithmic in practice, even for long chains, and the number
+of links never grows.
+"""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.operators.scaling.joins import Lookup, join_lookup
+from tillroll.sources.scratch import materialize
+
+
+def connected_components(links: DataFrame) -> DataFrame:
+    """Map each ``node`` of the links (``a``, ``b``) to the least node of its ``component``."""
+    links = materialize(_pointing_down(links.select("a", "b")))
+    while True:
+        both_ways = links.selectExpr("stack(2, high, low, low, high) AS (node, neighbour)")
+        nodes = Lookup.of(
+            both_ways.groupBy("node").agg(
+                F.expr("least(node, min(neighbour)) AS component"),
+                F.expr("min(neighbour) < node AND count(*) > 1 AS unsettled"),
+            )
+        )
+        if nodes.rows.where("unsettled").isEmpty():
+            return nodes.rows.select("node", "component")
+        larger = join_lookup(both_ways.where("neighbour > node"), nodes, ["node"])
+        links = materialize(_small_star(_pointing_down(larger.select("neighbour", "component"))))
+
+
+def _pointing_down(pairs: DataFrame) -> DataFrame:
+    """Each link once, as (``high``, ``low``)."""
+    return (
+        pairs.toDF("a", "b")
+        .where("a != b")
+        .selectExpr("greatest(a, b) AS high", "least(a, b) AS low")
+        .distinct()
+    )
+
+
+def _small_star(links: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the least of them."""
+    least = links.groupBy("high").agg(F.min("low").alias("least"))
+    relinked = links.join(least, "high").selectExpr("if(low = least, high, low)", "least")
+    return _pointing_down(relinked)

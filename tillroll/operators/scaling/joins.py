@@ -1,0 +1,86 @@
+"""Joins of many rows to a lookup whose size is not known in advance."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+
+from tillroll.sources.scratch import materialize_measured
+
+# The session setting that holds the most bytes a lookup may have to be broadcast.
+BROADCAST_LIMIT_SETTING = "spark.tillroll.broadcastLimitBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+
+# A key is salted if it holds more than one part in this many of the rows.
+_SALT_PARTS = 1000
+_BYTES_PER_FIELD = 16
+
+
+@dataclass(frozen=True)
+class Lookup:
+    """Stored rows with their measured size, ready to be joined any number of times."""
+
+    rows: DataFrame
+    row_count: int
+    size_bytes: int
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Lookup":
+        """Compute, store and measure the rows in one pass."""
+        stored, measured = materialize_measured(
+            rows, row_count=F.count("*"), size_bytes=F.sum(_row_bytes(rows.schema))
+        )
+        return cls(stored, measured["row_count"], measured["size_bytes"] or 0)
+
+    @property
+    def is_small(self) -> bool:
+        """Whether the rows are few enough to hold in the memory of every executor."""
+        settings = self.rows.sparkSession.conf
+        limit = settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
+        return self.size_bytes <= int(limit)
+
+    def hinted(self) -> DataFrame:
+        """The rows, marked for broadcast if they are small; for joins without hot keys."""
+        return F.broadcast(self.rows) if self.is_small else self.rows
+
+
+def join_lookup(
+    rows: DataFrame, lookup: DataFrame | Lookup, on: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """An inner, left, semi or anti join in which ``rows`` may have hot keys.
+
+    A small lookup is broadcast, so ``rows`` is not shuffled at all. Otherwise both sides are
+    shuffled, and each hot key is spread over a number of salts that follows its share.
+    """
+    if isinstance(lookup, DataFrame):
+        lookup = Lookup.of(lookup)
+    salts = {} if lookup.is_small else _salts_per_hot_key(rows, on)
+    if not salts:
+        return rows.join(lookup.hinted(), list(on), how)
+    salt_count = F.when(F.xxhash64(*on).isin(*salts), max(salts.values())).otherwise(1)
+    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
+    copies = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    return salted_rows.join(copies, [*on, "_salt"], how).drop("_salt")
+
+
+def _salts_per_hot_key(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+    """How many parts each hot key should be cut into, by key hash; from a fixed-size sketch."""
+    frequent, total = (
+        rows.select(F.xxhash64(*on).alias("key_hash"))
+        .selectExpr(f"approx_top_k(key_hash, {_SALT_PARTS})", "count(*)")
+        .first()
+    )
+    parts = {key_hash: count * _SALT_PARTS // total for key_hash, count in frequent}
+    return {key_hash: count for key_hash, count in parts.items() if count > 1}
+
+
+def _row_bytes(schema: StructType) -> Column:
+    size = F.lit(_BYTES_PER_FIELD * (len(schema) + 1)).cast("long")
+    for field in schema:
+        if isinstance(field.dataType, (StringType, BinaryType)):
+            size += F.zeroifnull(F.octet_length(field.name))
+        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
+            size += 2 * F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    return size

@@ -1,0 +1,118 @@
+"""Ranks, running totals and exact quantiles that never sort a whole group in one task.
+
+A group is cut into blocks that follow its order. Windows run inside the blocks, and only one
+total per block is carried from block to block.
+"""
+
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+_BLOCKS_PER_FACTOR_OF_E = 128
+
+
+def rows_before(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows before the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, -1)
+
+
+def rows_so_far(window: WindowSpec) -> WindowSpec:
+    """The frame of all rows up to and including the current one."""
+    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+
+
+def top_per_group(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int, rank: str
+) -> DataFrame:
+    """The first ``count`` rows of each group, numbered from 1 in the column ``rank``.
+
+    Spark applies such a limit in each task before it shuffles, so large groups are no burden.
+    """
+    position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+    return rows.withColumn(rank, position).where(F.col(rank) <= count)
+
+
+def with_totals_before(
+    rows: DataFrame,
+    groups: Sequence[str],
+    block: Column,
+    order: Column | str,
+    amounts: Sequence[str],
+) -> DataFrame:
+    """Add ``<amount>_before``, the sum over the group's earlier rows, and ``<amount>_in_group``.
+
+    ``order`` must be unique within a group, and ``block`` must never fall as it rises.
+    """
+    keys = [*groups, "_block"]
+    blocked = rows.withColumn("_block", block)
+    whole_group = Window.partitionBy(*groups)
+    earlier_blocks = rows_before(whole_group.orderBy("_block"))
+    earlier_in_block = rows_before(Window.partitionBy(*keys).orderBy(order))
+    offsets = (
+        blocked.groupBy(*keys)
+        .agg(*(F.sum(name).alias(name) for name in amounts))
+        .select(
+            *keys,
+            *(F.sum(name).over(earlier_blocks).alias(f"{name}_before") for name in amounts),
+            *(F.sum(name).over(whole_group).alias(f"{name}_in_group") for name in amounts),
+        )
+    )
+    totals = {
+        f"{name}_before": F.zeroifnull(f"{name}_before")
+        + F.zeroifnull(F.sum(name).over(earlier_in_block))
+        for name in amounts
+    }
+    return blocked.join(offsets, keys).withColumns(totals).drop("_block")
+
+
+def ranked_values(
+    rows: DataFrame, groups: Sequence[str], value: str, descending: bool = False
+) -> DataFrame:
+    """One row per group and distinct number, with ``rows``, ``rows_before`` and ``rows_in_group``.
+
+    Equal values are counted before the shuffle. Blocks are logarithmic, so there are few of them
+    and each spans under one percent of its values' magnitude, whatever the distribution.
+    """
+    order = -F.col(value) if descending else F.col(value)
+    block = F.floor(F.signum(order) * F.log1p(F.abs(order)) * _BLOCKS_PER_FACTOR_OF_E)
+    counts = rows.groupBy(*groups, value).agg(F.count("*").alias("rows"))
+    return with_totals_before(counts, groups, block, order, ["rows"])
+
+
+def exact_quantiles(
+    rows: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, Fraction]
+) -> DataFrame:
+    """Per group and named share, the smallest value that this share of the rows do not exceed."""
+    covered = F.col("rows_before") + F.col("rows")
+    return (
+        ranked_values(rows, groups, value)
+        .groupBy(*groups)
+        .agg(
+            *(
+                F.min(
+                    F.when(
+                        covered * share.denominator >= F.col("rows_in_group") * share.numerator,
+                        F.col(value),
+                    )
+                ).alias(name)
+                for name, share in shares.items()
+            )
+        )
+    )
+
+
+def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Cut the rows, taken in the given order, into slices of similar size, numbered in ``slice``.
+
+    A window over a key and its slice stays small however many rows the key has. Rows that are
+    equal in all of ``order`` may be parted too. The cuts differ from run to run, so the result
+    must be read only once, or be materialized first.
+    """
+    return (
+        rows.withColumn("_source_partition", F.spark_partition_id())
+        .repartitionByRange(*order, "_source_partition")
+        .withColumn("slice", F.spark_partition_id())
+        .drop("_source_partition")
+    )

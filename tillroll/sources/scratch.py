@@ -1,0 +1,67 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+A written result outlives the executors that computed it, ends the lineage of iterative jobs and
+gives the optimizer its true size. Each application makes a folder of its own there, which goes
+when the application ends.
+"""
+
+import tempfile
+from threading import Lock
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+
+from tillroll.sources.storage import OwnPath, Storage
+
+_PREFIX = "tillroll-scratch"
+_application_folders: dict[tuple[str, str], str] = {}
+_application_folders_lock = Lock()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> str:
+    """A new path for this application, which every executor can reach."""
+    with _application_folders_lock:
+        shared = _shared_folder(spark)
+        key = (spark.sparkContext.applicationId, shared)
+        if key not in _application_folders:
+            storage = Storage(spark)
+            folder = OwnPath(storage, storage.qualified(shared), _PREFIX)
+            storage.make_folder(folder.path)
+            folder.remove_at_exit()
+            _application_folders[key] = folder.path
+    return f"{_application_folders[key]}/{purpose}-{uuid4().hex}"
+
+
+def is_scratch(path: str) -> bool:
+    """Whether the path lies in some application's scratch folder."""
+    return f"/{_PREFIX}-" in path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once, and return a frame that reads the stored copy."""
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def materialize_measured(
+    rows: DataFrame, **aggregates: Column
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Like `materialize`, and also returns named aggregates taken during the same pass."""
+    observation = Observation()
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    stored = materialize(rows.observe(observation, *named))
+    return stored, observation.get
+
+
+def _shared_folder(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if context.master.split("[")[0] != "local":
+        raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+    return context.getCheckpointDir()

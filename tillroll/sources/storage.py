@@ -1,0 +1,151 @@
+"""Small file operations on any file system that Spark can reach, through Hadoop's client."""
+
+import re
+from collections.abc import Iterator
+from contextlib import closing
+from dataclasses import dataclass
+from posixpath import basename, dirname
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
+
+def is_glob(path: str) -> bool:
+    """Whether the path holds a character that has a meaning in a glob."""
+    return _GLOB_CHARACTER.search(path) is not None
+
+
+def escape_glob(path: str) -> str:
+    """The path as a glob that matches only itself; Spark's readers take every path as a glob."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
+
+
+@dataclass(frozen=True)
+class Entry:
+    """A file or folder, with its full path and its time of change in epoch milliseconds."""
+
+    path: str
+    is_folder: bool
+    size: int
+    modified: int
+
+    @property
+    def name(self) -> str:
+        return basename(self.path)
+
+    @property
+    def is_hidden(self) -> bool:
+        """Whether Spark's readers pass over the entry."""
+        return self.name.startswith(("_", "."))
+
+
+class Storage:
+    """Lists, reads, writes and moves files by path or URI."""
+
+    def __init__(self, spark: SparkSession):
+        self._jvm = spark.sparkContext._jvm
+        self._settings = spark.sparkContext._jsc.hadoopConfiguration()
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+
+    def qualified(self, path: str) -> str:
+        """The path with its scheme and authority, as listings give it."""
+        system, target = self._resolve(path)
+        return system.makeQualified(target).toString()
+
+    def uri(self, path: str) -> str:
+        """A qualified path in the encoded form of Spark's ``_metadata.file_path``."""
+        return self._path(path).toUri().toString()
+
+    def exists(self, path: str) -> bool:
+        system, target = self._resolve(path)
+        return system.exists(target)
+
+    def entry(self, path: str) -> Entry | None:
+        """The entry at the path, if there is one."""
+        system, target = self._resolve(path)
+        return _entry(system.getFileStatus(target)) if system.exists(target) else None
+
+    def children(self, folder: str) -> list[Entry]:
+        """The entries of a folder in name order; none if the folder is absent."""
+        system, target = self._resolve(folder)
+        return _entries(system.listStatus(target) if system.exists(target) else None)
+
+    def matches(self, pattern: str) -> list[Entry]:
+        """The entries that match a glob, in path order."""
+        system, target = self._resolve(pattern)
+        return _entries(system.globStatus(target))
+
+    def make_folder(self, folder: str) -> None:
+        system, target = self._resolve(folder)
+        system.mkdirs(target)
+
+    def lines(self, path: str) -> Iterator[str]:
+        """The lines of a UTF-8 file, fetched on demand and decompressed as its suffix says."""
+        system, target = self._resolve(path)
+        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec = codecs(self._settings).getCodec(target)
+        raw = system.open(target)
+        with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
+            decoder = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
+            reader = getattr(self._jvm, "java.io.BufferedReader")(decoder)
+            while (line := reader.readLine()) is not None:
+                yield line + "\n"
+
+    def read_text(self, path: str) -> str:
+        return "".join(self.lines(path))
+
+    def write_text(self, path: str, text: str) -> None:
+        """Create or overwrite a small file."""
+        system, target = self._resolve(path)
+        with closing(system.create(target, True)) as stream:
+            stream.write(text.encode())
+
+    def publish_text(self, path: str, text: str) -> None:
+        """Create a small file that is never seen half written."""
+        draft = f"{dirname(path)}/.{uuid4().hex}"
+        self.write_text(draft, text)
+        self.move(draft, path)
+
+    def move(self, source: str, destination: str) -> None:
+        """Rename a file or folder to a path that must not exist yet."""
+        system, target = self._resolve(destination)
+        if system.exists(target):
+            raise FileExistsError(destination)
+        system.mkdirs(target.getParent())
+        if not system.rename(self._path(source), target):
+            raise OSError(f"cannot move {source} to {destination}")
+
+    def _resolve(self, path: str):
+        target = self._path(path)
+        return target.getFileSystem(self._settings), target
+
+
+class OwnPath:
+    """A fresh, uniquely named path in a folder. Only such a path can be removed again."""
+
+    def __init__(self, storage: Storage, folder: str, prefix: str):
+        self.name = f"{prefix}-{uuid4().hex}"
+        self.path = f"{folder}/{self.name}"
+        self._system, self._target = storage._resolve(self.path)
+
+    def remove(self) -> None:
+        self._system.delete(self._target, True)
+
+    def remove_at_exit(self) -> None:
+        """Remove what is now at the path when the Spark application ends."""
+        self._system.deleteOnExit(self._target)
+
+
+def _entry(status) -> Entry:
+    return Entry(
+        path=status.getPath().toString(),
+        is_folder=status.isDirectory(),
+        size=status.getLen(),
+        modified=status.getModificationTime(),
+    )
+
+
+def _entries(statuses) -> list[Entry]:
+    return sorted(map(_entry, statuses or ()), key=lambda entry: entry.path)

@@ -1,0 +1,41 @@
+"""Where a chain's tables live: one root folder, with a sub-folder per catalog namespace."""
+
+from dataclasses import dataclass
+
+from pyspark.sql import SparkSession
+
+from tillroll.operators.summaries import Summary
+from tillroll.sources.fact_table import FactTable
+from tillroll.sources.keyed_table import KeyedTable
+from tillroll.sources.scratch import scratch_folder
+from tillroll.sources.tables import Table
+
+FACT_TABLE_NAME = "pos_transactions"
+
+
+@dataclass(frozen=True)
+class Warehouse:
+    """The fact table and the daily summaries below ``root``."""
+
+    spark: SparkSession
+    root: str
+    raw_namespace: str = "raw"
+    summary_namespace: str = "summary"
+
+    def fact_table(self) -> FactTable:
+        name = f"{self.raw_namespace}.{FACT_TABLE_NAME}"
+        return FactTable(self.spark, f"{self.root}/raw/{FACT_TABLE_NAME}", name)
+
+    def quarantine(self) -> Table:
+        """The records that a streaming load could not convert."""
+        name = f"{self.raw_namespace}.quarantine"
+        return Table(self.spark, f"{self.root}/raw/quarantine", ["source_file"], name)
+
+    def summary_table(self, summary: Summary) -> KeyedTable:
+        name = f"{self.summary_namespace}.{summary.name}"
+        return KeyedTable(self.spark, f"{self.root}/summary/{summary.name}", summary.key, name)
+
+
+def scratch_warehouse(spark: SparkSession) -> Warehouse:
+    """An empty warehouse that lasts until the application ends."""
+    return Warehouse(spark, scratch_folder(spark, "warehouse"))
