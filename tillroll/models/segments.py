@@ -31,11 +31,10 @@ def customer_clusters(
             F.avg("total_items").alias("avg_basket_size"),
             F.avg(is_promoted().cast("int")).alias("promo_share"),
         ),
-        customers=F.count("*"),
         **{f"{name}_mean": F.expr(f"avg({text})") for name, text in _FEATURES.items()},
         **{f"{name}_spread": F.expr(f"stddev_pop({text})") for name, text in _FEATURES.items()},
     )
-    if moments["customers"] < 2:
+    if not any(moments[f"{name}_spread"] for name in _FEATURES):
         return customers.withColumn("cluster_id", F.lit(0))
     scaled = (
         (F.expr(text) - moments[f"{name}_mean"]) / (moments[f"{name}_spread"] or 1.0)

@@ -28,7 +28,7 @@ class Lookup:
 
     @classmethod
     def of(cls, rows: DataFrame) -> "Lookup":
-        """Compute, store and measure the rows in one pass."""
+        """Compute the rows once, store them and measure them."""
         stored, measured = materialize_measured(
             rows, row_count=F.count("*"), size_bytes=F.sum(_row_bytes(rows.schema))
         )

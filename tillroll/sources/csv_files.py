@@ -7,12 +7,12 @@ by position, and every row picks its fields by the positions of its own file.
 
 import csv
 import logging
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import closing
 from dataclasses import dataclass
 from functools import reduce
-from itertools import batched
+from itertools import batched, chain
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,7 @@ _UNSPLITTABLE_SUFFIXES = (".gz", ".deflate", ".lz4", ".snappy", ".zst")
 # Bounds the table of header positions that one scan broadcasts.
 _FILES_PER_SCAN = 10_000
 _HEADER_THREADS = 16
+_MAX_HEADER_CHARACTERS = 1_000_000
 
 # Quotes inside a quoted field are doubled, and a backslash is plain text.
 _DIALECT = {"quote": '"', "escape": '"'}
@@ -48,6 +49,12 @@ class SalesFile:
     header: tuple[str, ...] | None = None
     size: int = 0
     modified: int = 0
+    line_end: str = "\n"
+
+    @property
+    def can_split(self) -> bool:
+        """Whether several tasks can each read a part of the file."""
+        return self.line_end.endswith("\n") and not self.path.endswith(_UNSPLITTABLE_SUFFIXES)
 
     @property
     def problem(self) -> Exception | None:
@@ -121,21 +128,23 @@ def _expand(storage: Storage, path: str) -> dict[str, Entry | None]:
 def _inspect(storage: Storage, path: str, entry: Entry | None) -> SalesFile:
     if entry is None:
         return SalesFile(path)
-    with closing(storage.lines(path)) as lines:
+    with storage.open_text(path) as file:
+        first_line = file.readline(_MAX_HEADER_CHARACTERS)
         try:
-            header = next(csv.reader(lines), [])
+            header = next(csv.reader(chain([first_line], file)))
         except csv.Error:
             header = []
-    return SalesFile(path, tuple(header), entry.size, entry.modified)
+    line_end = first_line[len(first_line.rstrip("\r\n")) :] or "\n"
+    return SalesFile(path, tuple(header), entry.size, entry.modified, line_end)
 
 
 def _scan(spark: SparkSession, files: Sequence[SalesFile], whole_file_bytes: int) -> DataFrame:
     width = max(len(SALE_COLUMNS), *(len(file.header) for file in files))
-    whole, split = [], []
+    whole, split = defaultdict(list), []
     for file in files:
-        splits = file.size > whole_file_bytes and not file.path.endswith(_UNSPLITTABLE_SUFFIXES)
-        (split if splits else whole).append(escape_glob(file.path))
-    parts = [_read_whole(spark, whole, width)] if whole else []
+        paths = split if file.size > whole_file_bytes and file.can_split else whole[file.line_end]
+        paths.append(escape_glob(file.path))
+    parts = [_read_whole(spark, paths, width, line_end) for line_end, paths in whole.items()]
     parts += [_read_split(spark, split, width)] if split else []
 
     storage = Storage(spark)
@@ -163,12 +172,13 @@ def _positional_schema(width: int) -> str:
     return ", ".join(f"field_{place} string" for place in range(width))
 
 
-def _read_whole(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
+def _read_whole(spark: SparkSession, paths: list[str], width: int, line_end: str) -> DataFrame:
     # A spare, unselected column makes the parser pad and cut each record to the selected width,
-    # which is much faster than handling short and long records as malformed.
+    # which is much faster than handling short and long records as malformed. Naming the line end
+    # keeps the parser from rewriting line breaks inside fields.
     fields = ", ".join(f"field_{place}" for place in range(width))
     return spark.read.csv(
-        paths, _positional_schema(width + 1), header=True, multiLine=True, **_DIALECT
+        paths, _positional_schema(width + 1), header=True, multiLine=True, lineSep=line_end, **_DIALECT
     ).selectExpr("_metadata.file_path AS file_uri", f"array({fields}) AS fields")
 
 

@@ -82,10 +82,6 @@ class KeyedTable(Table):
         patch = kept.join(old_rows.select(*self.key), self.key, "full").fillna(True, ["_removed"])
         self._patch(patch.select(*kept.columns), batch)
 
-    def superseded(self) -> list[str]:
-        older = super().superseded()
-        return older + [path for path in map(_patch_folder, older) if self._storage.exists(path)]
-
     def _patch(self, patch: DataFrame, batch: str | None) -> None:
         batch = batch or new_batch_name("patch")
         if self.has_batch(batch):

@@ -10,7 +10,7 @@ from threading import Lock
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tillroll.sources.storage import OwnPath, Storage
 
@@ -49,11 +49,12 @@ def materialize(rows: DataFrame) -> DataFrame:
 def materialize_measured(
     rows: DataFrame, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
-    """Like `materialize`, and also returns named aggregates taken during the same pass."""
-    observation = Observation()
-    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
-    stored = materialize(rows.observe(observation, *named))
-    return stored, observation.get
+    """Like `materialize`, and also returns the named aggregates of the stored rows."""
+    # An `Observation` would save this small read, but in Spark 4.1 it leaves the session unable
+    # to serialize MLlib models that refer to it.
+    stored = materialize(rows)
+    (values,) = stored.agg(*aggregates.values()).collect()
+    return stored, dict(zip(aggregates, values))
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -1,10 +1,12 @@
 """Small file operations on any file system that Spark can reach, through Hadoop's client."""
 
+import io
 import re
-from collections.abc import Iterator
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cached_property
 from posixpath import basename, dirname
+from typing import TextIO
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -81,20 +83,16 @@ class Storage:
         system, target = self._resolve(folder)
         system.mkdirs(target)
 
-    def lines(self, path: str) -> Iterator[str]:
-        """The lines of a UTF-8 file, fetched on demand and decompressed as its suffix says."""
+    def open_text(self, path: str) -> TextIO:
+        """A UTF-8 file with its line ends as they are, decompressed as its suffix says."""
         system, target = self._resolve(path)
-        codecs = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec = codecs(self._settings).getCodec(target)
-        raw = system.open(target)
-        with closing(raw if codec is None else codec.createInputStream(raw)) as stream:
-            decoder = getattr(self._jvm, "java.io.InputStreamReader")(stream, "UTF-8")
-            reader = getattr(self._jvm, "java.io.BufferedReader")(decoder)
-            while (line := reader.readLine()) is not None:
-                yield line + "\n"
+        codec, raw = self._codecs.getCodec(target), system.open(target)
+        stream = _JavaReader(raw if codec is None else codec.createInputStream(raw))
+        return io.TextIOWrapper(io.BufferedReader(stream), "utf-8", "replace", newline="")
 
     def read_text(self, path: str) -> str:
-        return "".join(self.lines(path))
+        with self.open_text(path) as file:
+            return file.read()
 
     def write_text(self, path: str, text: str) -> None:
         """Create or overwrite a small file."""
@@ -117,6 +115,11 @@ class Storage:
         if not system.rename(self._path(source), target):
             raise OSError(f"cannot move {source} to {destination}")
 
+    @cached_property
+    def _codecs(self):
+        factory = getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        return factory(self._settings)
+
     def _resolve(self, path: str):
         target = self._path(path)
         return target.getFileSystem(self._settings), target
@@ -138,6 +141,26 @@ class OwnPath:
         self._system.deleteOnExit(self._target)
 
 
+class _JavaReader(io.RawIOBase):
+    """A Java input stream as a Python one."""
+
+    def __init__(self, stream):
+        self._stream = stream
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        chunk = self._stream.readNBytes(len(buffer))
+        buffer[: len(chunk)] = chunk
+        return len(chunk)
+
+    def close(self) -> None:
+        if not self.closed:
+            self._stream.close()
+        super().close()
+
+
 def _entry(status) -> Entry:
     return Entry(
         path=status.getPath().toString(),

@@ -173,8 +173,13 @@ class Table:
 
     def superseded(self) -> list[str]:
         """Folders that the table no longer reads, for a retention job to archive or delete."""
-        older = [self._version_folder(version) for version in self._versions()[:-1]]
-        return older + [entry.path for entry in self._storage.children(f"{self.folder}/retired")]
+        current = max(self._versions(), default=0)
+        older = [
+            entry
+            for entry in self._storage.children(self.folder)
+            if (version := _VERSION.match(entry.name)) and int(version[1]) < current
+        ]
+        return [entry.path for entry in older + self._storage.children(f"{self.folder}/retired")]
 
     def _versions(self) -> list[int]:
         names = (entry.name for entry in self._storage.children(self.folder))

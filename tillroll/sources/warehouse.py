@@ -1,5 +1,6 @@
 """Where a chain's tables live: one root folder, with a sub-folder per catalog namespace."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -8,6 +9,7 @@ from tillroll.operators.summaries import Summary
 from tillroll.sources.fact_table import FactTable
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.scratch import scratch_folder
+from tillroll.sources.storage import Storage
 from tillroll.sources.tables import Table
 
 FACT_TABLE_NAME = "pos_transactions"
@@ -15,12 +17,13 @@ FACT_TABLE_NAME = "pos_transactions"
 
 @dataclass(frozen=True)
 class Warehouse:
-    """The fact table and the daily summaries below ``root``."""
+    """The fact table, the daily summaries and the streamed tables below ``root``."""
 
     spark: SparkSession
     root: str
     raw_namespace: str = "raw"
     summary_namespace: str = "summary"
+    live_namespace: str = "live"
 
     def fact_table(self) -> FactTable:
         name = f"{self.raw_namespace}.{FACT_TABLE_NAME}"
@@ -35,6 +38,16 @@ class Warehouse:
         name = f"{self.summary_namespace}.{summary.name}"
         return KeyedTable(self.spark, f"{self.root}/summary/{summary.name}", summary.key, name)
 
+    def live_table(self, name: str, key: Sequence[str]) -> KeyedTable:
+        """A table that a streaming job keeps."""
+        catalog_name = f"{self.live_namespace}.{name}"
+        return KeyedTable(self.spark, f"{self.root}/live/{name}", key, catalog_name)
+
+    def superseded(self) -> list[str]:
+        """The folders that no table reads any more, for a retention job to archive or delete."""
+        tables = Storage(self.spark).matches(f"{self.root}/{{raw,summary,live}}/*")
+        return [path for each in tables for path in Table(self.spark, each.path, ()).superseded()]
+
 
 def scratch_warehouse(spark: SparkSession) -> Warehouse:
     """An empty warehouse that lasts until the application ends."""
