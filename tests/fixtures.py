@@ -25,6 +25,13 @@ def spark(tmp_path_factory) -> SparkSession:
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
+            # The rest cut the fixed cost of the many tiny queries that tests run.
+            "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.artifact.isolation.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.ui.retainedExecutions": "10",
         },
     )

@@ -140,7 +140,7 @@ def awkward_sales(count: int = 900, seed: int = 7) -> list[dict]:
 
 
 def awkward_arrivals(sales: Sequence[Mapping], count: int = 240, seed: int = 8) -> list[dict]:
-    """Repeats of the sales, and other sales under partly the same ids, with ties in arrival time."""
+    """Repeats of the sales, and other sales under partly the same ids, often arriving at once."""
     pick = random.Random(seed).choice
     others = [
         {**row, "transaction_id": row["transaction_id"] * 7} for row in awkward_sales(count, seed)

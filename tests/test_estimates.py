@@ -41,7 +41,8 @@ def exact(folder: str, statement: str, key_width: int) -> dict:
 def test_distinct_customers(spark, folder):
     statement = """
         SELECT city, period, count(*), count(DISTINCT customer_name)
-        FROM pos_transactions, unnest([strftime(txn_ts, '%Y-%m'), strftime(txn_ts, '%Y'), 'all']) p(period)
+        FROM pos_transactions,
+            unnest([strftime(txn_ts, '%Y-%m'), strftime(txn_ts, '%Y'), 'all']) AS periods(period)
         GROUP BY ALL"""
     truth = exact(folder, statement, 2)
     for city, period, sales, estimate in queries.approx_distinct_customers(spark, folder).collect():
@@ -109,7 +110,7 @@ def test_the_audit_sample_has_the_exact_size_and_spans_the_whole_period(spark, f
     for city, everyone in moments.items():
         assert len(drawn[city]) == math.ceil(len(everyone) / 100)
         everyone, sample = (np.sort(np.array(each, "M8[us]")) for each in (everyone, drawn[city]))
-        shares = [np.searchsorted(each, everyone, "right") / len(each) for each in (everyone, sample)]
+        shares = [each.searchsorted(everyone, "right") / len(each) for each in (everyone, sample)]
         assert np.abs(shares[0] - shares[1]).max() <= 2.5 / math.sqrt(len(sample))
 
 

@@ -74,7 +74,7 @@ def test_a_restart_ends_like_an_unbroken_run(warehouse, inputs, step):
 
 def test_a_step_is_retried_three_times_and_no_more(warehouse, inputs):
     table, attempts = warehouse.fact_table(), count(1)
-    with failing_moves(lambda path: next(attempts) <= 7):
+    with failing_moves(lambda path: "/pending/" in path and next(attempts) <= 7):
         with pytest.raises(OutageError):
             load_files(inputs, table, retries=AT_ONCE)
         assert table.read().isEmpty()

@@ -12,7 +12,7 @@ from tillroll.schema import ARRIVAL_SCHEMA
 from tillroll.sources.fact_table import FactTable
 from tillroll.sources.tables import ReconciliationError
 
-MERGED = [(1, 10, "kept"), (1, 10, "kept"), (2, 22, "updated"), (3, 10, "kept"), (4, 40, "inserted")]
+MERGED = [(1, 10, "kept")] * 2 + [(2, 22, "updated"), (3, 10, "kept"), (4, 40, "inserted")]
 
 
 @pytest.fixture

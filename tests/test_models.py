@@ -8,7 +8,6 @@ from datetime import date
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from tests.fixtures import sample_folder
 from tests.support import assert_rows, awkward_sales, duck, frame, sale, write_data_folder
@@ -56,7 +55,7 @@ def test_look_alikes_are_exactly_scored_and_nearly_the_best(spark, data_dir, blo
 
     found = similar_customers(read_sales(spark, data_dir), block_size=block_size).toPandas()
     assert sorted(found.customer_name) == list(bought.index)
-    pairs = tuple(bought.index.get_indexer(found[side]) for side in ("customer_name", "similar_name"))
+    pairs = tuple(map(bought.index.get_indexer, (found.customer_name, found.similar_name)))
     assert list(found.similarity) == list(similarity[pairs])
     assert found.similarity.sum() >= 0.9 * similarity.max(axis=1).sum()
 
@@ -87,7 +86,7 @@ def test_segments_explain_much_of_the_variance(spark, folder):
     assert (distances.argmin(axis=1) == found.cluster_id).mean() >= 0.9
 
 
-@pytest.mark.parametrize("sizes", [{}, {"predictors": 200, "shelf_size": 200}], ids=["one", "three"])
+@pytest.mark.parametrize("sizes", [{}, {"predictors": 200, "shelf_size": 200}])
 def test_recommendations_beat_popularity_on_any_number_of_shelves(spark, folder, sizes):
     lines, cutoff = lines_of(sales_of(folder)), date(2024, 7, 21)
     earlier = lines.txn_ts < pd.Timestamp(cutoff)
@@ -165,7 +164,8 @@ def test_the_demand_forecast_beats_the_yearly_mean(spark):
     weekly = lines.groupby(["product_name", "week"]).size()
     actual = weekly.reindex(list(zip(found.product_name, weeks)), fill_value=0).to_numpy()
     assert list(found.actual_demand) == list(actual)
-    plain = found.product_name.map(lines[lines.week.between(-52, -1)].product_name.value_counts() / 52)
+    last_year = lines[lines.week.between(-52, -1)]
+    plain = found.product_name.map(last_year.product_name.value_counts() / 52)
     assert abs(found.forecast_demand - actual).sum() <= 0.85 * abs(plain - actual).sum()
 
 
@@ -185,10 +185,12 @@ def test_later_sales_do_not_affect_predictions(spark, data_dir, model, outcome):
     assert_rows(with_later.drop(outcome), without.drop(outcome))
 
 
-@pytest.mark.parametrize(("scale", "shelf_size"), [("sf0.01", 1024), ("sf0.001", 300), (None, 1024)])
+@pytest.mark.parametrize(
+    ("scale", "shelf_size"), [("sf0.01", 1024), ("sf0.001", 300), (None, 1024)]
+)
 def test_prices_reach_the_least_squares_fit(spark, tmp_path, scale, shelf_size):
-    inseparable = [sale(product="Left, Right, Bag", cost=cost) for cost in ("7", "9")]
-    folder = sample_folder(scale) if scale else write_data_folder(tmp_path, awkward_sales() + inseparable)
+    odd = awkward_sales() + [sale(product="Only, Sold, Together", cost=cost) for cost in "79"]
+    folder = sample_folder(scale) if scale else write_data_folder(tmp_path, odd)
     lines = lines_of(sales_of(folder).query("total_cost > 0"))
     counts, totals = table_of(lines, "basket"), lines.groupby("basket").total_cost.first()
     found = product_values(read_sales(spark, folder), shelf_size).toPandas()
@@ -201,7 +203,7 @@ def test_prices_reach_the_least_squares_fit(spark, tmp_path, scale, shelf_size):
 
 def test_promotion_effects_see_through_who_and_when(spark):
     chance, sales = random.Random(6), []
-    for number in range(400):
+    for name in map(str, range(400)):
         appetite = chance.random()
         for _ in range(20):
             december = chance.random() < 0.3
@@ -209,7 +211,7 @@ def test_promotion_effects_see_through_who_and_when(spark):
             cost = 20 + 80 * appetite + 30 * december + 5 * coupon + chance.gauss(0, 4)
             day = f"2024-{12 if december else 10}-{chance.randint(10, 28)}"
             promotion = "Coupon" if coupon else "None"
-            sales.append(sale(1, day, f"{cost:.2f}", customer_name=str(number), promotion=promotion))
+            sales.append(sale(1, day, f"{cost:.2f}", customer_name=name, promotion=promotion))
     sales += [sale(at="2024-10-10", customer_name="Always", promotion="Staff rate")] * 3
     effects = {row.promotion: row for row in promotion_effects(frame(spark, sales)).collect()}
     coupon = effects["Coupon"]

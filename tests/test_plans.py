@@ -5,7 +5,7 @@ import re
 import pytest
 
 from tillroll.operators.ingest.queries import typed_ingest
-from tillroll.operators.products.affinity import shared_baskets
+from tillroll.operators.products.pair_counts import shared_baskets
 from tillroll.operators.quality.arrivals import latest_versions
 from tillroll.operators.quality.queries import ticket_outliers
 from tillroll.operators.reports import queries as reports
@@ -69,5 +69,6 @@ def test_the_cube_shuffles_only_totals_after_expanding(spark, data_dir, plan_of)
     assert shuffles(after_expanding) == 1
 
 
-def test_baskets_are_not_joined_to_count_pairs(spark, data_dir, plan_of):
-    assert "Join" not in plan_of(shared_baskets(read_sales(spark, data_dir)))
+def test_pairs_are_counted_without_joining_or_exploding_baskets(spark, data_dir, plan_of):
+    plan = plan_of(shared_baskets(read_sales(spark, data_dir)))
+    assert shuffles(plan) == 1 and not re.search("Join|Generate", plan)

@@ -24,14 +24,14 @@ def product_sets(texts) -> list[set[str]]:
 
 
 def itemsets_of(baskets: list[set[str]]) -> list[tuple]:
-    holders = defaultdict(set)
+    holders, needed = defaultdict(set), max(10, len(baskets) / 1000)
     for number, basket in enumerate(baskets):
         for name in basket:
             holders[name].add(number)
 
     def grow(chosen, holding, candidates):
         found = [(name, holding & holders[name]) for name in candidates]
-        frequent = [(name, rows) for name, rows in found if len(rows) >= max(10, len(baskets) / 1000)]
+        frequent = [(name, rows) for name, rows in found if len(rows) >= needed]
         for place, (name, rows) in enumerate(frequent, 1):
             yield ", ".join([*chosen, name]), len(chosen) + 1, len(rows), len(rows) / len(baskets)
             yield from grow([*chosen, name], rows, [later for later, _ in frequent[place:]])

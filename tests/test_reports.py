@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 from pyspark.errors import AnalysisException
 
-from tests.support import assert_rows, awkward_sales, frame, sale
+from tests.support import assert_rows, awkward_sales, frame, sale, write_data_folder
 from tillroll.operators.reports import cities, customers, payments
 from tillroll.operators.summaries import CITY_SUMMARY
 from tillroll.plans import ad_hoc, reporting
 from tillroll.plans.refresh import refresh_summaries
+from tillroll.sources.datasets import read_sales
 
 AS_OF = date(2025, 7, 21)
 
@@ -45,7 +46,7 @@ def test_loyalty_counts_midnights_and_ranks_an_undefined_score_last(spark):
         "far ahead": "2025-07-23",
         "tomorrow": "2025-07-22",
     }
-    sales = frame(spark, [sale(at=moment, customer_name=name) for name, moment in last_seen.items()])
+    sales = frame(spark, [sale(at=at, customer_name=name) for name, at in last_seen.items()])
     scores = customers.loyalty_score(sales, AS_OF).drop("total_transactions", "last_txn_ts")
     expected = [("eve", 1, 0.5), ("week", 7, 0.12), ("far ahead", -2, -1.0), ("tomorrow", -1, None)]
     assert_rows(scores, expected, ordered=True)
@@ -86,7 +87,7 @@ def test_exports_replace_earlier_ones_and_read_back_exactly(spark, tmp_path):
         assert_rows(stored, live)
 
 
-def test_only_missing_sales_lead_to_the_stored_copy(spark, tmp_path, caplog):
+def test_missing_sales_lead_to_the_stored_copy_but_a_wrong_query_does_not(spark, tmp_path, caplog):
     def serve(open_sales, name="yoy_city"):
         return reporting.serve_report(spark, name, open_sales, str(tmp_path))
 
@@ -104,6 +105,18 @@ def test_only_missing_sales_lead_to_the_stored_copy(spark, tmp_path, caplog):
         serve(lambda: sales.drop("city"))
 
 
+def test_unreadable_sales_spoil_neither_the_export_nor_the_answer(spark, tmp_path):
+    export, data_dir = str(tmp_path / "export"), write_data_folder(tmp_path, [sale()])
+    reporting.export_reports(read_sales(spark, data_dir), export, names=["yoy_city"])
+    # The damage is made up for the test.
+    (tmp_path / "pos_transactions.parquet").write_bytes(b"no longer a Parquet file")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        reporting.export_reports(read_sales(spark, data_dir), export, names=["yoy_city"])
+    answer = reporting.serve_report(spark, "yoy_city", lambda: read_sales(spark, data_dir), export)
+    assert answer.served_from == "stored"
+    assert_rows(answer.rows, [("Avon", 2024, 1, 10.0)])
+
+
 def test_sql_runs_as_text_or_file_over_stored_tables(spark, warehouse):
     warehouse.fact_table().append(frame(spark, [sale(), sale(promotion="", cost="5")]))
     refresh_summaries(warehouse)

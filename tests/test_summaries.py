@@ -80,4 +80,5 @@ def test_a_backfill_writes_only_the_touched_days(spark, warehouse):
 
     assert all(path.stat().st_mtime_ns == changed for path, changed in before.items())
     written = (pq.read_table(path) for path in data_files(table) if path not in before)
-    assert {day for rows in written for day in rows["metric_date"].to_pylist()} == {date(2024, 1, 6)}
+    days = {day for rows in written for day in rows["metric_date"].to_pylist()}
+    assert days == {date(2024, 1, 6)}

@@ -14,11 +14,11 @@ from tests.support import assert_rows, frame, sale
 from tillroll.plans.maintenance import compact
 from tillroll.schema import SALE_COLUMNS
 from tillroll.sources.catalog import NameTakenError
-from tillroll.sources.fact_table import FactTable, SchemaMismatchError
+from tillroll.sources.fact_table import FactTable
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.locks import AlreadyRunningError, exclusive_run
 from tillroll.sources.scratch import materialize, scratch_folder
-from tillroll.sources.tables import MissingTableError, Table
+from tillroll.sources.tables import MissingTableError, SchemaMismatchError, Table
 
 
 def sales(spark, *ids):
@@ -137,6 +137,8 @@ def test_patches_change_remove_and_fold_into_the_table(spark, tmp_path):
     expect(a=2, b=3, d=3)
     table().upsert(pairs(spark, a=4))
     table().upsert(pairs(spark, a=2), "second")
+    with pytest.raises(SchemaMismatchError):
+        table().upsert(pairs(spark, a="five"))
     expect(a=4, b=3, d=3)
     assert [Path(path).name for path in table().superseded()] == ["v000001", "v000001-patches"]
 

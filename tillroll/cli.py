@@ -112,12 +112,12 @@ def _export(warehouse: Warehouse, options: _Options) -> None:
 
 def _report(warehouse: Warehouse, options: _Options) -> None:
     """Show one dashboard report."""
-    spark, open_sales = warehouse.spark, warehouse.fact_table().read
+    name, as_of, open_sales = options.name, options.as_of, warehouse.fact_table().read
     if options.fallback:
-        answer = reporting.serve_report(spark, options.name, open_sales, options.fallback, options.as_of)
+        answer = reporting.serve_report(warehouse.spark, name, open_sales, options.fallback, as_of)
         _deliver(answer.rows, options)
     else:
-        _deliver(reporting.REPORTS[options.name](open_sales(), options.as_of), options)
+        _deliver(reporting.REPORTS[name](open_sales(), as_of), options)
 
 
 def _sql(warehouse: Warehouse, options: _Options) -> None:

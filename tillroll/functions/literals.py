@@ -14,6 +14,8 @@ _HEX_ESCAPE = r"x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}
 _ESCAPE = rf"\\(?:{_HEX_ESCAPE}|[0-7]{{1,3}}+|\r\n|[^xuUN])"
 _STRING = rf"""(?:'(?:[^'\\\r\n]++|{_ESCAPE})*+'|"(?:[^"\\\r\n]++|{_ESCAPE})*+")"""
 _LIST = rf"\[{_GAP}(?:{_STRING}{_GAP}(?:,{_GAP}|(?=\])))*+\]"
+# Nearly all lists look like this, and can be cut apart without looking at each name.
+_PLAIN_LIST = r"\['[^'\\\r\n]*+'(?:, '[^'\\\r\n]*+')*+\]"
 _INTEGER = r"[+-]?(?:[1-9](?:_?[0-9])*+|0(?:_?0)*+)"
 
 # What a backslash followed by each of these characters stands for in a Python string.
@@ -36,17 +38,25 @@ _SIMPLE_ESCAPES = {
 
 def is_product_literal(text: Column) -> Column:
     """Whether `parse_product_literal` accepts the text; cheaper than parsing it."""
-    return text.isNotNull() & _is_wholly(text, f"{_LIST}|{_STRING}|{_INTEGER}")
+    return text.isNotNull() & _is_wholly(text, f"{_PLAIN_LIST}|{_LIST}|{_STRING}|{_INTEGER}")
 
 
 def parse_product_literal(text: Column) -> Column:
     """The product names in the text, as an array; null if it is no accepted literal."""
     strings = F.transform(F.regexp_extract_all(text, F.lit(_STRING), 0), _string_value)
-    return F.when(_is_wholly(text, f"{_LIST}|{_STRING}"), strings).when(
-        _is_wholly(text, _INTEGER), F.array(_integer_value(text))
+    return (
+        F.when(_is_wholly(text, _PLAIN_LIST), _plain_names(text))
+        .when(_is_wholly(text, f"{_LIST}|{_STRING}"), strings)
+        .when(_is_wholly(text, _INTEGER), F.array(_integer_value(text)))
     )
 
 
+def _plain_names(text: Column) -> Column:
+    """Without quotes inside the names, a lone quote can stand between them."""
+    inner = F.substring(text, 3, F.length(text) - 4)
+    return F.split(F.replace(inner, F.lit("', '"), F.lit("'")), "'")
+
+
 def _is_wholly(text: Column, pattern: str) -> Column:
     return text.rlike(rf"\A{_GAP}(?:{pattern}){_GAP}\z")
 

@@ -10,12 +10,12 @@ from tillroll.operators.products.lines import product_lines
 
 
 def sales_before(sales: DataFrame, cutoff: date) -> DataFrame:
-    """All that a model may learn from if it is to be judged from ``cutoff`` on."""
+    """All that a model may learn from if it is to be tested from ``cutoff`` on."""
     return sales.where(sale_day() < F.lit(cutoff))
 
 
 def bought_products(sales: DataFrame) -> DataFrame:
-    """Each customer's set of ``products``. The range on sale bounds it, not the customer's sales."""
+    """Each customer's set of ``products``, which is never larger than the range on sale."""
     return (
         product_lines(sales, "customer_name")
         .groupBy("customer_name")

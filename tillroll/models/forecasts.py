@@ -21,7 +21,7 @@ _YEARS_OF_HISTORY = 4
 # A day or week counts with at most this multiple of its series' 90th percentile.
 _PEAK_CAP = 2
 
-# A product's season is judged over this many weeks on either side, and starts from this many
+# A product's season is measured over this many weeks on either side, and starts from this many
 # imagined listings that follow the chain.
 _SEASON_REACH_WEEKS = 4
 _SEASON_PRIOR_LISTINGS = 10
@@ -153,13 +153,13 @@ def _chain_outlook(history: DataFrame, ahead: Column) -> DataFrame:
         .agg(F.sum("demand").alias("demand"))
         .withColumn("relative", F.col("demand") / F.avg("demand").over(year))
     )
+    busyness = F.expr("median(relative) FILTER (WHERE recent AND apart <= 1)")
+    share = F.expr("sum(demand) FILTER (WHERE in_season) / sum(demand) FILTER (WHERE recent)")
     return (
         _seen_from(chain, ahead)
         .groupBy("ahead")
         .agg(
-            F.expr("coalesce(median(relative) FILTER (WHERE recent AND apart <= 1), 1) AS busyness"),
-            F.zeroifnull(
-                F.expr("sum(demand) FILTER (WHERE in_season) / sum(demand) FILTER (WHERE recent)")
-            ).alias("season_share"),
+            F.coalesce(busyness, F.lit(1)).alias("busyness"),
+            F.zeroifnull(share).alias("season_share"),
         )
     )

@@ -75,15 +75,16 @@ def _best_matches(matches: DataFrame) -> DataFrame:
 
 
 def _search(customers: DataFrame, first_pass: int, block_size: int) -> DataFrame:
-    signature = {
-        f"minhash_{place}": F.expr(f"array_min(transform(products, p -> hash(p, pass, {place})))")
-        for place in range(_SIGNATURE_LENGTH)
-    }
-    signature["tie_break"] = F.hash("customer_name", "pass")
+    """Matches from a few passes. A signature is the least hashes of a customer's products."""
     passes = F.lit(list(range(first_pass, first_pass + _PASSES_PER_JOB)))
+    hashes = F.expr("sort_array(transform(products, product -> hash(product ^ pass)))")
+    signature = {f"least_{place}": F.get("hashes", place) for place in range(_SIGNATURE_LENGTH)}
+    signature["tie_break"] = F.hash("customer_name", "pass")
     return (
         customers.withColumn("pass", F.explode(passes))
+        .withColumn("hashes", hashes)
         .withColumns(signature)
+        .drop("hashes")
         .orderBy("pass", *signature)
         .mapInArrow(partial(_match_within_blocks, block_size), _MATCH_SCHEMA)
     )

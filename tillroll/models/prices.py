@@ -13,24 +13,21 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.models.arrays import symmetric_inverse
-from tillroll.operators.products.affinity import co_occurrences
-from tillroll.operators.products.lines import product_lines, weighted_baskets
+from tillroll.operators.products.lines import product_lines
+from tillroll.operators.products.pair_counts import shared_baskets
 from tillroll.sources.scratch import materialize, materialize_measured
 
 
-def product_values(sales: DataFrame, shelf_size: int = 1024, tolerance: float = 1e-9) -> DataFrame:
+def product_values(sales: DataFrame, shelf_size: int = 1024, tolerance: float = 1e-6) -> DataFrame:
     """Each product's listings, estimated price and estimated revenue, over the paid baskets.
 
     Solving ends when a sweep over the shelves explains less than ``tolerance`` of what has been
     explained so far.
     """
     paid = sales.where("total_cost > 0")
-    overlaps = materialize(
-        co_occurrences(weighted_baskets(paid, keep_repeats=True)).selectExpr(
-            "stack(2, product_a, product_b, product_b, product_a) AS (product_name, partner)",
-            "basket_count AS overlap",
-        )
-    )
+    half = materialize(shared_baskets(paid, with_repeats=True))
+    mirror = half.where("product_a < product_b").select("product_b", "product_a", "basket_count")
+    overlaps = half.union(mirror).toDF("product_name", "partner", "overlap")
     products, on_sale = materialize_measured(
         product_lines(paid, "total_cost")
         .groupBy("product_name")
@@ -60,11 +57,7 @@ def product_values(sales: DataFrame, shelf_size: int = 1024, tolerance: float =
 def _solve_shelf(
     products: DataFrame, overlaps: DataFrame, shelf: int, shelves: int
 ) -> tuple[DataFrame, float]:
-    """The products with one shelf's prices refitted, and the squared error that this removed.
-
-    The overlap of a product with itself counts each listing once too often; hence the two
-    corrections by ``times_listed``.
-    """
+    """The products with one shelf's prices refitted, and the squared error that this removed."""
 
     def on_shelf(column: str) -> Column:
         return F.pmod(F.xxhash64(column), shelves) == shelf
@@ -75,17 +68,14 @@ def _solve_shelf(
         .groupBy("product_name")
         .agg(F.expr("sum(overlap * estimated_price) AS predicted"))
     )
-    unknowns = (
-        products.join(predicted, "product_name")
-        .selectExpr("*", "basket_totals - predicted + times_listed * estimated_price AS residual")
-        .toArrow()
-    )
+    unknowns = products.join(predicted, "product_name").toArrow()
     cells = own_overlaps.where(on_shelf("partner")).toArrow()
 
-    names, residual = unknowns["product_name"], unknowns["residual"].to_numpy()
-    matrix = np.diag(-unknowns["times_listed"].to_numpy().astype(float))
-    places = tuple(pc.index_in(cells[side], names).to_numpy() for side in ("product_name", "partner"))
-    np.add.at(matrix, places, cells["overlap"].to_numpy())
+    names = unknowns["product_name"]
+    residual = pc.subtract(unknowns["basket_totals"], unknowns["predicted"]).to_numpy()
+    rows, columns = (pc.index_in(cells[side], names) for side in ("product_name", "partner"))
+    matrix = np.zeros((len(names), len(names)))
+    matrix[rows.to_numpy(), columns.to_numpy()] = cells["overlap"].to_numpy()
     step = symmetric_inverse(matrix) @ residual
 
     steps = products.sparkSession.createDataFrame(pa.table({"product_name": names, "step": step}))

@@ -1,6 +1,6 @@
 """The models, run on a data folder.
 
-Predictions start early enough before the report date for the folder's later sales to judge them.
+Predictions start early enough before the report date for the folder's later sales to test them.
 """
 
 from datetime import timedelta

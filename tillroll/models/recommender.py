@@ -41,7 +41,7 @@ def recommend_products(
         bought_products(sales_before(sales, cutoff)), customers=F.count("*")
     )
     products, on_sale = materialize_measured(
-        customers.select(F.explode("products").alias("product_name")).groupBy("product_name").count(),
+        customers.selectExpr("explode(products) AS product_name").groupBy("product_name").count(),
         products=F.count("*"),
     )
     leading = _names(products.orderBy(F.desc("count"), "product_name").limit(predictors))

@@ -55,21 +55,19 @@ def _links(names: DataFrame, min_slip_length: int) -> DataFrame:
     Each form is filed under itself, and under every way of dropping one character. Forms that
     leave the same text by dropping the same place differ in just that character, and all of them
     are one character from a form equal to the text. Such forms are linked to one of their number.
-    Texts are filed by their digest, so a long name costs a few bytes per character.
+    Texts are filed by a 128-bit digest, so a long name costs a few bytes per character.
     """
     forms = names.groupBy("form").agg(F.min("node").alias("hub"))
     same_form = names.join(forms, "form").select("node", "hub")
-    text = Window.partitionBy("digest")
-    whole_form = F.min(F.expr("if(dropped = 0, node, NULL)")).over(text)
-    same_place = F.min("node").over(text.orderBy("dropped").rangeBetween(0, 0))
+    text = F.expr("if(dropped = 0, form, overlay(form, '', dropped, 1))")
+    digest = {f"digest_{half}": F.xxhash64(F.lit(half), text) for half in range(2)}
+    same_text = Window.partitionBy(*digest).orderBy("dropped")
+    whole_form = F.min(F.expr("if(dropped = 0, node, NULL)")).over(same_text)
+    same_place = F.min("node").over(same_text.rangeBetween(0, 0))
     one_slip = (
         forms.where(F.length("form") >= min_slip_length)
         .selectExpr("hub AS node", "form", "explode(sequence(0, length(form))) AS dropped")
-        .selectExpr(
-            "node",
-            "dropped",
-            "unhex(md5(if(dropped = 0, form, overlay(form, '', dropped, 1)))) AS digest",
-        )
+        .withColumns(digest)
         .select("node", F.coalesce(whole_form, same_place))
     )
     return same_form.union(one_slip).toDF("a", "b")

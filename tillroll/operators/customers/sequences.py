@@ -12,7 +12,7 @@ from tillroll.sources.scratch import materialize
 
 
 def payment_switching(sales: DataFrame) -> DataFrame:
-    """How often customers go from one payment method to another, or the same, at their next sale."""
+    """How often a customer's sale by one payment method is followed by one by each method."""
     steps, in_slice = _in_slices(sales, "payment_method")
     earlier_slices = _slices_in_order().rangeBetween(Window.unboundedPreceding, -1)
     carried_in = F.last(F.expr("if(ends_slice, to_method, NULL)"), True).over(earlier_slices)

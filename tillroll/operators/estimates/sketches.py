@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sale_month, sale_year
+from tillroll.operators.scaling.joins import Lookup
 
 # Base-2 logarithms of the sketch sizes; both give a standard error of about one percent or less.
 _HLL_SIZE = 14
@@ -85,19 +86,18 @@ def city_overlap(sales: DataFrame) -> DataFrame:
 
     Customers are never paired up: each row of the result costs one lookup of two sketches.
     """
-    cities = (
+    cities = Lookup.of(
         sales.groupBy("city")
         .agg(F.theta_sketch_agg(_customer_hash(), _THETA_SIZE).alias("customers"))
         .withColumn("place", F.row_number().over(Window.orderBy("city")))
     )
-    earlier = cities.toDF("city_a", "in_a", "place")
-    later = cities.where("place > 1").selectExpr(
-        "city AS city_b", "customers AS in_b", "explode(sequence(1, place - 1)) AS place"
+    later = cities.rows.where("place > 1").selectExpr(
+        "city AS city_b", "customers AS others", "explode(sequence(1, place - 1)) AS place"
     )
-    shared = F.theta_sketch_estimate(F.theta_intersection("in_a", "in_b"))
-    combined = F.theta_sketch_estimate(F.theta_union("in_a", "in_b", _THETA_SIZE))
-    return later.join(earlier.hint("merge"), "place").select(
-        "city_a",
+    shared = F.theta_sketch_estimate(F.theta_intersection("customers", "others"))
+    combined = F.theta_sketch_estimate(F.theta_union("customers", "others", _THETA_SIZE))
+    return later.join(cities.hinted(), "place").select(
+        F.col("city").alias("city_a"),
         "city_b",
         F.least(shared, combined).alias("approx_shared"),
         combined.alias("approx_combined"),

@@ -43,15 +43,21 @@ def typed_sales(rows: DataFrame, *, strict: bool = False) -> DataFrame:
     return convert_fields(rows.where(accepted))
 
 
+def with_bad_fields(rows: DataFrame) -> DataFrame:
+    """The rows unchanged, with the names of their fields that hold a bad value."""
+    return rows.withColumn("bad_fields", _bad_fields())
+
+
 def rejected_rows(rows: DataFrame) -> DataFrame:
-    """The rows with a bad value, unchanged, with the names of those fields in ``bad_fields``."""
-    return rows.withColumn("bad_fields", _bad_fields()).where("size(bad_fields) > 0")
+    """The rows that have a bad value, as `with_bad_fields` gives them."""
+    return with_bad_fields(rows).where("size(bad_fields) > 0")
 
 
 def bad_values(rejected: DataFrame, *identity: str) -> DataFrame:
     """One row per rejected row and bad field: ``column_name`` and its unchanged ``raw_value``."""
+    kept, checked = [*identity, "bad_fields"], list(CHECKED_FIELDS)
     return (
-        rejected.unpivot([*identity, "bad_fields"], list(CHECKED_FIELDS), "column_name", "raw_value")
+        rejected.unpivot(kept, checked, "column_name", "raw_value")
         .where("array_contains(bad_fields, column_name)")
         .drop("bad_fields")
     )

@@ -3,29 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.products.lines import weighted_baskets
+from tillroll.operators.products.pair_counts import shared_baskets
 from tillroll.sources.scratch import materialize
 
 
-def shared_baskets(sales: DataFrame) -> DataFrame:
-    """The ``basket_count`` of each ``product_a`` <= ``product_b``; equal names mean one product."""
-    return co_occurrences(weighted_baskets(sales))
-
-
-def co_occurrences(baskets: DataFrame) -> DataFrame:
-    """Counts each entry of `weighted_baskets` together with itself and with the entries after it.
-
-    Products meet only within their own basket, one at a time, and are added to the task's running
-    counts straight away. Baskets are never joined to each other, and only the counts are shuffled.
-    """
-    return (
-        baskets.selectExpr("*", "posexplode(products) AS (place, product_a)")
-        .selectExpr("*", "explode(slice(products, place + 1, size(products))) AS product_b")
-        .groupBy("product_a", "product_b")
-        .agg(F.sum("baskets").alias("basket_count"))
-    )
-
-
 def pair_affinity(sales: DataFrame, min_baskets: int = 5) -> DataFrame:
     """Support, confidence and lift of the pairs that share ``min_baskets`` baskets or more."""
     counts = materialize(shared_baskets(sales).where(F.col("basket_count") >= min_baskets))

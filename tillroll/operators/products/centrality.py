@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.products.affinity import shared_baskets
+from tillroll.operators.products.pair_counts import shared_baskets
 from tillroll.sources.scratch import materialize, materialize_measured
 
 _STEPS_PER_JOB = 5

@@ -39,23 +39,25 @@ def product_seasonality(sales: DataFrame) -> DataFrame:
 def product_repurchase(sales: DataFrame) -> DataFrame:
     """Per product: its buyers, those who bought it on two days or more, and the median gap.
 
-    Purchases are reduced to distinct days first, so the calendar bounds both a customer's window
-    and the table of gap lengths behind the exact median.
+    Purchases are reduced to distinct days before the shuffle, so the calendar bounds both what is
+    kept per buyer and the table of gap lengths behind the exact median.
     """
-    history = Window.partitionBy("product_name", "customer_name").orderBy("day")
     return (
-        product_lines(sales, "customer_name", sale_day().alias("day"))
-        .distinct()
-        .select(
-            "product_name",
-            F.row_number().over(history).alias("purchase_no"),
-            F.datediff("day", F.lag("day").over(history)).alias("gap"),
+        product_lines(sales, "customer_name", F.unix_date(sale_day()).alias("day"))
+        .groupBy("customer_name", "product_name")
+        .agg(F.sort_array(F.collect_set("day")).alias("days"))
+        .selectExpr("*", "posexplode(days) AS (earlier_days, day)")
+        .groupBy("product_name", F.expr("day - get(days, earlier_days - 1) AS gap"))
+        .agg(
+            F.expr("count(*) AS purchases"),
+            F.expr("count_if(earlier_days = 0) AS first_purchases"),
+            F.expr("count_if(earlier_days = 1) AS second_purchases"),
         )
         .groupBy("product_name")
         .agg(
-            F.expr("count_if(purchase_no = 1) AS buyer_count"),
-            F.expr("count_if(purchase_no = 2) AS repeat_buyers"),
-            F.expr("count_if(purchase_no = 2) / count_if(purchase_no = 1) AS repurchase_rate"),
-            F.median("gap").alias("median_gap_days"),
+            F.expr("sum(first_purchases) AS buyer_count"),
+            F.expr("sum(second_purchases) AS repeat_buyers"),
+            F.expr("sum(second_purchases) / sum(first_purchases) AS repurchase_rate"),
+            F.expr("percentile(gap, 0.5, purchases) AS median_gap_days"),
         )
     )

@@ -1,8 +1,8 @@
 """Sets of products, of any size, that are often bought together.
 
-Sets grow one product per pass, and a basket extends only those of its sets that proved frequent.
-Each pass is a plain counting aggregate that can spill. An FP-tree, by contrast, would gather all
-the baskets of a popular product in the memory of one task.
+Single products and pairs come from one pass. From there sets grow by one product per pass, and a
+basket extends only those of its sets that proved frequent. Each pass is a plain counting aggregate
+that can spill; an FP-tree would gather all baskets of a popular product in the memory of one task.
 """
 
 import math
@@ -12,43 +12,71 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.products.lines import weighted_baskets
+from tillroll.functions.baskets import distinct_products
+from tillroll.operators.products.pair_counts import shared_baskets
 from tillroll.operators.scaling.joins import Lookup, join_lookup
 from tillroll.schema import PRODUCT_SEPARATOR
 from tillroll.sources.scratch import materialize
 
+# About twenty product names.
+_LONG_BASKET_BYTES = 300
+
 
 def frequent_itemsets(
     sales: DataFrame, min_support: Fraction = Fraction(1, 1000), min_baskets: int = 10
 ) -> DataFrame:
     """Every product set that lies in ``min_support`` of all baskets, and in ``min_baskets``."""
     all_baskets = sales.count()
-    needed = max(min_baskets, math.ceil(min_support * all_baskets))
-    # Each row is a frequent set within a basket, and the basket's products that sort after it.
-    growing = weighted_baskets(sales).withColumn("itemset", F.lit(None).cast("string"))
-    levels = []
-    while True:
-        candidates = growing.selectExpr("*", "posexplode(products) AS (place, added)").withColumn(
-            "itemset", F.concat_ws(PRODUCT_SEPARATOR, "itemset", "added")
-        )
-        frequent = Lookup.of(
-            candidates.groupBy("itemset")
-            .agg(F.sum("baskets").alias("basket_count"))
-            .where(F.col("basket_count") >= needed)
-        )
-        set_size = len(levels) + 1
-        levels.append(frequent.rows.withColumn("set_size", F.lit(set_size)))
-        # A larger frequent set would need one frequent subset for each of its products.
-        if frequent.row_count <= set_size:
-            break
+    is_frequent = F.col("basket_count") >= max(min_baskets, math.ceil(min_support * all_baskets))
+    # A set is kept as its last product and the text of the others, its stem.
+    frequent = Lookup.of(
+        shared_baskets(sales)
+        .where(is_frequent)
+        .selectExpr("nullif(product_a, product_b) AS stem", "product_b AS last", "basket_count")
+    )
+    levels = [frequent.rows.withColumn("set_size", F.expr("if(stem IS NULL, 1, 2)"))]
+    candidates = _extended(_as_stems(_extended(_baskets(sales))))
+    set_size = 2
+    # A larger frequent set needs one frequent subset for each of its products.
+    while len(frequent.rows.take(set_size + 1)) > set_size:
+        set_size += 1
         extendable = candidates.where("place + 1 < size(products)")
-        growing = join_lookup(extendable, frequent, ["itemset"], "semi").selectExpr(
-            "slice(products, place + 2, size(products)) AS products", "baskets", "itemset"
-        )
-        # Nearly all single products are frequent, so that level is cheaper to redo than to store.
-        if set_size > 1:
-            growing = materialize(growing)
-    support = F.col("basket_count") / max(all_baskets, 1)
+        growing = _as_stems(join_lookup(extendable, frequent, ["stem", "last"], "semi"))
+        candidates = _extended(materialize(growing))
+        counts = candidates.groupBy("stem", "last").agg(F.sum("baskets").alias("basket_count"))
+        frequent = Lookup.of(counts.where(is_frequent))
+        levels.append(frequent.rows.withColumn("set_size", F.lit(set_size)))
     return reduce(DataFrame.union, levels).select(
-        "itemset", "set_size", "basket_count", support.alias("support")
+        F.concat_ws(PRODUCT_SEPARATOR, "stem", "last").alias("itemset"),
+        "set_size",
+        "basket_count",
+        F.try_divide("basket_count", F.lit(all_baskets)).alias("support"),
+    )
+
+
+def _baskets(sales: DataFrame) -> DataFrame:
+    """Sorted sets of ``products``, each standing for a number of ``baskets``, with no stem yet.
+
+    The work on a basket grows faster than its length, so copies of a long one are merged first.
+    Short baskets cost less to process than to shuffle, and stay where they are.
+    """
+    three_or_more = sales.where(F.col("product").like(PRODUCT_SEPARATOR.join("%%%")))
+    is_long = F.octet_length("product") > _LONG_BASKET_BYTES
+    short = three_or_more.where(~is_long).select("product", F.lit(1).alias("baskets"))
+    long = three_or_more.where(is_long).groupBy("product").count()
+    products = F.sort_array(distinct_products()).alias("products")
+    return short.union(long).select(F.expr("string(NULL) AS stem"), products, "baskets")
+
+
+def _extended(stems: DataFrame) -> DataFrame:
+    """Each stem with each of the products that may follow it in its basket."""
+    return stems.selectExpr("*", "posexplode(products) AS (place, last)")
+
+
+def _as_stems(sets: DataFrame) -> DataFrame:
+    """Each set as a stem, with the products of its basket that sort after it."""
+    return sets.select(
+        F.concat_ws(PRODUCT_SEPARATOR, "stem", "last").alias("stem"),
+        F.expr("slice(products, place + 2, size(products)) AS products"),
+        "baskets",
     )

@@ -1,12 +1,9 @@
-"""The two shapes in which the product analyses read baskets."""
+"""Baskets as one row per listed product."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.baskets import distinct_products, listed_products
-
-# About twenty product names.
-_LONG_BASKET_BYTES = 300
+from tillroll.functions.baskets import listed_products
 
 
 def product_lines(sales: DataFrame, *columns: Column | str) -> DataFrame:
@@ -18,16 +15,3 @@ def times_listed(sales: DataFrame, *groups: Column | str) -> DataFrame:
     """How often each product was listed in each group; twice in one basket counts twice."""
     lines = product_lines(sales, *groups)
     return lines.groupBy(*lines.columns).agg(F.count("*").alias("times_listed"))
-
-
-def weighted_baskets(sales: DataFrame, *, keep_repeats: bool = False) -> DataFrame:
-    """Sorted lists of ``products``, each standing for a number of ``baskets``.
-
-    The work on a basket grows faster than its length, so copies of a long one are merged first.
-    Short baskets cost less to process than to shuffle, and stay where they are.
-    """
-    is_long = F.octet_length("product") > _LONG_BASKET_BYTES
-    short = sales.where(~is_long).select("product", F.lit(1).alias("baskets"))
-    long = sales.where(is_long).groupBy("product").count()
-    products = listed_products() if keep_repeats else distinct_products()
-    return short.union(long).select(F.sort_array(products).alias("products"), "baskets")

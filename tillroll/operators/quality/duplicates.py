@@ -1,5 +1,7 @@
 """Rows that a reload repeated, and transaction ids that are stored in several versions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,9 +9,10 @@ from tillroll.operators.scaling.joins import join_lookup
 from tillroll.schema import MONEY, SALE_COLUMNS
 
 
-def count_copies(sales: DataFrame) -> DataFrame:
-    """Each different sale once, with its number of ``copies``."""
-    return sales.groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"))
+def count_copies(sales: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Each different sale once, with its ``copies`` and the least value of each column to keep."""
+    kept = (F.min(name).alias(name) for name in keep)
+    return sales.groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"), *kept)
 
 
 def id_conflicts(sales: DataFrame) -> DataFrame:

@@ -2,20 +2,19 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from tillroll.sources.scratch import materialize_measured
+from tillroll.sources.scratch import materialize_sized
 
-# The session setting that holds the most bytes a lookup may have to be broadcast.
+# The session setting that holds the most bytes of plain values that a broadcast lookup may have.
 BROADCAST_LIMIT_SETTING = "spark.tillroll.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
+DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 # A key is salted if it holds more than one part in this many of the rows.
 _SALT_PARTS = 1000
-_BYTES_PER_FIELD = 16
 
 
 @dataclass(frozen=True)
@@ -23,16 +22,12 @@ class Lookup:
     """Stored rows with their measured size, ready to be joined any number of times."""
 
     rows: DataFrame
-    row_count: int
     size_bytes: int
 
     @classmethod
-    def of(cls, rows: DataFrame) -> "Lookup":
+    def of(cls, rows: DataFrame) -> Self:
         """Compute the rows once, store them and measure them."""
-        stored, measured = materialize_measured(
-            rows, row_count=F.count("*"), size_bytes=F.sum(_row_bytes(rows.schema))
-        )
-        return cls(stored, measured["row_count"], measured["size_bytes"] or 0)
+        return cls(*materialize_sized(rows))
 
     @property
     def is_small(self) -> bool:
@@ -74,13 +69,3 @@ def _salts_per_hot_key(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     )
     parts = {key_hash: count * _SALT_PARTS // total for key_hash, count in frequent}
     return {key_hash: count for key_hash, count in parts.items() if count > 1}
-
-
-def _row_bytes(schema: StructType) -> Column:
-    size = F.lit(_BYTES_PER_FIELD * (len(schema) + 1)).cast("long")
-    for field in schema:
-        if isinstance(field.dataType, (StringType, BinaryType)):
-            size += F.zeroifnull(F.octet_length(field.name))
-        elif isinstance(field.dataType, (ArrayType, MapType, StructType)):
-            size += 2 * F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
-    return size

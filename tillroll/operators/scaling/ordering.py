@@ -6,11 +6,17 @@ total per block is carried from block to block.
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-_BLOCKS_PER_FACTOR_OF_E = 128
+from tillroll.operators.scaling.joins import join_lookup
+from tillroll.sources.scratch import materialize
+
+_BLOCKS_PER_FACTOR_OF_E = 50
+_SLICES_PER_CORE = 4
 
 
 def rows_before(window: WindowSpec) -> WindowSpec:
@@ -72,34 +78,49 @@ def ranked_values(
 ) -> DataFrame:
     """One row per group and distinct number, with ``rows``, ``rows_before`` and ``rows_in_group``.
 
-    Equal values are counted before the shuffle. Blocks are logarithmic, so there are few of them
-    and each spans under one percent of its values' magnitude, whatever the distribution.
+    Equal values are counted before the shuffle, so a common value is a single row.
     """
     order = -F.col(value) if descending else F.col(value)
-    block = F.floor(F.signum(order) * F.log1p(F.abs(order)) * _BLOCKS_PER_FACTOR_OF_E)
-    counts = rows.groupBy(*groups, value).agg(F.count("*").alias("rows"))
-    return with_totals_before(counts, groups, block, order, ["rows"])
+    counts = materialize(rows.groupBy(*groups, value).agg(F.count("*").alias("rows")))
+    return with_totals_before(counts, groups, _magnitude_block(order), order, ["rows"])
 
 
 def exact_quantiles(
     rows: DataFrame, groups: Sequence[str], value: str, shares: Mapping[str, Fraction]
 ) -> DataFrame:
-    """Per group and named share, the smallest value that this share of the rows do not exceed."""
-    covered = F.col("rows_before") + F.col("rows")
+    """Per group and named share, the smallest value that this share of the rows do not exceed.
+
+    A first pass counts the rows per block, which tells the block of each quantile. A second pass
+    counts the values of those blocks alone. Both shuffle only counts.
+    """
+    keys = [*groups, "_block"]
+    blocked = rows.withColumn("_block", _magnitude_block(F.col(value)))
+    whole_group = Window.partitionBy(*groups)
+    before = F.sum("count").over(rows_before(whole_group.orderBy("_block")))
+    ranks = {
+        name: F.expr(f"(_total * {share.numerator} - 1) DIV {share.denominator} + 1")
+        for name, share in shares.items()
+    }
+    ranks_in_block = F.expr("_before + 1"), F.expr("_before + count")
+    targets = (
+        blocked.groupBy(*keys)
+        .count()
+        .withColumns({"_before": F.zeroifnull(before), "_total": F.sum("count").over(whole_group)})
+        .where(reduce(or_, (rank.between(*ranks_in_block) for rank in ranks.values())))
+        .drop("count")
+    )
+    so_far = F.sum("count").over(rows_so_far(Window.partitionBy(*keys).orderBy(value)))
+    quantiles = (
+        F.min(F.when(F.col("_covered") >= rank, F.col(value))).alias(name)
+        for name, rank in ranks.items()
+    )
     return (
-        ranked_values(rows, groups, value)
+        join_lookup(blocked, targets, keys)
+        .groupBy(*keys, "_before", "_total", value)
+        .count()
+        .withColumn("_covered", F.col("_before") + so_far)
         .groupBy(*groups)
-        .agg(
-            *(
-                F.min(
-                    F.when(
-                        covered * share.denominator >= F.col("rows_in_group") * share.numerator,
-                        F.col(value),
-                    )
-                ).alias(name)
-                for name, share in shares.items()
-            )
-        )
+        .agg(*quantiles)
     )
 
 
@@ -110,9 +131,19 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     equal in all of ``order`` may be parted too. The cuts differ from run to run, so the result
     must be read only once, or be materialized first.
     """
+    # A stated number keeps Spark from merging slices by size; copies compress to almost nothing.
+    spark = rows.sparkSession
+    per_core = _SLICES_PER_CORE * spark.sparkContext.defaultParallelism
+    slices = max(per_core, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
         rows.withColumn("_source_partition", F.spark_partition_id())
-        .repartitionByRange(*order, "_source_partition")
+        .repartitionByRange(slices, *order, "_source_partition")
         .withColumn("slice", F.spark_partition_id())
         .drop("_source_partition")
     )
+
+
+def _magnitude_block(number: Column) -> Column:
+    """Logarithmic blocks: few in all, each spanning about two percent of its numbers' magnitude."""
+    real = number.cast("double")
+    return F.floor(F.signum(real) * F.log1p(F.abs(real)) * _BLOCKS_PER_FACTOR_OF_E)

@@ -12,7 +12,7 @@ _THREADS = 8
 def run_each[Item](
     spark: SparkSession, step: Callable[[Item], object], items: Iterable[Item]
 ) -> None:
-    """Run the step for every item. One failure does not stop the others; it is raised at the end."""
+    """Run the step for every item. A failure is raised once all the other steps have ended."""
     with ThreadPoolExecutor(_THREADS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step), item) for item in items]
     for result in running:

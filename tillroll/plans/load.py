@@ -149,7 +149,7 @@ def _load_batch(files: Sequence[SalesFile], table: FactTable, batch: str) -> lis
     try:
         tally = sales.groupBy("source_file").agg(F.count("*"), F.count_if(~is_fully_converted()))
         counts = {path: (records, bad) for path, records, bad in tally.collect()}
-        outcomes = [_judge(file, *counts.get(file.path, (0, 0))) for file in files]
+        outcomes = [_outcome(file, *counts.get(file.path, (0, 0))) for file in files]
         refused = [each.source_file for each in outcomes if each.status != Status.LOADED]
         accepted = sales.where(~F.col("source_file").isin(refused))
         table.append(accepted, batch, notes=[asdict(each) for each in outcomes])
@@ -158,7 +158,7 @@ def _load_batch(files: Sequence[SalesFile], table: FactTable, batch: str) -> lis
     return outcomes
 
 
-def _judge(file: SalesFile, records: int, bad_records: int | None) -> FileOutcome:
+def _outcome(file: SalesFile, records: int, bad_records: int | None) -> FileOutcome:
     if file.problem:
         log.error("%s", file.problem)
         status, bad_records = Status.MISSING if file.header is None else Status.BAD_HEADER, None

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import sale_month
 from tillroll.functions.measures import count_and_exact_revenue, revenue
 from tillroll.operators.quality.arrivals import latest_versions
+from tillroll.operators.quality.duplicates import count_copies
 from tillroll.operators.scaling.joins import Lookup, join_lookup
 from tillroll.schema import SALE_COLUMNS
 from tillroll.sources.fact_table import MONTH_FOLDER, FactTable
@@ -28,15 +29,10 @@ def merge_arrivals(table: FactTable, arrivals: DataFrame, batch: str | None = No
         return table.read_with_origin().select(*SALE_COLUMNS, outcome.alias("outcome"))
 
 
-def drop_repeats(table: FactTable) -> DataFrame:
-    """Keep one of each set of equal rows. Returns the cleaned table with each row's ``copies``."""
+def drop_repeats(table: FactTable) -> None:
+    """Keep one of each set of equal rows, noting how many ``copies`` it stands for."""
     with table.writing():
-        table.replace(
-            table.read_with_origin()
-            .groupBy(*SALE_COLUMNS)
-            .agg(F.count("*").alias("copies"), F.min("source_file").alias("source_file"))
-        )
-        return table.read_with_origin().select(*SALE_COLUMNS, "copies")
+        table.replace(count_copies(table.read_with_origin(), keep=["source_file"]))
 
 
 def compact(table: FactTable) -> None:

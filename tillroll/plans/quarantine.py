@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillroll.operators.ingest.conversion import rejected_rows, typed_sales
+from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import ReconciliationError, Table
 
 
@@ -29,5 +30,5 @@ def screen_rows(staged: DataFrame, quarantine: Table) -> Screening:
             raise ReconciliationError(f"{good} good and {bad} bad rows do not add up to {total}")
 
     with quarantine.writing():
-        quarantine.replace(rejected_rows(staged), check=adds_up)
+        quarantine.replace(materialize(rejected_rows(staged)), check=adds_up)
         return Screening(sales, quarantine.read())

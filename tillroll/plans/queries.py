@@ -7,11 +7,11 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import summaries
 from tillroll.operators.ingest.conversion import bad_values
+from tillroll.operators.quality.duplicates import count_copies
 from tillroll.plans import ad_hoc, maintenance, refresh, reporting
 from tillroll.plans.quarantine import screen_rows
 from tillroll.schema import MONEY_TOTAL, SALE_COLUMNS
 from tillroll.sources.datasets import REPORT_DATE, read_arrivals, read_sales, read_staged_rows
-from tillroll.sources.fact_table import FactTable
 from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.tables import Table
 from tillroll.sources.warehouse import scratch_warehouse
@@ -81,12 +81,16 @@ def summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dedupe_reloaded_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table cleaned of exact repeats, with the number of copies that each row had."""
-    return maintenance.drop_repeats(_fact_table(spark, data_dir))
+    table = scratch_warehouse(spark).fact_table()
+    table.replace(count_copies(read_sales(spark, data_dir)))
+    return table.read_with_origin().select(*SALE_COLUMNS, "copies")
 
 
 def transaction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table after the arrivals were merged into it, with each row's outcome."""
-    return maintenance.merge_arrivals(_fact_table(spark, data_dir), read_arrivals(spark, data_dir))
+    table = scratch_warehouse(spark).fact_table()
+    table.append(read_sales(spark, data_dir))
+    return maintenance.merge_arrivals(table, read_arrivals(spark, data_dir))
 
 
 def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -124,7 +128,10 @@ def stored_result_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
         reporting.serve_report(spark, name, unavailable, folder),
         reporting.serve_report(spark, name, unavailable, scratch_folder(spark, "no-export")),
     ]
-    labelled = (each.rows.select(F.lit(each.served_from).alias("served_from"), "*") for each in answers)
+    labelled = (
+        answer.rows.select(F.lit(answer.served_from).alias("served_from"), "*")
+        for answer in answers
+    )
     return reduce(DataFrame.union, labelled)
 
 
@@ -138,9 +145,3 @@ def _stored_summary(spark: SparkSession, data_dir: str, summary: summaries.Summa
     warehouse = scratch_warehouse(spark)
     refresh.refresh_summaries(warehouse, [summary], sales=read_sales(spark, data_dir))
     return warehouse.summary_table(summary).read()
-
-
-def _fact_table(spark: SparkSession, data_dir: str) -> FactTable:
-    table = scratch_warehouse(spark).fact_table()
-    table.append(read_sales(spark, data_dir))
-    return table

@@ -53,8 +53,8 @@ def backfill_summaries(
     due = Lookup.of(days.select("metric_date").distinct())
     months = due.rows.select(F.trunc("metric_date", "month")).distinct().collect()
     sales = warehouse.fact_table().read_covering([month for (month,) in months])
-    due_sales = join_lookup(sales.withColumn("metric_date", sale_day()), due, ["metric_date"], "semi")
-    built = build_together(due_sales.drop("metric_date"), summaries)
+    dated = sales.withColumn("metric_date", sale_day())
+    built = build_together(join_lookup(dated, due, ["metric_date"], "semi"), summaries)
 
     def publish(summary: Summary) -> None:
         table = warehouse.summary_table(summary)

@@ -1,12 +1,12 @@
 """The dashboard's reports by name: exported as CSV, and served live or from the export."""
 
 import logging
+import re
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from datetime import date
 from typing import Literal
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,8 +14,8 @@ from tillroll.operators.reports import cities, customers, payments
 from tillroll.operators.summaries import CITY_SUMMARY
 from tillroll.plans.concurrency import run_each
 from tillroll.schema import SALE_SCHEMA
+from tillroll.sources.scratch import checkpoint
 from tillroll.sources.stored_reports import ReportStore
-from tillroll.sources.tables import MissingTableError
 
 log = logging.getLogger(__name__)
 
@@ -31,7 +31,10 @@ REPORTS: dict[str, Callable[[DataFrame, date | None], DataFrame]] = {
     "avg_tx_by_payment": lambda sales, _: payments.avg_ticket_by_payment(sales),
 }
 
-_SOURCE_IS_GONE = {"PATH_NOT_FOUND", "TABLE_OR_VIEW_NOT_FOUND", "SCHEMA_NOT_FOUND"}
+# Spark's error conditions for data that is gone or damaged.
+_UNREADABLE_SOURCE = re.compile(
+    r"\[(PATH_NOT_FOUND|TABLE_OR_VIEW_NOT_FOUND|SCHEMA_NOT_FOUND|FAILED_READ_FILE)\b"
+)
 
 
 @dataclass(frozen=True)
@@ -73,16 +76,16 @@ def serve_report(
     export_folder: str,
     as_of: date | None = None,
 ) -> Answer:
-    """Compute a report, or fall back on its export if the sales are not there.
+    """Compute a report, or fall back on its export if the sales are missing or unreadable.
 
-    Any other failure is raised, so that a stale copy never hides a fault. Without an export
-    either, the answer has the report's columns and no rows.
+    Any other failure is raised, so that a stale copy never hides a fault in a query. Without an
+    export either, the answer has the report's columns and no rows.
     """
     report = REPORTS[name]
     try:
-        return Answer(report(open_sales(), as_of), "live")
-    except (MissingTableError, AnalysisException) as error:
-        if isinstance(error, AnalysisException) and error.getCondition() not in _SOURCE_IS_GONE:
+        return Answer(checkpoint(report(open_sales(), as_of)), "live")
+    except Exception as error:
+        if not isinstance(error, OSError) and not _UNREADABLE_SOURCE.search(str(error)):
             raise
     if ReportStore(spark, export_folder).has(name):
         log.warning("the sales are unavailable; serving the stored copy of %s", name)

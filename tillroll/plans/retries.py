@@ -28,7 +28,7 @@ class RetryPolicy:
             except _PERMANENT_ERRORS:
                 raise
             except Exception as error:
-                log.warning("%s failed; retry %d of %d: %s", description, retry, self.retries, error)
+                log.warning("%s failed and gets retry %d: %s", description, retry, error)
                 time.sleep(self.pause_seconds)
         return step()
 

@@ -5,6 +5,7 @@ Replacing an entry therefore never touches a file, and never takes the name of a
 """
 
 import logging
+from threading import Lock
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +14,8 @@ from tillroll.sources.scratch import is_scratch
 
 log = logging.getLogger(__name__)
 
+_entries_lock = Lock()
+
 
 class NameTakenError(RuntimeError):
     """The catalog already uses the name for other data."""
@@ -22,17 +25,17 @@ def name_table(
     spark: SparkSession, name: str, owner: str, location: str, schema: StructType
 ) -> None:
     """Make ``name`` a table over all files below ``location``, on behalf of folder ``owner``."""
-    if _vacate(spark, name, owner):
-        spark.sql(
-            f"CREATE TABLE {quote_name(name)} ({schema.toNullable().toDDL()}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) COMMENT {_text(owner)} LOCATION {_text(location)}"
-        )
+    statement = (
+        f"CREATE TABLE {_quote_name(name)} ({schema.toNullable().toDDL()}) USING parquet "
+        f"OPTIONS (recursiveFileLookup true) COMMENT {_text(owner)} LOCATION {_text(location)}"
+    )
+    _replace_entry(spark, name, owner, statement)
 
 
 def name_view(spark: SparkSession, name: str, owner: str, query: str) -> None:
     """Make ``name`` a view of ``query``, on behalf of folder ``owner``."""
-    if _vacate(spark, name, owner):
-        spark.sql(f"CREATE VIEW {quote_name(name)} COMMENT {_text(owner)} AS {query}")
+    statement = f"CREATE VIEW {_quote_name(name)} COMMENT {_text(owner)} AS {query}"
+    _replace_entry(spark, name, owner, statement)
 
 
 def quote(identifier: str) -> str:
@@ -40,7 +43,7 @@ def quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def quote_name(name: str) -> str:
+def _quote_name(name: str) -> str:
     """A dotted table name, quoted for Spark SQL."""
     return ".".join(map(quote, name.split(".")))
 
@@ -49,17 +52,23 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _replace_entry(spark: SparkSession, name: str, owner: str, statement: str) -> None:
+    with _entries_lock:
+        if _vacate(spark, name, owner):
+            spark.sql(statement)
+
+
 def _vacate(spark: SparkSession, name: str, owner: str) -> bool:
     """Create the namespace if absent and free the name; false if the name is to be left alone."""
     namespace, _, _ = name.rpartition(".")
     if namespace:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quote_name(namespace)}")
-    if not spark.catalog.tableExists(quote_name(name)):
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote_name(namespace)}")
+    if not spark.catalog.tableExists(_quote_name(name)):
         return True
-    entry = spark.catalog.getTable(quote_name(name))
+    entry = spark.catalog.getTable(_quote_name(name))
     holder = entry.description or ""
     if holder == owner or is_scratch(holder):
-        spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {quote_name(name)}")
+        spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {_quote_name(name)}")
         return True
     if is_scratch(owner):
         log.warning("%s names a lasting table; the scratch table %s gets no name", name, owner)

@@ -177,9 +177,11 @@ def _read_whole(spark: SparkSession, paths: list[str], width: int, line_end: str
     # which is much faster than handling short and long records as malformed. Naming the line end
     # keeps the parser from rewriting line breaks inside fields.
     fields = ", ".join(f"field_{place}" for place in range(width))
-    return spark.read.csv(
-        paths, _positional_schema(width + 1), header=True, multiLine=True, lineSep=line_end, **_DIALECT
-    ).selectExpr("_metadata.file_path AS file_uri", f"array({fields}) AS fields")
+    return (
+        spark.read.options(header=True, multiLine=True, lineSep=line_end, **_DIALECT)
+        .csv(paths, _positional_schema(width + 1))
+        .selectExpr("_metadata.file_path AS file_uri", f"array({fields}) AS fields")
+    )
 
 
 def _read_split(spark: SparkSession, paths: list[str], width: int) -> DataFrame:

@@ -28,9 +28,7 @@ def split_records(spark: SparkSession, paths: list[str]) -> DataFrame:
         .groupBy("file_uri", "first_line")
         .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"))
     )
-    return single.union(joined).select(
-        *line_key, F.rtrim("line", F.lit("\r")).alias("record")
-    )
+    return single.union(joined).select(*line_key, F.rtrim("line", F.lit("\r")).alias("record"))
 
 
 def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:

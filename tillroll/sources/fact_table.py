@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillroll.schema import SALE_SCHEMA
-from tillroll.sources.tables import Table
+from tillroll.sources.tables import Table, require_columns
 
 # Columns that jobs may store beside a sale to say where it came from. They are in the files but
 # not in the table's schema, so only `FactTable.read_with_origin` shows them.
@@ -26,23 +26,17 @@ _FILE_SCHEMA = StructType([*SALE_SCHEMA, *ORIGIN_SCHEMA])
 MONTH_FOLDER = "sale_month"
 
 
-class SchemaMismatchError(ValueError):
-    """A batch does not have the table's columns and types."""
-
-
 class FactTable(Table):
     """A `Table` of sales that refuses rows of any other shape. Repeated rows are kept."""
 
     def __init__(self, spark: SparkSession, folder: str, name: str | None = None):
-        super().__init__(spark, folder, ["transaction_id"], name, SALE_SCHEMA)
-
-    def append(self, rows: DataFrame, batch: str | None = None, **options) -> None:
-        _require_sales(rows)
-        super().append(rows, batch, **options)
+        super().__init__(spark, folder, ["transaction_id"], name)
 
-    def replace(self, rows: DataFrame, batch: str | None = None, **options) -> None:
-        _require_sales(rows.drop(*options.get("folders_by", ())))
-        super().replace(rows, batch, **options)
+    def create_if_absent(self) -> None:
+        """Create the table without rows, and its namespace, unless they are there."""
+        if not self.exists():
+            self._create(SALE_SCHEMA)
+        self.register()
 
     def read_with_origin(self) -> DataFrame:
         """The sales with the columns of `ORIGIN_SCHEMA`, which are null where no job set them."""
@@ -54,26 +48,16 @@ class FactTable(Table):
 
     def read_covering(self, months: Collection[date]) -> DataFrame:
         """At least the sales of these months, without opening other months' folders."""
-        folder = _parent_folder()
+        folder = F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
         wanted = {f"{MONTH_FOLDER}={month.replace(day=1)}" for month in months}
         return self.read().where(~folder.startswith(f"{MONTH_FOLDER}=") | folder.isin(wanted))
 
     def written_by(self, batch: str) -> Column:
         """Whether a row that was read from the table lies in a file of the named batch."""
-        return _parent_folder() == batch
-
-
-def _parent_folder() -> Column:
-    return F.expr("substring_index(substring_index(_metadata.file_path, '/', -2), '/', 1)")
-
+        folder = self._storage.uri(f"{self.location()}/{batch}")
+        return F.col("_metadata.file_path").startswith(f"{folder}/")
 
-def _require_sales(rows: DataFrame) -> None:
-    expected, optional = (
-        [(field.name, field.dataType.simpleString()) for field in schema]
-        for schema in (SALE_SCHEMA, ORIGIN_SCHEMA)
-    )
-    found = [column for column in rows.dtypes if column not in optional]
-    if sorted(found) != sorted(expected):
-        lacking = [column for column in expected if column not in found]
-        foreign = [column for column in found if column not in expected]
-        raise SchemaMismatchError(f"the batch lacks {lacking} and has unexpected {foreign}")
+    def _schema_for(self, rows: DataFrame) -> StructType:
+        origin = [field for field in ORIGIN_SCHEMA if field.name in rows.columns]
+        require_columns(rows.schema, StructType([*SALE_SCHEMA, *origin]))
+        return SALE_SCHEMA

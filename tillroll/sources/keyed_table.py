@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.sources.catalog import name_view, quote
-from tillroll.sources.tables import Table, new_batch_name
+from tillroll.sources.tables import Table, new_batch_name, require_columns
 
 MAX_PATCHES = 32
 
@@ -42,7 +42,7 @@ class KeyedTable(Table):
 
     def read(self) -> DataFrame:
         location = self.location()
-        base = self._read_folder(location, self._schema)
+        base = self._read_folder(location, self._schema_of(location))
         if not self._patch_count(location):
             return base
         schema = StructType([*base.schema]).add("_removed", "boolean").add("patch", "long")
@@ -59,13 +59,13 @@ class KeyedTable(Table):
         if not self.name or not self._patch_count(location):
             super().register()
             return
-        columns = self._read_folder(location, self._schema).columns
+        columns = self._schema_of(location).fieldNames()
         base, patches = (f"parquet.{quote(path)}" for path in (location, _patch_folder(location)))
         name_view(self.spark, self.name, self.folder, self._current_rows(columns, base, patches))
 
-    def replace(self, rows: DataFrame, batch: str | None = None, **options) -> None:
-        self._schema = rows.schema
-        super().replace(rows, batch, **options)
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """The same as `upsert`, since keys must stay unique."""
+        self.upsert(rows, batch)
 
     def upsert(
         self, rows: DataFrame, batch: str | None = None, *, remove: Column | bool = False
@@ -86,13 +86,14 @@ class KeyedTable(Table):
         batch = batch or new_batch_name("patch")
         if self.has_batch(batch):
             return
+        patch = patch.sortWithinPartitions(*self.key)
         if not self.exists():
-            self.replace(patch.where("NOT _removed").drop("_removed"), batch)
+            self._publish_version(patch.where("NOT _removed").drop("_removed"), batch)
             return
         location = self.location()
         number = self._patch_count(location) + 1
-        staged = self._stage(patch.sortWithinPartitions(*self.key))
-        self._publish(batch, [(staged, f"{_patch_folder(location)}/patch={number}")])
+        require_columns(patch.drop("_removed").schema, self._schema_of(location))
+        self._publish(batch, [(self._stage(patch), f"{_patch_folder(location)}/patch={number}")])
         if number >= self._max_patches:
             self.replace(self.read())
 

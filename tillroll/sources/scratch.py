@@ -46,6 +46,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def materialize_sized(rows: DataFrame) -> tuple[DataFrame, int]:
+    """Like `materialize`, and also returns how many bytes the values take.
+
+    The copy is neither compressed nor dictionary encoded, so its size on disk is that number.
+    """
+    spark = rows.sparkSession
+    path = scratch_folder(spark, "rows")
+    rows.write.option("parquet.enable.dictionary", False).parquet(path, compression="none")
+    return spark.read.schema(rows.schema).parquet(path), Storage(spark).total_size(path)
+
+
 def materialize_measured(
     rows: DataFrame, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
@@ -57,6 +68,14 @@ def materialize_measured(
     return stored, dict(zip(aggregates, values))
 
 
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute the rows now. Unlike `materialize`, this keeps their order."""
+    context = rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_shared_folder(rows.sparkSession))
+    return rows.checkpoint()
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -79,6 +79,11 @@ class Storage:
         system, target = self._resolve(pattern)
         return _entries(system.globStatus(target))
 
+    def total_size(self, folder: str) -> int:
+        """The bytes of all files below a folder."""
+        system, target = self._resolve(folder)
+        return system.getContentSummary(target).getLength()
+
     def make_folder(self, folder: str) -> None:
         system, target = self._resolve(folder)
         system.mkdirs(target)

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.sources.storage import Storage
+from tillroll.sources.storage import OwnPath, Storage
 
 _FORMAT = {
     "header": True,
@@ -15,10 +15,12 @@ _FORMAT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
-_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
-
-# A file with multi-line values is read by one task, so files are kept moderate.
-_ROWS_PER_FILE = 1_000_000
+_WRITING = {
+    "quoteAll": True,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    # A file with multi-line values is read by one task, so files are kept moderate.
+    "maxRecordsPerFile": 1_000_000,
+}
 
 
 @dataclass(frozen=True)
@@ -29,14 +31,25 @@ class ReportStore:
     folder: str
 
     def has(self, name: str) -> bool:
-        """Whether a complete copy of the report is stored."""
-        return Storage(self.spark).exists(f"{self.folder}/{name}/_SUCCESS")
+        """Whether a copy of the report is stored."""
+        return Storage(self.spark).exists(f"{self.folder}/{name}")
 
     def write(self, name: str, rows: DataFrame) -> None:
-        """Store the report in place of an earlier copy. File names follow the row order."""
-        rows.write.mode("overwrite").options(
-            **_FORMAT, quoteAll=True, timestampNTZFormat=_TIME_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE
-        ).csv(f"{self.folder}/{name}")
+        """Store the report in place of an earlier copy. File names follow the row order.
+
+        The earlier copy stays until the new one is whole, since it is most needed when the sales
+        cannot be read. It is then set aside under ``_superseded``.
+        """
+        storage, place = Storage(self.spark), f"{self.folder}/{name}"
+        staged = OwnPath(storage, f"{self.folder}/_staging", name)
+        try:
+            rows.write.options(**_FORMAT, **_WRITING).csv(staged.path)
+        except Exception:
+            staged.remove()
+            raise
+        if self.has(name):
+            storage.move(place, f"{self.folder}/_superseded/{staged.name}")
+        storage.move(staged.path, place)
 
     def read(self, name: str, schema: StructType | str) -> DataFrame:
         """The stored rows under a declared schema. Blank text comes back as '', never null."""

@@ -30,6 +30,7 @@ from tillroll.sources.catalog import name_table
 from tillroll.sources.locks import exclusive_run
 from tillroll.sources.storage import OwnPath, Storage
 
+_SCHEMA_FILE = "_schema.json"
 _VERSION = re.compile(r"v([0-9]+)")
 _BATCH_NAME = re.compile(r"[A-Za-z0-9]+([-_.][A-Za-z0-9]+)*")
 
@@ -38,6 +39,10 @@ class MissingTableError(FileNotFoundError):
     """The table has not been created."""
 
 
+class SchemaMismatchError(ValueError):
+    """A batch does not have the table's columns and types."""
+
+
 class ReconciliationError(RuntimeError):
     """Written rows do not agree with the rows that they were made from."""
 
@@ -47,6 +52,14 @@ def new_batch_name(kind: str) -> str:
     return f"{kind}-{uuid4().hex}"
 
 
+def require_columns(found: StructType, expected: StructType) -> None:
+    """Raise unless both have the same names and types, in any order."""
+    have, want = (sorted(field.simpleString() for field in schema) for schema in (found, expected))
+    if have != want:
+        lacking, foreign = sorted(set(want) - set(have)), sorted(set(have) - set(want))
+        raise SchemaMismatchError(f"the batch lacks {lacking} and has unexpected {foreign}")
+
+
 class Table:
     """Parquet files in ``folder``, each sorted by ``order``, and known to SQL as ``name``.
 
@@ -54,19 +67,13 @@ class Table:
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        order: Sequence[str],
-        name: str | None = None,
-        schema: StructType | None = None,
+        self, spark: SparkSession, folder: str, order: Sequence[str], name: str | None = None
     ):
         self.spark = spark
         self._storage = Storage(spark)
         self.folder = self._storage.qualified(str(folder))
         self.order = tuple(order)
         self.name = name
-        self._schema = schema
 
     def exists(self) -> bool:
         return bool(self._versions())
@@ -80,19 +87,14 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table's rows as of now."""
-        return self._read_folder(self.location(), self._schema)
+        location = self.location()
+        return self._read_folder(location, self._schema_of(location))
 
     def register(self) -> None:
         """Point the table's catalog name, if it has one, at its current files."""
         if self.name:
-            schema = self._schema or self.read().schema
-            name_table(self.spark, self.name, self.folder, self.location(), schema)
-
-    def create_if_absent(self) -> None:
-        """Create the table without rows. It needs a declared schema."""
-        if not self.exists():
-            self._storage.make_folder(self._version_folder(1))
-        self.register()
+            location = self.location()
+            name_table(self.spark, self.name, self.folder, location, self._schema_of(location))
 
     @contextmanager
     def writing(self) -> Iterator[None]:
@@ -120,18 +122,23 @@ class Table:
         retire: Sequence[str] = (),
         notes: Sequence[Mapping[str, Any]] = (),
     ) -> None:
-        """Add all the rows or none. A batch whose name was seen before adds nothing.
+        """Add all the rows or none, creating the table if absent.
 
+        Rows of another schema are refused, and a batch whose name was seen before adds nothing.
         ``retire`` lists the ``_metadata.file_path`` of files that the rows stand in for; they are
         set aside once the rows are in. ``notes`` are stored with the batch's receipt.
         """
         batch = batch or new_batch_name("append")
         if self.has_batch(batch):
             return
-        location = self.location() if self.exists() else self._version_folder(1)
+        if not self.exists():
+            self._create(self._schema_for(rows))
+        location = self.location()
+        require_columns(self._schema_for(rows), self._schema_of(location))
         old_files = [PurePosixPath(unquote(uri)).relative_to(location) for uri in retire]
         moves = [(self._stage(rows.sortWithinPartitions(*self.order)), f"{location}/{batch}")]
-        moves += [(f"{location}/{old}", f"{self.folder}/retired/{batch}/{old}") for old in old_files]
+        for old in old_files:
+            moves.append((f"{location}/{old}", f"{self.folder}/retired/{batch}/{old}"))
         self._publish(batch, moves, notes)
 
     def replace(
@@ -158,9 +165,7 @@ class Table:
             .drop("_source_partition")
             .sortWithinPartitions(*keys)
         )
-        staged = self._stage(ordered, folders_by, check)
-        version = max(self._versions(), default=0) + 1
-        self._publish(batch, [(staged, self._version_folder(version))])
+        self._publish_version(ordered, batch, folders_by, check)
 
     def notes(self, schema: StructType) -> DataFrame:
         """The notes of all finished batches, each with its ``batch`` and ``recorded_at``."""
@@ -188,7 +193,20 @@ class Table:
     def _version_folder(self, version: int) -> str:
         return f"{self.folder}/v{version:06d}"
 
-    def _read_folder(self, folder: str, schema: StructType | None) -> DataFrame:
+    def _create(self, schema: StructType) -> None:
+        staged = OwnPath(self._storage, f"{self.folder}/staging", "schema")
+        self._storage.write_text(f"{staged.path}/{_SCHEMA_FILE}", schema.json())
+        self._storage.move(staged.path, self._version_folder(1))
+
+    def _schema_for(self, rows: DataFrame) -> StructType:
+        """The schema of a table that holds these rows."""
+        return rows.schema
+
+    def _schema_of(self, location: str) -> StructType:
+        stored = self._storage.read_text(f"{location}/{_SCHEMA_FILE}")
+        return StructType.fromJson(json.loads(stored))
+
+    def _read_folder(self, folder: str, schema: StructType) -> DataFrame:
         return self.spark.read.load(folder, "parquet", schema, recursiveFileLookup=True)
 
     def _stage(
@@ -207,6 +225,19 @@ class Table:
             raise
         return staged.path
 
+    def _publish_version(
+        self,
+        rows: DataFrame,
+        batch: str,
+        folders_by: Sequence[str] = (),
+        check: Callable[[DataFrame], None] | None = None,
+    ) -> None:
+        schema = self._schema_for(rows.drop(*folders_by))
+        staged = self._stage(rows, folders_by, check)
+        self._storage.write_text(f"{staged}/{_SCHEMA_FILE}", schema.json())
+        version = max(self._versions(), default=0) + 1
+        self._publish(batch, [(staged, self._version_folder(version))])
+
     def _publish(
         self,
         batch: str,

@@ -3,7 +3,10 @@
 The state has one row per day or window and dimension value, whatever the number of sales.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -55,4 +58,17 @@ def _publish_changes(
             else:
                 target.upsert(changed, batch)
 
-    return start_increments(totals, publish, progress, pace, "update")
+    with _few_state_partitions(target.spark):
+        return start_increments(totals, publish, progress, pace, "update")
+
+
+@contextmanager
+def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
+    """A stream started here keeps its small state in few partitions, each saved per increment."""
+    setting = "spark.sql.shuffle.partitions"
+    usual = spark.conf.get(setting)
+    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism // 8 + 1))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, usual)

@@ -55,7 +55,9 @@ def _winning_versions(arrivals: DataFrame, versions: KeyedTable) -> DataFrame:
 
 
 def _adjust_totals(target: KeyedTable, winners: DataFrame, batch: str) -> None:
-    added = winners.selectExpr(*REVENUE_KEY, "1L AS total_transactions", "total_cost AS total_revenue")
+    added = winners.selectExpr(
+        *REVENUE_KEY, "1L AS total_transactions", "total_cost AS total_revenue"
+    )
     withdrawn = winners.where("replaced IS NOT NULL").select("replaced.*")
     changes = added.union(withdrawn.selectExpr(*REVENUE_KEY, "-1", "-total_cost"))
     touched = changes.select(*REVENUE_KEY).distinct()

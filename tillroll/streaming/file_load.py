@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.ingest.conversion import rejected_rows, typed_sales
+from tillroll.operators.ingest.conversion import convert_fields, with_bad_fields
 from tillroll.sources.csv_files import scan_sales_csv
 from tillroll.sources.fact_table import FactTable
 from tillroll.sources.tables import Table
@@ -25,11 +25,12 @@ def load_landing_files(
 
     def load(listing: DataFrame, batch: str) -> None:
         paths = [path for (path,) in listing.collect()]
-        records = scan_sales_csv(spark, paths, strict=False).persist()
+        records = with_bad_fields(scan_sales_csv(spark, paths, strict=False)).persist()
+        is_good = F.size("bad_fields") == 0
         try:
             with table.writing(), quarantine.writing():
-                table.append(typed_sales(records), batch)
-                quarantine.append(rejected_rows(records), batch)
+                table.append(convert_fields(records.where(is_good).drop("bad_fields")), batch)
+                quarantine.append(records.where(~is_good), batch)
         finally:
             records.unpersist()
 
