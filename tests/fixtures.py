@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from tillroll.session import start_session
+from tillroll.session import local_session
 from tillroll.sources.warehouse import Warehouse, scratch_warehouse
 
 
@@ -18,23 +18,8 @@ def sample_folder(scale: str) -> str:
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory) -> SparkSession:
-    session = start_session(
-        "local[*]",
-        {
-            "spark.sql.shuffle.partitions": "8",
-            "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-            "spark.ui.enabled": "false",
-            "spark.ui.showConsoleProgress": "false",
-            # The rest cut the fixed cost of the many tiny queries that tests run.
-            "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.sql.codegen.cache.maxEntries": "2000",
-            "spark.sql.ui.explainMode": "simple",
-            "spark.sql.ui.retainedExecutions": "10",
-        },
-    )
+    catalog = str(tmp_path_factory.mktemp("catalog"))
+    session = local_session(settings={"spark.sql.warehouse.dir": catalog})
     session.sparkContext.setLogLevel("OFF")
     return session
 

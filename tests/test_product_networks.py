@@ -61,6 +61,17 @@ def test_itemsets_of_the_sample(spark, data_dir, sample_baskets):
     assert_rows(queries.frequent_itemsets(spark, data_dir), itemsets_of(sample_baskets))
 
 
+def test_bundle_rules_of_the_sample(spark, data_dir, sample_baskets):
+    counts = {frozenset(row[0].split(", ")): row[2] for row in itemsets_of(sample_baskets)}
+    expected = []
+    for products, count in counts.items():
+        for name in products if len(products) > 1 else ():
+            confidence = count / counts[products - {name}]
+            lift = confidence * len(sample_baskets) / counts[frozenset([name])]
+            expected.append((", ".join(sorted(products - {name})), name, count, confidence, lift))
+    assert_rows(queries.bundle_rules(spark, data_dir), [row for row in expected if row[3] >= 0.2])
+
+
 def test_centrality_of_the_sample(spark, data_dir, sample_baskets):
     assert_rows(queries.product_centrality(spark, data_dir), page_ranks_of(sample_baskets))
 

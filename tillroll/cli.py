@@ -18,7 +18,7 @@ from tillroll.plans import ad_hoc, maintenance, refresh, reporting
 from tillroll.plans.daily_run import load_and_report
 from tillroll.plans.load import FileOutcome, Status, load_audit, load_files
 from tillroll.schema import ARRIVAL_SCHEMA
-from tillroll.session import start_session
+from tillroll.session import local_session, submitted_session
 from tillroll.sources.locks import AlreadyRunningError
 from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.increments import Pace
@@ -36,7 +36,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command and return the exit status."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
-    spark = start_session(options.master)
+    spark = local_session() if options.local else submitted_session()
     subject = Warehouse(spark, options.warehouse) if "warehouse" in options else spark
     try:
         return options.command(subject, options) or 0
@@ -154,7 +154,7 @@ def _deliver(rows: DataFrame, options: _Options) -> None:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description=__doc__)
-    parser.add_argument("--master", help="Spark master URL, if spark-submit does not give one")
+    parser.add_argument("--local", action="store_true", help="run on this machine alone")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
     warehouse, inputs, dated, result = (argparse.ArgumentParser(add_help=False) for _ in range(4))

@@ -1 +1 @@
-"""Column expressions. All are built from Spark's own functions and run in the JVM."""
+"""Column expressions. All but the Unicode step in ``text`` are built-in Spark functions."""

@@ -1,10 +1,10 @@
 """Groups the spellings of one customer: other case, spacing or Unicode form, and typing slips."""
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import count_and_exact_revenue
+from tillroll.functions.text import plain_form
 from tillroll.operators.scaling.components import connected_components
 from tillroll.operators.scaling.joins import join_lookup
 from tillroll.sources.scratch import materialize
@@ -39,16 +39,6 @@ def name_groups(sales: DataFrame, min_slip_length: int = MIN_SLIP_LENGTH) -> Dat
     return join_lookup(named, groups, ["component"]).drop("component")
 
 
-def plain_form(name: Column | str) -> Column:
-    """The name in Unicode NFC form and lower case, trimmed, with runs of spaces made one."""
-
-    @F.pandas_udf("string")
-    def composed_lower_case(names: pd.Series) -> pd.Series:
-        return names.str.normalize("NFC").str.lower()
-
-    return F.regexp_replace(F.trim(composed_lower_case(name)), " {2,}", " ")
-
-
 def _links(names: DataFrame, min_slip_length: int) -> DataFrame:
     """Enough links between nodes to connect every group, found without comparing pairs of names.
 

@@ -1,8 +1,9 @@
-"""When products sell, and how soon their buyers come back."""
+"""When products sell, how soon their buyers come back, and how often they are returned."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.baskets import distinct_products
 from tillroll.functions.dates import sale_day
 from tillroll.operators.products.lines import product_lines, times_listed
 
@@ -61,3 +62,15 @@ def product_repurchase(sales: DataFrame) -> DataFrame:
             F.expr("percentile(gap, 0.5, purchases) AS median_gap_days"),
         )
     )
+
+
+def return_rates(sales: DataFrame) -> DataFrame:
+    """The share of each product's baskets that are refunds, also relative to all products'."""
+    counts = (
+        sales.select("total_cost", F.explode(distinct_products()).alias("product_name"))
+        .groupBy("product_name")
+        .agg(F.expr("count(*) AS basket_count"), F.expr("count_if(total_cost < 0) AS refund_count"))
+    )
+    rate = F.col("refund_count") / F.col("basket_count")
+    usual_rate = counts.selectExpr("sum(refund_count) / sum(basket_count)").scalar()
+    return counts.withColumns({"return_rate": rate, "return_index": F.try_divide(rate, usual_rate)})

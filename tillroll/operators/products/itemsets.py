@@ -54,6 +54,33 @@ def frequent_itemsets(
     )
 
 
+def bundle_rules(itemsets: DataFrame, min_confidence: float = 0.2) -> DataFrame:
+    """Rules of the form "a basket with these products tends to hold that one too".
+
+    Each frequent set gives one rule per product. ``confidence`` is the share of the baskets with
+    the others that hold it, and ``lift`` compares that with its share of all baskets.
+    """
+    products = F.split("itemset", PRODUCT_SEPARATOR)
+    others = F.array_join(F.array_remove(products, F.col("then_product")), PRODUCT_SEPARATOR)
+    given = itemsets.selectExpr("itemset AS if_products", "basket_count AS given_count")
+    alone = itemsets.where("set_size = 1").selectExpr("itemset AS then_product", "support AS usual")
+    return (
+        itemsets.where("set_size > 1")
+        .withColumn("then_product", F.explode(products))
+        .withColumn("if_products", others)
+        .join(given, "if_products")
+        .join(alone, "then_product")
+        .selectExpr(
+            "if_products",
+            "then_product",
+            "basket_count",
+            "basket_count / given_count AS confidence",
+            "basket_count / given_count / usual AS lift",
+        )
+        .where(F.col("confidence") >= min_confidence)
+    )
+
+
 def _baskets(sales: DataFrame) -> DataFrame:
     """Sorted sets of ``products``, each standing for a number of ``baskets``, with no stem yet.
 

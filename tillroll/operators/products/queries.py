@@ -49,3 +49,13 @@ def frequent_itemsets(spark: SparkSession, data_dir: str) -> DataFrame:
 def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each product's PageRank in the co-purchase network."""
     return centrality.product_centrality(read_sales(spark, data_dir))
+
+
+def bundle_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to offer with a given set of products, with confidence and lift."""
+    return itemsets.bundle_rules(frequent_itemsets(spark, data_dir))
+
+
+def product_return_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each product is in a refund."""
+    return demand.return_rates(read_sales(spark, data_dir))

@@ -2,7 +2,15 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.quality import arrivals, duplicates, outliers, sampling, staleness
+from tillroll.operators.quality import (
+    arrivals,
+    duplicates,
+    labels,
+    outliers,
+    receipts,
+    sampling,
+    staleness,
+)
 from tillroll.operators.summaries import CITY_SUMMARY
 from tillroll.sources.datasets import read_arrivals, read_sales
 
@@ -32,3 +40,13 @@ def ticket_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 def stratified_audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable random hundredth of each city's transaction ids."""
     return sampling.audit_sample(read_sales(spark, data_dir))
+
+
+def receipt_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of transaction ids that no sale has."""
+    return receipts.receipt_gaps(read_sales(spark, data_dir))
+
+
+def label_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stray spellings of cities, payment methods and other labels, with the usual ones."""
+    return labels.stray_spellings(read_sales(spark, data_dir))

@@ -1,15 +1,34 @@
-"""A Spark session for the command line. Library functions accept any session."""
+"""Ready-made Spark sessions. Library functions work with any session that they are given."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+# On one machine most of a job's time is the fixed cost of each query. These settings lower it.
+_SINGLE_MACHINE = {
+    "spark.driver.memory": "4g",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseParallelGC -XX:+UseTransparentHugePages "
+        "-XX:MetaspaceSize=256m -XX:ReservedCodeCacheSize=512m"
+    ),
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.shuffle.partitions": "8",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
+    "spark.sql.ui.retainedExecutions": "10",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
 
-def start_session(
-    master: str | None = None, settings: Mapping[str, str] | None = None
-) -> SparkSession:
-    """Start or reuse a session; what is not given here comes from ``spark-submit``."""
-    builder = SparkSession.builder.appName("tillroll").config(map=dict(settings or {}))
-    if master:
-        builder = builder.master(master)
-    return builder.getOrCreate()
+
+def submitted_session() -> SparkSession:
+    """The session that ``spark-submit`` or the cluster's defaults describe."""
+    return SparkSession.builder.appName("tillroll").getOrCreate()
+
+
+def local_session(cores: str = "*", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session that runs on this machine's cores alone."""
+    builder = SparkSession.builder.appName("tillroll").master(f"local[{cores}]")
+    return builder.config(map={**_SINGLE_MACHINE, **(settings or {})}).getOrCreate()
