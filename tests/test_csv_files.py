@@ -42,6 +42,7 @@ def test_short_long_and_empty_records(spark, tmp_path, whole_file_bytes):
     records = ["1,2,3", "", "a," * 40 + '"x\ny"', " ", '""', ",,", "#1,2", '7,12" Pan,x', HEADER]
     (tmp_path / "odd.csv").write_text("\n".join([HEADER, *records, "no line end"]))
     (tmp_path / "twice.csv").write_text(f"{HEADER},City\n{'x,' * 13}last\n{'x,' * 12}x\n")
+    (tmp_path / "blank header.csv").write_text("\n1\n2\n")
     (tmp_path / "header only.csv").write_text(HEADER + "\n")
     assert_read_like_python(spark, tmp_path, whole_file_bytes)
 

@@ -87,3 +87,12 @@ def test_itemsets_of_odd_baskets(spark, settings, case):
 def test_centrality_of_odd_baskets(spark, case):
     sales = frame(spark, [sale(product=text) for text in BASKETS[case]])
     assert_rows(product_centrality(sales), page_ranks_of(product_sets(BASKETS[case])))
+
+
+def test_centrality_across_several_shelves_is_within_the_tolerance(spark):
+    texts = [*BASKETS["awkward"], "Lone", "Left, Right"]
+    sales = frame(spark, [sale(product=text) for text in texts])
+    found = sorted(product_centrality(sales, tolerance=1e-3, shelf_size=4).collect())
+    exact = page_ranks_of(product_sets(texts))
+    assert [row[:2] for row in found] == [row[:2] for row in exact]
+    assert sum(abs(row[2] - wanted[2]) for row, wanted in zip(found, exact)) <= 1e-3

@@ -42,6 +42,14 @@ def test_a_lookup_is_measured_by_its_content(spark, settings):
     assert not Lookup.of(spark.range(2).select(F.repeat(F.lit("x"), 9000).alias("text"))).is_small
 
 
+@pytest.mark.parametrize("wanted", [[], [7], [3, 5, 900, 901, 2**62]])
+def test_covering_ranges_keep_every_value_and_little_else(spark, wanted):
+    values = spark.createDataFrame([*range(0, 2**62, 2**55), *range(1, 1000), 2**62], "long")
+    lookup = Lookup.of(values.where(F.col("value").isin(wanted)))
+    kept = {value for (value,) in values.where(lookup.covering_ranges("value")).collect()}
+    assert set(wanted) <= kept <= {*range(3, 902), 2**62}
+
+
 def test_slices_follow_the_order_and_part_even_equal_rows(settings, lopsided):
     settings(LIKE_A_CLUSTER)
     rows = sorted((row.slice, row.key) for row in with_slices(lopsided, ["key"]).collect())

@@ -111,6 +111,13 @@ def test_a_name_is_never_taken_from_other_data(spark, tmp_path):
     assert_rows(spark.table("owned.numbers"), [("a", 1)])
 
 
+def test_the_name_follows_replacements_of_any_shape(spark, tmp_path):
+    table = Table(spark, tmp_path / "a b", ["key"], "reshaped.numbers")
+    for value in (1, 2, "three"):
+        table.replace(pairs(spark, a=value))
+        assert_rows(spark.table("reshaped.numbers"), [("a", value)])
+
+
 def test_reading_some_months_skips_other_monthly_folders(spark, tmp_path):
     table = FactTable(spark, tmp_path)
     table.append(frame(spark, [sale(1, "2024-01-31"), sale(2, "2024-02-01")]))
@@ -153,6 +160,13 @@ def test_one_run_at_a_time(spark, tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_waiting_run_gets_the_lock_once_it_is_free(spark, tmp_path):
+    (tmp_path / "claim-of-another-run").touch()
+    start = time.monotonic()
+    with exclusive_run(spark, str(tmp_path), lease_seconds=1, wait=True):
+        assert time.monotonic() - start > 0.9
+
+
 def test_the_claim_of_a_killed_run_expires(spark, tmp_path):
     abandoned = tmp_path / "claim-of-a-killed-run"
     abandoned.touch()

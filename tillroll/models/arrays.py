@@ -7,6 +7,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from tillroll.operators.scaling.tasks import in_few_tasks
+
 
 def in_blocks(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
     """The batches cut evenly into blocks of at most ``rows`` rows, to bound a task's matrices."""
@@ -45,7 +47,7 @@ def sum_over_blocks(
     def add(total: np.ndarray, row) -> np.ndarray:
         return total + np.frombuffer(row.total).reshape(shape)
 
-    totals = rows.mapInArrow(task_total, "total binary").rdd
+    totals = in_few_tasks(rows).mapInArrow(task_total, "total binary").rdd
     return np.zeros(shape) + totals.treeAggregate(0, add, np.add)
 
 

@@ -9,12 +9,13 @@ range that fits on one shelf is solved exactly in one step.
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.models.arrays import symmetric_inverse
 from tillroll.operators.products.lines import product_lines
 from tillroll.operators.products.pair_counts import shared_baskets
+from tillroll.operators.products.shelves import Shelves
 from tillroll.sources.scratch import materialize, materialize_measured
 
 
@@ -38,14 +39,14 @@ def product_values(sales: DataFrame, shelf_size: int = 1024, tolerance: float =
         ),
         products=F.count("*"),
     )
-    shelves = on_sale["products"] // shelf_size + 1
+    shelves = Shelves.holding(on_sale["products"], shelf_size)
     explained = 0.0
     while True:
         before_sweep = explained
-        for shelf in range(shelves):
+        for shelf in shelves:
             products, gain = _solve_shelf(products, overlaps, shelf, shelves)
             explained += gain
-        if shelves == 1 or explained - before_sweep <= tolerance * explained:
+        if shelves.count == 1 or explained - before_sweep <= tolerance * explained:
             return products.selectExpr(
                 "product_name",
                 "times_listed",
@@ -55,21 +56,17 @@ def product_values(sales: DataFrame, shelf_size: int = 1024, tolerance: float =
 
 
 def _solve_shelf(
-    products: DataFrame, overlaps: DataFrame, shelf: int, shelves: int
+    products: DataFrame, overlaps: DataFrame, shelf: int, shelves: Shelves
 ) -> tuple[DataFrame, float]:
     """The products with one shelf's prices refitted, and the squared error that this removed."""
-
-    def on_shelf(column: str) -> Column:
-        return F.pmod(F.xxhash64(column), shelves) == shelf
-
-    own_overlaps = overlaps.where(on_shelf("product_name"))
+    own_overlaps = overlaps.where(shelves.of("product_name") == shelf)
     predicted = (
         own_overlaps.join(products.withColumnRenamed("product_name", "partner"), "partner")
         .groupBy("product_name")
         .agg(F.expr("sum(overlap * estimated_price) AS predicted"))
     )
     unknowns = products.join(predicted, "product_name").toArrow()
-    cells = own_overlaps.where(on_shelf("partner")).toArrow()
+    cells = own_overlaps.where(shelves.of("partner") == shelf).toArrow()
 
     names = unknowns["product_name"]
     residual = pc.subtract(unknowns["basket_totals"], unknowns["predicted"]).to_numpy()

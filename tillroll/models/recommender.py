@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tillroll.models.arrays import in_blocks, membership, sum_over_blocks, symmetric_inverse
 from tillroll.models.features import bought_products, sales_before
+from tillroll.operators.products.shelves import Shelves
 from tillroll.operators.scaling.ordering import top_per_group
 from tillroll.sources.scratch import materialize, materialize_measured
 
@@ -46,10 +47,10 @@ def recommend_products(
     )
     leading = _names(products.orderBy(F.desc("count"), "product_name").limit(predictors))
     penalty = ridge * max(learned_from["customers"], 1)
-    shelves = on_sale["products"] // shelf_size + 1
+    shelves = Shelves.holding(on_sale["products"], shelf_size)
     picks = []
-    for number in range(shelves):
-        shelf = _names(products.where(F.pmod(F.xxhash64("product_name"), shelves) == number))
+    for number in shelves:
+        shelf = _names(products.where(shelves.of("product_name") == number))
         weights = _fit(customers, leading, shelf, penalty)
         picks.append(_best_of_shelf(customers, leading, shelf, weights, count))
     best_first = [F.desc("score"), "product_name"]

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sale_month, sale_year
 from tillroll.operators.scaling.joins import Lookup
+from tillroll.operators.scaling.tasks import in_few_tasks
 
 # Base-2 logarithms of the sketch sizes; both give a standard error of about one percent or less.
 _HLL_SIZE = 14
@@ -27,9 +28,11 @@ def monthly_customer_sketches(sales: DataFrame) -> DataFrame:
 
     Sketches of later sales can be stored next to earlier ones, even for the same month.
     """
-    return sales.groupBy("city", sale_month().alias("sale_month")).agg(
-        F.count("*").alias("total_transactions"),
-        F.hll_sketch_agg(_customer_hash(), _HLL_SIZE).alias("customers"),
+    customers = F.hll_sketch_agg(_customer_hash(), _HLL_SIZE)
+    return (
+        in_few_tasks(sales)
+        .groupBy("city", sale_month().alias("sale_month"))
+        .agg(F.count("*").alias("total_transactions"), customers.alias("customers"))
     )
 
 
@@ -52,7 +55,8 @@ def ticket_percentiles(sales: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of the total per payment method and year."""
     percentiles = F.percentile_approx("total_cost", [0.5, 0.9, 0.99], _PERCENTILE_ACCURACY)
     return (
-        sales.groupBy("payment_method", sale_year().alias("year"))
+        in_few_tasks(sales)
+        .groupBy("payment_method", sale_year().alias("year"))
         .agg(F.count("*").alias("total_transactions"), percentiles.alias("found"))
         .selectExpr("* EXCEPT (found)", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
     )
@@ -70,7 +74,8 @@ def frequent_customers(
     names = math.ceil(1 / (least_share - max_error))
     counters = math.ceil(_COUNTER_ERROR_FACTOR / max_error)
     return (
-        sales.groupBy("city")
+        in_few_tasks(sales)
+        .groupBy("city")
         .agg(
             F.count("*").alias("city_transactions"),
             F.expr(f"approx_top_k(customer_name, {names}, {counters})").alias("frequent"),
@@ -87,7 +92,8 @@ def city_overlap(sales: DataFrame) -> DataFrame:
     Customers are never paired up: each row of the result costs one lookup of two sketches.
     """
     cities = Lookup.of(
-        sales.groupBy("city")
+        in_few_tasks(sales)
+        .groupBy("city")
         .agg(F.theta_sketch_agg(_customer_hash(), _THETA_SIZE).alias("customers"))
         .withColumn("place", F.row_number().over(Window.orderBy("city")))
     )

@@ -1,74 +1,96 @@
-"""The anchor products of the co-purchase network, by weighted PageRank."""
+"""The anchor products of the co-purchase network, by weighted PageRank.
 
+Products are dealt onto shelves of bounded size. In each pass, tasks settle the flow of rank within
+their shelf, and Spark then carries it along all links and measures what is still unsettled. That
+takes far fewer Spark jobs than plain power iteration when the range fills few shelves.
+"""
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.products.pair_counts import shared_baskets
+from tillroll.operators.products.shelves import Shelves
 from tillroll.sources.scratch import materialize, materialize_measured
 
-_STEPS_PER_JOB = 5
+# Settling all that is due in one pass would make rank swing back and forth between shelves.
+_SETTLED_SHARE = 0.8
 
 
 def product_centrality(
-    sales: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
+    sales: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, shelf_size: int = 2048
 ) -> DataFrame:
     """Each product's number of partners and its PageRank, with links weighted by shared baskets.
 
     The ranks add up to 1, and their errors to at most ``tolerance``.
     """
     # A product's own count becomes a link of weight 0, which keeps products without partners.
+    weights = materialize(shared_baskets(sales)).selectExpr(
+        "stack(2, product_a, product_b, product_b, product_a) AS (product_name, partner)",
+        "if(product_a = product_b, 0, basket_count) AS weight",
+    )
+    products, counted = materialize_measured(
+        weights.groupBy("product_name").agg(
+            F.expr("count_if(weight > 0) AS partner_count"), F.expr("sum(weight) AS strength")
+        ),
+        products=F.count("*"),
+        unlinked=F.expr("count_if(strength = 0)"),
+    )
     links = (
-        materialize(shared_baskets(sales))
-        .selectExpr(
-            "stack(2, product_a, product_b, product_b, product_a) AS (product_name, partner)",
-            "if(product_a = product_b, 0, basket_count) AS weight",
-        )
-        .repartition("product_name")
-        .persist()
+        weights.where("weight > 0")
+        .join(products, "product_name")
+        .selectExpr("product_name AS source", "partner AS target", "weight / strength AS share")
+        .withColumn("share", F.col("share") * damping)
     )
-    try:
-        ranks = _converged_ranks(links, damping, tolerance)
-    finally:
-        links.unpersist()
-    return ranks.select("product_name", "partner_count", "centrality")
+    # Links go both ways, so a product without links is reached only by jumps. That fixes what
+    # jumps bring to every product.
+    jump = (1 - damping) / (max(counted["products"], 1) - damping * counted["unlinked"])
+    shelves = Shelves.holding(counted["products"], shelf_size)
 
+    ranks = products.select("product_name", F.lit(0.0), F.lit(jump))
+    ranks = ranks.toDF("product_name", "centrality", "unsettled")
+    while True:
+        ranks = _with_unsettled(_settled_by_shelf(ranks, links, shelves), links, jump)
+        ranks, left = materialize_measured(ranks, unsettled=F.sum(F.abs("unsettled")))
+        if (left["unsettled"] or 0) / (1 - damping) <= tolerance:
+            ranked = products.join(ranks, "product_name")
+            return ranked.select("product_name", "partner_count", "centrality")
 
-def _converged_ranks(links: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    """Power iteration. The links stay where they are; each step shuffles one sum per product."""
-    strengths = links.groupBy("product_name").agg(F.sum("weight").alias("strength"))
-    products, unlinked, total_strength = strengths.selectExpr(
-        "count(*)", "count_if(strength = 0)", "sum(strength)"
-    ).first()
-    # Links go both ways, so a product without links is reached only by jumps. That fixes what
-    # jumps bring to every product, and spares each step a sum over the whole network.
-    jump = (1 - damping) / (max(products, 1) - damping * unlinked)
-    # A walk without jumps visits products in proportion to their strength: a close first guess.
-    guess_per_strength = (1 - unlinked * jump) / (total_strength or 1)
 
-    def inflow(amount: str):
-        return damping * F.expr(f"sum(if(weight = 0, 0, {amount} * weight / strength))")
+def _settled_by_shelf(ranks: DataFrame, links: DataFrame, shelves: Shelves) -> DataFrame:
+    """Let the unsettled rank run out along each shelf's own links, and rescale the ranks to 1."""
 
-    centrality = jump + inflow("centrality")
-    figures = [
-        F.expr("sum(weight) AS strength"),
-        F.expr("count_if(weight > 0) AS partner_count"),
-        centrality.alias("centrality"),
-    ]
+    def settle(shelf: pa.Table, own_links: pa.Table) -> pa.Table:
+        names, share = shelf["product_name"], own_links["share"].to_numpy()
+        source = pc.index_in(own_links["source"], names).to_numpy()
+        target = pc.index_in(own_links["target"], names).to_numpy()
+        centrality = shelf["centrality"].to_numpy()
+        flow = shelf["unsettled"].to_numpy() * _SETTLED_SHARE
+        while np.any(centrality + flow != centrality):
+            centrality = centrality + flow
+            flow = np.bincount(target, flow[source] * share, len(names))
+        return pa.table({"product_name": names, "centrality": centrality})
 
-    def step(ranks: DataFrame, change) -> DataFrame:
-        return (
-            links.join(ranks.hint("shuffle_hash"), "product_name")
-            .groupBy(F.col("partner").alias("product_name"))
-            .agg(*figures, change.alias("change"))
-        )
+    inner = links.where(shelves.of("source") == shelves.of("target"))
+    settled, measured = materialize_measured(
+        ranks.groupBy(shelves.of("product_name"))
+        .cogroup(inner.groupBy(shelves.of("source")))
+        .applyInArrow(settle, "product_name string, centrality double"),
+        total=F.sum("centrality"),
+    )
+    return settled.withColumn("centrality", F.col("centrality") / F.lit(measured["total"]))
 
-    guess = strengths.withColumn("centrality", F.col("strength") * guess_per_strength)
-    ranks = step(guess, centrality - F.sum("weight") * guess_per_strength)
-    # The change from one step to the next flows along the links just as the ranks do.
-    next_change = inflow("change")
-    while True:
-        for _ in range(_STEPS_PER_JOB):
-            ranks = step(ranks, next_change)
-        ranks, measured = materialize_measured(ranks, change=F.sum(F.abs("change")))
-        if (measured["change"] or 0) * damping / (1 - damping) <= tolerance:
-            return ranks
+
+def _with_unsettled(ranks: DataFrame, links: DataFrame, jump: float) -> DataFrame:
+    """Add how much each rank falls short of what jumps and all links bring to the product."""
+    inflow = (
+        links.join(ranks.withColumnRenamed("product_name", "source"), "source")
+        .groupBy(F.col("target").alias("product_name"))
+        .agg(F.expr("sum(centrality * share) AS inflow"))
+    )
+    unsettled = jump + F.zeroifnull("inflow") - F.col("centrality")
+    return ranks.join(inflow, "product_name", "left").select(
+        "product_name", "centrality", unsettled.alias("unsettled")
+    )

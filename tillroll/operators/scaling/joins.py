@@ -2,11 +2,14 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from typing import Self
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.scaling.tasks import in_few_tasks
 from tillroll.sources.scratch import materialize_sized
 
 # The session setting that holds the most bytes of plain values that a broadcast lookup may have.
@@ -15,6 +18,7 @@ DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
 
 # A key is salted if it holds more than one part in this many of the rows.
 _SALT_PARTS = 1000
+_COVERING_RANGES = 16
 
 
 @dataclass(frozen=True)
@@ -40,6 +44,20 @@ class Lookup:
         """The rows, marked for broadcast if they are small; for joins without hot keys."""
         return F.broadcast(self.rows) if self.is_small else self.rows
 
+    def covering_ranges(self, column: str) -> Column:
+        """A few ranges of a numeric column that hold all of the lookup's values.
+
+        Unlike a join, this filter reaches the Parquet reader, which can then skip most of a large
+        table whose files are sorted by the column.
+        """
+        value = F.col(column)
+        low, high = self.rows.agg(F.min(value), F.max(value)).first()
+        if low == high:
+            return value.eqNullSafe(low)
+        stretch = F.width_bucket(value, F.lit(low), F.lit(high), _COVERING_RANGES)
+        ranges = self.rows.groupBy(stretch).agg(F.min(value), F.max(value)).collect()
+        return reduce(or_, (value.between(start, end) for _, start, end in ranges))
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame | Lookup, on: Sequence[str], how: str = "inner"
@@ -47,24 +65,24 @@ def join_lookup(
     """An inner, left, semi or anti join in which ``rows`` may have hot keys.
 
     A small lookup is broadcast, so ``rows`` is not shuffled at all. Otherwise both sides are
-    shuffled, and each hot key is spread over a number of salts that follows its share.
+    shuffled, and the hot keys are spread over as many salts as the hottest one needs.
     """
     if isinstance(lookup, DataFrame):
         lookup = Lookup.of(lookup)
-    salts = {} if lookup.is_small else _salts_per_hot_key(rows, on)
-    if not salts:
+    parts = {} if lookup.is_small else _parts_per_hot_key(rows, on)
+    if not parts:
         return rows.join(lookup.hinted(), list(on), how)
-    salt_count = F.when(F.xxhash64(*on).isin(*salts), max(salts.values())).otherwise(1)
-    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salt_count)
-    copies = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
+    salts = F.when(F.xxhash64(*on).isin(*parts), max(parts.values())).otherwise(1)
+    salted_rows = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted_rows.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def _salts_per_hot_key(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
+def _parts_per_hot_key(rows: DataFrame, on: Sequence[str]) -> dict[int, int]:
     """How many parts each hot key should be cut into, by key hash; from a fixed-size sketch."""
     frequent, total = (
-        rows.select(F.xxhash64(*on).alias("key_hash"))
-        .selectExpr(f"approx_top_k(key_hash, {_SALT_PARTS})", "count(*)")
+        in_few_tasks(rows.select(F.xxhash64(*on).alias("key_hash")))
+        .selectExpr(f"approx_top_k(key_hash, {_SALT_PARTS}, {3 * _SALT_PARTS})", "count(*)")
         .first()
     )
     parts = {key_hash: count * _SALT_PARTS // total for key_hash, count in frequent}

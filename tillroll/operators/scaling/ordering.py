@@ -13,10 +13,10 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillroll.operators.scaling.joins import join_lookup
+from tillroll.operators.scaling.tasks import task_budget
 from tillroll.sources.scratch import materialize
 
 _BLOCKS_PER_FACTOR_OF_E = 50
-_SLICES_PER_CORE = 4
 
 
 def rows_before(window: WindowSpec) -> WindowSpec:
@@ -132,12 +132,9 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     must be read only once, or be materialized first.
     """
     # A stated number keeps Spark from merging slices by size; copies compress to almost nothing.
-    spark = rows.sparkSession
-    per_core = _SLICES_PER_CORE * spark.sparkContext.defaultParallelism
-    slices = max(per_core, int(spark.conf.get("spark.sql.shuffle.partitions")))
     return (
         rows.withColumn("_source_partition", F.spark_partition_id())
-        .repartitionByRange(slices, *order, "_source_partition")
+        .repartitionByRange(task_budget(rows.sparkSession), *order, "_source_partition")
         .withColumn("slice", F.spark_partition_id())
         .drop("_source_partition")
     )

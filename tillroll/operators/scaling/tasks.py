@@ -1,0 +1,20 @@
+"""Numbers of tasks that follow the size of the cluster rather than that of the data."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+_TASKS_PER_CORE = 4
+
+
+def task_budget(spark: SparkSession) -> int:
+    """Enough tasks to keep all cores evenly busy, and no fewer than a shuffle has."""
+    per_core = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(per_core, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
+def in_few_tasks(rows: DataFrame) -> DataFrame:
+    """The rows in at most `task_budget` tasks, without a shuffle.
+
+    For aggregates in which every task sends on something large, such as a sketch or a matrix.
+    With one task per file split, merging those would grow with the data and fall on few tasks.
+    """
+    return rows.coalesce(task_budget(rows.sparkSession))

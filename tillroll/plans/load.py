@@ -19,7 +19,7 @@ from tillroll.functions.measures import revenue
 from tillroll.operators.ingest.conversion import convert_fields, is_fully_converted
 from tillroll.operators.scaling.ordering import top_per_group
 from tillroll.plans.retries import DEFAULT_RETRIES, RetryPolicy
-from tillroll.sources.csv_files import SalesFile, find_files, read_fields
+from tillroll.sources.csv_files import SalesFile, list_inputs, read_fields, read_headers
 from tillroll.sources.fact_table import FactTable
 from tillroll.sources.tables import new_batch_name
 
@@ -115,19 +115,15 @@ def load_audit(table: FactTable) -> DataFrame:
 
 
 def _files_due(inputs: list[str], table: FactTable, reload: bool) -> list[SalesFile]:
-    files = find_files(table.spark, inputs)
-    if reload or not files or not table.has_batches():
-        return files
-    asked = table.spark.createDataFrame(pa.table({"source_file": [file.path for file in files]}))
-    known = load_record(table).join(asked, "source_file", "semi")
-    loaded = {
-        row.source_file: (row.size, row.modified)
-        for row in known.where(F.col("status") == Status.LOADED.value).collect()
-    }
-    for file in files:
-        if file.path in loaded and loaded[file.path] != (file.size, file.modified):
-            log.warning("%s has changed since it was loaded; only a reload adds it", file.path)
-    return [file for file in files if file.path not in loaded]
+    listed = list_inputs(table.spark, inputs)
+    if listed and table.has_batches() and not reload:
+        asked = table.spark.createDataFrame(pa.table({"source_file": list(listed)}))
+        known = load_record(table).join(asked, "source_file", "semi")
+        for loaded in known.where(F.col("status") == Status.LOADED.value).collect():
+            now = listed.pop(loaded.source_file)
+            if now and (now.size, now.modified) != (loaded.size, loaded.modified):
+                log.warning("%s has changed since it was loaded; only a reload adds it", now.path)
+    return read_headers(table.spark, listed)
 
 
 def _batches(files: Sequence[SalesFile], files_per_batch: int) -> Iterator[list[SalesFile]]:

@@ -70,7 +70,9 @@ def monthly_layout(table: FactTable) -> DataFrame:
 def _merge(table: FactTable, arrivals: DataFrame, batch: str) -> None:
     key = ["transaction_id"]
     arrived_ids = Lookup.of(arrivals.select(*key).distinct())
-    stored_ids = table.read().select(*key, "_metadata.file_path")
+    stored_ids = (
+        table.read().where(arrived_ids.covering_ranges(*key)).select(*key, "_metadata.file_path")
+    )
     matches = Lookup.of(join_lookup(stored_ids, arrived_ids, key, "semi").distinct())
     files = [uri for (uri,) in matches.rows.select("file_path").distinct().collect()]
 

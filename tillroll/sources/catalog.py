@@ -8,6 +8,7 @@ import logging
 from threading import Lock
 
 from pyspark.sql import SparkSession
+from pyspark.sql.catalog import Table as CatalogEntry
 from pyspark.sql.types import StructType
 
 from tillroll.sources.scratch import is_scratch
@@ -25,17 +26,33 @@ def name_table(
     spark: SparkSession, name: str, owner: str, location: str, schema: StructType
 ) -> None:
     """Make ``name`` a table over all files below ``location``, on behalf of folder ``owner``."""
-    statement = (
-        f"CREATE TABLE {_quote_name(name)} ({schema.toNullable().toDDL()}) USING parquet "
-        f"OPTIONS (recursiveFileLookup true) COMMENT {_text(owner)} LOCATION {_text(location)}"
-    )
-    _replace_entry(spark, name, owner, statement)
+    table = _quote_name(name)
+    with _entries_lock:
+        entry = _entry(spark, name)
+        if not _may_replace(entry, owner):
+            return
+        # An entry that still fits is only moved, so that SQL users never find it missing.
+        if _is_table_of(entry, owner) and _has_columns(spark, table, schema):
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(location)}")
+            return
+        if entry:
+            spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {table}")
+        spark.sql(
+            f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
+            f"OPTIONS (recursiveFileLookup true) COMMENT {_text(owner)} LOCATION {_text(location)}"
+        )
 
 
 def name_view(spark: SparkSession, name: str, owner: str, query: str) -> None:
     """Make ``name`` a view of ``query``, on behalf of folder ``owner``."""
-    statement = f"CREATE VIEW {_quote_name(name)} COMMENT {_text(owner)} AS {query}"
-    _replace_entry(spark, name, owner, statement)
+    view = _quote_name(name)
+    with _entries_lock:
+        entry = _entry(spark, name)
+        if not _may_replace(entry, owner):
+            return
+        if entry and entry.tableType != "VIEW":
+            spark.sql(f"DROP TABLE {view}")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {_text(owner)} AS {query}")
 
 
 def quote(identifier: str) -> str:
@@ -44,7 +61,6 @@ def quote(identifier: str) -> str:
 
 
 def _quote_name(name: str) -> str:
-    """A dotted table name, quoted for Spark SQL."""
     return ".".join(map(quote, name.split(".")))
 
 
@@ -52,25 +68,29 @@ def _text(value: str) -> str:
     return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _replace_entry(spark: SparkSession, name: str, owner: str, statement: str) -> None:
-    with _entries_lock:
-        if _vacate(spark, name, owner):
-            spark.sql(statement)
+def _entry(spark: SparkSession, name: str) -> CatalogEntry | None:
+    """What the catalog has under the name. Its namespace is created if absent."""
+    if spark.catalog.tableExists(_quote_name(name)):
+        return spark.catalog.getTable(_quote_name(name))
+    if namespace := name.rpartition(".")[0]:
+        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote_name(namespace)}")
+    return None
 
 
-def _vacate(spark: SparkSession, name: str, owner: str) -> bool:
-    """Create the namespace if absent and free the name; false if the name is to be left alone."""
-    namespace, _, _ = name.rpartition(".")
-    if namespace:
-        spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {_quote_name(namespace)}")
-    if not spark.catalog.tableExists(_quote_name(name)):
-        return True
-    entry = spark.catalog.getTable(_quote_name(name))
-    holder = entry.description or ""
-    if holder == owner or is_scratch(holder):
-        spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {_quote_name(name)}")
+def _may_replace(entry: CatalogEntry | None, owner: str) -> bool:
+    """A scratch table gives way to any other; two lasting tables must not share a name."""
+    if entry is None or entry.description == owner or is_scratch(entry.description or ""):
         return True
     if is_scratch(owner):
-        log.warning("%s names a lasting table; the scratch table %s gets no name", name, owner)
+        log.warning("%s names a lasting table; the one in %s gets no name", entry.name, owner)
         return False
-    raise NameTakenError(f"{name} already names data outside {owner}")
+    raise NameTakenError(f"{entry.name} already names data outside {owner}")
+
+
+def _is_table_of(entry: CatalogEntry | None, owner: str) -> bool:
+    return entry is not None and entry.tableType != "VIEW" and entry.description == owner
+
+
+def _has_columns(spark: SparkSession, table: str, schema: StructType) -> bool:
+    described = [row[:2] for row in spark.sql(f"DESCRIBE TABLE {table}").collect()]
+    return described == [(field.name, field.dataType.simpleString()) for field in schema]

@@ -8,10 +8,10 @@ by position, and every row picks its fields by the positions of its own file.
 import csv
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched, chain
 
 import pyarrow as pa
@@ -30,7 +30,7 @@ _UNSPLITTABLE_SUFFIXES = (".gz", ".deflate", ".lz4", ".snappy", ".zst")
 
 # Bounds the table of header positions that one scan broadcasts.
 _FILES_PER_SCAN = 10_000
-_HEADER_THREADS = 16
+_STORAGE_THREADS = 16
 _MAX_HEADER_CHARACTERS = 1_000_000
 
 # Quotes inside a quoted field are doubled, and a backslash is plain text.
@@ -71,18 +71,29 @@ class SalesFile:
         return [places.get(CSV_HEADERS[column], -1) for column in SALE_COLUMNS]
 
 
-def find_files(spark: SparkSession, inputs: str | Iterable[str]) -> list[SalesFile]:
-    """The files that some files, folders or globs stand for, each once and in path order.
+def list_inputs(spark: SparkSession, inputs: str | Iterable[str]) -> dict[str, Entry | None]:
+    """The files that some files, folders or globs stand for, by path.
 
-    An input that matches nothing gives a missing file.
+    An input that matches nothing is listed without an entry.
     """
-    storage = Storage(spark)
-    inputs = [inputs] if isinstance(inputs, str) else list(inputs)
     found: dict[str, Entry | None] = {}
-    with ThreadPoolExecutor(_HEADER_THREADS) as pool:
-        for entries in pool.map(lambda path: _expand(storage, path), inputs):
+    with ThreadPoolExecutor(_STORAGE_THREADS) as pool:
+        expand = partial(_expand, Storage(spark))
+        for entries in pool.map(expand, [inputs] if isinstance(inputs, str) else inputs):
             found.update(entries)
-        return list(pool.map(lambda path: _inspect(storage, path, found[path]), sorted(found)))
+    return found
+
+
+def read_headers(spark: SparkSession, listed: Mapping[str, Entry | None]) -> list[SalesFile]:
+    """The listed files in path order. Only the start of each is read."""
+    storage = Storage(spark)
+    with ThreadPoolExecutor(_STORAGE_THREADS) as pool:
+        return list(pool.map(lambda path: _inspect(storage, path, listed[path]), sorted(listed)))
+
+
+def find_files(spark: SparkSession, inputs: str | Iterable[str]) -> list[SalesFile]:
+    """The files of `list_inputs` with their headers."""
+    return read_headers(spark, list_inputs(spark, inputs))
 
 
 def scan_sales_csv(
@@ -142,9 +153,11 @@ def _scan(spark: SparkSession, files: Sequence[SalesFile], whole_file_bytes: int
     width = max(len(SALE_COLUMNS), *(len(file.header) for file in files))
     whole, split = defaultdict(list), []
     for file in files:
-        paths = split if file.size > whole_file_bytes and file.can_split else whole[file.line_end]
-        paths.append(escape_glob(file.path))
-    parts = [_read_whole(spark, paths, width, line_end) for line_end, paths in whole.items()]
+        if file.size > whole_file_bytes and file.can_split:
+            split.append(escape_glob(file.path))
+        else:
+            whole[bool(file.header), file.line_end].append(escape_glob(file.path))
+    parts = [_read_whole(spark, paths, width, *form) for form, paths in whole.items()]
     parts += [_read_split(spark, split, width)] if split else []
 
     storage = Storage(spark)
@@ -172,13 +185,15 @@ def _positional_schema(width: int) -> str:
     return ", ".join(f"field_{place} string" for place in range(width))
 
 
-def _read_whole(spark: SparkSession, paths: list[str], width: int, line_end: str) -> DataFrame:
+def _read_whole(
+    spark: SparkSession, paths: list[str], width: int, has_header: bool, line_end: str
+) -> DataFrame:
     # A spare, unselected column makes the parser pad and cut each record to the selected width,
     # which is much faster than handling short and long records as malformed. Naming the line end
     # keeps the parser from rewriting line breaks inside fields.
     fields = ", ".join(f"field_{place}" for place in range(width))
     return (
-        spark.read.options(header=True, multiLine=True, lineSep=line_end, **_DIALECT)
+        spark.read.options(header=has_header, multiLine=True, lineSep=line_end, **_DIALECT)
         .csv(paths, _positional_schema(width + 1))
         .selectExpr("_metadata.file_path AS file_uri", f"array({fields}) AS fields")
     )

@@ -50,10 +50,6 @@ class KeyedTable(Table):
         query = self._current_rows(base.columns, "{base}", "{patches}")
         return self.spark.sql(query, base=base, patches=patches)
 
-    def read_or_empty(self, like: DataFrame) -> DataFrame:
-        """The table's rows, or no rows with the columns of ``like`` while the table is absent."""
-        return self.read() if self.exists() else like.limit(0)
-
     def register(self) -> None:
         location = self.location()
         if not self.name or not self._patch_count(location):

@@ -1,6 +1,8 @@
 """Keeps two runs from writing the same table at once."""
 
 import logging
+import random
+import time
 from collections.abc import Iterator
 from contextlib import contextmanager
 from threading import Event, Thread
@@ -20,9 +22,9 @@ class AlreadyRunningError(RuntimeError):
 
 @contextmanager
 def exclusive_run(
-    spark: SparkSession, folder: str, lease_seconds: float = LEASE_SECONDS
+    spark: SparkSession, folder: str, lease_seconds: float = LEASE_SECONDS, *, wait: bool = False
 ) -> Iterator[None]:
-    """Hold the lock that lives in ``folder``, or raise `AlreadyRunningError`.
+    """Hold the lock that lives in ``folder``. If it is taken, ``wait`` for it or else raise.
 
     A run writes a claim of its own and then looks for others, so of two racing runs at least one
     sees the other, also on stores without an atomic create. The claim is renewed while the run
@@ -33,6 +35,12 @@ def exclusive_run(
     holder = spark.sparkContext.applicationId
     finished = Event()
 
+    def claim_alone() -> bool:
+        storage.write_text(claim.path, holder)
+        claimed_at = {entry.name: entry.modified for entry in storage.children(folder)}
+        expiry = claimed_at.pop(claim.name) - lease_seconds * 1000
+        return all(moment <= expiry for moment in claimed_at.values())
+
     def renew() -> None:
         while not finished.wait(lease_seconds / 5):
             try:
@@ -40,16 +48,18 @@ def exclusive_run(
             except Exception:
                 log.exception("could not renew the claim %s", claim.path)
 
-    storage.write_text(claim.path, holder)
     renewal = Thread(target=renew, daemon=True)
-    renewal.start()
     try:
-        claimed_at = {entry.name: entry.modified for entry in storage.children(folder)}
-        expiry = claimed_at.pop(claim.name) - lease_seconds * 1000
-        if any(moment > expiry for moment in claimed_at.values()):
-            raise AlreadyRunningError(f"another run holds the lock in {folder}")
+        while not claim_alone():
+            claim.remove()
+            if not wait:
+                raise AlreadyRunningError(f"another run holds the lock in {folder}")
+            log.warning("waiting for the lock in %s", folder)
+            time.sleep(random.uniform(0, lease_seconds / 10))
+        renewal.start()
         yield
     finally:
         finished.set()
-        renewal.join()
+        if renewal.is_alive():
+            renewal.join()
         claim.remove()

@@ -97,9 +97,12 @@ class Table:
             name_table(self.spark, self.name, self.folder, location, self._schema_of(location))
 
     @contextmanager
-    def writing(self) -> Iterator[None]:
-        """Be the table's only writer, first finishing what a stopped writer had decided."""
-        with exclusive_run(self.spark, f"{self.folder}/locks"):
+    def writing(self, *, wait: bool = False) -> Iterator[None]:
+        """Be the table's only writer, first finishing what a stopped writer had decided.
+
+        While another run writes, this raises unless told to ``wait``.
+        """
+        with exclusive_run(self.spark, f"{self.folder}/locks", wait=wait):
             self._finish_pending()
             yield
 

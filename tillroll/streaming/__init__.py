@@ -2,5 +2,5 @@
 
 A sale counts however late it comes, so no job has a watermark. Each job saves its progress in a
 folder and publishes every increment under a name of its own; a job that is stopped and started
-again therefore loses and repeats nothing.
+again therefore loses and repeats nothing. While a batch job writes its table, a stream waits.
 """

@@ -51,7 +51,7 @@ def _publish_changes(
     totals: DataFrame, target: KeyedTable, progress: str, pace: Pace
 ) -> StreamingQuery:
     def publish(changed: DataFrame, batch: str) -> None:
-        with target.writing():
+        with target.writing(wait=True):
             if target.has_batch(batch):
                 # Spark saves an increment's state only as its rows are read, so a replay must too.
                 changed.write.format("noop").mode("overwrite").save()

@@ -25,7 +25,7 @@ def keep_corrected_revenue(
     """
 
     def apply(arrivals: DataFrame, batch: str) -> None:
-        with target.writing(), versions.writing():
+        with target.writing(wait=True), versions.writing(wait=True):
             if versions.has_batch(batch):
                 return
             winners = _winning_versions(arrivals, versions).persist()
@@ -43,9 +43,12 @@ def _winning_versions(arrivals: DataFrame, versions: KeyedTable) -> DataFrame:
     """The arrivals that become their id's current version, each with the one it ``replaced``."""
     columns = ["transaction_id", "arrived_at", "arrival_id", *REVENUE_KEY, "total_cost"]
     dated = arrivals.withColumn("metric_date", sale_day()).select(*columns)
+    if not versions.exists():
+        return latest_versions(dated).withColumn("replaced", F.lit(None).cast(dated.schema))
     candidates = Lookup.of(latest_versions(dated))
     current = (
-        versions.read_or_empty(like=dated)
+        versions.read()
+        .where(candidates.covering_ranges("transaction_id"))
         .join(candidates.hinted(), "transaction_id", "semi")
         .select("transaction_id", F.struct(*columns).alias("replaced"))
     )
@@ -60,11 +63,11 @@ def _adjust_totals(target: KeyedTable, winners: DataFrame, batch: str) -> None:
     )
     withdrawn = winners.where("replaced IS NOT NULL").select("replaced.*")
     changes = added.union(withdrawn.selectExpr(*REVENUE_KEY, "-1", "-total_cost"))
-    touched = changes.select(*REVENUE_KEY).distinct()
-    before = target.read_or_empty(like=added).join(touched, list(REVENUE_KEY), "semi")
+    if target.exists():
+        touched = changes.select(*REVENUE_KEY).distinct()
+        changes = changes.union(target.read().join(touched, list(REVENUE_KEY), "semi"))
     after = (
-        before.union(changes)
-        .groupBy(*REVENUE_KEY)
+        changes.groupBy(*REVENUE_KEY)
         .agg(
             F.sum("total_transactions").alias("total_transactions"),
             F.sum("total_revenue").cast(MONEY_TOTAL).alias("total_revenue"),

@@ -26,13 +26,13 @@ def keep_customer_totals(
     """
 
     def apply(arrivals: DataFrame, batch: str) -> None:
-        with target.writing():
+        with target.writing(wait=True):
             if not target.has_batch(batch):
                 gains = Lookup.of(_totals(arrivals))
                 before = target.read().join(gains.hinted(), "customer_name", "semi")
                 target.upsert(_added_up(before.unionByName(gains.rows)), batch)
 
-    with target.writing():
+    with target.writing(wait=True):
         target.replace(_totals(history), "history")
     return start_increments(arrival_stream(target.spark, source, pace), apply, progress, pace)
 

@@ -28,7 +28,7 @@ def load_landing_files(
         records = with_bad_fields(scan_sales_csv(spark, paths, strict=False)).persist()
         is_good = F.size("bad_fields") == 0
         try:
-            with table.writing(), quarantine.writing():
+            with table.writing(wait=True), quarantine.writing(wait=True):
                 table.append(convert_fields(records.where(is_good).drop("bad_fields")), batch)
                 quarantine.append(records.where(~is_good), batch)
         finally:

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.scaling.joins import join_lookup
+from tillroll.operators.scaling.joins import Lookup, join_lookup
 from tillroll.schema import SALE_COLUMNS
 from tillroll.sources.fact_table import FactTable
 from tillroll.streaming.increments import CATCH_UP, Pace, arrival_stream, start_increments
@@ -15,12 +15,14 @@ from tillroll.streaming.increments import CATCH_UP, Pace, arrival_stream, start_
 def unseen_sales(arrivals: DataFrame, known: Sequence[DataFrame]) -> DataFrame:
     """The different sales among the arrivals that none of the ``known`` frames holds.
 
-    Known sales are narrowed to the arriving transaction ids before whole rows are compared.
+    Known sales are narrowed to the arriving transaction ids before whole rows are compared, and
+    stored files whose ids lie elsewhere are skipped.
     """
     sales = arrivals.select(*SALE_COLUMNS)
     seen = reduce(DataFrame.union, (frame.select(*SALE_COLUMNS) for frame in known))
-    arriving_ids = sales.select("transaction_id").distinct()
-    rivals = join_lookup(seen, arriving_ids, ["transaction_id"], "semi")
+    arriving_ids = Lookup.of(sales.select("transaction_id").distinct())
+    nearby = seen.where(arriving_ids.covering_ranges("transaction_id"))
+    rivals = join_lookup(nearby, arriving_ids, ["transaction_id"], "semi")
     return sales.distinct().join(rivals.distinct(), list(SALE_COLUMNS), "anti")
 
 
@@ -39,10 +41,10 @@ def append_new_sales(
     """
 
     def append(arrivals: DataFrame, batch: str) -> None:
-        with target.writing():
+        with target.writing(wait=True):
             if not target.has_batch(batch):
                 target.append(unseen_sales(arrivals, [target.read(), *also_known]), batch)
 
-    with target.writing():
+    with target.writing(wait=True):
         target.create_if_absent()
     return start_increments(arrival_stream(target.spark, source, pace), append, progress, pace)

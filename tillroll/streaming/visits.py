@@ -42,7 +42,7 @@ def keep_visits(
     """Keep ``target``, keyed by `VISIT_KEY`, equal to the `customer_visits` of all arrivals."""
 
     def apply(arrivals: DataFrame, batch: str) -> None:
-        with target.writing():
+        with target.writing(wait=True):
             if target.has_batch(batch):
                 return
             slots = _slots(arrivals, max_pause)
