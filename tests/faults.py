@@ -5,7 +5,7 @@ from contextlib import contextmanager
 
 import pytest
 
-from tillroll.sources.storage import Storage
+from tillroll.storage import Storage
 
 
 class OutageError(OSError):

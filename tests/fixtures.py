@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from tillroll.session import local_session
-from tillroll.sources.warehouse import Warehouse, scratch_warehouse
+from tillroll.warehouse import Warehouse, scratch_warehouse
 
 
 def sample_folder(scale: str) -> str:

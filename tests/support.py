@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tillroll.operators.scaling.joins import BROADCAST_LIMIT_SETTING
+from tillroll.scaling.joins import BROADCAST_LIMIT_SETTING
 from tillroll.schema import (
     ARRIVAL_SCHEMA,
     CATALOG_SCHEMA,

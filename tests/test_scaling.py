@@ -8,9 +8,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import LIKE_A_CLUSTER, assert_rows
-from tillroll.operators.scaling.components import connected_components
-from tillroll.operators.scaling.joins import BROADCAST_LIMIT_SETTING, Lookup, join_lookup
-from tillroll.operators.scaling.ordering import exact_quantiles, with_slices
+from tillroll.scaling.components import connected_components
+from tillroll.scaling.joins import BROADCAST_LIMIT_SETTING, Lookup, join_lookup
+from tillroll.scaling.ordering import exact_quantiles, with_slices
 
 
 def largest_task_share(rows) -> float:

@@ -12,12 +12,12 @@ from pyspark.sql import functions as F
 from tests.faults import OutageError, failing_moves
 from tests.support import assert_rows, frame, sale
 from tillroll.plans.maintenance import compact
+from tillroll.scaling.scratch import materialize, scratch_folder
 from tillroll.schema import SALE_COLUMNS
 from tillroll.sources.catalog import NameTakenError
 from tillroll.sources.fact_table import FactTable
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.sources.locks import AlreadyRunningError, exclusive_run
-from tillroll.sources.scratch import materialize, scratch_folder
 from tillroll.sources.tables import MissingTableError, SchemaMismatchError, Table
 
 
@@ -74,6 +74,7 @@ def test_a_named_batch_lands_once_wherever_it_was_stopped(spark, tmp_path, step)
     for _ in range(2):
         table.append(sales(spark, 2, 3), "monday")
     assert ids(table.read()) == [1, 2, 3]
+    assert table.superseded() == [f"file:{left}" for left in (tmp_path / "staging").iterdir()]
 
 
 def test_a_failed_write_leaves_no_trace(spark, tmp_path):

@@ -1,8 +1,14 @@
 """Point-of-sale analytics on Apache Spark.
 
-``functions`` holds column expressions, ``operators`` and ``models`` turn DataFrames into
-DataFrames, ``sources`` reads and writes storage, and ``plans`` and ``streaming`` combine them
-into batch and streaming jobs.
+Each layer uses only those above it:
+
+    schema, functions    the shape of a sale, and column expressions
+    storage, scaling     file operations, and skew-proof joins, ranks and intermediate results
+    sources              CSV exports, Parquet tables and stored reports
+    operators, models    DataFrames in, DataFrames out
+    warehouse            where the tables live
+    plans, streaming     batch and streaming jobs
+    cli                  the command line
 """
 
 __version__ = "0.1.0"

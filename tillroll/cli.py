@@ -20,9 +20,9 @@ from tillroll.plans.load import FileOutcome, Status, load_audit, load_files
 from tillroll.schema import ARRIVAL_SCHEMA
 from tillroll.session import local_session, submitted_session
 from tillroll.sources.locks import AlreadyRunningError
-from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming.increments import Pace
 from tillroll.streaming.jobs import JOBS, start_job
+from tillroll.warehouse import Warehouse
 
 log = logging.getLogger("tillroll")
 

@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from tillroll.operators.products.affinity import pair_affinity
 from tillroll.operators.products.lines import times_listed
 from tillroll.operators.products.rankings import UNCATEGORIZED, with_category
-from tillroll.operators.scaling.ordering import top_per_group
 from tillroll.operators.trends.breakdowns import promo_uplift
-from tillroll.sources.scratch import materialize_measured
+from tillroll.scaling.ordering import top_per_group
+from tillroll.scaling.scratch import materialize_measured
 
 _MARKET = ["city", "season"]
 _EVIDENCE = ["subject", "observed", "expected", "z_score"]

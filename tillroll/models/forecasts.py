@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import days_since
 from tillroll.operators.products.lines import times_listed
 from tillroll.operators.trends.daily import daily_revenue
-from tillroll.sources.scratch import materialize
+from tillroll.scaling.scratch import materialize
 
 _WEEKS_PER_YEAR = 52
 _DAYS_PER_YEAR = 7 * _WEEKS_PER_YEAR

@@ -2,14 +2,14 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import days_since
 from tillroll.models.features import sales_before
-from tillroll.sources.scratch import materialize_measured
+from tillroll.scaling.scratch import materialize_measured
 
 # The purchases that a customer would have made at their usual pace since they were last seen.
 _MISSED_PURCHASES = "idle_days * prior_transactions / (tenure_days - idle_days + 90)"
@@ -42,9 +42,10 @@ def lapse_predictions(sales: DataFrame, cutoff: date, horizon_days: int = 180) -
     current = _snapshot(sales, cutoff, horizon_days)
     if 0 < seen["lapsed"] < seen["customers"]:
         labelled = _with_features(training).withColumn("label", F.col("lapsed").cast("double"))
-        model = LogisticRegression(regParam=1e-3, maxIter=50, tol=1e-4).fit(labelled)
-        current = model.transform(_with_features(current))
-        chance = vector_to_array("probability")[1]
+        # With so few features, Newton steps need far fewer passes than gradient methods.
+        model = GeneralizedLinearRegression(family="binomial", regParam=1e-2, tol=1e-3)
+        current = model.fit(labelled).transform(_with_features(current))
+        chance = F.col("prediction")
     else:
         chance = F.lit((seen["lapsed"] + 1) / (seen["customers"] + 2))
     return current.select(

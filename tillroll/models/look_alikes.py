@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 
 from tillroll.models.arrays import in_blocks, membership
 from tillroll.models.features import bought_products
-from tillroll.operators.scaling.ordering import top_per_group
-from tillroll.sources.scratch import materialize, materialize_measured
+from tillroll.scaling.ordering import top_per_group
+from tillroll.scaling.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
 

@@ -16,7 +16,7 @@ from tillroll.models.arrays import symmetric_inverse
 from tillroll.operators.products.lines import product_lines
 from tillroll.operators.products.pair_counts import shared_baskets
 from tillroll.operators.products.shelves import Shelves
-from tillroll.sources.scratch import materialize, materialize_measured
+from tillroll.scaling.scratch import materialize, materialize_measured
 
 
 def product_values(sales: DataFrame, shelf_size: int = 1024, tolerance: float = 1e-6) -> DataFrame:

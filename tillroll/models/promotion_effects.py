@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import is_promoted, revenue
 from tillroll.models.arrays import flattened, sum_over_blocks, symmetric_inverse
+from tillroll.scaling.scratch import materialize
 from tillroll.schema import NO_PROMOTION
-from tillroll.sources.scratch import materialize
 
 _FACTORS = {
     "promotion": "promotion",

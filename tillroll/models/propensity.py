@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.models.features import sales_before
 from tillroll.operators.reports.customers import customer_totals
-from tillroll.sources.scratch import materialize_measured
+from tillroll.scaling.scratch import materialize_measured
 
 # In learning the prior, no customer weighs more than this many sales.
 _MAX_WEIGHT = 20

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from tillroll.models.arrays import in_blocks, membership, sum_over_blocks, symmetric_inverse
 from tillroll.models.features import bought_products, sales_before
 from tillroll.operators.products.shelves import Shelves
-from tillroll.operators.scaling.ordering import top_per_group
-from tillroll.sources.scratch import materialize, materialize_measured
+from tillroll.scaling.ordering import top_per_group
+from tillroll.scaling.scratch import materialize, materialize_measured
 
 _BLOCK_ROWS = 2048
 

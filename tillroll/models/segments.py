@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import days_since
 from tillroll.functions.measures import is_promoted
-from tillroll.sources.scratch import materialize_measured
+from tillroll.scaling.scratch import materialize_measured
 
 # Counts and spans are taken as logarithms, so that a few huge accounts do not set the scale.
 _FEATURES = {

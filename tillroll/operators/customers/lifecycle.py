@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sale_month
 from tillroll.functions.measures import as_double
-from tillroll.operators.scaling.ordering import rows_so_far
+from tillroll.scaling.ordering import rows_so_far
 
 
 def cohort_retention(sales: DataFrame) -> DataFrame:

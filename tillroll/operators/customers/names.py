@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.measures import count_and_exact_revenue
 from tillroll.functions.text import plain_form
-from tillroll.operators.scaling.components import connected_components
-from tillroll.operators.scaling.joins import join_lookup
-from tillroll.sources.scratch import materialize
+from tillroll.scaling.components import connected_components
+from tillroll.scaling.joins import join_lookup
+from tillroll.scaling.scratch import materialize
 
 # Shorter names that differ in one character are too often different people.
 MIN_SLIP_LENGTH = 8

@@ -7,8 +7,8 @@ slices of a customer are then joined up through one row each.
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.operators.scaling.ordering import rows_so_far, with_slices
-from tillroll.sources.scratch import materialize
+from tillroll.scaling.ordering import rows_so_far, with_slices
+from tillroll.scaling.scratch import materialize
 
 
 def payment_switching(sales: DataFrame) -> DataFrame:

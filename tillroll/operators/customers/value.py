@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import days_since, sale_day
 from tillroll.functions.measures import as_double, loyalty
 from tillroll.operators.reports.customers import TOP_COUNT, customer_totals
-from tillroll.operators.scaling.joins import Lookup, join_lookup
-from tillroll.operators.scaling.ordering import ranked_values, rows_so_far, top_per_group
-from tillroll.sources.scratch import materialize
+from tillroll.scaling.joins import Lookup, join_lookup
+from tillroll.scaling.ordering import ranked_values, rows_so_far, top_per_group
+from tillroll.scaling.scratch import materialize
 
 # Each score, and the figure that it grades; more is better in all three.
 _RFM_FIGURES = {

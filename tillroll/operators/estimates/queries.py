@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.estimates import sketches
+from tillroll.scaling.scratch import materialize
 from tillroll.sources.datasets import read_sales
-from tillroll.sources.scratch import materialize
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:

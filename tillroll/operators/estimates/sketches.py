@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sale_month, sale_year
-from tillroll.operators.scaling.joins import Lookup
-from tillroll.operators.scaling.tasks import in_few_tasks
+from tillroll.scaling.joins import Lookup
+from tillroll.scaling.tasks import in_few_tasks
 
 # Base-2 logarithms of the sketch sizes; both give a standard error of about one percent or less.
 _HLL_SIZE = 14

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.products.pair_counts import shared_baskets
-from tillroll.sources.scratch import materialize
+from tillroll.scaling.scratch import materialize
 
 
 def pair_affinity(sales: DataFrame, min_baskets: int = 5) -> DataFrame:

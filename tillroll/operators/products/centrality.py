@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.products.pair_counts import shared_baskets
 from tillroll.operators.products.shelves import Shelves
-from tillroll.sources.scratch import materialize, materialize_measured
+from tillroll.scaling.scratch import materialize, materialize_measured
 
 # Settling all that is due in one pass would make rank swing back and forth between shelves.
 _SETTLED_SHARE = 0.8

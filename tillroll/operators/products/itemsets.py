@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.baskets import distinct_products
 from tillroll.operators.products.pair_counts import shared_baskets
-from tillroll.operators.scaling.joins import Lookup, join_lookup
+from tillroll.scaling.joins import Lookup, join_lookup
+from tillroll.scaling.scratch import materialize
 from tillroll.schema import PRODUCT_SEPARATOR
-from tillroll.sources.scratch import materialize
 
 # About twenty product names.
 _LONG_BASKET_BYTES = 300

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.baskets import distinct_products
 from tillroll.functions.dates import sale_year
 from tillroll.operators.products.lines import product_lines, times_listed
-from tillroll.operators.scaling.joins import join_lookup
-from tillroll.operators.scaling.ordering import rows_so_far, top_per_group
+from tillroll.scaling.joins import join_lookup
+from tillroll.scaling.ordering import rows_so_far, top_per_group
 
 UNCATEGORIZED = "Uncategorized"
 

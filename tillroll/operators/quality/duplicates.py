@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.scaling.joins import join_lookup
+from tillroll.scaling.joins import join_lookup
 from tillroll.schema import MONEY, SALE_COLUMNS
 
 

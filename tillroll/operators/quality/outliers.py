@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sale_year
-from tillroll.operators.scaling.joins import join_lookup
-from tillroll.operators.scaling.ordering import exact_quantiles
+from tillroll.scaling.joins import join_lookup
+from tillroll.scaling.ordering import exact_quantiles
 
 _QUARTILES = {"lower_quartile": Fraction(1, 4), "upper_quartile": Fraction(3, 4)}
 

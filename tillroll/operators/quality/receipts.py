@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.scaling.ordering import with_slices
-from tillroll.sources.scratch import materialize
+from tillroll.scaling.ordering import with_slices
+from tillroll.scaling.scratch import materialize
 
 
 def receipt_gaps(sales: DataFrame, min_missing: int = 1) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import revenue
-from tillroll.operators.scaling.joins import join_lookup
-from tillroll.operators.scaling.ordering import rows_before
+from tillroll.scaling.joins import join_lookup
+from tillroll.scaling.ordering import rows_before
 
 _BLOCK_BITS = 12
 

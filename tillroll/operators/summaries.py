@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sale_day
+from tillroll.scaling.scratch import materialize
 from tillroll.schema import NO_PROMOTION
-from tillroll.sources.scratch import materialize
 
 COUNT_AND_REVENUE = {
     "total_transactions": "count(*)",

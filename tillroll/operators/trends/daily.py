@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sale_day
 from tillroll.functions.measures import as_double
-from tillroll.operators.scaling.ordering import rows_so_far
+from tillroll.scaling.ordering import rows_so_far
 
 
 def daily_revenue(sales: DataFrame) -> DataFrame:
@@ -22,13 +22,6 @@ def daily_revenue(sales: DataFrame) -> DataFrame:
 def rolling_revenue(sales: DataFrame) -> DataFrame:
     """Every day from a city's first sale to its last, with 7-day, 28-day and yearly totals."""
     by_day = Window.partitionBy("city").orderBy("metric_date")
-    frames = {
-        "revenue_7d": by_day.rowsBetween(-6, 0),
-        "revenue_28d": by_day.rowsBetween(-27, 0),
-        "revenue_ytd": rows_so_far(
-            Window.partitionBy("city", F.year("metric_date")).orderBy("metric_date")
-        ),
-    }
     days_covered = F.datediff(F.lead("metric_date").over(by_day), "metric_date")
     gap_free = (
         daily_revenue(sales)
@@ -40,11 +33,17 @@ def rolling_revenue(sales: DataFrame) -> DataFrame:
             "if(step = 0, total_revenue, 0) AS total_revenue",
         )
     )
-    totals = (
-        F.sum("total_revenue").over(frame).cast("double").alias(name)
-        for name, frame in frames.items()
-    )
-    return gap_free.select("city", "metric_date", as_double("total_revenue"), *totals)
+    so_far = F.col("so_far")
+    year_start = F.expr("if(dayofyear(metric_date) = 1, so_far - total_revenue, NULL)")
+    # Each total is the running total, less what that was when the span began.
+    before = {
+        "revenue_7d": F.lag(so_far, 7).over(by_day),
+        "revenue_28d": F.lag(so_far, 28).over(by_day),
+        "revenue_ytd": F.last(year_start, ignorenulls=True).over(rows_so_far(by_day)),
+    }
+    totals = ((so_far - F.zeroifnull(then)).cast("double").alias(n) for n, then in before.items())
+    running = gap_free.withColumn("so_far", F.sum("total_revenue").over(rows_so_far(by_day)))
+    return running.select("city", "metric_date", as_double("total_revenue"), *totals)
 
 
 def revenue_anomalies(

@@ -7,7 +7,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.summaries import STANDARD_SUMMARIES, Summary
-from tillroll.sources.warehouse import FACT_TABLE_NAME, Warehouse
+from tillroll.warehouse import FACT_TABLE_NAME, Warehouse
 
 # Ready-made statements for `run_sql`.
 STATEMENTS = Path(__file__).with_name("statements")

@@ -9,7 +9,7 @@ from tillroll.operators.reports.cities import city_metrics
 from tillroll.operators.summaries import CITY_SUMMARY
 from tillroll.plans.load import FileOutcome, load_files
 from tillroll.plans.refresh import refresh_summaries
-from tillroll.sources.warehouse import Warehouse
+from tillroll.warehouse import Warehouse
 
 
 @dataclass(frozen=True)

@@ -17,8 +17,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tillroll.functions.measures import revenue
 from tillroll.operators.ingest.conversion import convert_fields, is_fully_converted
-from tillroll.operators.scaling.ordering import top_per_group
 from tillroll.plans.retries import DEFAULT_RETRIES, RetryPolicy
+from tillroll.scaling.ordering import top_per_group
 from tillroll.sources.csv_files import SalesFile, list_inputs, read_fields, read_headers
 from tillroll.sources.fact_table import FactTable
 from tillroll.sources.tables import new_batch_name

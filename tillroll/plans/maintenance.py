@@ -7,7 +7,7 @@ from tillroll.functions.dates import sale_month
 from tillroll.functions.measures import count_and_exact_revenue, revenue
 from tillroll.operators.quality.arrivals import latest_versions
 from tillroll.operators.quality.duplicates import count_copies
-from tillroll.operators.scaling.joins import Lookup, join_lookup
+from tillroll.scaling.joins import Lookup, join_lookup
 from tillroll.schema import SALE_COLUMNS
 from tillroll.sources.fact_table import MONTH_FOLDER, FactTable
 from tillroll.sources.tables import ReconciliationError, new_batch_name

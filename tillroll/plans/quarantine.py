@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tillroll.operators.ingest.conversion import rejected_rows, typed_sales
-from tillroll.sources.scratch import materialize
+from tillroll.scaling.scratch import materialize
 from tillroll.sources.tables import ReconciliationError, Table
 
 

@@ -10,11 +10,11 @@ from tillroll.operators.ingest.conversion import bad_values
 from tillroll.operators.quality.duplicates import count_copies
 from tillroll.plans import ad_hoc, maintenance, refresh, reporting
 from tillroll.plans.quarantine import screen_rows
+from tillroll.scaling.scratch import scratch_folder
 from tillroll.schema import MONEY_TOTAL, SALE_COLUMNS
 from tillroll.sources.datasets import REPORT_DATE, read_arrivals, read_sales, read_staged_rows
-from tillroll.sources.scratch import scratch_folder
 from tillroll.sources.tables import Table
-from tillroll.sources.warehouse import scratch_warehouse
+from tillroll.warehouse import scratch_warehouse
 
 
 def daily_city_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

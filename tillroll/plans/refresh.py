@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sale_day
-from tillroll.operators.scaling.joins import Lookup, join_lookup
 from tillroll.operators.summaries import STANDARD_SUMMARIES, Summary, build_together
 from tillroll.plans.concurrency import run_each
 from tillroll.plans.retries import DEFAULT_RETRIES, RetryPolicy
-from tillroll.sources.warehouse import Warehouse
+from tillroll.scaling.joins import Lookup, join_lookup
+from tillroll.warehouse import Warehouse
 
 
 def refresh_summaries(

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from tillroll.operators.reports import cities, customers, payments
 from tillroll.operators.summaries import CITY_SUMMARY
 from tillroll.plans.concurrency import run_each
+from tillroll.scaling.scratch import checkpoint
 from tillroll.schema import SALE_SCHEMA
-from tillroll.sources.scratch import checkpoint
 from tillroll.sources.stored_reports import ReportStore
 
 log = logging.getLogger(__name__)

@@ -8,8 +8,8 @@ of links never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.scaling.joins import Lookup, join_lookup
-from tillroll.sources.scratch import materialize
+from tillroll.scaling.joins import Lookup, join_lookup
+from tillroll.scaling.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:

@@ -9,8 +9,8 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.scaling.tasks import in_few_tasks
-from tillroll.sources.scratch import materialize_sized
+from tillroll.scaling.scratch import materialize_sized
+from tillroll.scaling.tasks import in_few_tasks
 
 # The session setting that holds the most bytes of plain values that a broadcast lookup may have.
 BROADCAST_LIMIT_SETTING = "spark.tillroll.broadcastLimitBytes"

@@ -12,9 +12,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.operators.scaling.joins import join_lookup
-from tillroll.operators.scaling.tasks import task_budget
-from tillroll.sources.scratch import materialize
+from tillroll.scaling.joins import join_lookup
+from tillroll.scaling.scratch import materialize
+from tillroll.scaling.tasks import task_budget
 
 _BLOCKS_PER_FACTOR_OF_E = 50
 
@@ -94,7 +94,7 @@ def exact_quantiles(
     counts the values of those blocks alone. Both shuffle only counts.
     """
     keys = [*groups, "_block"]
-    blocked = rows.withColumn("_block", _magnitude_block(F.col(value)))
+    blocked = rows.dropna(subset=value).withColumn("_block", _magnitude_block(F.col(value)))
     whole_group = Window.partitionBy(*groups)
     before = F.sum("count").over(rows_before(whole_group.orderBy("_block")))
     ranks = {
@@ -143,4 +143,4 @@ def with_slices(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 def _magnitude_block(number: Column) -> Column:
     """Logarithmic blocks: few in all, each spanning about two percent of its numbers' magnitude."""
     real = number.cast("double")
-    return F.floor(F.signum(real) * F.log1p(F.abs(real)) * _BLOCKS_PER_FACTOR_OF_E)
+    return F.zeroifnull(F.floor(F.signum(real) * F.log1p(F.abs(real)) * _BLOCKS_PER_FACTOR_OF_E))

@@ -12,7 +12,7 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from tillroll.sources.storage import OwnPath, Storage
+from tillroll.storage import OwnPath, Storage
 
 _PREFIX = "tillroll-scratch"
 _application_folders: dict[tuple[str, str], str] = {}

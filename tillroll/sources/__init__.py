@@ -1 +1 @@
-"""Everything that reads or writes storage: input files, tables, stored reports and scratch."""
+"""Readers and writers: CSV exports, data folders, Parquet tables and stored reports."""

@@ -11,7 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.catalog import Table as CatalogEntry
 from pyspark.sql.types import StructType
 
-from tillroll.sources.scratch import is_scratch
+from tillroll.scaling.scratch import is_scratch
 
 log = logging.getLogger(__name__)
 

@@ -20,12 +20,14 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import CSV_HEADERS, SALE_COLUMNS
 from tillroll.sources.csv_splits import split_records
-from tillroll.sources.storage import Entry, Storage, escape_glob, is_glob
+from tillroll.storage import Entry, Storage, escape_glob, is_glob
 
 log = logging.getLogger(__name__)
 
-# A larger file is split over several tasks, unless its compression forbids that.
-WHOLE_FILE_BYTES = 128 * 1024 * 1024
+# A file larger than one core's share of the input is split over several tasks, within these bounds
+# and unless its compression forbids that. Below them, splitting costs more than it gains.
+_MIN_WHOLE_FILE_BYTES = 32 * 1024 * 1024
+_MAX_WHOLE_FILE_BYTES = 128 * 1024 * 1024
 _UNSPLITTABLE_SUFFIXES = (".gz", ".deflate", ".lz4", ".snappy", ".zst")
 
 # Bounds the table of header positions that one scan broadcasts.
@@ -115,12 +117,15 @@ def scan_sales_csv(
 
 
 def read_fields(
-    spark: SparkSession, files: Sequence[SalesFile], whole_file_bytes: int = WHOLE_FILE_BYTES
+    spark: SparkSession, files: Sequence[SalesFile], whole_file_bytes: int | None = None
 ) -> DataFrame:
     """One row per non-empty record of existing files. Absent fields are '', surplus ones go."""
     if not files:
         names = ("source_file", *SALE_COLUMNS)
         return spark.range(0).selectExpr(*(f"'' AS {name}" for name in names))
+    if whole_file_bytes is None:
+        share = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
+        whole_file_bytes = min(max(share, _MIN_WHOLE_FILE_BYTES), _MAX_WHOLE_FILE_BYTES)
     scans = (_scan(spark, part, whole_file_bytes) for part in batched(files, _FILES_PER_SCAN))
     return reduce(DataFrame.union, scans)
 

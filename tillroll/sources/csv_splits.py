@@ -8,9 +8,9 @@ lines, so those few lines are paired up, and only the lines between them are shu
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.scaling.joins import Lookup, join_lookup
-from tillroll.operators.scaling.ordering import rows_before, with_totals_before
-from tillroll.sources.scratch import materialize
+from tillroll.scaling.joins import Lookup, join_lookup
+from tillroll.scaling.ordering import rows_before, with_totals_before
+from tillroll.scaling.scratch import materialize
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _ENDS_IN_OPEN_QUOTE = rf'\A(?:(?:"{_QUOTED_TEXT}"[^,]*+|[^",][^,]*+)?+,)*+"{_QUOTED_TEXT}\z'

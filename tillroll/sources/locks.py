@@ -9,7 +9,7 @@ from threading import Event, Thread
 
 from pyspark.sql import SparkSession
 
-from tillroll.sources.storage import OwnPath, Storage
+from tillroll.storage import OwnPath, Storage
 
 log = logging.getLogger(__name__)
 
@@ -53,7 +53,10 @@ def exclusive_run(
         while not claim_alone():
             claim.remove()
             if not wait:
-                raise AlreadyRunningError(f"another run holds the lock in {folder}")
+                raise AlreadyRunningError(
+                    f"another run holds the lock in {folder}; "
+                    f"if it was killed, the lock frees itself within {lease_seconds:.0f} seconds"
+                )
             log.warning("waiting for the lock in %s", folder)
             time.sleep(random.uniform(0, lease_seconds / 10))
         renewal.start()

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tillroll.sources.storage import OwnPath, Storage
+from tillroll.storage import OwnPath, Storage
 
 _FORMAT = {
     "header": True,

@@ -28,7 +28,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.sources.catalog import name_table
 from tillroll.sources.locks import exclusive_run
-from tillroll.sources.storage import OwnPath, Storage
+from tillroll.storage import OwnPath, Storage
 
 _SCHEMA_FILE = "_schema.json"
 _VERSION = re.compile(r"v([0-9]+)")
@@ -187,7 +187,14 @@ class Table:
             for entry in self._storage.children(self.folder)
             if (version := _VERSION.match(entry.name)) and int(version[1]) < current
         ]
-        return [entry.path for entry in older + self._storage.children(f"{self.folder}/retired")]
+        retired, staged, receipts = (
+            self._storage.children(f"{self.folder}/{part}")
+            for part in ("retired", "staging", "receipts")
+        )
+        # Writers take turns, so rows staged before the last finished batch are a killed run's.
+        last_batch = max((receipt.modified for receipt in receipts), default=0)
+        abandoned = [entry for entry in staged if 0 < entry.modified < last_batch]
+        return [entry.path for entry in older + retired + abandoned]
 
     def _versions(self) -> list[int]:
         names = (entry.name for entry in self._storage.children(self.folder))

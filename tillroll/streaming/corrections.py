@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import sale_day
 from tillroll.operators.quality.arrivals import latest_versions
-from tillroll.operators.scaling.joins import Lookup
+from tillroll.scaling.joins import Lookup
 from tillroll.schema import MONEY_TOTAL
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.streaming.increments import CATCH_UP, Pace, arrival_stream, start_increments

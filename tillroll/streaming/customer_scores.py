@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.measures import as_double
 from tillroll.operators.reports.customers import customer_totals, with_loyalty
-from tillroll.operators.scaling.joins import Lookup
+from tillroll.scaling.joins import Lookup
 from tillroll.schema import MONEY_TOTAL
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.streaming.increments import CATCH_UP, Pace, arrival_stream, start_increments

@@ -5,9 +5,9 @@ from collections.abc import Callable
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.summaries import STANDARD_SUMMARIES, Summary
-from tillroll.sources.warehouse import Warehouse
 from tillroll.streaming import aggregates, corrections, customer_scores, file_load, resends, visits
 from tillroll.streaming.increments import CATCH_UP, Pace
+from tillroll.warehouse import Warehouse
 
 type _Job = Callable[[Warehouse, str, str, Pace], StreamingQuery]
 

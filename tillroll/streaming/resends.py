@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.scaling.joins import Lookup, join_lookup
+from tillroll.scaling.joins import Lookup, join_lookup
 from tillroll.schema import SALE_COLUMNS
 from tillroll.sources.fact_table import FactTable
 from tillroll.streaming.increments import CATCH_UP, Pace, arrival_stream, start_increments

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.dates import clock_seconds
-from tillroll.operators.scaling.joins import Lookup
-from tillroll.operators.scaling.ordering import rows_before, rows_so_far
+from tillroll.scaling.joins import Lookup
+from tillroll.scaling.ordering import rows_before, rows_so_far
 from tillroll.schema import MONEY_TOTAL
 from tillroll.sources.keyed_table import KeyedTable
 from tillroll.streaming.increments import CATCH_UP, Pace, arrival_stream, start_increments

@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from tillroll.operators.summaries import Summary
+from tillroll.scaling.scratch import scratch_folder
 from tillroll.sources.fact_table import FactTable
 from tillroll.sources.keyed_table import KeyedTable
-from tillroll.sources.scratch import scratch_folder
-from tillroll.sources.storage import Storage
 from tillroll.sources.tables import Table
+from tillroll.storage import Storage
 
 FACT_TABLE_NAME = "pos_transactions"
 
