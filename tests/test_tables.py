@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.faults import OutageError, failing_moves
 from tests.support import assert_rows, frame, sale
 from tillroll.plans.maintenance import compact
-from tillroll.scaling.scratch import materialize, scratch_folder
+from tillroll.scaling.scratch import materialize, scratch_folder, scratch_scope
 from tillroll.schema import SALE_COLUMNS
 from tillroll.sources.catalog import NameTakenError
 from tillroll.sources.fact_table import FactTable
@@ -180,3 +180,14 @@ def test_scratch_lies_in_the_configured_checkpoint_folder(spark):
     (path,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     shared = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert shared.removeprefix("file:") in path
+
+
+def test_a_scope_removes_its_own_scratch_and_no_other(spark):
+    def file_of(rows) -> Path:
+        return Path(rows.inputFiles()[0].removeprefix("file:"))
+
+    before = file_of(materialize(spark.range(1)))
+    with scratch_scope(spark):
+        inside = file_of(materialize(spark.range(1)))
+        assert inside.exists()
+    assert before.exists() and not inside.exists()

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.measures import count_and_exact_revenue
 from tillroll.functions.text import plain_form
 from tillroll.scaling.components import connected_components
-from tillroll.scaling.joins import join_lookup
+from tillroll.scaling.joins import Lookup, join_lookup
 from tillroll.scaling.scratch import materialize
+from tillroll.scaling.tasks import task_budget
 
 # Shorter names that differ in one character are too often different people.
 MIN_SLIP_LENGTH = 8
@@ -47,15 +48,16 @@ def _links(names: DataFrame, min_slip_length: int) -> DataFrame:
     are one character from a form equal to the text. Such forms are linked to one of their number.
     Texts are filed by a 128-bit digest, so a long name costs a few bytes per character.
     """
-    forms = names.groupBy("form").agg(F.min("node").alias("hub"))
-    same_form = names.join(forms, "form").select("node", "hub")
+    forms = Lookup.of(names.groupBy("form").agg(F.min("node").alias("hub")))
+    same_form = join_lookup(names, forms, ["form"]).select("node", "hub")
     text = F.expr("if(dropped = 0, form, overlay(form, '', dropped, 1))")
     digest = {f"digest_{half}": F.xxhash64(F.lit(half), text) for half in range(2)}
     same_text = Window.partitionBy(*digest).orderBy("dropped")
     whole_form = F.min(F.expr("if(dropped = 0, node, NULL)")).over(same_text)
     same_place = F.min("node").over(same_text.rangeBetween(0, 0))
     one_slip = (
-        forms.where(F.length("form") >= min_slip_length)
+        forms.rows.where(F.length("form") >= min_slip_length)
+        .repartition(task_budget(names.sparkSession), "hub")
         .selectExpr("hub AS node", "form", "explode(sequence(0, length(form))) AS dropped")
         .withColumns(digest)
         .select("node", F.coalesce(whole_form, same_place))

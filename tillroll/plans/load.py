@@ -19,6 +19,7 @@ from tillroll.functions.measures import revenue
 from tillroll.operators.ingest.conversion import convert_fields, is_fully_converted
 from tillroll.plans.retries import DEFAULT_RETRIES, RetryPolicy
 from tillroll.scaling.ordering import top_per_group
+from tillroll.scaling.scratch import scratch_scope
 from tillroll.sources.csv_files import SalesFile, list_inputs, read_fields, read_headers
 from tillroll.sources.fact_table import FactTable
 from tillroll.sources.tables import new_batch_name
@@ -28,6 +29,7 @@ log = logging.getLogger(__name__)
 # A batch is what one stop can cost, and what the executors hold between checking and writing.
 FILES_PER_BATCH = 5000
 BYTES_PER_BATCH = 1024**4
+_BATCH_KIND = "load"
 
 
 class Status(StrEnum):
@@ -84,8 +86,9 @@ def load_files(
         retries.run("creating the fact table", table.create_if_absent)
         files = retries.run("finding the input files", partial(_files_due, inputs, table, reload))
         for batch in _batches(files, files_per_batch):
-            step = partial(_load_batch, batch, table, new_batch_name("load"))
-            batch_outcomes = retries.run(f"loading {len(batch)} files", step)
+            step = partial(_load_batch, batch, table, new_batch_name(_BATCH_KIND))
+            with scratch_scope(table.spark):
+                batch_outcomes = retries.run(f"loading {len(batch)} files", step)
             outcomes += batch_outcomes
             if on_batch:
                 on_batch(batch_outcomes)
@@ -95,8 +98,8 @@ def load_files(
 def load_record(table: FactTable) -> DataFrame:
     """Each file's latest outcome. A file that was ever loaded stays 'loaded'."""
     first_choice = [(F.col("status") == Status.LOADED.value).desc(), F.desc("recorded_at")]
-    latest = top_per_group(table.notes(_OUTCOME_SCHEMA), ["source_file"], first_choice, 1, "_rank")
-    return latest.drop("_rank")
+    outcomes = table.notes(_BATCH_KIND, _OUTCOME_SCHEMA)
+    return top_per_group(outcomes, ["source_file"], first_choice, 1, "_rank").drop("_rank")
 
 
 def load_audit(table: FactTable) -> DataFrame:

@@ -8,6 +8,7 @@ from tillroll.functions.measures import count_and_exact_revenue, revenue
 from tillroll.operators.quality.arrivals import latest_versions
 from tillroll.operators.quality.duplicates import count_copies
 from tillroll.scaling.joins import Lookup, join_lookup
+from tillroll.scaling.scratch import materialize
 from tillroll.schema import SALE_COLUMNS
 from tillroll.sources.fact_table import MONTH_FOLDER, FactTable
 from tillroll.sources.tables import ReconciliationError, new_batch_name
@@ -73,12 +74,12 @@ def _merge(table: FactTable, arrivals: DataFrame, batch: str) -> None:
     stored_ids = (
         table.read().where(arrived_ids.covering_ranges(*key)).select(*key, "_metadata.file_path")
     )
-    matches = Lookup.of(join_lookup(stored_ids, arrived_ids, key, "semi").distinct())
-    files = [uri for (uri,) in matches.rows.select("file_path").distinct().collect()]
+    matches = materialize(join_lookup(stored_ids, arrived_ids, key, "semi").distinct())
+    files = [uri for (uri,) in matches.select("file_path").distinct().collect()]
 
-    updated = matches.rows.select(*key, F.lit("updated").alias("merge_outcome")).distinct()
-    winners = latest_versions(arrivals).select(*SALE_COLUMNS).join(updated, key, "left")
-    bystanders = join_lookup(table.read_files(files), matches, key, "anti")
+    updated = Lookup.of(matches.select(*key, F.lit("updated").alias("merge_outcome")).distinct())
+    winners = latest_versions(arrivals).select(*SALE_COLUMNS).join(updated.hinted(), key, "left")
+    bystanders = join_lookup(table.read_files(files), updated, key, "anti")
     rows = bystanders.withColumn("merge_outcome", F.lit("kept")).unionByName(
         winners.fillna("inserted", ["merge_outcome"]), allowMissingColumns=True
     )

@@ -6,6 +6,9 @@ when the application ends.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from threading import Lock
 from typing import Any
 from uuid import uuid4
@@ -17,20 +20,24 @@ from tillroll.storage import OwnPath, Storage
 _PREFIX = "tillroll-scratch"
 _application_folders: dict[tuple[str, str], str] = {}
 _application_folders_lock = Lock()
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path for this application, which every executor can reach."""
-    with _application_folders_lock:
-        shared = _shared_folder(spark)
-        key = (spark.sparkContext.applicationId, shared)
-        if key not in _application_folders:
-            storage = Storage(spark)
-            folder = OwnPath(storage, storage.qualified(shared), _PREFIX)
-            storage.make_folder(folder.path)
-            folder.remove_at_exit()
-            _application_folders[key] = folder.path
-    return f"{_application_folders[key]}/{purpose}-{uuid4().hex}"
+    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch made within the block when it ends; for steps of a long-running job."""
+    folder = OwnPath(Storage(spark), _application_folder(spark), "scope")
+    outer = _scope_folder.set(folder.path)
+    try:
+        yield
+    finally:
+        _scope_folder.reset(outer)
+        folder.remove()
 
 
 def is_scratch(path: str) -> bool:
@@ -76,6 +83,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def _application_folder(spark: SparkSession) -> str:
+    with _application_folders_lock:
+        shared = _shared_folder(spark)
+        key = (spark.sparkContext.applicationId, shared)
+        if key not in _application_folders:
+            storage = Storage(spark)
+            folder = OwnPath(storage, storage.qualified(shared), _PREFIX)
+            storage.make_folder(folder.path)
+            folder.remove_at_exit()
+            _application_folders[key] = folder.path
+        return _application_folders[key]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()

@@ -170,12 +170,12 @@ class Table:
         )
         self._publish_version(ordered, batch, folders_by, check)
 
-    def notes(self, schema: StructType) -> DataFrame:
-        """The notes of all finished batches, each with its ``batch`` and ``recorded_at``."""
+    def notes(self, kind: str, schema: StructType) -> DataFrame:
+        """The notes of the finished batches of one kind, with ``batch`` and ``recorded_at``."""
         layout = f"batch string, recorded_at long, notes array<{schema.simpleString()}>"
         return (
-            self.spark.read.schema(layout)
-            .json([f"{self.folder}/receipts"] if self.has_batches() else [], mode="FAILFAST")
+            self.spark.read.options(mode="FAILFAST", pathGlobFilter=f"{kind}-*.json")
+            .json([f"{self.folder}/receipts"] if self.has_batches() else [], layout)
             .selectExpr("inline(notes)", "batch", "timestamp_micros(recorded_at) AS recorded_at")
         )
 

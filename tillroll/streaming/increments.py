@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.scaling.scratch import scratch_scope
 from tillroll.schema import ARRIVAL_SCHEMA
 
 
@@ -48,7 +49,8 @@ def start_increments(
 
     def handle(rows: DataFrame, number: int) -> None:
         stream_id = rows.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
-        apply(rows, f"stream-{stream_id}-{number}")
+        with scratch_scope(rows.sparkSession):
+            apply(rows, f"stream-{stream_id}-{number}")
 
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     return (
