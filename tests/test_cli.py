@@ -41,6 +41,8 @@ def test_from_files_to_reports(run, warehouse, tmp_path):
 
 def test_a_named_query_is_shown_or_written(run, spark, data_dir, tmp_path):
     assert "PortAldervane" in run("query", "distinct_cities", data_dir)
+    one_city = run("query", "yearly_city_metrics", data_dir, "--where", "city = 'Castrevel'")
+    assert "|Castrevel|2024|" in one_city and "PortAldervane" not in one_city
     run("query", "top_products", data_dir, "--output", tmp_path / "top")
     assert spark.read.parquet(str(tmp_path / "top")).count() == 20
     run("query", "no_such_query", data_dir, status=FAILED)

@@ -104,6 +104,17 @@ def test_any_printed_list_of_names_is_read_back(spark, baskets):
     assert parsed(spark, [*map(repr, baskets), *map(ascii, baskets)]) == baskets * 2
 
 
+def test_lists_with_one_slip_are_read_or_refused_as_python_does(spark):
+    lists = ["['Tea', 'Jam']", "[', ', '', 'x]']", """["Kid's", 'Oil\\\\']""", "[]"]
+    texts = [
+        text[:place] + slip + text[place + dropped :]
+        for text in lists
+        for place in range(len(text) + 1)
+        for slip, dropped in [(" ", 0), ("\t", 0), ("[", 0), ("]", 0), ("\\", 0), ("x", 1)]
+    ]
+    assert dict(zip(texts, parsed(spark, texts))) == {text: product_names(text) for text in texts}
+
+
 def test_escapes_mean_what_they_mean_in_python(spark):
     escapes = [r"\x41", r"é", r"﻿", r"\U0001F600", r"\101", r"\0", r"\1019", r"\q", r"\8"]
     escapes += [r"\a\b\f\n\r\t\v", r"\\n", "\\\n", r"\x4", r"\u12", r"\U00110000", "\n", "\\"]

@@ -34,7 +34,7 @@ def test_columns_bind_by_name_in_any_order(spark, tmp_path):
     write_csv(tmp_path / "plain.csv", [record])
     write_csv(tmp_path / "reversed.csv", [record], SALE_COLUMNS[::-1], quoting=1)
     write_csv(tmp_path / "wider.csv", [record], ["Till_No", *SALE_COLUMNS, "Clerk"])
-    assert_rows(fields(scan_sales_csv(spark, str(tmp_path))), [as_tuple(record)] * 3)
+    assert_rows(fields(scan_sales_csv(spark, tmp_path)), [as_tuple(record)] * 3)
 
 
 @whole_and_split

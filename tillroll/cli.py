@@ -146,6 +146,7 @@ def _sum_up(outcomes: Sequence[FileOutcome]) -> int:
 
 
 def _deliver(rows: DataFrame, options: _Options) -> None:
+    rows = rows.where(options.where)
     if options.output:
         rows.write.parquet(options.output)
     else:
@@ -161,6 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("warehouse", help="the folder that holds the tables")
     inputs.add_argument("inputs", nargs="+", help="files, folders or globs")
     dated.add_argument("--as-of", type=date.fromisoformat, help="defaults to today")
+    result.add_argument("--where", default="true", help="a SQL condition on the result's columns")
     result.add_argument("--show", type=int, default=50, help="how many rows to print")
     result.add_argument("--output", help="a new folder for all rows as Parquet, instead")
 

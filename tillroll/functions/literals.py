@@ -45,7 +45,7 @@ def parse_product_literal(text: Column) -> Column:
     """The product names in the text, as an array; null if it is no accepted literal."""
     strings = F.transform(F.regexp_extract_all(text, F.lit(_STRING), 0), _string_value)
     return (
-        F.when(_is_wholly(text, _PLAIN_LIST), _plain_names(text))
+        F.when(text.rlike(rf"\A{_PLAIN_LIST}\z"), _plain_names(text))
         .when(_is_wholly(text, f"{_LIST}|{_STRING}"), strings)
         .when(_is_wholly(text, _INTEGER), F.array(_integer_value(text)))
     )

@@ -19,7 +19,7 @@ from tillroll.operators.products.affinity import pair_affinity
 from tillroll.operators.products.lines import times_listed
 from tillroll.operators.products.rankings import UNCATEGORIZED, with_category
 from tillroll.operators.trends.breakdowns import promo_uplift
-from tillroll.scaling.ordering import top_per_group
+from tillroll.scaling.ordering import first_per_group, top_per_group
 from tillroll.scaling.scratch import materialize_measured
 
 _MARKET = ["city", "season"]
@@ -74,7 +74,7 @@ def _bundles(sales: DataFrame, demand: DataFrame, count: int) -> DataFrame:
         "basket_count / lift AS expected",
         "2 * (sqrt(basket_count) - sqrt(basket_count / lift)) AS z_score",
     )
-    closest = top_per_group(pairs, ["product_name"], [F.desc("z_score"), "subject"], 1, "_rank")
+    closest = first_per_group(pairs, ["product_name"], [F.desc("z_score"), "subject"])
     best_first = [F.desc("times_listed"), "product_name"]
     best_sellers = top_per_group(demand, _MARKET, best_first, count, "sales_rank")
     return best_sellers.join(closest, "product_name").select(*_MARKET, *_EVIDENCE).distinct()

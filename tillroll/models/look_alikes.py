@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from tillroll.models.arrays import in_blocks, membership
 from tillroll.models.features import bought_products
-from tillroll.scaling.ordering import top_per_group
+from tillroll.scaling.ordering import first_per_group
 from tillroll.scaling.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -71,7 +71,7 @@ def similar_customers(
 
 def _best_matches(matches: DataFrame) -> DataFrame:
     best_first = [F.desc("similarity"), "similar_name"]
-    return top_per_group(matches, ["customer_name"], best_first, 1, "_rank").drop("_rank")
+    return first_per_group(matches, ["customer_name"], best_first)
 
 
 def _search(customers: DataFrame, first_pass: int, block_size: int) -> DataFrame:

@@ -1,6 +1,5 @@
 """The whole daily chain, from new CSV files to the city report."""
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -9,6 +8,7 @@ from tillroll.operators.reports.cities import city_metrics
 from tillroll.operators.summaries import CITY_SUMMARY
 from tillroll.plans.load import FileOutcome, load_files
 from tillroll.plans.refresh import refresh_summaries
+from tillroll.sources.csv_files import Inputs
 from tillroll.warehouse import Warehouse
 
 
@@ -20,7 +20,7 @@ class DailyRun:
     city_report: DataFrame
 
 
-def load_and_report(inputs: str | Iterable[str], warehouse: Warehouse) -> DailyRun:
+def load_and_report(inputs: Inputs, warehouse: Warehouse) -> DailyRun:
     """Load the new files, then rebuild the summaries, then report from the stored city summary."""
     files = load_files(inputs, warehouse.fact_table())
     refresh_summaries(warehouse)

@@ -5,7 +5,7 @@ together, so after any stop the record says exactly which files are in the table
 """
 
 import logging
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import asdict, dataclass
 from enum import StrEnum
 from functools import partial
@@ -18,9 +18,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from tillroll.functions.measures import revenue
 from tillroll.operators.ingest.conversion import convert_fields, is_fully_converted
 from tillroll.plans.retries import DEFAULT_RETRIES, RetryPolicy
-from tillroll.scaling.ordering import top_per_group
+from tillroll.scaling.ordering import first_per_group
 from tillroll.scaling.scratch import scratch_scope
-from tillroll.sources.csv_files import SalesFile, list_inputs, read_fields, read_headers
+from tillroll.sources.csv_files import Inputs, SalesFile, list_inputs, read_fields, read_headers
 from tillroll.sources.fact_table import FactTable
 from tillroll.sources.tables import new_batch_name
 
@@ -66,7 +66,7 @@ _OUTCOME_SCHEMA = StructType(
 
 
 def load_files(
-    inputs: str | Iterable[str],
+    inputs: Inputs,
     table: FactTable,
     *,
     reload: bool = False,
@@ -80,7 +80,6 @@ def load_files(
     run. A file that is already loaded is passed over; with ``reload`` it is appended once more.
     Returns the outcomes of this run, which ``on_batch`` also sees as each batch is published.
     """
-    inputs = [inputs] if isinstance(inputs, str) else list(inputs)
     outcomes: list[FileOutcome] = []
     with table.writing():
         retries.run("creating the fact table", table.create_if_absent)
@@ -99,7 +98,7 @@ def load_record(table: FactTable) -> DataFrame:
     """Each file's latest outcome. A file that was ever loaded stays 'loaded'."""
     first_choice = [(F.col("status") == Status.LOADED.value).desc(), F.desc("recorded_at")]
     outcomes = table.notes(_BATCH_KIND, _OUTCOME_SCHEMA)
-    return top_per_group(outcomes, ["source_file"], first_choice, 1, "_rank").drop("_rank")
+    return first_per_group(outcomes, ["source_file"], first_choice)
 
 
 def load_audit(table: FactTable) -> DataFrame:
@@ -117,7 +116,7 @@ def load_audit(table: FactTable) -> DataFrame:
     )
 
 
-def _files_due(inputs: list[str], table: FactTable, reload: bool) -> list[SalesFile]:
+def _files_due(inputs: Inputs, table: FactTable, reload: bool) -> list[SalesFile]:
     listed = list_inputs(table.spark, inputs)
     if listed and table.has_batches() and not reload:
         asked = table.spark.createDataFrame(pa.table({"source_file": list(listed)}))

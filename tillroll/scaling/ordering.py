@@ -29,6 +29,13 @@ def rows_so_far(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def first_per_group(
+    rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """The first row of each group; see `top_per_group`."""
+    return top_per_group(rows, groups, order, 1, "_rank").drop("_rank")
+
+
 def top_per_group(
     rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int, rank: str
 ) -> DataFrame:

@@ -8,11 +8,12 @@ by position, and every row picks its fields by the positions of its own file.
 import csv
 import logging
 from collections import defaultdict
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import batched, chain
+from os import PathLike
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -38,6 +39,9 @@ _MAX_HEADER_CHARACTERS = 1_000_000
 # Quotes inside a quoted field are doubled, and a backslash is plain text.
 _DIALECT = {"quote": '"', "escape": '"'}
 
+# One or several files, folders or globs.
+type Inputs = str | PathLike | Collection[str | PathLike]
+
 
 class BadHeaderError(ValueError):
     """A file's header lacks a required name."""
@@ -73,15 +77,16 @@ class SalesFile:
         return [places.get(CSV_HEADERS[column], -1) for column in SALE_COLUMNS]
 
 
-def list_inputs(spark: SparkSession, inputs: str | Iterable[str]) -> dict[str, Entry | None]:
+def list_inputs(spark: SparkSession, inputs: Inputs) -> dict[str, Entry | None]:
     """The files that some files, folders or globs stand for, by path.
 
-    An input that matches nothing is listed without an entry.
+    An input that matches nothing is listed without an entry. Sub-folders are not searched, and
+    names that start with '_' or '.' are passed over, as everywhere in Spark.
     """
     found: dict[str, Entry | None] = {}
+    paths = [inputs] if isinstance(inputs, str | PathLike) else inputs
     with ThreadPoolExecutor(_STORAGE_THREADS) as pool:
-        expand = partial(_expand, Storage(spark))
-        for entries in pool.map(expand, [inputs] if isinstance(inputs, str) else inputs):
+        for entries in pool.map(partial(_expand, Storage(spark)), map(str, paths)):
             found.update(entries)
     return found
 
@@ -93,13 +98,13 @@ def read_headers(spark: SparkSession, listed: Mapping[str, Entry | None]) -> lis
         return list(pool.map(lambda path: _inspect(storage, path, listed[path]), sorted(listed)))
 
 
-def find_files(spark: SparkSession, inputs: str | Iterable[str]) -> list[SalesFile]:
+def find_files(spark: SparkSession, inputs: Inputs) -> list[SalesFile]:
     """The files of `list_inputs` with their headers."""
     return read_headers(spark, list_inputs(spark, inputs))
 
 
 def scan_sales_csv(
-    spark: SparkSession, inputs: str | Iterable[str], *, strict: bool = True
+    spark: SparkSession, inputs: Inputs, *, strict: bool = True
 ) -> DataFrame:
     """The records of the inputs as ``source_file`` and 13 text columns, neither trimmed nor null.
 
