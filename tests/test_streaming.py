@@ -23,7 +23,7 @@ from tests.support import (
     write_parquet,
 )
 from tillroll.operators.reports.customers import customer_totals, with_loyalty
-from tillroll.operators.summaries import CITY_SUMMARY, PROMOTION_SUMMARY
+from tillroll.operators.summaries import CITY_SUMMARY, PROMOTION_SUMMARY, STANDARD_SUMMARIES
 from tillroll.schema import ARRIVAL_SCHEMA, SALE_COLUMNS
 from tillroll.streaming.customer_scores import CUSTOMER_KEY, customer_scores
 from tillroll.streaming.file_load import landing_report
@@ -88,6 +88,14 @@ def test_a_streamed_summary_equals_the_batch_summary(spark, run_job, summary, st
     assert_rows(spark.table(f"live.{summary.name}"), expected)
 
 
+def test_the_warehouse_stays_equal_to_a_full_rebuild(spark, warehouse, run_job):
+    warehouse.fact_table().append(frame(spark, HISTORY))
+    run_job("warehouse", batched(ARRIVALS, 120), "payment_behavior/pending/")
+    for summary in STANDARD_SUMMARIES:
+        expected = summary.build(frame(spark, HISTORY + ARRIVALS))
+        assert_rows(spark.table(f"summary.{summary.name}"), expected)
+
+
 def test_each_sale_counts_in_four_windows_in_any_time_zone(spark, settings, run_job):
     settings({"spark.sql.session.timeZone": "America/St_Johns"})
     run_job("payment_windows")

@@ -7,6 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.operators.summaries import STANDARD_SUMMARIES, Summary
 from tillroll.streaming import aggregates, corrections, customer_scores, file_load, resends, visits
 from tillroll.streaming.increments import CATCH_UP, Pace
+from tillroll.streaming.upkeep import keep_warehouse_current
 from tillroll.warehouse import Warehouse
 
 type _Job = Callable[[Warehouse, str, str, Pace], StreamingQuery]
@@ -54,6 +55,7 @@ def _summary(summary: Summary) -> _Job:
 JOBS: dict[str, _Job] = {
     "csv_files": _csv_files,
     "new_sales": _new_sales,
+    "warehouse": keep_warehouse_current,
     "corrected_revenue": _corrections,
     "customer_totals": _customers,
     "payment_windows": _windows,
