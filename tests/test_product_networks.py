@@ -1,13 +1,13 @@
-"""Frequent product sets and PageRank against brute force."""
+"""Pair counts, frequent product sets and PageRank against brute force."""
 
 from collections import Counter, defaultdict
-from itertools import permutations
+from itertools import combinations_with_replacement, permutations
 
 import numpy as np
 import pytest
 
 from tests.support import LIKE_A_CLUSTER, assert_rows, awkward_sales, duck, frame, sale
-from tillroll.operators.products import queries
+from tillroll.operators.products import pair_counts, queries
 from tillroll.operators.products.centrality import product_centrality
 from tillroll.operators.products.itemsets import frequent_itemsets
 
@@ -57,6 +57,24 @@ def sample_baskets(data_dir) -> list[set[str]]:
     return product_sets(text for (text,) in rows)
 
 
+@pytest.mark.parametrize("with_repeats", [False, True])
+def test_pair_counts_do_not_depend_on_how_much_a_task_holds(
+    spark, settings, monkeypatch, with_repeats
+):
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    monkeypatch.setattr(pair_counts, "_TEXT_BYTES", 1)
+    monkeypatch.setattr(pair_counts, "_PENDING_BYTES", 500)
+    texts = [*BASKETS["awkward"], *[""] * 30, ", ".join(map(str, range(250)))]
+    expected = Counter()
+    for text in texts:
+        listings = Counter(filter(None, text.split(", ")))
+        for a, b in combinations_with_replacement(sorted(listings), 2):
+            expected[a, b] += listings[a] * listings[b] if with_repeats else 1
+    sales = frame(spark, [sale(product=text) for text in texts])
+    counts = pair_counts.shared_baskets(sales, with_repeats=with_repeats)
+    assert_rows(counts, [(*pair, count) for pair, count in expected.items()])
+
+
 def test_itemsets_of_the_sample(spark, data_dir, sample_baskets):
     assert_rows(queries.frequent_itemsets(spark, data_dir), itemsets_of(sample_baskets))
 

@@ -88,6 +88,20 @@ def test_a_streamed_summary_equals_the_batch_summary(spark, run_job, summary, st
     assert_rows(spark.table(f"live.{summary.name}"), expected)
 
 
+def test_a_job_with_an_interval_keeps_publishing(spark, warehouse, tmp_path):
+    partitions, hidden = spark.conf.get("spark.sql.shuffle.partitions"), tmp_path / ".unfinished"
+    job = start_job(CITY_SUMMARY.name, warehouse, str(tmp_path), Pace("1 second"))
+    try:
+        for number in (1, 2):
+            write_parquet(hidden, [arrival(number, "2025-01-01", sale())], ARRIVAL_SCHEMA)
+            hidden.rename(tmp_path / f"{number}.parquet")
+            job.processAllAvailable()
+            assert spark.table("live.daily_city_metrics").first().total_transactions == number
+        assert job.isActive and spark.conf.get("spark.sql.shuffle.partitions") == partitions
+    finally:
+        job.stop()
+
+
 def test_the_warehouse_stays_equal_to_a_full_rebuild(spark, warehouse, run_job):
     warehouse.fact_table().append(frame(spark, HISTORY))
     run_job("warehouse", batched(ARRIVALS, 120), "payment_behavior/pending/")

@@ -4,6 +4,7 @@ import os
 import time
 from datetime import date
 from pathlib import Path
+from types import SimpleNamespace
 
 import pyarrow.parquet as pq
 import pytest
@@ -182,6 +183,12 @@ def test_scratch_lies_in_the_configured_checkpoint_folder(spark):
     assert shared.removeprefix("file:") in path
 
 
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "rows")
+
+
 def test_a_scope_removes_its_own_scratch_and_no_other(spark):
     def file_of(rows) -> Path:
         return Path(rows.inputFiles()[0].removeprefix("file:"))
