@@ -13,7 +13,7 @@ from pathlib import Path
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-import tillroll
+from tillroll import models, operators, plans
 from tillroll.plans import ad_hoc, maintenance, refresh, reporting
 from tillroll.plans.daily_run import load_and_report
 from tillroll.plans.load import FileOutcome, Status, load_audit, load_files
@@ -46,9 +46,13 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of all ``queries`` modules, each of which runs on a data folder."""
-    packages = pkgutil.walk_packages(tillroll.__path__, "tillroll.")
-    modules = [import_module(each.name) for each in packages if each.name.endswith(".queries")]
+    """The public functions of the sales ``queries`` modules; each runs on a data folder."""
+    modules = [
+        import_module(each.name)
+        for package in (operators, models, plans)
+        for each in pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+        if each.name.endswith(".queries")
+    ]
     return {
         name: function
         for module in modules

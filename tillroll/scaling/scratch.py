@@ -25,13 +25,13 @@ _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new path for this application, which every executor can reach."""
-    return f"{_scope_folder.get() or _application_folder(spark)}/{purpose}-{uuid4().hex}"
+    return f"{_scope_folder.get() or lasting_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Remove the scratch made within the block when it ends; for steps of a long-running job."""
-    folder = OwnPath(Storage(spark), _application_folder(spark), "scope")
+    folder = OwnPath(Storage(spark), lasting_folder(spark), "scope")
     outer = _scope_folder.set(folder.path)
     try:
         yield
@@ -83,7 +83,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _application_folder(spark: SparkSession) -> str:
+def lasting_folder(spark: SparkSession) -> str:
+    """The application's own folder, which outlasts every `scratch_scope`."""
     with _application_folders_lock:
         shared = _shared_folder(spark)
         key = (spark.sparkContext.applicationId, shared)

@@ -101,9 +101,12 @@ class Storage:
 
     def write_text(self, path: str, text: str) -> None:
         """Create or overwrite a small file."""
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         system, target = self._resolve(path)
         with closing(system.create(target, True)) as stream:
-            stream.write(text.encode())
+            stream.write(content)
 
     def publish_text(self, path: str, text: str) -> None:
         """Create a small file that is never seen half written."""
