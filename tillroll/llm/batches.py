@@ -20,6 +20,9 @@ from tillroll.storage import Storage
 # Work arrays take a few dozen times the text; at this size they still fit the processor's caches.
 SLICE_BYTES = 1 << 18
 
+# A worker holds several copies of a batch and of its result, and Spark's default is 64 MiB.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 1 << 22
+
 _supplied_applications: set[str] = set()
 
 
@@ -40,7 +43,7 @@ def batch_column(
         parts = slices(sizes, slice_bytes)
         return pa.concat_arrays([compute(*(each[part] for each in columns)) for part in parts])
 
-    _supply_package(SparkSession.active())
+    _prepare(SparkSession.active())
     # The mark keeps the optimizer from computing the column again for a filter on it.
     return F.arrow_udf(sliced, result_type).asNondeterministic()(text, *others)
 
@@ -51,7 +54,7 @@ def map_partitions(
     schema: str,
 ) -> DataFrame:
     """Like ``mapInArrow``, for functions of this package."""
-    _supply_package(rows.sparkSession)
+    _prepare(rows.sparkSession)
     return rows.mapInArrow(compute, schema)
 
 
@@ -123,16 +126,21 @@ def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def _prepare(spark: SparkSession) -> None:
+    """Keep the session's Arrow batches small unless it has its own limit, and supply the code."""
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, _BATCH_BYTES)
+    if spark.sparkContext.applicationId not in _supplied_applications:
+        _supply_package(spark)
+        _supplied_applications.add(spark.sparkContext.applicationId)
+
+
 def _supply_package(spark: SparkSession) -> None:
     """Send the library to the executors, so that it need not be installed there."""
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications:
-        return
     package, content = Path(tillroll.__file__).parent, io.BytesIO()
     with ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
     path = f"{lasting_folder(spark)}/tillroll-{uuid4().hex}.zip"
     Storage(spark).write_bytes(path, content.getvalue())
-    context.addPyFile(Storage(spark).uri(path))
-    _supplied_applications.add(context.applicationId)
+    spark.sparkContext.addPyFile(Storage(spark).uri(path))

@@ -14,9 +14,9 @@ from tillroll.llm.batches import flat_bytes
 from tillroll.llm.splicing import Chunking, Splicer
 
 # Larger slices hold fewer distinct words per byte.
-ENCODING_SLICE_BYTES = 1 << 22
+ENCODING_SLICE_BYTES = 1 << 21
 
-_CACHED_WORDS = 600_000
+_CACHED_WORDS = 500_000
 _CACHED_WORD_CHARS = 32
 _WORDS_PER_CALL = 256
 _SEPARATOR = "~"
