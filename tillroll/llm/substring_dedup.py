@@ -7,9 +7,10 @@ has nothing to be sorted against, and equal segments are counted rather than sor
 suffixes of the other groups are put in order by `tillroll.llm.suffix_order`, where equal windows
 become neighbours.
 
-A passage that many documents share makes a large group. Its distinct segments are treated as a
-corpus of their own and cut again, with longer seeds. The last seed is the whole window, which parts
-any group, so no task gets more than a bounded amount of text.
+A passage that many documents share makes a large group, which is sorted in parts of bounded size.
+That settles the passage itself. The stretches that are left, with one copy of each settled stretch,
+are treated as a corpus of their own and cut again with longer seeds. The last seed is the whole
+window, which parts any group.
 """
 
 from collections.abc import Sequence
@@ -32,7 +33,7 @@ from tillroll.llm.batches import (
     slices,
 )
 from tillroll.llm.corpus import document_key, fetch, whole_text
-from tillroll.llm.hashing import rolling_hashes, runs, sliding, span_hashes
+from tillroll.llm.hashing import rolling_hashes, sliding, span_hashes
 from tillroll.llm.suffix_order import repeated_windows
 from tillroll.scaling.joins import join_lookup
 from tillroll.scaling.scratch import materialize
@@ -77,23 +78,37 @@ def _repeats(texts: DataFrame, width: int, seed_sizes: Sequence[int], limit: int
         return settled
 
     distinct = materialize(_distinct_segments(unsettled, texts))
-    is_crowded = (F.col("variants") > limit) & F.lit(bool(longer_seeds))
-    found = map_groups(
-        distinct.where(~is_crowded).select("seed", "content", "data"),
-        "seed",
-        partial(_sort_groups, width),
-        "seed bigint, content bigint, start int, end int",
+    parts = F.ceil(F.col("variants") / limit) if longer_seeds else F.lit(1)
+    group = F.xxhash64("seed", F.pmod("content", parts)).alias("group")
+    stretches = materialize(
+        map_groups(
+            distinct.select(group, (parts > 1).alias("is_split"), "seed", "content", "data"),
+            "group",
+            partial(_sort_groups, width),
+            "seed bigint, content bigint, start int, end int, is_repeated boolean, data binary",
+        )
     )
+    found = stretches.where("is_repeated").select("seed", "content", "start", "end")
     found = found.union(distinct.where("is_copied").select("seed", "content", F.lit(0), "size"))
-    crowded = distinct.where(is_crowded).select(F.struct("seed", "content").alias("key"), "data")
-    if not crowded.isEmpty():
-        within = _merged(_repeats(crowded, width, longer_seeds, limit))
-        found = found.union(within.select("key.*", F.inline("spans")))
+    if not stretches.where("NOT is_repeated").isEmpty():
+        across_parts = _merged(_repeats(_left_over(stretches), width, longer_seeds, limit))
+        found = found.union(
+            across_parts.select("key", F.inline("spans")).selectExpr(
+                "key.seed", "key.content", "key.start + start", "key.start + end"
+            )
+        )
     placed = unsettled.select("seed", "content", "key", F.col("start").alias("shift"))
     placed = placed.join(materialize(found), ["seed", "content"])
     return settled.union(placed.selectExpr("key", "shift + start", "shift + end"))
 
 
+def _left_over(stretches: DataFrame) -> DataFrame:
+    """The stretches of split groups as texts. Of equal ones that are settled, one is enough."""
+    key = F.struct("seed", "content", "start")
+    settled = stretches.where("is_repeated AND data IS NOT NULL").groupBy("data").agg(F.min(key))
+    return stretches.where("NOT is_repeated").select("data", key.alias("key")).union(settled)
+
+
 def _segments_with_company(texts: DataFrame, width: int, seed_size: int) -> DataFrame:
     """The segments whose seed occurs again, in themselves or elsewhere.
 
@@ -172,15 +187,10 @@ def _block_segments(
     """Six rows: each segment's text, seed, content hash, if its seed recurs, start and end."""
     rolled, reach = rolling_hashes(data, seed_size), width - seed_size + 1
     seeds = sliding(rolled, reach, np.minimum)
-    text_edges = np.clip(np.r_[offsets, offsets - width + 1], 0, len(seeds))
-    edges = np.union1d(group_edges(seeds), text_edges)
+    edges = group_edges(seeds)
     long_runs = np.flatnonzero(np.diff(edges) > _SEGMENT_WINDOWS)
     cuts = (np.arange(edges[run], edges[run + 1], _SEGMENT_WINDOWS) for run in long_runs)
-    edges = np.unique(np.concatenate([edges, *cuts]))
-    starts, ends = edges[:-1], edges[1:] + width - 1
-    rows = np.searchsorted(offsets, starts, "right") - 1
-    inside = ends <= offsets[rows + 1]
-    rows, starts, ends = rows[inside], starts[inside], ends[inside]
+    rows, starts, ends = _between(np.concatenate([edges, *cuts]), offsets, width)
     hashes = np.stack([seeds[starts], span_hashes(data, starts, ends)]).view(np.int64)
     # A hash is some window's least if it equals the greatest seed of the windows that hold it.
     minima = rolled[rolled == sliding(np.pad(seeds, reach - 1), reach, np.maximum)]
@@ -189,25 +199,45 @@ def _block_segments(
 
 
 def _sort_groups(width: int, segments: pa.RecordBatch) -> pa.RecordBatch:
-    """The repeated spans of the segments. Small groups are sorted together."""
+    """The stretches of repeated windows; in a split group all stretches, with their bytes.
+
+    Small groups are sorted together.
+    """
     data, offsets = flat_bytes(segments["data"])
-    edges, marks = group_edges(segments["seed"].to_numpy()), np.zeros(len(data), bool)
+    edges, marks = group_edges(segments["group"].to_numpy()), np.zeros(len(data), bool)
     for groups in slices(np.diff(offsets[edges]), SLICE_BYTES):
         own = offsets[edges[groups.start] : edges[groups.stop] + 1]
         marks[own[0] : own[-1]] = repeated_windows(data[own[0] : own[-1]], own - own[0], width)
-    # Windows of one byte leave no gap between segments, so there each is a span of its own.
-    starts, ends = runs(marks) if width > 1 else np.flatnonzero(marks) + np.c_[0:2]
-    rows = np.searchsorted(offsets, starts, "right") - 1
+
+    rows, starts, ends = _between(group_edges(marks), offsets, width)
+    is_split = segments["is_split"].to_numpy(zero_copy_only=False)
+    wanted = marks[starts] | is_split[rows]
+    rows, starts, ends = rows[wanted], starts[wanted], ends[wanted]
+    spans = zip(is_split[rows].tolist(), starts.tolist(), ends.tolist())
+    contents = [data[start:end].tobytes() if needed else None for needed, start, end in spans]
     return pa.record_batch(
         {
             "seed": segments["seed"].take(rows),
             "content": segments["content"].take(rows),
             "start": (starts - offsets[rows]).astype(np.int32),
-            "end": (ends + width - 1 - offsets[rows]).astype(np.int32),
+            "end": (ends - offsets[rows]).astype(np.int32),
+            "is_repeated": marks[starts],
+            "data": pa.array(contents, pa.binary()),
         }
     )
 
 
+def _between(
+    cuts: np.ndarray, offsets: np.ndarray, width: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The text, start and end of each run of windows that no cut or edge of a text parts."""
+    edges = np.union1d(cuts, np.clip(np.r_[offsets, offsets - width + 1], 0, cuts.max()))
+    starts, ends = edges[:-1], edges[1:] + width - 1
+    rows = np.searchsorted(offsets, starts, "right") - 1
+    inside = ends <= offsets[rows + 1]
+    return rows[inside], starts[inside], ends[inside]
+
+
 def _without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     def kept(data: bytes, own: list[dict]) -> bytes:
         starts, ends = [0, *(s["end"] for s in own)], [*(s["start"] for s in own), len(data)]
