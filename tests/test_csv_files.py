@@ -13,20 +13,23 @@ from tillroll.sources.csv_files import BadHeaderError, find_files, read_fields,
 
 HEADER = ",".join(CSV_HEADERS.values())
 
-whole_and_split = pytest.mark.parametrize("whole_file_bytes", [10**9, 0], ids=["whole", "split"])
+
+@pytest.fixture(params=[10**9, 64], ids=["whole", "split"])
+def any_split_size(request, settings):
+    settings({"spark.sql.files.maxPartitionBytes": str(request.param)})
 
 
 def fields(rows):
     return rows.drop("source_file")
 
 
-def assert_read_like_python(spark, folder: Path, whole_file_bytes: int) -> None:
+def assert_read_like_python(spark, folder: Path) -> None:
     expected = [
         (f"file:{path}", *as_tuple(record))
         for path in folder.iterdir()
         for record in csv_records(path.read_bytes().decode())
     ]
-    assert_rows(read_fields(spark, find_files(spark, str(folder)), whole_file_bytes), expected)
+    assert_rows(read_fields(spark, find_files(spark, str(folder))), expected)
 
 
 def test_columns_bind_by_name_in_any_order(spark, tmp_path):
@@ -37,22 +40,34 @@ def test_columns_bind_by_name_in_any_order(spark, tmp_path):
     assert_rows(fields(scan_sales_csv(spark, tmp_path)), [as_tuple(record)] * 3)
 
 
-@whole_and_split
-def test_short_long_and_empty_records(spark, tmp_path, whole_file_bytes):
+def test_short_long_and_empty_records(spark, tmp_path, any_split_size):
     records = ["1,2,3", "", "a," * 40 + '"x\ny"', " ", '""', ",,", "#1,2", '7,12" Pan,x', HEADER]
     (tmp_path / "odd.csv").write_text("\n".join([HEADER, *records, "no line end"]))
     (tmp_path / "twice.csv").write_text(f"{HEADER},City\n{'x,' * 13}last\n{'x,' * 12}x\n")
     (tmp_path / "blank header.csv").write_text("\n1\n2\n")
     (tmp_path / "header only.csv").write_text(HEADER + "\n")
-    assert_read_like_python(spark, tmp_path, whole_file_bytes)
+    assert_read_like_python(spark, tmp_path)
+
+
+def test_line_ends_and_stray_quotes_mean_the_same_at_any_size(spark, tmp_path, any_split_size):
+    record = "x," * 12 + "None"
+    contents = {
+        "crlf then lf": f"{HEADER}\r\n" + f"{record}\n" * 3,
+        "lf then crlf": f"{HEADER}\n" + f'{record}\r\n\r\n{"x," * 12}"None"\r\n' * 2,
+        "stray quote": f"{HEADER}\n" + '1,2,Ann 5" tall,"two\nlines",3\n' * 9,
+        "bare cr": f'{HEADER}\r{record}\r1,"a\rb"\r',
+        "long header": f'{HEADER},"a note{" that goes on\n" * 12}"\n{record}\n',
+    }
+    for name, content in contents.items():
+        (tmp_path / name).write_bytes(content.encode())
+    assert_read_like_python(spark, tmp_path)
 
 
-@whole_and_split
+@pytest.mark.parametrize("split_bytes", ["1g", "2000"], ids=["whole", "split"])
 @pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
-def test_line_breaks_in_fields_across_many_splits(
-    spark, settings, tmp_path, whole_file_bytes, line_end
-):
-    settings({"spark.sql.files.maxPartitionBytes": "2000", "spark.sql.files.openCostInBytes": "1"})
+def test_line_breaks_in_fields_across_many_splits(spark, settings, tmp_path, split_bytes, line_end):
+    settings({"spark.sql.files.maxPartitionBytes": split_bytes})
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
     if line_end == "\n":
         settings(LIKE_A_CLUSTER)
     chance = random.Random(1)
@@ -65,13 +80,13 @@ def test_line_breaks_in_fields_across_many_splits(
         records = [{column: text() for column in SALE_COLUMNS} for _ in range(200)]
         records[50]["city"] = f"a long note{line_end}" * 600
         write_csv(tmp_path / name, records, lineterminator=line_end)
-    assert_read_like_python(spark, tmp_path, whole_file_bytes)
+    assert_read_like_python(spark, tmp_path)
 
 
 def test_a_large_file_is_spread_over_tasks(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "20000"})
     path = write_csv(tmp_path / "large.csv", [text_sale(city="two\nlines")] + [text_sale()] * 2000)
-    rows = read_fields(spark, find_files(spark, path), whole_file_bytes=20000)
+    rows = read_fields(spark, find_files(spark, path))
     per_task = rows.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
     assert sum(row["count"] for row in per_task) == 2001
     assert max(row["count"] for row in per_task) < 500

@@ -61,6 +61,26 @@ def test_a_second_run_adds_only_repaired_files_unless_told_to_reload(warehouse,
     assert table.read().count() == 18
 
 
+def test_new_content_under_a_known_name_gets_an_outcome(warehouse, tmp_path):
+    table, path = warehouse.fact_table(), tmp_path / "sales.csv"
+    for records, status in [(GOOD, "loaded"), (GOOD[:2], "loaded"), ([{"city": "x"}], "bad_rows")]:
+        assert [each.status for each in load_files(write_csv(path, records), table)] == [status]
+    assert_rows(audit(table), [("sales.csv", "bad_rows", 1, 1, 5, 30.02)])
+
+
+def test_a_named_file_that_spark_would_skip_is_reported(warehouse, tmp_path):
+    outcomes = load_files(write_csv(tmp_path / "_till.csv", GOOD), warehouse.fact_table())
+    assert [outcome.status for outcome in outcomes] == ["bad_name"]
+
+
+def test_a_retry_after_publishing_reports_the_same_outcomes(warehouse, inputs):
+    attempts = count(1)
+    with failing_moves(lambda path: "/receipts/" in path and next(attempts) == 1):
+        outcomes = load_files(inputs, warehouse.fact_table(), retries=AT_ONCE)
+    assert [outcome.status for outcome in outcomes] == [line[1] for line in AUDIT]
+    assert warehouse.fact_table().read().count() == 6
+
+
 @pytest.mark.parametrize("step", ["/pending/", "/v000001/", "/receipts/"])
 def test_a_restart_ends_like_an_unbroken_run(warehouse, inputs, step):
     batch_numbers = count(1)

@@ -16,8 +16,8 @@ MERGED = [(1, 10, "kept")] * 2 + [(2, 22, "updated"), (3, 10, "kept"), (4, 40, "
 
 
 @pytest.fixture
-def table(spark, tmp_path) -> FactTable:
-    table = FactTable(spark, tmp_path / "the facts")
+def table(spark, warehouse) -> FactTable:
+    table = FactTable(spark, f"{warehouse.root}/the facts", "raw.pos_transactions")
     for batch in ([sale(1), sale(1)], [sale(2), sale(2, cost="11"), sale(3)]):
         table.append(frame(spark, batch).coalesce(1))
     return table
@@ -39,9 +39,14 @@ def outcomes(rows):
 
 
 def test_a_merge_rewrites_only_files_with_arriving_ids(table, arrivals):
-    before = set(table.read().inputFiles())
+    def files() -> set[str]:
+        return {path for (path,) in table.read().select("_metadata.file_name").collect()}
+
+    before, opened_before = files(), table.read()
     assert_rows(outcomes(merge_arrivals(table, arrivals)), MERGED)
-    assert len(before & set(table.read().inputFiles())) == 1
+    assert len(before & files()) == 1
+    assert {path.rpartition("/")[2] for path in table.superseded()} == before - files()
+    assert sorted(row.total_cost for row in opened_before.collect()) == [10, 10, 10, 10, 11]
 
     merged = table.read().collect()
     again = merge_arrivals(table, arrivals.where("transaction_id = 4"))
@@ -49,11 +54,15 @@ def test_a_merge_rewrites_only_files_with_arriving_ids(table, arrivals):
     assert Counter(row.outcome for row in again.collect()) == {"kept": 4, "updated": 1}
 
 
-@pytest.mark.parametrize("step", ["/pending/", "/v000001/", "/retired/", "/receipts/"])
-def test_a_stopped_merge_loses_nothing_and_a_rerun_completes(table, arrivals, step):
+@pytest.mark.parametrize("step", ["/pending/", "/v000001/", "/receipts/"])
+def test_a_stopped_merge_leaves_the_old_or_the_new_rows(spark, table, arrivals, step):
+    def costs(rows) -> list[tuple]:
+        return sorted((row.transaction_id, row.total_cost) for row in rows.collect())
+
+    expected = [row[:2] for row in MERGED] if step == "/receipts/" else costs(table.read())
     with failing_moves(lambda path: step in path), pytest.raises(OutageError):
         merge_arrivals(table, arrivals, "tuesday")
-    assert {row.transaction_id for row in table.read().collect()} >= {1, 2, 3}
+    assert costs(table.read()) == costs(spark.table(table.name)) == expected
     assert_rows(outcomes(merge_arrivals(table, arrivals, "tuesday")), MERGED)
 
 

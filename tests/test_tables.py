@@ -18,7 +18,7 @@ from tillroll.schema import SALE_COLUMNS
 from tillroll.sources.catalog import NameTakenError
 from tillroll.sources.fact_table import FactTable
 from tillroll.sources.keyed_table import KeyedTable
-from tillroll.sources.locks import AlreadyRunningError, exclusive_run
+from tillroll.sources.locks import LEASE_SECONDS, AlreadyRunningError, LostLockError, exclusive_run
 from tillroll.sources.tables import MissingTableError, SchemaMismatchError, Table
 
 
@@ -169,6 +169,17 @@ def test_a_waiting_run_gets_the_lock_once_it_is_free(spark, tmp_path):
         assert time.monotonic() - start > 0.9
 
 
+def test_a_writer_whose_claim_lapsed_cannot_publish(spark, tmp_path, monkeypatch):
+    table = FactTable(spark, tmp_path)
+    with table.writing():
+        table.append(sales(spark, 1))
+        later = SimpleNamespace(time=lambda: time.time() + LEASE_SECONDS + 1)
+        monkeypatch.setattr("tillroll.sources.locks.time", later)
+        with pytest.raises(LostLockError):
+            table.append(sales(spark, 2))
+    assert ids(table.read()) == [1]
+
+
 def test_the_claim_of_a_killed_run_expires(spark, tmp_path):
     abandoned = tmp_path / "claim-of-a-killed-run"
     abandoned.touch()

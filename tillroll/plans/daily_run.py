@@ -20,9 +20,9 @@ class DailyRun:
     city_report: DataFrame
 
 
-def load_and_report(inputs: Inputs, warehouse: Warehouse) -> DailyRun:
+def load_and_report(inputs: Inputs, warehouse: Warehouse, *, reload: bool = False) -> DailyRun:
     """Load the new files, then rebuild the summaries, then report from the stored city summary."""
-    files = load_files(inputs, warehouse.fact_table())
+    files = load_files(inputs, warehouse.fact_table(), reload=reload)
     refresh_summaries(warehouse)
     stored = warehouse.summary_table(CITY_SUMMARY).read()
     return DailyRun(files, city_metrics(stored, with_days=True))

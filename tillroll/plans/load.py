@@ -1,7 +1,8 @@
 """Loads CSV files into the fact table: each file whole or not at all, and only once.
 
-Files are loaded in batches. A batch's rows and the record of its files' outcomes are published
-together, so after any stop the record says exactly which files are in the table.
+Files are loaded in batches. A batch is converted and written once, out of sight, and then checked.
+The rows of its good files and the record of all outcomes are published together, so after any stop
+the record says exactly which files are in the table.
 """
 
 import logging
@@ -22,11 +23,11 @@ from tillroll.scaling.ordering import first_per_group
 from tillroll.scaling.scratch import scratch_scope
 from tillroll.sources.csv_files import Inputs, SalesFile, list_inputs, read_fields, read_headers
 from tillroll.sources.fact_table import FactTable
-from tillroll.sources.tables import new_batch_name
+from tillroll.sources.tables import Review, new_batch_name
 
 log = logging.getLogger(__name__)
 
-# A batch is what one stop can cost, and what the executors hold between checking and writing.
+# A batch is what one stop can cost.
 FILES_PER_BATCH = 5000
 BYTES_PER_BATCH = 1024**4
 _BATCH_KIND = "load"
@@ -36,6 +37,7 @@ class Status(StrEnum):
     """What became of a file; the first of these that applies."""
 
     MISSING = "missing"
+    BAD_NAME = "bad_name"
     BAD_HEADER = "bad_header"
     BAD_ROWS = "bad_rows"
     LOADED = "loaded"
@@ -77,7 +79,8 @@ def load_files(
     """Load files, folders or globs into the table, which is created if absent.
 
     A missing or rejected file is logged as an error, adds nothing, and is tried again by the next
-    run. A file that is already loaded is passed over; with ``reload`` it is appended once more.
+    run. A file that is already loaded is passed over; with ``reload`` it is appended once more. A
+    known path with another size or time of change is a new export, and is appended whole.
     Returns the outcomes of this run, which ``on_batch`` also sees as each batch is published.
     """
     outcomes: list[FileOutcome] = []
@@ -95,8 +98,8 @@ def load_files(
 
 
 def load_record(table: FactTable) -> DataFrame:
-    """Each file's latest outcome. A file that was ever loaded stays 'loaded'."""
-    first_choice = [(F.col("status") == Status.LOADED.value).desc(), F.desc("recorded_at")]
+    """Each file's latest outcome. A file that is missing keeps what it had while it was there."""
+    first_choice = [F.col("status") == Status.MISSING.value, F.desc("recorded_at")]
     outcomes = table.notes(_BATCH_KIND, _OUTCOME_SCHEMA)
     return first_per_group(outcomes, ["source_file"], first_choice)
 
@@ -119,12 +122,13 @@ def load_audit(table: FactTable) -> DataFrame:
 def _files_due(inputs: Inputs, table: FactTable, reload: bool) -> list[SalesFile]:
     listed = list_inputs(table.spark, inputs)
     if listed and table.has_batches() and not reload:
-        asked = table.spark.createDataFrame(pa.table({"source_file": list(listed)}))
-        known = load_record(table).join(asked, "source_file", "semi")
-        for loaded in known.where(F.col("status") == Status.LOADED.value).collect():
-            now = listed.pop(loaded.source_file)
-            if now and (now.size, now.modified) != (loaded.size, loaded.modified):
-                log.warning("%s has changed since it was loaded; only a reload adds it", now.path)
+        identity = pa.schema({"source_file": "string", "size": "int64", "modified": "int64"})
+        present = [{"source_file": path, **asdict(each)} for path, each in listed.items() if each]
+        asked = table.spark.createDataFrame(pa.Table.from_pylist(present, identity))
+        loaded = table.notes(_BATCH_KIND, _OUTCOME_SCHEMA).where(f"status = '{Status.LOADED}'")
+        new = {row.source_file for row in asked.join(loaded, identity.names, "anti").collect()}
+        log.info("%d files are unchanged since they were loaded", len(present) - len(new))
+        listed = {path: entry for path, entry in listed.items() if path in new or not entry}
     return read_headers(table.spark, listed)
 
 
@@ -142,24 +146,32 @@ def _batches(files: Sequence[SalesFile], files_per_batch: int) -> Iterator[list[
 
 
 def _load_batch(files: Sequence[SalesFile], table: FactTable, batch: str) -> list[FileOutcome]:
-    present = [file for file in files if file.header is not None]
-    sales = convert_fields(read_fields(table.spark, present)).persist()
-    try:
-        tally = sales.groupBy("source_file").agg(F.count("*"), F.count_if(~is_fully_converted()))
-        counts = {path: (records, bad) for path, records, bad in tally.collect()}
-        outcomes = [_outcome(file, *counts.get(file.path, (0, 0))) for file in files]
-        refused = [each.source_file for each in outcomes if each.status != Status.LOADED]
-        accepted = sales.where(~F.col("source_file").isin(refused))
-        table.append(accepted, batch, notes=[asdict(each) for each in outcomes])
-    finally:
-        sales.unpersist()
+    if table.has_batch(batch):
+        recorded = table.notes(_BATCH_KIND, _OUTCOME_SCHEMA).where(F.col("batch") == batch)
+        rows = sorted(recorded.select(*_OUTCOME_SCHEMA.names).collect())
+        return [FileOutcome(path, Status(status), *rest) for path, status, *rest in rows]
+    outcomes: list[FileOutcome] = []
+    part = F.xxhash64("source_file")
+
+    def review(written: DataFrame) -> Review:
+        bad = F.count_if(~is_fully_converted())
+        tally = written.groupBy("source_file").agg(F.count("*"), bad, part).collect()
+        counts = {path: (records, bad) for path, records, bad, _ in tally}
+        outcomes.extend(_outcome(file, *counts.get(file.path, (0, 0))) for file in files)
+        refused = {each.source_file for each in outcomes if each.status != Status.LOADED}
+        parts = [number for path, *_, number in tally if path in refused]
+        return Review(parts, [asdict(each) for each in outcomes])
+
+    sales = convert_fields(read_fields(table.spark, [file for file in files if file.is_readable]))
+    table.append_reviewed(sales, batch, part, review)
     return outcomes
 
 
 def _outcome(file: SalesFile, records: int, bad_records: int | None) -> FileOutcome:
     if file.problem:
         log.error("%s", file.problem)
-        status, bad_records = Status.MISSING if file.header is None else Status.BAD_HEADER, None
+        unusable = Status.BAD_HEADER if file.is_readable else Status.BAD_NAME
+        status, bad_records = Status.MISSING if file.header is None else unusable, None
     elif bad_records:
         log.error("%s is rejected: %d of %d records are bad", file.path, bad_records, records)
         status = Status.BAD_ROWS

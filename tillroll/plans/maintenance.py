@@ -17,8 +17,8 @@ from tillroll.sources.tables import ReconciliationError, new_batch_name
 def merge_arrivals(table: FactTable, arrivals: DataFrame, batch: str | None = None) -> DataFrame:
     """Let the last arrival of each transaction id replace the table's rows of that id, or add it.
 
-    Only the files that hold such an id are rewritten. They leave the table after their successors
-    have entered it, so a stop loses nothing, and a rerun with the same ``batch`` finishes the job.
+    Only the files that hold such an id are rewritten. They leave the table in the same step as
+    their successors enter it, and after a stop a rerun with the same ``batch`` finishes the job.
     Returns the whole table with each row's ``outcome``: 'updated', 'inserted' or 'kept'.
     """
     batch = batch or new_batch_name("merge")

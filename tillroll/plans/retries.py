@@ -7,10 +7,12 @@ from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 
+from tillroll.sources.locks import LostLockError
+
 log = logging.getLogger(__name__)
 
-# A wrong query or argument stays wrong, so these are raised at once.
-_PERMANENT_ERRORS = (AnalysisException, TypeError, ValueError)
+# A wrong query or argument stays wrong and a lost lock stays lost, so these are raised at once.
+_PERMANENT_ERRORS = (AnalysisException, LostLockError, TypeError, ValueError)
 
 
 @dataclass(frozen=True)

@@ -33,13 +33,14 @@ def name_table(
             return
         # An entry that still fits is only moved, so that SQL users never find it missing.
         if _is_table_of(entry, owner) and _has_columns(spark, table, schema):
-            spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(location)}")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION {literal(location)}")
             return
         if entry:
             spark.sql(f"DROP {'VIEW' if entry.tableType == 'VIEW' else 'TABLE'} {table}")
         spark.sql(
             f"CREATE TABLE {table} ({schema.toNullable().toDDL()}) USING parquet "
-            f"OPTIONS (recursiveFileLookup true) COMMENT {_text(owner)} LOCATION {_text(location)}"
+            "OPTIONS (recursiveFileLookup true) "
+            f"COMMENT {literal(owner)} LOCATION {literal(location)}"
         )
 
 
@@ -52,7 +53,7 @@ def name_view(spark: SparkSession, name: str, owner: str, query: str) -> None:
             return
         if entry and entry.tableType != "VIEW":
             spark.sql(f"DROP TABLE {view}")
-        spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {_text(owner)} AS {query}")
+        spark.sql(f"CREATE OR REPLACE VIEW {view} COMMENT {literal(owner)} AS {query}")
 
 
 def quote(identifier: str) -> str:
@@ -60,12 +61,13 @@ def quote(identifier: str) -> str:
     return "`" + identifier.replace("`", "``") + "`"
 
 
-def _quote_name(name: str) -> str:
-    return ".".join(map(quote, name.split(".")))
+def literal(value: str) -> str:
+    """A text, quoted for Spark SQL."""
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def _text(value: str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _quote_name(name: str) -> str:
+    return ".".join(map(quote, name.split(".")))
 
 
 def _entry(spark: SparkSession, name: str) -> CatalogEntry | None:

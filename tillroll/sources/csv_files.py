@@ -21,16 +21,10 @@ from pyspark.sql import functions as F
 
 from tillroll.schema import CSV_HEADERS, SALE_COLUMNS
 from tillroll.sources.csv_splits import split_records
-from tillroll.storage import Entry, Storage, escape_glob, is_glob
+from tillroll.storage import Entry, Storage, escape_glob, is_glob, is_hidden
 
 log = logging.getLogger(__name__)
 
-# A file larger than one core's share of the input is split over several tasks, within these bounds
-# and unless its compression forbids that. Below them, splitting costs more than it gains.
-_MIN_WHOLE_FILE_BYTES = 32 * 1024 * 1024
-_MAX_WHOLE_FILE_BYTES = 128 * 1024 * 1024
-_UNSPLITTABLE_SUFFIXES = (".gz", ".deflate", ".lz4", ".snappy", ".zst")
-
 # Bounds the table of header positions that one scan broadcasts.
 _FILES_PER_SCAN = 10_000
 _STORAGE_THREADS = 16
@@ -47,6 +41,10 @@ class BadHeaderError(ValueError):
     """A file's header lacks a required name."""
 
 
+class BadNameError(ValueError):
+    """A file's name makes Spark's readers pass over it."""
+
+
 @dataclass(frozen=True)
 class SalesFile:
     """An input file and its header; ``header`` is None if the file does not exist."""
@@ -58,15 +56,17 @@ class SalesFile:
     line_end: str = "\n"
 
     @property
-    def can_split(self) -> bool:
-        """Whether several tasks can each read a part of the file."""
-        return self.line_end.endswith("\n") and not self.path.endswith(_UNSPLITTABLE_SUFFIXES)
+    def is_readable(self) -> bool:
+        """Whether Spark can read the file's records, whatever its header says."""
+        return self.header is not None and not is_hidden(self.path)
 
     @property
     def problem(self) -> Exception | None:
         """Why the file cannot be read as sales, if it cannot."""
         if self.header is None:
             return FileNotFoundError(f"{self.path} does not exist")
+        if not self.is_readable:
+            return BadNameError(f"rename {self.path}: Spark skips names that start with '_' or '.'")
         if lacking := [name for name in CSV_HEADERS.values() if name not in self.header]:
             return BadHeaderError(f"the header of {self.path} lacks {', '.join(lacking)}")
         return None
@@ -81,7 +81,7 @@ def list_inputs(spark: SparkSession, inputs: Inputs) -> dict[str, Entry | None]:
     """The files that some files, folders or globs stand for, by path.
 
     An input that matches nothing is listed without an entry. Sub-folders are not searched, and
-    names that start with '_' or '.' are passed over, as everywhere in Spark.
+    names that start with '_' or '.' are passed over unless an input names just that file.
     """
     found: dict[str, Entry | None] = {}
     paths = [inputs] if isinstance(inputs, str | PathLike) else inputs
@@ -121,22 +121,18 @@ def scan_sales_csv(
     return read_fields(spark, usable)
 
 
-def read_fields(
-    spark: SparkSession, files: Sequence[SalesFile], whole_file_bytes: int | None = None
-) -> DataFrame:
-    """One row per non-empty record of existing files. Absent fields are '', surplus ones go."""
+def read_fields(spark: SparkSession, files: Sequence[SalesFile]) -> DataFrame:
+    """One row per non-empty record of readable files. Absent fields are '', surplus ones go."""
     if not files:
         names = ("source_file", *SALE_COLUMNS)
         return spark.range(0).selectExpr(*(f"'' AS {name}" for name in names))
-    if whole_file_bytes is None:
-        share = sum(file.size for file in files) // spark.sparkContext.defaultParallelism
-        whole_file_bytes = min(max(share, _MIN_WHOLE_FILE_BYTES), _MAX_WHOLE_FILE_BYTES)
-    scans = (_scan(spark, part, whole_file_bytes) for part in batched(files, _FILES_PER_SCAN))
-    return reduce(DataFrame.union, scans)
+    return reduce(DataFrame.union, (_scan(spark, part) for part in batched(files, _FILES_PER_SCAN)))
 
 
 def _expand(storage: Storage, path: str) -> dict[str, Entry | None]:
     entry = storage.entry(path)
+    if entry and not entry.is_folder:
+        return {entry.path: entry}
     matches = [entry] if entry else storage.matches(path) if is_glob(path) else []
     if not matches:
         return {storage.qualified(path): None}
@@ -155,20 +151,20 @@ def _inspect(storage: Storage, path: str, entry: Entry | None) -> SalesFile:
             header = next(csv.reader(chain([first_line], file)))
         except csv.Error:
             header = []
-    line_end = first_line[len(first_line.rstrip("\r\n")) :] or "\n"
+    if len(first_line) == _MAX_HEADER_CHARACTERS:
+        log.error("the first line of %s is too long to be a header", path)
+        header = []
+    # LF and CRLF may be mixed freely. A bare CR ends lines only in a file whose header has one.
+    line_end = "\r" if first_line.endswith("\r") else "\n"
     return SalesFile(path, tuple(header), entry.size, entry.modified, line_end)
 
 
-def _scan(spark: SparkSession, files: Sequence[SalesFile], whole_file_bytes: int) -> DataFrame:
+def _scan(spark: SparkSession, files: Sequence[SalesFile]) -> DataFrame:
     width = max(len(SALE_COLUMNS), *(len(file.header) for file in files))
-    whole, split = defaultdict(list), []
+    sizes = defaultdict(dict)
     for file in files:
-        if file.size > whole_file_bytes and file.can_split:
-            split.append(escape_glob(file.path))
-        else:
-            whole[bool(file.header), file.line_end].append(escape_glob(file.path))
-    parts = [_read_whole(spark, paths, width, *form) for form, paths in whole.items()]
-    parts += [_read_split(spark, split, width)] if split else []
+        sizes[file.line_end][escape_glob(file.path)] = file.size
+    parts = [split_records(spark, own, line_end) for line_end, own in sizes.items()]
 
     storage = Storage(spark)
     layouts = pa.table(
@@ -179,7 +175,7 @@ def _scan(spark: SparkSession, files: Sequence[SalesFile], whole_file_bytes: int
         }
     )
     return (
-        reduce(DataFrame.union, parts)
+        _with_fields(reduce(DataFrame.union, parts), width)
         .join(F.broadcast(spark.createDataFrame(layouts)), "file_uri", "left")
         .selectExpr(
             "coalesce(source_file, raise_error(concat('no header for ', file_uri))) AS source_file",
@@ -191,29 +187,7 @@ def _scan(spark: SparkSession, files: Sequence[SalesFile], whole_file_bytes: int
     )
 
 
-def _positional_schema(width: int) -> str:
-    return ", ".join(f"field_{place} string" for place in range(width))
-
-
-def _read_whole(
-    spark: SparkSession, paths: list[str], width: int, has_header: bool, line_end: str
-) -> DataFrame:
-    # A spare, unselected column makes the parser pad and cut each record to the selected width,
-    # which is much faster than handling short and long records as malformed. Naming the line end
-    # keeps the parser from rewriting line breaks inside fields.
-    fields = ", ".join(f"field_{place}" for place in range(width))
-    return (
-        spark.read.options(header=has_header, multiLine=True, lineSep=line_end, **_DIALECT)
-        .csv(paths, _positional_schema(width + 1))
-        .selectExpr("_metadata.file_path AS file_uri", f"array({fields}) AS fields")
-    )
-
-
-def _read_split(spark: SparkSession, paths: list[str], width: int) -> DataFrame:
-    parsed = F.from_csv("record", _positional_schema(width), _DIALECT)
-    return (
-        split_records(spark, paths)
-        .where("line_no > 0 AND record != ''")
-        .select("file_uri", parsed.alias("parsed"))
-        .selectExpr("file_uri", "array(parsed.*) AS fields")
-    )
+def _with_fields(records: DataFrame, width: int) -> DataFrame:
+    schema = ", ".join(f"field_{place} string" for place in range(width))
+    parsed = records.select("file_uri", F.from_csv("record", schema, _DIALECT).alias("parsed"))
+    return parsed.selectExpr("file_uri", "array(parsed.*) AS fields")

@@ -1,83 +1,151 @@
-"""Cuts large CSV files into records in parallel, although quoted fields may hold line breaks.
+"""Cuts CSV files of any size into records in parallel, although fields may hold line breaks.
 
-Spark's own multi-line mode gives each file to one task. Here files are read as plain lines, which
-Spark splits freely. Only a line with an odd number of quotes can start or end a record of several
-lines, so those few lines are paired up, and only the lines between them are shuffled together.
+A record ends at a line end outside quotes. Files are read as plain lines, which Spark splits
+freely, and each task joins the lines of its own records. For that it must know whether its split
+starts inside a quoted field, so a first pass works out how each split would end from either start.
+Only the few records that cross from one split to the next are shuffled.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import sys
+from collections.abc import Iterable, Iterator, Mapping
+from functools import partial
+from itertools import groupby, pairwise
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.scaling.joins import Lookup, join_lookup
-from tillroll.scaling.ordering import rows_before, with_totals_before
-from tillroll.scaling.scratch import materialize
-
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_ENDS_IN_OPEN_QUOTE = rf'\A(?:(?:"{_QUOTED_TEXT}"[^,]*+|[^",][^,]*+)?+,)*+"{_QUOTED_TEXT}\z'
-_LINES_PER_BLOCK = 1_000_000
-
-
-def split_records(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Each ``record`` of the files, with its ``file_uri`` and its first ``line_no``, from 0."""
-    lines = _numbered_lines(spark, paths)
-    line_key = ["file_uri", "line_no"]
-    parts = Lookup.of(_multi_line_parts(lines.where("odd_quotes"))).hinted()
-    single = lines.join(parts, line_key, "anti").select(*line_key, "line")
-    joined = (
-        lines.join(parts, line_key)
-        .groupBy("file_uri", "first_line")
-        .agg(F.expr(r"array_join(sort_array(collect_list(struct(line_no, line))).line, '\n')"))
-    )
-    return single.union(joined).select(*line_key, F.rtrim("line", F.lit("\r")).alias("record"))
-
-
-def _numbered_lines(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The lines with their numbers. They are stored, so that the numbers never change."""
-    odd_quotes = F.expr("""(octet_length(value) - octet_length(replace(value, '"'))) % 2 = 1""")
-    lines = materialize(
-        spark.read.text(paths, lineSep="\n").select(
-            F.col("_metadata.file_path").alias("file_uri"),
-            F.col("_metadata.file_block_start").alias("split"),
-            F.monotonically_increasing_id().alias("line_id"),
-            F.col("value").alias("line"),
-            odd_quotes.alias("odd_quotes"),
-            (odd_quotes & F.col("value").rlike(_ENDS_IN_OPEN_QUOTE)).alias("can_open"),
-        )
-    )
-    earlier_splits = rows_before(Window.partitionBy("file_uri").orderBy("split"))
-    lines_before = F.zeroifnull(F.sum("lines").over(earlier_splits))
-    shifts = (
-        lines.groupBy("file_uri", "split")
-        .agg(F.count("*").alias("lines"), F.min("line_id").alias("first_id"))
-        .select("file_uri", "split", (lines_before - F.col("first_id")).alias("shift"))
-    )
-    shifted = join_lookup(lines, shifts, ["file_uri", "split"])
-    return shifted.withColumn("line_no", F.expr("line_id + shift"))
+# The helpers below are sent along with the tasks, so executors need not have this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A quote opens a field only at the field's start; anywhere else it is plain text.
+_OPEN_FIELD = r'"(?:[^"]|"")*'
+_FIELD = rf'(?:{_OPEN_FIELD}")?(?:[^",][^,]*)?'
+_ENDS_IN_OPEN_FIELD = rf"\A(?:{_FIELD},)*{_OPEN_FIELD}\z"
+
+_RECORD_SCHEMA = "file_uri string, split long, began long, is_header boolean, record string"
 
 
-def _multi_line_parts(odd_lines: DataFrame) -> DataFrame:
-    """Every line of a multi-line record, with the ``first_line`` of that record.
+def split_records(spark: SparkSession, sizes: Mapping[str, int], line_end: str) -> DataFrame:
+    """Each non-empty ``record`` after the header, with its ``file_uri``; ``sizes`` is by path.
 
-    An odd line that cannot open a field closes one or holds a stray quote; no field is open after
-    it. In the stretch of odd lines that follows, lines open and close a record in turn.
+    A carriage return before the line end that closes a record is dropped.
     """
-    marks = materialize(
-        with_totals_before(
-            odd_lines.selectExpr(
-                "file_uri", "line_no", "can_open", "1 AS marks", "int(NOT can_open) AS stretches"
-            ),
-            ["file_uri"],
-            F.expr(f"line_no DIV {_LINES_PER_BLOCK}"),
-            "line_no",
-            ["marks", "stretches"],
+    settings = spark._jsparkSession.sessionState().conf()
+    least_split = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
+    large = [path for path, size in sizes.items() if size > least_split]
+    beginnings = _beginnings(_lines(spark, large, line_end)) if large else {}
+
+    lines, assemble = _lines(spark, list(sizes), line_end), partial(_records, beginnings, line_end)
+    records = lines.mapInArrow(assemble, _RECORD_SCHEMA).where("began IS NULL")
+    records = records.select("file_uri", "is_header", "record")
+    if crossings := [(*split, began) for split, began in beginnings.items() if began is not None]:
+        uris, starts, earlier = zip(*crossings)
+        in_order = F.expr("sort_array(collect_list(struct(split, record))).record")
+        records = records.union(
+            lines.where(F.col("file_uri").isin(*uris) & F.col("split").isin(*starts, *earlier))
+            .mapInArrow(assemble, _RECORD_SCHEMA)
+            .where("began IS NOT NULL")
+            .groupBy("file_uri", "began")
+            .agg(F.bool_or("is_header"), F.array_join(in_order, line_end))
+            .drop("began")
         )
+    trimmed = records.withColumn("record", F.rtrim("record", F.lit("\r")))
+    return trimmed.where("NOT is_header AND record != ''").drop("is_header")
+
+
+def _lines(spark: SparkSession, paths: list[str], line_end: str) -> DataFrame:
+    return spark.read.text(paths, lineSep=line_end).selectExpr(
+        "_metadata.file_path AS file_uri", "_metadata.file_block_start AS split", "value AS line"
     )
-    stretch = ["file_uri", "stretches_before"]
-    starts = marks.groupBy(*stretch).agg(F.min("marks_before").alias("first_mark"))
-    return (
-        join_lookup(marks, starts, stretch)
-        .groupBy(*stretch, F.expr("(marks_before - first_mark) DIV 2"))
-        .agg(F.min("line_no").alias("first_line"), F.max("line_no").alias("last_line"))
-        .where("last_line > first_line")
-        .selectExpr("file_uri", "first_line", "explode(sequence(first_line, last_line)) AS line_no")
+
+
+def _beginnings(lines: DataFrame) -> dict[tuple[str, int], int | None]:
+    """For each split, that in which its first record began; None if it starts a new record."""
+    schema = "file_uri string, split long, ends_open array<boolean>, never_closes boolean"
+    beginnings = {}
+    # One row per split, so no more than the driver has tasks.
+    for _, splits in groupby(sorted(lines.mapInArrow(_endings, schema).collect()), lambda r: r[0]):
+        began = None
+        for file_uri, split, ends_open, never_closes in splits:
+            beginnings[file_uri, split] = began
+            if began is None or not never_closes:
+                began = split if ends_open[began is not None] else None
+    return beginnings
+
+
+def _endings(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How each split ends if it starts outside a quoted field, and if it starts inside one."""
+    for (file_uri, split), parts in _by_split(batches):
+        ends_open, never_closes = [False, True], True
+        for part in parts:
+            is_open = _open_after(part["line"], np.c_[ends_open])
+            ends_open, never_closes = is_open[:, -1].tolist(), never_closes and is_open[1].all()
+        ending = {"ends_open": [ends_open], "never_closes": [bool(never_closes)]}
+        yield pa.record_batch({"file_uri": [file_uri], "split": [split], **ending})
+
+
+def _records(
+    beginnings: Mapping[tuple[str, int], int | None],
+    line_end: str,
+    batches: Iterable[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """The records of each split. A part of a longer one names the split where that ``began``."""
+    continued = {(file_uri, began) for (file_uri, _), began in beginnings.items()}
+    for (file_uri, split), parts in _by_split(batches):
+        if split and (file_uri, split) not in beginnings:
+            raise RuntimeError(f"{file_uri} or the cluster changed between two reads; try again")
+
+        def batch(records: pa.Array, began: int | None, is_header: bool) -> pa.RecordBatch:
+            fixed = [file_uri, split, pa.scalar(began, pa.int64()), is_header]
+            columns = [*(pa.repeat(value, len(records)) for value in fixed), records]
+            return pa.record_batch(columns, ["file_uri", "split", "began", "is_header", "record"])
+
+        began, is_header = beginnings.get((file_uri, split)), split == 0
+        held, is_open = [], began is not None
+        for part in parts:
+            states = _open_after(part["line"], is_open)
+            ends = np.flatnonzero(~states) + 1 + sum(map(len, held))
+            held, is_open = [*held, part["line"]], states[-1]
+            if len(ends):
+                lines = pa.concat_arrays(held)
+                records, held = _joined(lines, ends, line_end), [lines[ends[-1] :]]
+                yield batch(records[:1], began, is_header)
+                yield batch(records[1:], None, False)
+                began, is_header = None, False
+        if is_open:
+            lines = pa.concat_arrays(held)
+            began = split if (file_uri, split) in continued else began
+            yield batch(_joined(lines, [len(lines)], line_end), began, is_header)
+
+
+def _by_split(batches: Iterable[pa.RecordBatch]) -> Iterator:
+    """Each split's file and start, with its lines in batches."""
+
+    def parts() -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            ends = (pc.run_end_encode(batch[name]).run_ends for name in ("file_uri", "split"))
+            yield from (batch[a:b] for a, b in pairwise([0, *np.union1d(*ends).tolist()]))
+
+    return groupby(parts(), lambda part: (part["file_uri"][0].as_py(), part["split"][0].as_py()))
+
+
+def _open_after(lines: pa.Array, starts_open: bool | np.ndarray) -> np.ndarray:
+    """Whether a quoted field is open after each line."""
+    raw = lines.cast(pa.binary())
+    if_closed, if_open = (
+        pc.match_substring_regex(text, _ENDS_IN_OPEN_FIELD).to_numpy(zero_copy_only=False)
+        for text in (raw, pc.binary_join_element_wise(b'"', raw, b""))
     )
+    # A line keeps the state, flips it, or settles it whatever it was.
+    flips = np.r_[False, np.logical_xor.accumulate(if_closed)]
+    settled_at = np.maximum.accumulate(np.where(if_closed == if_open, np.arange(len(raw)), -1))
+    return flips[1:] ^ np.where(settled_at < 0, starts_open, flips[settled_at])
+
+
+def _joined(lines: pa.Array, ends: Iterable[int], line_end: str) -> pa.Array:
+    records = pa.ListArray.from_arrays(pa.array(np.r_[0, ends], pa.int32()), lines)
+    return pc.binary_join(records, pa.scalar(line_end, lines.type))

@@ -40,7 +40,7 @@ class FactTable(Table):
 
     def read_with_origin(self) -> DataFrame:
         """The sales with the columns of `ORIGIN_SCHEMA`, which are null where no job set them."""
-        return self._read_folder(self.location(), _FILE_SCHEMA)
+        return self._read_current(self.location(), _FILE_SCHEMA)
 
     def read_files(self, uris: Collection[str]) -> DataFrame:
         """Like `read_with_origin`, for just the files with these ``_metadata.file_path`` values."""

@@ -89,7 +89,8 @@ class KeyedTable(Table):
         location = self.location()
         number = self._patch_count(location) + 1
         require_columns(patch.drop("_removed").schema, self._schema_of(location))
-        self._publish(batch, [(self._stage(patch), f"{_patch_folder(location)}/patch={number}")])
+        staged = self._stage(patch).path
+        self._publish(batch, [(staged, f"{_patch_folder(location)}/patch={number}")])
         if number >= self._max_patches:
             self.replace(self.read())
 

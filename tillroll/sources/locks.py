@@ -3,7 +3,7 @@
 import logging
 import random
 import time
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Event, Thread
 
@@ -20,15 +20,20 @@ class AlreadyRunningError(RuntimeError):
     """Another run holds the lock."""
 
 
+class LostLockError(AlreadyRunningError):
+    """The claim went unrenewed for so long that another run may have taken the lock."""
+
+
 @contextmanager
 def exclusive_run(
     spark: SparkSession, folder: str, lease_seconds: float = LEASE_SECONDS, *, wait: bool = False
-) -> Iterator[None]:
+) -> Iterator[Callable[[], None]]:
     """Hold the lock that lives in ``folder``. If it is taken, ``wait`` for it or else raise.
 
     A run writes a claim of its own and then looks for others, so of two racing runs at least one
     sees the other, also on stores without an atomic create. The claim is renewed while the run
-    lives; that of a killed run stops counting after ``lease_seconds``.
+    lives; that of a killed run stops counting after ``lease_seconds``. The block gets a check that
+    raises if its own claim has ever lapsed, to call before it changes anything.
     """
     storage = Storage(spark)
     claim = OwnPath(storage, folder, "claim")
@@ -41,10 +46,21 @@ def exclusive_run(
         expiry = claimed_at.pop(claim.name) - lease_seconds * 1000
         return all(moment <= expiry for moment in claimed_at.values())
 
+    def confirm() -> None:
+        if time.time() - renewed_at > lease_seconds:
+            raise LostLockError(f"the lock in {folder} has lapsed; run the job again")
+
     def renew() -> None:
+        nonlocal renewed_at
         while not finished.wait(lease_seconds / 5):
             try:
+                confirm()
+                attempted_at = time.time()
                 storage.write_text(claim.path, holder)
+                confirm()
+                renewed_at = attempted_at
+            except LostLockError:
+                return
             except Exception:
                 log.exception("could not renew the claim %s", claim.path)
 
@@ -59,8 +75,9 @@ def exclusive_run(
                 )
             log.warning("waiting for the lock in %s", folder)
             time.sleep(random.uniform(0, lease_seconds / 10))
+        renewed_at = time.time()
         renewal.start()
-        yield
+        yield confirm
     finally:
         finished.set()
         if renewal.is_alive():

@@ -7,7 +7,9 @@ leaves the table as it was. The table's folder holds:
     staging/       rows that are being written
     pending/       a change that is decided, but whose renames may not all be done
     receipts/      one small JSON file per finished batch, which makes retries harmless
-    retired/       files that a merge took out of the table
+
+The folder of a merge names the files that it stands in for. They stay where they are and readers
+leave them out, so one rename brings in the new rows and retires the old ones.
 
 Nothing that was published is ever deleted here; `Table.superseded` lists what may go.
 """
@@ -17,23 +19,28 @@ import re
 import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from pathlib import PurePosixPath
 from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.sources.catalog import name_table
+from tillroll.sources.catalog import literal, name_table, name_view, quote
 from tillroll.sources.locks import exclusive_run
-from tillroll.storage import OwnPath, Storage
+from tillroll.storage import OwnPath, Storage, escape_glob
 
 _SCHEMA_FILE = "_schema.json"
+_RETIRED_FILE = "_retired.json"
 _VERSION = re.compile(r"v([0-9]+)")
 _BATCH_NAME = re.compile(r"[A-Za-z0-9]+([-_.][A-Za-z0-9]+)*")
 
+# For each table that this process is writing, the check that its lock still holds.
+_lock_checks: dict[str, Callable[[], None]] = {}
+
 
 class MissingTableError(FileNotFoundError):
     """The table has not been created."""
@@ -47,6 +54,14 @@ class ReconciliationError(RuntimeError):
     """Written rows do not agree with the rows that they were made from."""
 
 
+@dataclass(frozen=True)
+class Review:
+    """The parts of a written batch that must not be published, and the notes for its receipt."""
+
+    refused: Sequence[int]
+    notes: Sequence[Mapping[str, Any]]
+
+
 def new_batch_name(kind: str) -> str:
     """A name for a batch that is not a repeat of an earlier one."""
     return f"{kind}-{uuid4().hex}"
@@ -88,13 +103,11 @@ class Table:
     def read(self) -> DataFrame:
         """The table's rows as of now."""
         location = self.location()
-        return self._read_folder(location, self._schema_of(location))
+        return self._read_current(location, self._schema_of(location))
 
     def register(self) -> None:
         """Point the table's catalog name, if it has one, at its current files."""
-        if self.name:
-            location = self.location()
-            name_table(self.spark, self.name, self.folder, location, self._schema_of(location))
+        self._register()
 
     @contextmanager
     def writing(self, *, wait: bool = False) -> Iterator[None]:
@@ -102,9 +115,13 @@ class Table:
 
         While another run writes, this raises unless told to ``wait``.
         """
-        with exclusive_run(self.spark, f"{self.folder}/locks", wait=wait):
-            self._finish_pending()
-            yield
+        with exclusive_run(self.spark, f"{self.folder}/locks", wait=wait) as confirm:
+            _lock_checks[self.folder] = confirm
+            try:
+                self._finish_pending()
+                yield
+            finally:
+                _lock_checks.pop(self.folder, None)
 
     def has_batch(self, batch: str) -> bool:
         """Whether a change of this name has been made. Only a writer may ask."""
@@ -118,31 +135,41 @@ class Table:
         return self._storage.exists(f"{self.folder}/receipts")
 
     def append(
-        self,
-        rows: DataFrame,
-        batch: str | None = None,
-        *,
-        retire: Sequence[str] = (),
-        notes: Sequence[Mapping[str, Any]] = (),
+        self, rows: DataFrame, batch: str | None = None, *, retire: Sequence[str] = ()
     ) -> None:
         """Add all the rows or none, creating the table if absent.
 
         Rows of another schema are refused, and a batch whose name was seen before adds nothing.
-        ``retire`` lists the ``_metadata.file_path`` of files that the rows stand in for; they are
-        set aside once the rows are in. ``notes`` are stored with the batch's receipt.
+        ``retire`` lists the ``_metadata.file_path`` of files that the rows stand in for.
         """
         batch = batch or new_batch_name("append")
         if self.has_batch(batch):
             return
-        if not self.exists():
-            self._create(self._schema_for(rows))
-        location = self.location()
-        require_columns(self._schema_for(rows), self._schema_of(location))
-        old_files = [PurePosixPath(unquote(uri)).relative_to(location) for uri in retire]
-        moves = [(self._stage(rows.sortWithinPartitions(*self.order)), f"{location}/{batch}")]
-        for old in old_files:
-            moves.append((f"{location}/{old}", f"{self.folder}/retired/{batch}/{old}"))
-        self._publish(batch, moves, notes)
+        location = self._location_for(rows)
+        old_files = [str(PurePosixPath(unquote(uri)).relative_to(location)) for uri in retire]
+        staged = self._stage(rows.sortWithinPartitions(*self.order)).path
+        if old_files:
+            self._storage.write_text(f"{staged}/{_RETIRED_FILE}", json.dumps(old_files))
+            # SQL users must not see the new rows until their name leaves out the old ones.
+            self._register(hiding=batch)
+        self._publish(batch, [(staged, f"{location}/{batch}")])
+
+    def append_reviewed(
+        self, rows: DataFrame, batch: str, part: Column, review: Callable[[DataFrame], Review]
+    ) -> None:
+        """Like `append`, but ``review`` sees the written rows and may refuse some parts of them.
+
+        ``part`` gives each row an integer. The rows are computed and written only once.
+        """
+        if self.has_batch(batch):
+            return
+        location = self._location_for(rows)
+        parted = rows.withColumn("part", part).sortWithinPartitions("part", *self.order)
+        reviews = []
+        staged = self._stage(parted, ["part"], lambda written: reviews.append(review(written)))
+        for number in reviews[0].refused:
+            staged.remove_part(number)
+        self._publish(batch, [(staged.path, f"{location}/{batch}")], reviews[0].notes)
 
     def replace(
         self,
@@ -180,21 +207,66 @@ class Table:
         )
 
     def superseded(self) -> list[str]:
-        """Folders that the table no longer reads, for a retention job to archive or delete."""
+        """Folders and files that the table no longer reads, for a retention job to clear."""
         current = max(self._versions(), default=0)
         older = [
             entry
             for entry in self._storage.children(self.folder)
             if (version := _VERSION.match(entry.name)) and int(version[1]) < current
         ]
-        retired, staged, receipts = (
-            self._storage.children(f"{self.folder}/{part}")
-            for part in ("retired", "staging", "receipts")
+        staged, receipts = (
+            self._storage.children(f"{self.folder}/{part}") for part in ("staging", "receipts")
         )
         # Writers take turns, so rows staged before the last finished batch are a killed run's.
         last_batch = max((receipt.modified for receipt in receipts), default=0)
         abandoned = [entry for entry in staged if 0 < entry.modified < last_batch]
-        return [entry.path for entry in older + retired + abandoned]
+        retired = filter(self._storage.exists, self._retired(self._version_folder(current)))
+        return [*(entry.path for entry in older + abandoned), *retired]
+
+    def _retired(self, location: str) -> list[str]:
+        """The files of a version that later batches stand in for."""
+        lists = self._storage.matches(f"{escape_glob(location)}/*/{_RETIRED_FILE}")
+        names = (name for each in lists for name in json.loads(self._storage.read_text(each.path)))
+        return [f"{location}/{name}" for name in names]
+
+    def _read_current(self, location: str, schema: StructType) -> DataFrame:
+        """The rows of a version, without those of its retired files."""
+        while True:
+            retired = self._retired(location)
+            rows = self._read_folder(location, schema)
+            # Otherwise a merge was published in between, and the listing may be from either side.
+            if retired == self._retired(location):
+                return rows.where(self._outside(retired)) if retired else rows
+
+    def _outside(self, files: Sequence[str]) -> str:
+        """A SQL condition that makes Spark skip the files."""
+        uris = ", ".join(literal(self._storage.uri(path)) for path in files)
+        return f"_metadata.file_path NOT IN ({uris})" if files else "true"
+
+    def _register(self, hiding: str | None = None) -> None:
+        if not self.name:
+            return
+        location = self.location()
+        schema, retired = self._schema_of(location), self._retired(location)
+        if not retired and not hiding:
+            name_table(self.spark, self.name, self.folder, location, schema)
+            return
+        query = (
+            f"SELECT {', '.join(map(quote, schema.names))} FROM parquet.{quote(location)} "
+            f"WITH ('recursiveFileLookup' = 'true') WHERE {self._outside(retired)}"
+        )
+        if hiding:
+            prefix = self._storage.uri(f"{location}/{hiding}") + "/"
+            query += f" AND NOT startswith(_metadata.file_path, {literal(prefix)})"
+        name_view(self.spark, self.name, self.folder, query)
+
+    def _location_for(self, rows: DataFrame) -> str:
+        """Where rows like these are appended. They must fit the table, which is made if absent."""
+        if not self.exists():
+            self._create(self._schema_for(rows))
+        location = self.location()
+        require_columns(self._schema_for(rows), self._schema_of(location))
+        return location
 
     def _versions(self) -> list[int]:
         names = (entry.name for entry in self._storage.children(self.folder))
@@ -224,7 +296,7 @@ class Table:
         rows: DataFrame,
         folders_by: Sequence[str] = (),
         check: Callable[[DataFrame], None] | None = None,
-    ) -> str:
+    ) -> OwnPath:
         staged = OwnPath(self._storage, f"{self.folder}/staging", "rows")
         try:
             rows.write.parquet(staged.path, partitionBy=list(folders_by))
@@ -233,7 +305,7 @@ class Table:
         except Exception:
             staged.remove()
             raise
-        return staged.path
+        return staged
 
     def _publish_version(
         self,
@@ -243,7 +315,7 @@ class Table:
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         schema = self._schema_for(rows.drop(*folders_by))
-        staged = self._stage(rows, folders_by, check)
+        staged = self._stage(rows, folders_by, check).path
         self._storage.write_text(f"{staged}/{_SCHEMA_FILE}", schema.json())
         version = max(self._versions(), default=0) + 1
         self._publish(batch, [(staged, self._version_folder(version))])
@@ -255,6 +327,8 @@ class Table:
         notes: Sequence[Mapping[str, Any]] = (),
     ) -> None:
         """Decide the change by writing its receipt, then carry it out."""
+        if confirm := _lock_checks.get(self.folder):
+            confirm()
         receipt = {
             "batch": batch,
             "recorded_at": time.time_ns() // 1000,

@@ -24,6 +24,11 @@ def escape_glob(path: str) -> str:
     return _GLOB_CHARACTER.sub(r"\\\g<0>", path)
 
 
+def is_hidden(path: str) -> bool:
+    """Whether Spark's readers pass over what is at the path."""
+    return basename(path).startswith(("_", "."))
+
+
 @dataclass(frozen=True)
 class Entry:
     """A file or folder, with its full path and its time of change in epoch milliseconds."""
@@ -39,8 +44,7 @@ class Entry:
 
     @property
     def is_hidden(self) -> bool:
-        """Whether Spark's readers pass over the entry."""
-        return self.name.startswith(("_", "."))
+        return is_hidden(self.path)
 
 
 class Storage:
@@ -139,11 +143,16 @@ class OwnPath:
     def __init__(self, storage: Storage, folder: str, prefix: str):
         self.name = f"{prefix}-{uuid4().hex}"
         self.path = f"{folder}/{self.name}"
+        self._storage = storage
         self._system, self._target = storage._resolve(self.path)
 
     def remove(self) -> None:
         self._system.delete(self._target, True)
 
+    def remove_part(self, number: int) -> None:
+        """Remove the sub-folder that a write by the column ``part`` made for this number."""
+        self._system.delete(self._storage._resolve(f"{self.path}/part={number:d}")[1], True)
+
     def remove_at_exit(self) -> None:
         """Remove what is now at the path when the Spark application ends."""
         self._system.deleteOnExit(self._target)

@@ -44,7 +44,7 @@ class Warehouse:
         return KeyedTable(self.spark, f"{self.root}/live/{name}", key, catalog_name)
 
     def superseded(self) -> list[str]:
-        """The folders that no table reads any more, for a retention job to archive or delete."""
+        """The folders and files that no table reads any more, for a retention job to clear."""
         tables = Storage(self.spark).matches(f"{self.root}/{{raw,summary,live}}/*")
         return [path for each in tables for path in Table(self.spark, each.path, ()).superseded()]
 
