@@ -1,5 +1,7 @@
 """Every streaming job must end with the batch answer, although it is stopped in mid-increment."""
 
+import os
+import time
 from collections import defaultdict
 from datetime import date, timedelta
 from itertools import batched
@@ -37,14 +39,18 @@ ARRIVALS = awkward_arrivals(HISTORY)
 
 @pytest.fixture
 def run_job(warehouse, tmp_path):
-    """Runs a job over increments; the second fails at a rename to ``stop_at`` and is resumed."""
+    """Runs a job over increments; the second fails at a rename to ``stop_at`` and is resumed.
+
+    The later ones land with a time of change that lies a month back, as from an offline till.
+    """
 
     def land_arrivals(number, rows):
         write_parquet(tmp_path / f"{number}.parquet", rows, ARRIVAL_SCHEMA)
 
     def run(job, increments=None, stop_at="/receipts/", land=land_arrivals):
         def catch_up():
-            start_job(job, warehouse, str(tmp_path), Pace(max_files=1)).awaitTermination()
+            pace = Pace(max_files=1, state_partitions=2)
+            start_job(job, warehouse, str(tmp_path), pace).awaitTermination()
 
         first, second, *others = increments or [*batched(ARRIVALS, 80), []]
         land(0, first)
@@ -53,8 +59,11 @@ def run_job(warehouse, tmp_path):
         with failing_moves(lambda path: stop_at in path):
             with pytest.raises(StreamingQueryException, match="made-up outage"):
                 catch_up()
+        earlier_files, long_ago = set(tmp_path.iterdir()), time.time() - 30 * 24 * 3600
         for number, rows in enumerate(others, 2):
             land(number, rows)
+        for path in set(tmp_path.iterdir()) - earlier_files:
+            os.utime(path, (long_ago, long_ago))
         catch_up()
 
     return run

@@ -1,6 +1,7 @@
 """Keeps the daily summary tables in step with the sales: whole, or for some days only."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from contextlib import AbstractContextManager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,30 +11,43 @@ from tillroll.operators.summaries import STANDARD_SUMMARIES, Summary, build_toge
 from tillroll.plans.concurrency import run_each
 from tillroll.plans.retries import DEFAULT_RETRIES, RetryPolicy
 from tillroll.scaling.joins import Lookup, join_lookup
+from tillroll.sources.fact_table import FactTable
+from tillroll.sources.locks import exclusive_run
 from tillroll.warehouse import Warehouse
 
 
+def one_refresh_at_a_time(
+    warehouse: Warehouse, wait: bool = False
+) -> AbstractContextManager[Callable[[], None]]:
+    """Held from a refresh's first read to its last write, so an old one never undoes a newer."""
+    return exclusive_run(warehouse.spark, f"{warehouse.root}/locks/refresh", wait=wait)
+
+
 def refresh_summaries(
     warehouse: Warehouse,
     summaries: Iterable[Summary] = STANDARD_SUMMARIES,
     *,
     sales: DataFrame | None = None,
     retries: RetryPolicy = DEFAULT_RETRIES,
+    wait: bool = False,
 ) -> None:
     """Rebuild each summary's table whole, from one scan of ``sales`` or else of the fact table.
 
     Each table switches in one step, so after a stop it is either the old one or the new one.
+    While another refresh runs, this raises unless told to ``wait``.
     """
     summaries = list(summaries)
-    sales = warehouse.fact_table().read() if sales is None else sales
-    built = retries.run("summing up the sales", lambda: build_together(sales, summaries))
 
     def publish(summary: Summary) -> None:
         table = warehouse.summary_table(summary)
         with table.writing():
+            confirm()
             retries.run(f"replacing {summary.name}", lambda: table.replace(built[summary.name]))
 
-    run_each(warehouse.spark, publish, summaries)
+    with one_refresh_at_a_time(warehouse, wait) as confirm:
+        sales = warehouse.fact_table().read() if sales is None else sales
+        built = retries.run("summing up the sales", lambda: build_together(sales, summaries))
+        run_each(warehouse.spark, publish, summaries)
 
 
 def days_touched(new_sales: DataFrame) -> DataFrame:
@@ -41,25 +55,43 @@ def days_touched(new_sales: DataFrame) -> DataFrame:
     return new_sales.select(sale_day().alias("metric_date")).distinct()
 
 
+def sales_on(table: FactTable, days: Lookup) -> DataFrame:
+    """The sales of the given days, with their ``metric_date``.
+
+    Folders of other months are not opened, and Parquet skips the row groups of other times.
+    """
+    by_month = days.rows.groupBy(F.trunc("metric_date", "month"))
+    spans = by_month.agg(F.min("metric_date"), F.max("metric_date")).collect()
+    ranges = (
+        f"txn_ts BETWEEN TIMESTAMP_NTZ '{first}' AND TIMESTAMP_NTZ '{last} 23:59:59.999999'"
+        for _, first, last in spans
+    )
+    sales = table.read_covering([month for month, _, _ in spans])
+    dated = sales.where(" OR ".join(ranges) or "false").withColumn("metric_date", sale_day())
+    return join_lookup(dated, days, ["metric_date"], "semi")
+
+
 def backfill_summaries(
-    warehouse: Warehouse, days: DataFrame, summaries: Iterable[Summary] = STANDARD_SUMMARIES
+    warehouse: Warehouse,
+    days: DataFrame,
+    summaries: Iterable[Summary] = STANDARD_SUMMARIES,
+    *,
+    wait: bool = False,
 ) -> None:
     """Recompute the given days from the fact table, and write no other day.
 
-    Days are replaced rather than added to, so running this again changes nothing. In a compacted
-    fact table only the months of those days are read.
+    Days are replaced rather than added to, so running this again changes nothing.
     """
     summaries = list(summaries)
     due = Lookup.of(days.select("metric_date").distinct())
-    months = due.rows.select(F.trunc("metric_date", "month")).distinct().collect()
-    sales = warehouse.fact_table().read_covering([month for (month,) in months])
-    dated = sales.withColumn("metric_date", sale_day())
-    built = build_together(join_lookup(dated, due, ["metric_date"], "semi"), summaries)
 
     def publish(summary: Summary) -> None:
         table = warehouse.summary_table(summary)
         with table.writing():
+            confirm()
             stored = table.read().join(due.hinted(), "metric_date", "semi")
             table.swap(stored, built[summary.name])
 
-    run_each(warehouse.spark, publish, summaries)
+    with one_refresh_at_a_time(warehouse, wait) as confirm:
+        built = build_together(sales_on(warehouse.fact_table(), due), summaries)
+        run_each(warehouse.spark, publish, summaries)

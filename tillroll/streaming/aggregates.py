@@ -3,9 +3,6 @@
 The state has one row per day or window and dimension value, whatever the number of sales.
 """
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,7 +21,7 @@ def keep_summary(
     """Keep ``target`` equal to a daily summary, given by name or definition, of all arrivals."""
     if isinstance(summary, str):
         summary = standard_registry()[summary]
-    totals = summary.build(arrival_stream(target.spark, source, pace))
+    totals = summary.build(arrival_stream(_session(target.spark, pace), source, pace))
     return _publish_changes(totals, target, progress, pace)
 
 
@@ -43,7 +40,7 @@ def keep_payment_windows(
     source: str, target: KeyedTable, progress: str, pace: Pace = CATCH_UP
 ) -> StreamingQuery:
     """Keep ``target``, keyed by `PAYMENT_WINDOW_KEY`, equal to the arrivals' `payment_windows`."""
-    windows = payment_windows(arrival_stream(target.spark, source, pace))
+    windows = payment_windows(arrival_stream(_session(target.spark, pace), source, pace))
     return _publish_changes(windows, target, progress, pace)
 
 
@@ -58,17 +55,16 @@ def _publish_changes(
             else:
                 target.upsert(changed, batch)
 
-    with _few_state_partitions(target.spark):
-        return start_increments(totals, publish, progress, pace, "update")
+    return start_increments(totals, publish, progress, pace, "update")
 
 
-@contextmanager
-def _few_state_partitions(spark: SparkSession) -> Iterator[None]:
-    """A stream started here keeps its small state in few partitions, each saved per increment."""
-    setting = "spark.sql.shuffle.partitions"
-    usual = spark.conf.get(setting)
-    spark.conf.set(setting, min(int(usual), spark.sparkContext.defaultParallelism // 8 + 1))
-    try:
-        yield
-    finally:
-        spark.conf.set(setting, usual)
+def _session(spark: SparkSession, pace: Pace) -> SparkSession:
+    """The session, or a copy of it that has the pace's number of state partitions."""
+    if pace.state_partitions is None:
+        return spark
+    copy = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if copy.conf.isModifiable(name):
+            copy.conf.set(name, value)
+    copy.conf.set("spark.sql.shuffle.partitions", pace.state_partitions)
+    return copy

@@ -1,6 +1,8 @@
 """A customer table that starts from the fact table and follows the arrivals."""
 
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +17,9 @@ from tillroll.streaming.increments import CATCH_UP, Pace, arrival_stream, start_
 
 CUSTOMER_KEY = ("customer_name",)
 
+# Up to this many names are handed to the Parquet reader one by one, and more as a range.
+_LISTED_NAMES = 64
+
 
 def keep_customer_totals(
     source: str, history: DataFrame, target: KeyedTable, progress: str, pace: Pace = CATCH_UP
@@ -29,7 +34,7 @@ def keep_customer_totals(
         with target.writing(wait=True):
             if not target.has_batch(batch):
                 gains = Lookup.of(_totals(arrivals))
-                before = target.read().join(gains.hinted(), "customer_name", "semi")
+                before = stored_totals(target.read(), gains)
                 target.upsert(_added_up(before.unionByName(gains.rows)), batch)
 
     with target.writing(wait=True):
@@ -49,8 +54,18 @@ def customer_scores(target: KeyedTable, as_of: date | None = None) -> DataFrame:
     )
 
 
+def stored_totals(totals: DataFrame, customers: Lookup) -> DataFrame:
+    """The totals of some customers. The table is sorted by name, so few names read few files."""
+    name = F.col("customer_name")
+    listed = [row.customer_name for row in customers.rows.take(_LISTED_NAMES + 1)]
+    if len(listed) <= _LISTED_NAMES:
+        return totals.where(reduce(or_, (name == each for each in listed), F.lit(False)))
+    span = name.between(*customers.rows.agg(F.min(name), F.max(name)).first())
+    return totals.where(span).join(customers.hinted(), "customer_name", "semi")
+
+
 def _totals(sales: DataFrame) -> DataFrame:
-    totals = customer_totals(sales).drop("city")
+    totals = customer_totals(sales)
     return totals.withColumn("total_revenue", F.col("total_revenue").cast(MONEY_TOTAL))
 
 

@@ -37,7 +37,7 @@ def load_landing_files(
     new_files = (
         spark.readStream.format("binaryFile")
         .schema(_FILE_LISTING)
-        .option("maxFilesPerTrigger", pace.max_files)
+        .options(**pace.source_options)
         .load(source)
         .select("path")
     )

@@ -15,11 +15,19 @@ class Pace:
     """How a job takes its input.
 
     Without an ``interval``, such as '1 minute', it works through the files that are there and
-    stops, which suits a scheduler. An increment holds at most ``max_files`` files.
+    stops, which suits a scheduler. An increment holds at most ``max_files`` files. A job with
+    state keeps it in ``state_partitions``, by default the session's shuffle partitions; its first
+    run fixes that number for good.
     """
 
     interval: str | None = None
     max_files: int = 1000
+    state_partitions: int | None = None
+
+    @property
+    def source_options(self) -> dict[str, int | str]:
+        """Options of a file source. By default Spark ignores files a week behind the newest."""
+        return {"maxFilesPerTrigger": self.max_files, "maxFileAge": "3650000d"}
 
 
 CATCH_UP = Pace()
@@ -29,7 +37,7 @@ def arrival_stream(spark: SparkSession, source: str, pace: Pace) -> DataFrame:
     """The arrivals in the Parquet files that land anywhere below ``source``."""
     return (
         spark.readStream.schema(ARRIVAL_SCHEMA)
-        .options(recursiveFileLookup=True, maxFilesPerTrigger=pace.max_files)
+        .options(recursiveFileLookup=True, **pace.source_options)
         .parquet(source)
     )
 

@@ -30,10 +30,10 @@ def keep_warehouse_current(
     def apply(arrivals: DataFrame, batch: str) -> None:
         with facts.writing(wait=True):
             facts.append(arrivals.select(*SALE_COLUMNS), batch)
-            backfill_summaries(warehouse, days_touched(arrivals), summaries)
+            backfill_summaries(warehouse, days_touched(arrivals), summaries, wait=True)
 
     with facts.writing(wait=True):
         facts.create_if_absent()
         absent = [each for each in summaries if not warehouse.summary_table(each).exists()]
-        refresh_summaries(warehouse, absent)
+        refresh_summaries(warehouse, absent, wait=True)
     return start_increments(arrival_stream(warehouse.spark, source, pace), apply, progress, pace)

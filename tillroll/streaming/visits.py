@@ -47,7 +47,7 @@ def keep_visits(
                 return
             slots = _slots(arrivals, max_pause)
             if target.exists():
-                nearby = _visits_near(target.read(), arrivals, max_pause)
+                nearby = visits_near(target.read(), arrivals, max_pause)
                 target.swap(nearby, _merged(nearby.unionByName(slots), max_pause), batch)
             else:
                 target.upsert(_merged(slots, max_pause), batch)
@@ -96,12 +96,15 @@ def _summed_per_part(spans: DataFrame) -> DataFrame:
     )
 
 
-def _visits_near(visits: DataFrame, sales: DataFrame, max_pause: timedelta) -> DataFrame:
+def visits_near(visits: DataFrame, sales: DataFrame, max_pause: timedelta) -> DataFrame:
     """The visits that share a day with the reach of one of their visitor's new sales."""
     moment, pause = F.col("txn_ts"), F.lit(max_pause)
     reached = Lookup.of(sales.select(*_VISITOR, _days(moment - pause, moment + pause)).distinct())
+    first, last = reached.rows.selectExpr("ifnull(min(day), 0)", "ifnull(max(day), 0) + 1").first()
+    start, end = (F.date_from_unix_date(F.lit(day)).cast("timestamp_ntz") for day in (first, last))
     return (
-        visits.select("*", _days(F.col("visit_start"), F.col("visit_end")))
+        visits.where((F.col("visit_end") >= start) & (F.col("visit_start") < end))
+        .select("*", _days(F.col("visit_start"), F.col("visit_end")))
         .join(reached.hinted(), [*_VISITOR, "day"], "semi")
         .drop("day")
         .distinct()
