@@ -185,15 +185,45 @@ def test_later_sales_do_not_affect_predictions(spark, data_dir, model, outcome):
     assert_rows(with_later.drop(outcome), without.drop(outcome))
 
 
-@pytest.mark.parametrize(
-    ("scale", "shelf_size"), [("sf0.01", 1024), ("sf0.001", 300), (None, 1024)]
-)
-def test_prices_reach_the_least_squares_fit(spark, tmp_path, scale, shelf_size):
+@pytest.mark.parametrize("products", [1100, 5000])
+def test_exact_prices_of_a_large_range_are_found(spark, products):
+    draw = np.random.default_rng(1)
+    cents, baskets = draw.integers(50, 5000, products), draw.choice(products, (products * 6, 3))
+    totals = cents[baskets].sum(axis=1) / 100
+    sales = [
+        sale(product=", ".join(map(str, basket)), cost=f"{total:.2f}")
+        for basket, total in zip(baskets, totals)
+    ]
+    prices = np.zeros(products)
+    for row in product_values(frame(spark, sales)).collect():
+        prices[int(row.product_name)] = row.estimated_price
+    assert ((prices[baskets].sum(axis=1) - totals) ** 2).sum() <= 0.01
+
+
+def test_a_rarely_bought_product_leads_to_its_partner(spark):
+    def basket(number: int) -> str:
+        return ", ".join(f"Staple {(number + step) % 40}" for step in range(4))
+
+    sales = [sale(customer_name=f"Guest {number}", product=basket(number)) for number in range(400)]
+    sales += [sale(customer_name=f"Fan {number}", product="Rare, Partner") for number in range(30)]
+    sales.append(sale(customer_name="Newcomer", product="Rare"))
+    picks = recommend_products(frame(spark, sales), date(2025, 1, 1), predictors=20)
+    first = picks.where("customer_name = 'Newcomer' AND pick_rank = 1").first()
+    assert first.product_name == "Partner"
+
+
+def test_look_alikes_that_miss_their_target_are_refused(spark, data_dir):
+    with pytest.raises(RuntimeError, match="widen the blocks"):
+        similar_customers(read_sales(spark, data_dir), block_size=4, max_passes=2)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.001", None])
+def test_prices_reach_the_least_squares_fit(spark, tmp_path, scale):
     odd = awkward_sales() + [sale(product="Only, Sold, Together", cost=cost) for cost in "79"]
     folder = sample_folder(scale) if scale else write_data_folder(tmp_path, odd)
     lines = lines_of(sales_of(folder).query("total_cost > 0"))
     counts, totals = table_of(lines, "basket"), lines.groupby("basket").total_cost.first()
-    found = product_values(read_sales(spark, folder), shelf_size).toPandas()
+    found = product_values(read_sales(spark, folder)).toPandas()
     found = found.set_index("product_name").sort_index()
     assert found.times_listed.to_dict() == counts.sum().to_dict()
     best = np.linalg.lstsq(counts.to_numpy(), totals.to_numpy())[0]

@@ -107,10 +107,14 @@ def test_centrality_of_odd_baskets(spark, case):
     assert_rows(product_centrality(sales), page_ranks_of(product_sets(BASKETS[case])))
 
 
-def test_centrality_across_several_shelves_is_within_the_tolerance(spark):
-    texts = [*BASKETS["awkward"], "Lone", "Left, Right"]
-    sales = frame(spark, [sale(product=text) for text in texts])
-    found = sorted(product_centrality(sales, tolerance=1e-3, shelf_size=4).collect())
-    exact = page_ranks_of(product_sets(texts))
-    assert [row[:2] for row in found] == [row[:2] for row in exact]
-    assert sum(abs(row[2] - wanted[2]) for row, wanted in zip(found, exact)) <= 1e-3
+def test_centrality_of_a_large_sparse_range_is_within_the_tolerance(spark):
+    pairs = np.random.default_rng(1).integers(0, 2500, (20_000, 2))
+    weights = np.zeros((2500, 2500))
+    np.add.at(weights, tuple(pairs[pairs[:, 0] != pairs[:, 1]].T), 1)
+    walk, exact = (weights + weights.T) / (weights + weights.T).sum(axis=0), np.zeros(2500)
+    for _ in range(200):
+        exact = 0.85 * (walk @ exact) + 0.15 / 2500
+    sales = frame(spark, [sale(product=f"{a}, {b}") for a, b in pairs])
+    found = product_centrality(sales).collect()
+    assert len(found) == 2500
+    assert sum(abs(rank - exact[int(name)]) for name, _, rank in found) <= 1e-10

@@ -16,10 +16,9 @@ from tillroll.scaling.scratch import materialize
 
 _WEEKS_PER_YEAR = 52
 _DAYS_PER_YEAR = 7 * _WEEKS_PER_YEAR
-_YEARS_OF_HISTORY = 4
 
-# A day or week counts with at most this multiple of its series' 90th percentile.
-_PEAK_CAP = 2
+# By default, a day or week counts with at most this multiple of its series' 90th percentile.
+PEAK_CAP = 2
 
 # A product's season is measured over this many weeks on either side, and starts from this many
 # imagined listings that follow the chain.
@@ -27,7 +26,9 @@ _SEASON_REACH_WEEKS = 4
 _SEASON_PRIOR_LISTINGS = 10
 
 
-def city_revenue_forecast(sales: DataFrame, start: date, days: int = 28) -> DataFrame:
+def city_revenue_forecast(
+    sales: DataFrame, start: date, days: int = 28, peak_cap: float = PEAK_CAP
+) -> DataFrame:
     """Each known city's revenue for the days from ``start``, beside what the sales show.
 
     A city's level is its last year's revenue with weekday and month effects taken out. The
@@ -41,7 +42,7 @@ def city_revenue_forecast(sales: DataFrame, start: date, days: int = 28) -> Data
         )
     )
     metric_date = F.date_add(F.lit(start), "day")
-    history = daily.where(F.col("day").between(-_DAYS_PER_YEAR * _YEARS_OF_HISTORY, -1))
+    history = daily.where("day < 0")
     city = Window.partitionBy("city")
     past_revenue, past_factor = (F.expr(f"if(day < 0, {x}, NULL)") for x in ("revenue", "factor"))
     level = F.sum(F.when(F.col("day") < 0, F.least("revenue", "cap"))).over(city)
@@ -53,7 +54,7 @@ def city_revenue_forecast(sales: DataFrame, start: date, days: int = 28) -> Data
         .join(daily, ["city", "day"], "left")
         .fillna(0, ["revenue"])
         .withColumn("factor", _calendar_factor(history, metric_date))
-        .withColumn("cap", _peak_cap(past_revenue, city))
+        .withColumn("cap", peak_cap * _high_level(past_revenue, city))
         .select(
             "city",
             metric_date.alias("metric_date"),
@@ -64,7 +65,9 @@ def city_revenue_forecast(sales: DataFrame, start: date, days: int = 28) -> Data
     )
 
 
-def product_demand_forecast(sales: DataFrame, start: date, weeks: int = 8) -> DataFrame:
+def product_demand_forecast(
+    sales: DataFrame, start: date, weeks: int = 8, peak_cap: float = PEAK_CAP
+) -> DataFrame:
     """Each known product's listings for the weeks from ``start``, beside what the sales show.
 
     The forecast is the product's weekly level over the last year, times how busy that week of the
@@ -72,12 +75,12 @@ def product_demand_forecast(sales: DataFrame, start: date, weeks: int = 8) -> Da
     """
     week = F.floor(-days_since("txn_ts", start) / 7).cast("int").alias("week")
     weekly = materialize(times_listed(sales, week))
-    product = Window.partitionBy("product_name")
+    cap = peak_cap * _high_level(F.col("times_listed"), Window.partitionBy("product_name"))
     history = materialize(
         weekly.where("week < 0").select(
             "product_name",
             "week",
-            F.least("times_listed", _peak_cap(F.col("times_listed"), product)).alias("demand"),
+            F.least("times_listed", cap).alias("demand"),
         )
     )
     ahead = F.explode(F.sequence(F.lit(0), F.lit(weeks - 1)))
@@ -87,7 +90,7 @@ def product_demand_forecast(sales: DataFrame, start: date, weeks: int = 8) -> Da
         .agg(
             F.expr(f"sum(if(week >= -{_WEEKS_PER_YEAR}, demand, 0)) AS last_year"),
             F.expr(f"least(-min(week), {_WEEKS_PER_YEAR}) AS weeks_on_sale"),
-            F.expr("sum(if(recent, demand, 0)) AS overall"),
+            F.expr("sum(demand) AS overall"),
             F.expr("sum(if(in_season, demand, 0)) AS in_season"),
         )
     )
@@ -105,8 +108,8 @@ def product_demand_forecast(sales: DataFrame, start: date, weeks: int = 8) -> Da
     )
 
 
-def _peak_cap(value: Column, series: WindowSpec) -> Column:
-    return _PEAK_CAP * F.percentile(F.when(value > 0, value), 0.9).over(series)
+def _high_level(value: Column, series: WindowSpec) -> Column:
+    return F.percentile(F.when(value > 0, value), 0.9).over(series)
 
 
 def _calendar_factor(history: DataFrame, metric_date: Column) -> Column:
@@ -139,9 +142,8 @@ def _seen_from(history: DataFrame, ahead: Column) -> DataFrame:
     cycle = _WEEKS_PER_YEAR
     return history.withColumn("ahead", ahead).selectExpr(
         "*",
-        f"week >= {-cycle * _YEARS_OF_HISTORY} AS recent",
         f"least(pmod(week - ahead, {cycle}), pmod(ahead - week, {cycle})) AS apart",
-        f"recent AND apart <= {_SEASON_REACH_WEEKS} AS in_season",
+        f"apart <= {_SEASON_REACH_WEEKS} AS in_season",
     )
 
 
@@ -153,8 +155,8 @@ def _chain_outlook(history: DataFrame, ahead: Column) -> DataFrame:
         .agg(F.sum("demand").alias("demand"))
         .withColumn("relative", F.col("demand") / F.avg("demand").over(year))
     )
-    busyness = F.expr("median(relative) FILTER (WHERE recent AND apart <= 1)")
-    share = F.expr("sum(demand) FILTER (WHERE in_season) / sum(demand) FILTER (WHERE recent)")
+    busyness = F.expr("median(relative) FILTER (WHERE apart <= 1)")
+    share = F.expr("sum(demand) FILTER (WHERE in_season) / sum(demand)")
     return (
         _seen_from(chain, ahead)
         .groupBy("ahead")

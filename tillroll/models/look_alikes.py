@@ -8,7 +8,6 @@ How many passes are enough depends on the data. A panel of customers is therefor
 against everyone, and passes are added until the search does well enough for that panel.
 """
 
-import logging
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -23,8 +22,6 @@ from tillroll.models.features import bought_products
 from tillroll.scaling.ordering import first_per_group
 from tillroll.scaling.scratch import materialize, materialize_measured
 
-log = logging.getLogger(__name__)
-
 _MATCH_SCHEMA = "customer_name string, similar_name string, similarity double"
 _PANEL_SIZE = 256
 _SIGNATURE_LENGTH = 4
@@ -41,7 +38,8 @@ def similar_customers(
 ) -> DataFrame:
     """A ``similar_name`` and their exact Jaccard ``similarity``, for all with ``min_products``.
 
-    ``quality`` is the share of the best possible total similarity that the search must reach.
+    ``quality`` is the share of the best possible total similarity that the search must reach. If
+    ``max_passes`` do not suffice, this raises rather than return less.
     """
     customers = materialize(
         bought_products(sales)
@@ -65,7 +63,8 @@ def similar_customers(
         if (reached["total"] or 0) >= quality * best["total"] or len(panel) < _PANEL_SIZE:
             break
     else:
-        log.warning("look-alikes reach %.2f of %.2f on the panel", reached["total"], best["total"])
+        share = (reached["total"] or 0) / best["total"]
+        raise RuntimeError(f"look-alikes reach {share:.0%} of the best; widen the blocks")
     return _best_matches(found.union(exact))
 
 

@@ -1,82 +1,51 @@
 """Estimates what each product costs, since sales carry only a total per basket.
 
 Prices are the least-squares solution of "a total is the sum of its products' prices". One pass
-reduces all baskets to the normal equations, which stay in Spark. They are solved one shelf of
-products at a time with the other prices held, so no step needs more than a shelf in memory. A
-range that fits on one shelf is solved exactly in one step.
+reduces all baskets to the normal equations, which stay in Spark and are solved there by conjugate
+gradients, whatever the size of the range.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.models.arrays import symmetric_inverse
-from tillroll.operators.products.lines import product_lines
+from tillroll.functions.baskets import listed_products
 from tillroll.operators.products.pair_counts import shared_baskets
-from tillroll.operators.products.shelves import Shelves
+from tillroll.scaling.linear import Progress, solve
 from tillroll.scaling.scratch import materialize, materialize_measured
 
+# What this many steps gain is taken as the measure of what is still to be gained.
+_RECENT_STEPS = 4
 
-def product_values(sales: DataFrame, shelf_size: int = 1024, tolerance: float = 1e-6) -> DataFrame:
+
+def product_values(sales: DataFrame, tolerance: float = 1e-5) -> DataFrame:
     """Each product's listings, estimated price and estimated revenue, over the paid baskets.
 
-    Solving ends when a sweep over the shelves explains less than ``tolerance`` of what has been
-    explained so far.
+    Solving ends when the last steps removed less than ``tolerance`` of the squared error that
+    remains, so totals that can be fitted exactly are.
     """
     paid = sales.where("total_cost > 0")
     half = materialize(shared_baskets(paid, with_repeats=True))
     mirror = half.where("product_a < product_b").select("product_b", "product_a", "basket_count")
-    overlaps = half.union(mirror).toDF("product_name", "partner", "overlap")
-    products, on_sale = materialize_measured(
-        product_lines(paid, "total_cost")
-        .groupBy("product_name")
-        .agg(
-            F.count("*").alias("times_listed"),
-            F.sum(F.col("total_cost").cast("double")).alias("basket_totals"),
-            F.lit(0.0).alias("estimated_price"),
+    lines = paid.select(F.expr("double(total_cost) AS cost"), F.posexplode(listed_products()))
+    products, totals = materialize_measured(
+        lines.groupBy(F.col("col").alias("unknown")).agg(
+            F.expr("count(*) AS times_listed"),
+            F.expr("sum(cost) AS basket_totals"),
+            F.expr("sum(if(pos = 0, cost * cost, 0)) AS squares"),
         ),
-        products=F.count("*"),
+        squares=F.sum("squares"),
     )
-    shelves = Shelves.holding(on_sale["products"], shelf_size)
-    explained = 0.0
-    while True:
-        before_sweep = explained
-        for shelf in shelves:
-            products, gain = _solve_shelf(products, overlaps, shelf, shelves)
-            explained += gain
-        if shelves.count == 1 or explained - before_sweep <= tolerance * explained:
-            return products.selectExpr(
-                "product_name",
-                "times_listed",
-                "estimated_price",
-                "estimated_price * times_listed AS estimated_revenue",
-            )
-
-
-def _solve_shelf(
-    products: DataFrame, overlaps: DataFrame, shelf: int, shelves: Shelves
-) -> tuple[DataFrame, float]:
-    """The products with one shelf's prices refitted, and the squared error that this removed."""
-    own_overlaps = overlaps.where(shelves.of("product_name") == shelf)
-    predicted = (
-        own_overlaps.join(products.withColumnRenamed("product_name", "partner"), "partner")
-        .groupBy("product_name")
-        .agg(F.expr("sum(overlap * estimated_price) AS predicted"))
-    )
-    unknowns = products.join(predicted, "product_name").toArrow()
-    cells = own_overlaps.where(shelves.of("partner") == shelf).toArrow()
-
-    names = unknowns["product_name"]
-    residual = pc.subtract(unknowns["basket_totals"], unknowns["predicted"]).to_numpy()
-    rows, columns = (pc.index_in(cells[side], names) for side in ("product_name", "partner"))
-    matrix = np.zeros((len(names), len(names)))
-    matrix[rows.to_numpy(), columns.to_numpy()] = cells["overlap"].to_numpy()
-    step = symmetric_inverse(matrix) @ residual
 
-    steps = products.sparkSession.createDataFrame(pa.table({"product_name": names, "step": step}))
-    refitted = products.join(F.broadcast(steps), "product_name", "left").withColumn(
-        "estimated_price", F.col("estimated_price") + F.zeroifnull("step")
+    def is_done(progress: Progress) -> bool:
+        remaining = max(totals["squares"] - sum(progress.gains), 1)
+        recent = progress.gains[-_RECENT_STEPS:]
+        return len(recent) == _RECENT_STEPS and sum(recent) <= tolerance * remaining
+
+    diagonal = half.where("product_a = product_b").withColumnRenamed("product_a", "unknown")
+    goals = products.join(diagonal, "unknown").select("unknown", "basket_count", "basket_totals")
+    return products.join(solve(half.union(mirror), goals, is_done), "unknown").selectExpr(
+        "unknown AS product_name",
+        "times_listed",
+        "solution AS estimated_price",
+        "solution * times_listed AS estimated_revenue",
     )
-    return materialize(refitted.drop("step")), float(step @ residual)

@@ -9,18 +9,17 @@ from tillroll.models.features import sales_before
 from tillroll.operators.reports.customers import customer_totals
 from tillroll.scaling.scratch import materialize_measured
 
-# In learning the prior, no customer weighs more than this many sales.
-_MAX_WEIGHT = 20
 _MIN_CORRELATION = 1e-6
 
 
-def promo_propensity(sales: DataFrame, cutoff: date) -> DataFrame:
+def promo_propensity(sales: DataFrame, cutoff: date, max_weight: int = 20) -> DataFrame:
     """The chance that a customer's next sale is promoted, from their sales before ``cutoff``.
 
     This is the posterior mean of a beta-binomial model: the customer's own share, drawn towards
-    the typical share. How strongly is learned from how alike two sales of one customer are.
+    the typical share. How strongly is learned from how alike two sales of one customer are. In
+    that, no customer weighs more than ``max_weight`` sales.
     """
-    weight = f"least(prior_transactions, {_MAX_WEIGHT})"
+    weight = f"least(prior_transactions, {max_weight})"
     promoted, total = "double(prior_promo_transactions)", "double(prior_transactions)"
     unlike_pairs = f"try_divide({promoted} * ({total} - {promoted}), {total} * ({total} - 1))"
     customers, moments = materialize_measured(

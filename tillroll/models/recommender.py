@@ -1,9 +1,10 @@
 """Recommends products that a customer has not bought, from those that they have.
 
 For every product, a ridge regression over all customers predicts buying it from having bought each
-of the most widely bought products (Steck, "Embarrassingly Shallow Autoencoders for Sparse Data",
-2019). Training is one pass of sums and keeps nothing per customer. The range is handled one shelf
-of products at a time, so what is broadcast has a fixed size and yet every product is a candidate.
+other product (Steck, "Embarrassingly Shallow Autoencoders for Sparse Data", 2019). The inputs are
+taken in groups, most widely bought first, and each group is fitted to what the earlier ones leave
+unexplained. Training is passes of sums and keeps nothing per customer. The range is predicted one
+shelf at a time, so what is broadcast has a fixed size and yet every purchase counts.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,6 +24,10 @@ from tillroll.scaling.ordering import top_per_group
 from tillroll.scaling.scratch import materialize, materialize_measured
 
 _BLOCK_ROWS = 2048
+_BROADCAST_WEIGHTS = 1 << 23
+
+# Groups of input products, each with its weights for the products of a shelf.
+type _Model = list[tuple[pa.Array, np.ndarray]]
 
 
 def recommend_products(
@@ -36,7 +41,8 @@ def recommend_products(
 ) -> DataFrame:
     """The ``count`` best unbought products of each customer, learned from sales before ``cutoff``.
 
-    ``ridge`` is the penalty per customer, so it need not change as the data grows.
+    ``ridge`` is the penalty per customer, so it need not change as the data grows. A group of
+    inputs has ``predictors`` products.
     """
     customers, learned_from = materialize_measured(
         bought_products(sales_before(sales, cutoff)), customers=F.count("*")
@@ -45,14 +51,18 @@ def recommend_products(
         customers.selectExpr("explode(products) AS product_name").groupBy("product_name").count(),
         products=F.count("*"),
     )
-    leading = _names(products.orderBy(F.desc("count"), "product_name").limit(predictors))
+    names = products.orderBy(F.desc("count"), "product_name").toArrow()["product_name"]
+    groups = [names[at:][:predictors].combine_chunks() for at in range(0, len(names), predictors)]
+    shelf_size = min(shelf_size, _BROADCAST_WEIGHTS // max(len(names), 1) + 1)
     penalty = ridge * max(learned_from["customers"], 1)
     shelves = Shelves.holding(on_sale["products"], shelf_size)
     picks = []
     for number in shelves:
         shelf = _names(products.where(shelves.of("product_name") == number))
-        weights = _fit(customers, leading, shelf, penalty)
-        picks.append(_best_of_shelf(customers, leading, shelf, weights, count))
+        model: _Model = []
+        for group in groups:
+            model.append((group, _fit(customers, model, group, shelf, penalty)))
+        picks.append(_best_of_shelf(customers, shelf, _without_self(model, shelf), count))
     best_first = [F.desc("score"), "product_name"]
     ranked = top_per_group(
         reduce(DataFrame.union, picks), ["customer_name"], best_first, count, "pick_rank"
@@ -64,35 +74,47 @@ def _names(products: DataFrame) -> pa.Array:
     return pa.array(sorted(row.product_name for row in products.collect()), pa.string())
 
 
-def _inputs(block: pa.RecordBatch, leading: pa.Array) -> np.ndarray:
-    """Which leading products each customer has, and a constant that carries plain popularity."""
-    return np.pad(membership(block["products"], leading), [(0, 0), (0, 1)], constant_values=1)
+def _inputs(block: pa.RecordBatch, group: pa.Array, is_first: bool) -> np.ndarray:
+    """Which of the products each customer has. The first group's constant carries popularity."""
+    return np.pad(membership(block["products"], group), [(0, 0), (0, 1)], constant_values=is_first)
+
+
+def _scores(block: pa.RecordBatch, model: list) -> np.ndarray:
+    parts = enumerate(model)
+    return sum(_inputs(block, group, number == 0) @ weights for number, (group, weights) in parts)
 
 
-def _fit(customers: DataFrame, leading: pa.Array, shelf: pa.Array, penalty: float) -> np.ndarray:
-    width = len(leading) + 1
+def _fit(
+    customers: DataFrame, earlier: _Model, group: pa.Array, shelf: pa.Array, penalty: float
+) -> np.ndarray:
+    width = len(group) + 1
 
     def moments(block: pa.RecordBatch) -> np.ndarray:
-        inputs = _inputs(block, leading)
-        return inputs.T @ np.hstack([inputs, membership(block["products"], shelf)])
+        inputs = _inputs(block, group, not earlier)
+        unexplained = membership(block["products"], shelf) - _scores(block, earlier)
+        return inputs.T @ np.hstack([inputs, unexplained])
 
     sums = sum_over_blocks(customers.select("products"), moments, (width, width + len(shelf)))
     weights = symmetric_inverse(sums[:, :width] + penalty * np.eye(width)) @ sums[:, width:]
-    # A leading product is among its own inputs; this rescaling equals a fit that leaves it out.
-    own_row = pc.index_in(shelf, leading).fill_null(-1).to_numpy()
-    own_weight = np.where(own_row >= 0, weights[own_row, np.arange(len(shelf))], 0)
-    return (weights / (1 - own_weight)).astype(np.float32)
+    return weights.astype(np.float32)
 
 
-def _best_of_shelf(
-    customers: DataFrame, leading: pa.Array, shelf: pa.Array, weights: np.ndarray, count: int
-) -> DataFrame:
-    shared_weights = customers.sparkSession.sparkContext.broadcast(weights)
+def _without_self(model: _Model, shelf: pa.Array) -> _Model:
+    """A product is among its own inputs; this rescaling stands for a fit that leaves it out."""
+    own_weight = np.zeros(len(shelf), np.float32)
+    for group, weights in model:
+        own_row = pc.index_in(shelf, group).fill_null(-1).to_numpy()
+        own_weight += np.where(own_row >= 0, weights[own_row, np.arange(len(shelf))], 0)
+    return [(group, weights / (1 - own_weight)) for group, weights in model]
+
+
+def _best_of_shelf(customers: DataFrame, shelf: pa.Array, model: _Model, count: int) -> DataFrame:
+    shared_weights = customers.sparkSession.sparkContext.broadcast(model)
     keep = min(count, len(shelf))
 
     def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in in_blocks(batches, _BLOCK_ROWS):
-            scores = _inputs(block, leading) @ shared_weights.value
+            scores = _scores(block, shared_weights.value)
             scores[membership(block["products"], shelf) > 0] = -np.inf
             rows = np.repeat(np.arange(len(block)), keep)
             columns = np.argpartition(-scores, keep - 1, axis=1)[:, :keep].ravel()

@@ -1,26 +1,20 @@
 """The anchor products of the co-purchase network, by weighted PageRank.
 
-Products are dealt onto shelves of bounded size. In each pass, tasks settle the flow of rank within
-their shelf, and Spark then carries it along all links and measures what is still unsettled. That
-takes far fewer Spark jobs than plain power iteration when the range fills few shelves.
+Links go both ways, so each rank over its product's total link weight solves a symmetric system.
+Conjugate gradients need a few dozen distributed steps for it at most, however many products there
+are; power iteration could need over a hundred.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.products.pair_counts import shared_baskets
-from tillroll.operators.products.shelves import Shelves
+from tillroll.scaling.linear import solve
 from tillroll.scaling.scratch import materialize, materialize_measured
 
-# Settling all that is due in one pass would make rank swing back and forth between shelves.
-_SETTLED_SHARE = 0.8
-
 
 def product_centrality(
-    sales: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, shelf_size: int = 2048
+    sales: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
 ) -> DataFrame:
     """Each product's number of partners and its PageRank, with links weighted by shared baskets.
 
@@ -28,69 +22,25 @@ def product_centrality(
     """
     # A product's own count becomes a link of weight 0, which keeps products without partners.
     weights = materialize(shared_baskets(sales)).selectExpr(
-        "stack(2, product_a, product_b, product_b, product_a) AS (product_name, partner)",
+        "stack(2, product_a, product_b, product_b, product_a) AS (unknown, partner)",
         "if(product_a = product_b, 0, basket_count) AS weight",
     )
     products, counted = materialize_measured(
-        weights.groupBy("product_name").agg(
-            F.expr("count_if(weight > 0) AS partner_count"), F.expr("sum(weight) AS strength")
+        weights.groupBy("unknown").agg(
+            F.expr("count_if(weight > 0) AS partner_count"),
+            F.expr("double(greatest(sum(weight), 1)) AS strength"),
         ),
         products=F.count("*"),
-        unlinked=F.expr("count_if(strength = 0)"),
-    )
-    links = (
-        weights.where("weight > 0")
-        .join(products, "product_name")
-        .selectExpr("product_name AS source", "partner AS target", "weight / strength AS share")
-        .withColumn("share", F.col("share") * damping)
+        unlinked=F.expr("count_if(partner_count = 0)"),
     )
-    # Links go both ways, so a product without links is reached only by jumps. That fixes what
-    # jumps bring to every product.
+    # A product without links is reached only by jumps. That fixes what jumps bring to every one.
     jump = (1 - damping) / (max(counted["products"], 1) - damping * counted["unlinked"])
-    shelves = Shelves.holding(counted["products"], shelf_size)
-
-    ranks = products.select("product_name", F.lit(0.0), F.lit(jump))
-    ranks = ranks.toDF("product_name", "centrality", "unsettled")
-    while True:
-        ranks = _with_unsettled(_settled_by_shelf(ranks, links, shelves), links, jump)
-        ranks, left = materialize_measured(ranks, unsettled=F.sum(F.abs("unsettled")))
-        if (left["unsettled"] or 0) / (1 - damping) <= tolerance:
-            ranked = products.join(ranks, "product_name")
-            return ranked.select("product_name", "partner_count", "centrality")
-
-
-def _settled_by_shelf(ranks: DataFrame, links: DataFrame, shelves: Shelves) -> DataFrame:
-    """Let the unsettled rank run out along each shelf's own links, and rescale the ranks to 1."""
-
-    def settle(shelf: pa.Table, own_links: pa.Table) -> pa.Table:
-        names, share = shelf["product_name"], own_links["share"].to_numpy()
-        source = pc.index_in(own_links["source"], names).to_numpy()
-        target = pc.index_in(own_links["target"], names).to_numpy()
-        centrality = shelf["centrality"].to_numpy()
-        flow = shelf["unsettled"].to_numpy() * _SETTLED_SHARE
-        while np.any(centrality + flow != centrality):
-            centrality = centrality + flow
-            flow = np.bincount(target, flow[source] * share, len(names))
-        return pa.table({"product_name": names, "centrality": centrality})
-
-    inner = links.where(shelves.of("source") == shelves.of("target"))
-    settled, measured = materialize_measured(
-        ranks.groupBy(shelves.of("product_name"))
-        .cogroup(inner.groupBy(shelves.of("source")))
-        .applyInArrow(settle, "product_name string, centrality double"),
-        total=F.sum("centrality"),
-    )
-    return settled.withColumn("centrality", F.col("centrality") / F.lit(measured["total"]))
-
-
-def _with_unsettled(ranks: DataFrame, links: DataFrame, jump: float) -> DataFrame:
-    """Add how much each rank falls short of what jumps and all links bring to the product."""
-    inflow = (
-        links.join(ranks.withColumnRenamed("product_name", "source"), "source")
-        .groupBy(F.col("target").alias("product_name"))
-        .agg(F.expr("sum(centrality * share) AS inflow"))
+    links = weights.where("weight > 0").withColumn("weight", -damping * F.col("weight"))
+    shares = solve(
+        links.union(products.select("unknown", "unknown", "strength")),
+        products.select("unknown", "strength", F.lit(jump)),
+        lambda progress: progress.residual / (1 - damping) <= tolerance,
     )
-    unsettled = jump + F.zeroifnull("inflow") - F.col("centrality")
-    return ranks.join(inflow, "product_name", "left").select(
-        "product_name", "centrality", unsettled.alias("unsettled")
+    return products.join(shares, "unknown").selectExpr(
+        "unknown AS product_name", "partner_count", "solution * strength AS centrality"
     )
