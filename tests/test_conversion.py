@@ -122,6 +122,14 @@ def test_escapes_mean_what_they_mean_in_python(spark):
     assert parsed(spark, texts) == list(map(product_names, texts))
 
 
+def test_prefixes_adjacent_strings_and_bases_mean_what_they_mean_in_python(spark):
+    triple = "'" * 3
+    texts = ["[u'Tea', U\"Jam\"]", r"[r'a\n\'', 'b' u'c\t' , R'\x']", "'a' \"b\"", "[b'x']"]
+    texts += [f"[{triple}it's\r\ntwo{triple}, '' '']", f"[{triple}a']", '""""""', "ur'x'", r"r'\'"]
+    texts += ["0x1F", " -0X_b0b ", "0o17", "+0b101", "-0x0", "0b2", "0x"]
+    assert dict(zip(texts, parsed(spark, texts))) == {text: product_names(text) for text in texts}
+
+
 def test_very_long_lists_and_names_are_read_whole(spark):
     baskets = [["Kid's \"Mug\""] * 50_000, ["a\\'" * 50_000]]
     texts = list(map(repr, baskets))

@@ -1,9 +1,9 @@
 r"""Reads the product field of a till export, which is a printed Python value.
 
-The field is a list of strings, such as ``['Tea', "Kid's Mug"]``, or a lone string or decimal
-integer. Either quote style, any spacing, a trailing comma and all backslash escapes except
-``\N{name}`` are understood. The patterns are possessive, so matching takes linear time and
-constant stack however long the list is.
+The field is a list of strings, such as ``['Tea', "Kid's Mug"]``, or a lone string or integer. All
+quote styles, the prefixes ``u`` and ``r``, adjacent strings, any spacing, a trailing comma and all
+backslash escapes except ``\N{name}`` are understood. The patterns are possessive, so matching takes
+linear time and constant stack however long the list is.
 """
 
 from pyspark.sql import Column
@@ -12,11 +12,26 @@ from pyspark.sql import functions as F
 _GAP = r"[ \t\f\r\n]*+"
 _HEX_ESCAPE = r"x\p{XDigit}{2}|u\p{XDigit}{4}|U00(?:0\p{XDigit}|10)\p{XDigit}{4}"
 _ESCAPE = rf"\\(?:{_HEX_ESCAPE}|[0-7]{{1,3}}+|\r\n|[^xuUN])"
-_STRING = rf"""(?:'(?:[^'\\\r\n]++|{_ESCAPE})*+'|"(?:[^"\\\r\n]++|{_ESCAPE})*+")"""
+_RAW_ESCAPE = r"\\(?:\r\n|[\s\S])"
+
+
+def _quoted(escape: str) -> str:
+    """Text in three quotes or in one, of either kind."""
+    return "|".join(
+        rf"{q * 3}(?:[^{q}\\]++|{q}(?!{q * 2})|{escape})*+{q * 3}"
+        rf"|{q}(?!{q * 2})(?:[^{q}\\\r\n]++|{escape})*+{q}"
+        for q in "'\""
+    )
+
+
+_PART = f"(?:[uU]?(?:{_quoted(_ESCAPE)})|[rR](?:{_quoted(_RAW_ESCAPE)}))"
+_STRING = f"(?:{_PART}{_GAP})++"
 _LIST = rf"\[{_GAP}(?:{_STRING}{_GAP}(?:,{_GAP}|(?=\])))*+\]"
 # Nearly all lists look like this, and can be cut apart without looking at each name.
 _PLAIN_LIST = r"\['[^'\\\r\n]*+'(?:, '[^'\\\r\n]*+')*+\]"
 _INTEGER = r"[+-]?(?:[1-9](?:_?[0-9])*+|0(?:_?0)*+)"
+# Integers in other bases, of up to 64 bits.
+_BASED = r"0(?:[xX](?:_?\p{XDigit}){1,16}|[oO](?:_?[0-7]){1,21}|[bB](?:_?[01]){1,64})"
 
 # What a backslash followed by each of these characters stands for in a Python string.
 _SIMPLE_ESCAPES = {
@@ -38,7 +53,8 @@ _SIMPLE_ESCAPES = {
 
 def is_product_literal(text: Column) -> Column:
     """Whether `parse_product_literal` accepts the text; cheaper than parsing it."""
-    return text.isNotNull() & _is_wholly(text, f"{_PLAIN_LIST}|{_LIST}|{_STRING}|{_INTEGER}")
+    forms = f"{_PLAIN_LIST}|{_LIST}|{_STRING}|{_INTEGER}|[+-]?{_BASED}"
+    return text.isNotNull() & _is_wholly(text, forms)
 
 
 def parse_product_literal(text: Column) -> Column:
@@ -48,6 +64,7 @@ def parse_product_literal(text: Column) -> Column:
         F.when(text.rlike(rf"\A{_PLAIN_LIST}\z"), _plain_names(text))
         .when(_is_wholly(text, f"{_LIST}|{_STRING}"), strings)
         .when(_is_wholly(text, _INTEGER), F.array(_integer_value(text)))
+        .when(_is_wholly(text, f"[+-]?{_BASED}"), F.array(_integer_value(_in_decimal(text))))
     )
 
 
@@ -65,11 +82,24 @@ def _integer_value(text: Column) -> Column:
     return F.when(text.rlike("[1-9]"), F.regexp_replace(text, r"[^0-9-]", "")).otherwise("0")
 
 
-def _string_value(quoted: Column) -> Column:
-    body = F.substring(quoted, 2, F.length(quoted) - 2)
+def _in_decimal(text: Column) -> Column:
+    sign, digits = F.regexp_extract(text, "-", 0), F.regexp_replace(text, r"^[^0]*0.|[\s_]", "")
+    bases = {"[xX]": 16, "[oO]": 8, "^[^0]*0[bB]": 2}
+    values = (F.when(text.rlike(mark), F.conv(digits, base, 10)) for mark, base in bases.items())
+    return F.concat(sign, F.coalesce(*values))
+
+
+def _string_value(string: Column) -> Column:
+    parts = F.regexp_extract_all(string, F.lit(_PART), 0)
+    return F.array_join(F.transform(parts, _part_value), "")
+
+
+def _part_value(quoted: Column) -> Column:
+    inside = F.regexp_extract(quoted, r"(?s)\A\w?('{3}|\"{3}|.)(.*)\1\z", 2)
+    body = F.regexp_replace(inside, r"\r\n?", "\n")
     pieces = F.regexp_extract_all(body, F.lit(rf"[^\\]++|{_ESCAPE}"), 0)
     unescaped = F.array_join(F.transform(pieces, _piece_value), "")
-    return F.when(quoted.contains("\\"), unescaped).otherwise(body)
+    return F.when(quoted.contains("\\") & ~quoted.rlike("^[rR]"), unescaped).otherwise(body)
 
 
 def _piece_value(piece: Column) -> Column:
