@@ -1,9 +1,12 @@
 """The physical plans that the busiest queries rely on to scale."""
 
 import re
+from datetime import timedelta
 
 import pytest
 
+from tests.support import frame, sale
+from tillroll.operators.estimates.sketches import monthly_customer_sketches
 from tillroll.operators.ingest.queries import typed_ingest
 from tillroll.operators.products.pair_counts import shared_baskets
 from tillroll.operators.quality.arrivals import latest_versions
@@ -11,7 +14,12 @@ from tillroll.operators.quality.queries import ticket_outliers
 from tillroll.operators.reports import queries as reports
 from tillroll.operators.summaries import STANDARD_SUMMARIES
 from tillroll.operators.trends.queries import drilldown_cube
+from tillroll.plans.refresh import days_touched, sales_on
+from tillroll.scaling.joins import Lookup
+from tillroll.scaling.scratch import materialize
 from tillroll.sources.datasets import read_arrivals, read_sales
+from tillroll.streaming.customer_scores import stored_totals
+from tillroll.streaming.visits import customer_visits, visits_near
 
 
 @pytest.fixture
@@ -46,6 +54,25 @@ def test_the_loyalty_ranking_reads_two_columns_and_never_sorts_all(spark, data_d
     assert "TakeOrderedAndProject" in plan and "Sort " not in plan
 
 
+def test_only_the_top_spenders_cities_are_sorted(spark, data_dir, plan_of):
+    above_join, below_join = plan_of(reports.top_customers(spark, data_dir)).split("HashJoin")
+    assert "SortAggregate" in above_join and "Sort" not in below_join
+
+
+def test_sketches_keep_the_parallelism_of_the_scan(spark, data_dir, plan_of):
+    plan = plan_of(monthly_customer_sketches(read_sales(spark, data_dir)))
+    assert "Coalesce" not in plan and shuffles(plan) == 2
+
+
+def test_an_increment_filters_the_stored_tables_in_their_scans(spark, warehouse, plan_of):
+    sales, table = frame(spark, [sale()]), warehouse.fact_table()
+    table.append(sales)
+    assert "LessThanOrEqual(txn_ts," in plan_of(sales_on(table, Lookup.of(days_touched(sales))))
+    visits = visits_near(materialize(customer_visits(sales)), sales, timedelta(minutes=30))
+    assert "GreaterThanOrEqual(visit_end," in plan_of(visits)
+    assert "EqualTo(customer_name,Ann)" in plan_of(stored_totals(table.read(), Lookup.of(sales)))
+
+
 def test_a_slice_filters_in_the_scan(spark, data_dir, plan_of):
     assert "EqualTo(city,Port Aldervane)" in plan_of(reports.yearly_city_slice(spark, data_dir))
 

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sale_month, sale_year
 from tillroll.scaling.joins import Lookup
-from tillroll.scaling.tasks import in_few_tasks
 
 # Base-2 logarithms of the sketch sizes; both give a standard error of about one percent or less.
 _HLL_SIZE = 14
 _THETA_SIZE = 13
 
+# Sketches that can be merged first meet in this many groups, so no task gets one from every split.
+_MERGE_GROUPS = 64
+
 # Percentiles are off by at most one part in this many of the rows.
 _PERCENTILE_ACCURACY = 5000
 
@@ -30,9 +32,14 @@ def monthly_customer_sketches(sales: DataFrame) -> DataFrame:
     """
     customers = F.hll_sketch_agg(_customer_hash(), _HLL_SIZE)
     return (
-        in_few_tasks(sales)
-        .groupBy("city", sale_month().alias("sale_month"))
-        .agg(F.count("*").alias("total_transactions"), customers.alias("customers"))
+        sales.withColumn("merge_group", _merge_group())
+        .groupBy("city", sale_month().alias("sale_month"), "merge_group")
+        .agg(F.count("*").alias("sales"), customers.alias("customers"))
+        .groupBy("city", "sale_month")
+        .agg(
+            F.sum("sales").alias("total_transactions"),
+            F.hll_union_agg("customers").alias("customers"),
+        )
     )
 
 
@@ -55,8 +62,7 @@ def ticket_percentiles(sales: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of the total per payment method and year."""
     percentiles = F.percentile_approx("total_cost", [0.5, 0.9, 0.99], _PERCENTILE_ACCURACY)
     return (
-        in_few_tasks(sales)
-        .groupBy("payment_method", sale_year().alias("year"))
+        sales.groupBy("payment_method", sale_year().alias("year"))
         .agg(F.count("*").alias("total_transactions"), percentiles.alias("found"))
         .selectExpr("* EXCEPT (found)", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
     )
@@ -74,8 +80,7 @@ def frequent_customers(
     names = math.ceil(1 / (least_share - max_error))
     counters = math.ceil(_COUNTER_ERROR_FACTOR / max_error)
     return (
-        in_few_tasks(sales)
-        .groupBy("city")
+        sales.groupBy("city")
         .agg(
             F.count("*").alias("city_transactions"),
             F.expr(f"approx_top_k(customer_name, {names}, {counters})").alias("frequent"),
@@ -92,9 +97,11 @@ def city_overlap(sales: DataFrame) -> DataFrame:
     Customers are never paired up: each row of the result costs one lookup of two sketches.
     """
     cities = Lookup.of(
-        in_few_tasks(sales)
-        .groupBy("city")
+        sales.withColumn("merge_group", _merge_group())
+        .groupBy("city", "merge_group")
         .agg(F.theta_sketch_agg(_customer_hash(), _THETA_SIZE).alias("customers"))
+        .groupBy("city")
+        .agg(F.theta_union_agg("customers", _THETA_SIZE).alias("customers"))
         .withColumn("place", F.row_number().over(Window.orderBy("city")))
     )
     later = cities.rows.where("place > 1").selectExpr(
@@ -110,6 +117,10 @@ def city_overlap(sales: DataFrame) -> DataFrame:
     )
 
 
+def _merge_group() -> Column:
+    return F.spark_partition_id() % _MERGE_GROUPS
+
+
 def _customer_hash() -> Column:
     """Sketches pass over empty strings, but a blank name is a customer too."""
     return F.xxhash64("customer_name")

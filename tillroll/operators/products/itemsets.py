@@ -18,9 +18,6 @@ from tillroll.scaling.joins import Lookup, join_lookup
 from tillroll.scaling.scratch import materialize
 from tillroll.schema import PRODUCT_SEPARATOR
 
-# About twenty product names.
-_LONG_BASKET_BYTES = 300
-
 
 def frequent_itemsets(
     sales: DataFrame, min_support: Fraction = Fraction(1, 1000), min_baskets: int = 10
@@ -84,15 +81,11 @@ def bundle_rules(itemsets: DataFrame, min_confidence: float = 0.2) -> DataFrame:
 def _baskets(sales: DataFrame) -> DataFrame:
     """Sorted sets of ``products``, each standing for a number of ``baskets``, with no stem yet.
 
-    The work on a basket grows faster than its length, so copies of a long one are merged first.
-    Short baskets cost less to process than to shuffle, and stay where they are.
+    The work on a basket grows much faster than its length, so equal sets are merged first.
     """
     three_or_more = sales.where(F.col("product").like(PRODUCT_SEPARATOR.join("%%%")))
-    is_long = F.octet_length("product") > _LONG_BASKET_BYTES
-    short = three_or_more.where(~is_long).select("product", F.lit(1).alias("baskets"))
-    long = three_or_more.where(is_long).groupBy("product").count()
-    products = F.sort_array(distinct_products()).alias("products")
-    return short.union(long).select(F.expr("string(NULL) AS stem"), products, "baskets")
+    sets = three_or_more.groupBy(F.sort_array(distinct_products()).alias("products")).count()
+    return sets.selectExpr("string(NULL) AS stem", "products", "count AS baskets")
 
 
 def _extended(stems: DataFrame) -> DataFrame:

@@ -34,15 +34,21 @@ def customer_totals(sales: DataFrame) -> DataFrame:
         *count_and_exact_revenue(),
         F.count_if(is_promoted()).alias("promo_transactions"),
         F.max("txn_ts").alias("last_txn_ts"),
-        F.min("city").alias("city"),
     )
 
 
 def top_customers(sales: DataFrame, count: int = TOP_COUNT) -> DataFrame:
     """The biggest spenders, each with the first of their cities. Ties go to the smaller name."""
+    ranking = [F.desc("total_revenue"), "customer_name"]
+    leaders = customer_totals(sales).drop("promo_transactions").orderBy(*ranking).limit(count)
+    # The least of a text needs a sort, so it is taken only over the leaders' distinct cities.
     return (
-        customer_totals(sales)
-        .orderBy(F.desc("total_revenue"), "customer_name")
+        sales.select("customer_name", "city")
+        .join(F.broadcast(leaders), "customer_name")
+        .distinct()
+        .groupBy(*leaders.columns)
+        .agg(F.min("city").alias("city"))
+        .orderBy(*ranking)
         .limit(count)
         .select(
             "customer_name", "city", as_double("total_revenue"), "total_transactions", "last_txn_ts"
@@ -89,9 +95,13 @@ def promo_response_buckets(
     sales: DataFrame, min_promoted: int = MIN_PURCHASES, min_total: int = MIN_PURCHASES
 ) -> DataFrame:
     """The number of customers in each tier that has any, the largest tier first."""
+    return tier_counts(with_response_tier(promo_rates(sales, min_promoted, min_total)))
+
+
+def tier_counts(responses: DataFrame) -> DataFrame:
+    """`promo_response_buckets` from the rows of `promo_response`."""
     return (
-        with_response_tier(promo_rates(sales, min_promoted, min_total))
-        .groupBy("category")
+        responses.groupBy("category")
         .agg(F.count("*").alias("customer_count"))
         .orderBy(F.desc("customer_count"), "category")
     )

@@ -4,7 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sale_year
-from tillroll.functions.measures import count_and_revenue, round_two_places
+from tillroll.functions.measures import (
+    as_double,
+    count_and_exact_revenue,
+    count_and_revenue,
+    round_two_places,
+)
 
 
 def payment_metrics(sales: DataFrame) -> DataFrame:
@@ -16,12 +21,7 @@ def payment_metrics(sales: DataFrame) -> DataFrame:
 
 def avg_ticket_by_payment(sales: DataFrame) -> DataFrame:
     """Revenue over count per payment method, the highest first."""
-    ticket = round_two_places(F.col("total_revenue") / F.col("total_transactions"))
-    return (
-        payment_metrics(sales)
-        .select("payment_method", ticket.alias("avg_transaction_value"))
-        .orderBy(F.desc("avg_transaction_value"), "payment_method")
-    )
+    return _mean_tickets(payment_metrics(sales))
 
 
 def yearly_payment_metrics(sales: DataFrame) -> DataFrame:
@@ -36,3 +36,29 @@ def yearly_payment_metrics(sales: DataFrame) -> DataFrame:
 def yearly_payment_slice(sales: DataFrame, payment_method: str) -> DataFrame:
     """One payment method's yearly series; only that method's sales are read."""
     return yearly_payment_metrics(sales.where(F.col("payment_method") == payment_method))
+
+
+def yearly_totals(sales: DataFrame) -> DataFrame:
+    """The exact sums per year and payment method from which `reports_from` needs no more sales."""
+    return sales.groupBy(sale_year().alias("year"), "payment_method").agg(
+        *count_and_exact_revenue(), F.sum("total_items").alias("items")
+    )
+
+
+def reports_from(totals: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """`payment_metrics`, `yearly_payment_metrics` and `avg_ticket_by_payment`."""
+    count = F.sum("total_transactions")
+    overall = totals.groupBy("payment_method").agg(
+        count.alias("total_transactions"),
+        F.sum("total_revenue").cast("double").alias("total_revenue"),
+        round_two_places(F.sum("items") / count).alias("avg_basket_size"),
+    )
+    keys = ["year", "payment_method"]
+    yearly = totals.select(*keys, "total_transactions", as_double("total_revenue"))
+    return overall, yearly.orderBy(*keys), _mean_tickets(overall)
+
+
+def _mean_tickets(metrics: DataFrame) -> DataFrame:
+    ticket = round_two_places(F.col("total_revenue") / F.col("total_transactions"))
+    means = metrics.select("payment_method", ticket.alias("avg_transaction_value"))
+    return means.orderBy(F.desc("avg_transaction_value"), "payment_method")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.reports import cities, customers, payments
 from tillroll.operators.summaries import CITY_SUMMARY
 from tillroll.plans.concurrency import run_each
-from tillroll.scaling.scratch import checkpoint
+from tillroll.scaling.scratch import materialize_ordered
 from tillroll.schema import SALE_SCHEMA
 from tillroll.sources.stored_reports import ReportStore
 
@@ -53,15 +53,23 @@ def export_reports(
 ) -> None:
     """Write each report as headered CSV to ``folder/<name>``, replacing an earlier export.
 
-    The three customer reports share one cached aggregation, the only large shuffle of the job.
+    The three customer reports share one cached aggregation, the only large shuffle of the job, and
+    the three payment reports share another.
     """
     spark = sales.sparkSession
     store = ReportStore(spark, folder)
-    shared = customers.customer_totals(sales).persist()
+    shared = [customers.customer_totals(sales).persist(), payments.yearly_totals(sales).persist()]
+    payment_names = ("payment_metrics", "yoy_payment", "avg_tx_by_payment")
+    ready = dict(zip(payment_names, payments.reports_from(shared[1])))
+
+    def export(name: str) -> None:
+        store.write(name, ready[name] if name in ready else REPORTS[name](sales, as_of))
+
     try:
-        run_each(spark, lambda name: store.write(name, REPORTS[name](sales, as_of)), names)
+        run_each(spark, export, names)
     finally:
-        shared.unpersist()
+        for totals in shared:
+            totals.unpersist()
 
 
 def read_export(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -76,14 +84,21 @@ def serve_report(
     export_folder: str,
     as_of: date | None = None,
 ) -> Answer:
-    """Compute a report, or fall back on its export if the sales are missing or unreadable.
+    """Compute a report from the sales, `with_fallback` on its export."""
+    report = REPORTS[name]
+    return with_fallback(spark, name, lambda: report(open_sales(), as_of), export_folder)
+
+
+def with_fallback(
+    spark: SparkSession, name: str, live: Callable[[], DataFrame], export_folder: str
+) -> Answer:
+    """Compute a report, or fall back on its export if its tables are missing or unreadable.
 
     Any other failure is raised, so that a stale copy never hides a fault in a query. Without an
     export either, the answer has the report's columns and no rows.
     """
-    report = REPORTS[name]
     try:
-        return Answer(checkpoint(report(open_sales(), as_of)), "live")
+        return Answer(materialize_ordered(live()), "live")
     except Exception as error:
         if not isinstance(error, OSError) and not _UNREADABLE_SOURCE.search(str(error)):
             raise

@@ -14,6 +14,7 @@ from typing import Any
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.storage import OwnPath, Storage
 
@@ -75,12 +76,10 @@ def materialize_measured(
     return stored, dict(zip(aggregates, values))
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute the rows now. Unlike `materialize`, this keeps their order."""
-    context = rows.sparkSession.sparkContext
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(_shared_folder(rows.sparkSession))
-    return rows.checkpoint()
+def materialize_ordered(rows: DataFrame) -> DataFrame:
+    """Like `materialize`, and keeps the order of the rows."""
+    numbered = rows.withColumn("_place", F.monotonically_increasing_id())
+    return materialize(numbered).orderBy("_place").drop("_place")
 
 
 def lasting_folder(spark: SparkSession) -> str:
