@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.products import affinity, centrality, demand, itemsets, rankings
+from tillroll.operators.products import affinity, centrality, demand, itemsets, rankings, returns
 from tillroll.sources.datasets import read_catalog, read_sales
 
 
@@ -51,6 +51,11 @@ def product_centrality(spark: SparkSession, data_dir: str) -> DataFrame:
     return centrality.product_centrality(read_sales(spark, data_dir))
 
 
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each returned product, with the sale that it reverses if there is one."""
+    return returns.match_refunds(read_sales(spark, data_dir))
+
+
 def bundle_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """What to offer with a given set of products, with confidence and lift."""
     return itemsets.bundle_rules(frequent_itemsets(spark, data_dir))
