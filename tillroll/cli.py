@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll import models, operators, plans
 from tillroll.plans import ad_hoc, maintenance, refresh, reporting
 from tillroll.plans.daily_run import load_and_report
+from tillroll.plans.dashboard import PANELS, Dashboard
 from tillroll.plans.load import FileOutcome, Status, load_audit, load_files
+from tillroll.plans.sql_summaries import refresh_sql_summaries
 from tillroll.schema import ARRIVAL_SCHEMA
 from tillroll.session import local_session, submitted_session
 from tillroll.sources.locks import AlreadyRunningError
@@ -68,7 +70,7 @@ def _load(warehouse: Warehouse, options: _Options) -> int:
 
 def _daily(warehouse: Warehouse, options: _Options) -> int:
     """Load CSV files, refresh the summaries and show the city report."""
-    run = load_and_report(options.inputs, warehouse)
+    run = load_and_report(options.inputs, warehouse, reload=options.reload)
     _deliver(run.city_report, options)
     return _sum_up(run.files)
 
@@ -87,6 +89,12 @@ def _refresh(warehouse: Warehouse, options: _Options) -> None:
         refresh.refresh_summaries(warehouse)
 
 
+def _summarize(warehouse: Warehouse, options: _Options) -> int:
+    """Rebuild summaries from SQL files; each table is named after its file."""
+    files = {file.stem: file for file in options.files}
+    return FILES_REFUSED if refresh_sql_summaries(warehouse, files) else 0
+
+
 def _merge(warehouse: Warehouse, options: _Options) -> None:
     """Merge Parquet files of new and corrected sales into the fact table."""
     arrivals = warehouse.spark.read.schema(ARRIVAL_SCHEMA).parquet(*options.inputs)
@@ -104,7 +112,7 @@ def _compact(warehouse: Warehouse, _: _Options) -> None:
 
 
 def _superseded(warehouse: Warehouse, _: _Options) -> None:
-    """List the folders that no table reads any more."""
+    """List the folders and files that no table reads any more."""
     for path in warehouse.superseded():
         print(path)
 
@@ -115,13 +123,9 @@ def _export(warehouse: Warehouse, options: _Options) -> None:
 
 
 def _report(warehouse: Warehouse, options: _Options) -> None:
-    """Show one dashboard report."""
-    name, as_of, open_sales = options.name, options.as_of, warehouse.fact_table().read
-    if options.fallback:
-        answer = reporting.serve_report(warehouse.spark, name, open_sales, options.fallback, as_of)
-        _deliver(answer.rows, options)
-    else:
-        _deliver(reporting.REPORTS[name](open_sales(), as_of), options)
+    """Show one panel of the dashboard."""
+    dashboard = Dashboard(warehouse, options.fallback, options.as_of)
+    _deliver(dashboard.serve(options.name, options.choice).rows, options)
 
 
 def _sql(warehouse: Warehouse, options: _Options) -> None:
@@ -132,7 +136,8 @@ def _sql(warehouse: Warehouse, options: _Options) -> None:
 
 def _stream(warehouse: Warehouse, options: _Options) -> None:
     """Run a streaming job on the files that land in a folder."""
-    start_job(options.job, warehouse, options.source, Pace(options.every)).awaitTermination()
+    pace = Pace(options.every, state_partitions=options.state_partitions)
+    start_job(options.job, warehouse, options.source, pace).awaitTermination()
 
 
 def _query(spark: SparkSession, options: _Options) -> int | None:
@@ -176,12 +181,11 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    command(_load, warehouse, inputs).add_argument(
-        "--reload", action="store_true", help="append files again that are already loaded"
-    )
-    command(_daily, warehouse, inputs, result)
+    for loading in (command(_load, warehouse, inputs), command(_daily, warehouse, inputs, result)):
+        loading.add_argument("--reload", action="store_true", help="append unchanged files again")
     command(_files, warehouse, result)
     command(_refresh, warehouse).add_argument("days", nargs="*", type=date.fromisoformat)
+    command(_summarize, warehouse).add_argument("files", nargs="+", type=Path)
     command(_merge, warehouse, inputs)
     command(_dedupe, warehouse)
     command(_compact, warehouse)
@@ -189,8 +193,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_export, warehouse, dated).add_argument("folder")
 
     report = command(_report, warehouse, dated, result)
-    report.add_argument("name", choices=reporting.REPORTS)
-    report.add_argument("--fallback", help="an export to serve from if the fact table is missing")
+    report.add_argument("name", choices=PANELS)
+    report.add_argument("--choice", help="the city or payment method of a series")
+    report.add_argument("--fallback", help="an export to serve from if the tables are missing")
 
     statement = command(_sql, warehouse, result).add_mutually_exclusive_group(required=True)
     statement.add_argument("--text", help="the statement")
@@ -200,6 +205,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("job", choices=JOBS)
     stream.add_argument("source")
     stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+    stream.add_argument("--state-partitions", type=int, help="fixed by the job's first run")
 
     query = command(_query, result)
     query.add_argument("name")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators import summaries
 from tillroll.operators.ingest.conversion import bad_values
 from tillroll.operators.quality.duplicates import count_copies
-from tillroll.plans import ad_hoc, maintenance, refresh, reporting
+from tillroll.plans import ad_hoc, maintenance, refresh, reporting, sql_summaries
 from tillroll.plans.quarantine import screen_rows
 from tillroll.scaling.scratch import scratch_folder
 from tillroll.schema import MONEY_TOTAL, SALE_COLUMNS
@@ -62,6 +62,20 @@ def summary_table_replace(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.summary_table(by_store_type).read()
 
 
+def sql_summary_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two stored summaries that only their SQL files define, stacked."""
+    warehouse, names = scratch_warehouse(spark), ("monthly_store_payments", "store_discounts")
+    files = {name: ad_hoc.STATEMENTS / f"{name}.sql" for name in names}
+    sql_summaries.refresh_sql_summaries(warehouse, files, sales=read_sales(spark, data_dir))
+    tables = (
+        sql_summaries.sql_summary_table(warehouse, name).read().withColumn("dataset", F.lit(name))
+        for name in names
+    )
+    keys = ["dataset", "sale_month", "store_type", "payment_method", "promotion"]
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
+    return stacked.select(*keys, "total_transactions", "total_revenue", "customer_count")
+
+
 def summary_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily city summary after the arrivals were appended and their days ``rewritten``."""
     warehouse, summary = scratch_warehouse(spark), summaries.CITY_SUMMARY
