@@ -8,7 +8,7 @@ suffixes of the other groups are put in order by `tillroll.llm.suffix_order`, wh
 become neighbours.
 
 A passage that many documents share makes a large group, which is sorted in parts of bounded size.
-That settles the passage itself. The stretches that are left, with one copy of each settled stretch,
+That settles the passage itself. The stretches that are left, with one copy of each settled window,
 are treated as a corpus of their own and cut again with longer seeds. The last seed is the whole
 window, which parts any group.
 """
@@ -34,7 +34,7 @@ from tillroll.llm.batches import (
 )
 from tillroll.llm.corpus import document_key, fetch, whole_text
 from tillroll.llm.hashing import rolling_hashes, sliding, span_hashes
-from tillroll.llm.suffix_order import repeated_windows
+from tillroll.llm.suffix_order import LATER, UNIQUE, repeated_windows
 from tillroll.scaling.joins import join_lookup
 from tillroll.scaling.scratch import materialize
 
@@ -199,21 +199,22 @@ def _block_segments(
 
 
 def _sort_groups(width: int, segments: pa.RecordBatch) -> pa.RecordBatch:
-    """The stretches of repeated windows; in a split group all stretches, with their bytes.
+    """The stretches of repeated windows. Small groups are sorted together.
 
-    Small groups are sorted together.
+    A part of a split group also returns its unique windows, and the bytes of each distinct one.
     """
     data, offsets = flat_bytes(segments["data"])
-    edges, marks = group_edges(segments["group"].to_numpy()), np.zeros(len(data), bool)
+    edges, marks = group_edges(segments["group"].to_numpy()), np.empty(len(data), np.int8)
     for groups in slices(np.diff(offsets[edges]), SLICE_BYTES):
         own = offsets[edges[groups.start] : edges[groups.stop] + 1]
         marks[own[0] : own[-1]] = repeated_windows(data[own[0] : own[-1]], own - own[0], width)
 
-    rows, starts, ends = _between(group_edges(marks), offsets, width)
     is_split = segments["is_split"].to_numpy(zero_copy_only=False)
-    wanted = marks[starts] | is_split[rows]
+    marks[(marks != UNIQUE) & ~np.repeat(is_split, np.diff(offsets))] = LATER
+    rows, starts, ends = _between(group_edges(marks), offsets, width)
+    wanted = (marks[starts] != UNIQUE) | is_split[rows]
     rows, starts, ends = rows[wanted], starts[wanted], ends[wanted]
-    spans = zip(is_split[rows].tolist(), starts.tolist(), ends.tolist())
+    spans = zip((marks[starts] != LATER).tolist(), starts.tolist(), ends.tolist())
     contents = [data[start:end].tobytes() if needed else None for needed, start, end in spans]
     return pa.record_batch(
         {
@@ -221,7 +222,7 @@ def _sort_groups(width: int, segments: pa.RecordBatch) -> pa.RecordBatch:
             "content": segments["content"].take(rows),
             "start": (starts - offsets[rows]).astype(np.int32),
             "end": (ends - offsets[rows]).astype(np.int32),
-            "is_repeated": marks[starts],
+            "is_repeated": marks[starts] != UNIQUE,
             "data": pa.array(contents, pa.binary()),
         }
     )

@@ -18,10 +18,13 @@ _TRIGGER_BYTES = 6
 _TRIGGER_MODULUS = 32
 _COMPARED_BYTES = 1 << 20
 
+# Whether a window occurs once, is the first of several equal ones, or is a later one of them.
+UNIQUE, FIRST, LATER = range(3)
+
 
 def repeated_windows(data: np.ndarray, offsets: np.ndarray, width: int) -> np.ndarray:
-    """Mark each position whose next ``width`` bytes, within its text, also start elsewhere."""
-    marks = np.zeros(len(data), bool)
+    """Mark each position by whether its next ``width`` bytes, within its text, recur."""
+    marks = np.full(len(data), UNIQUE, np.int8)
     starts = np.flatnonzero(_remaining(offsets) >= width)
     if not len(starts):
         return marks
@@ -30,9 +33,13 @@ def repeated_windows(data: np.ndarray, offsets: np.ndarray, width: int) -> np.nd
     windows = sliding_window_view(data, width).view(f"S{width}")[:, 0]
     endings = eight_bytes(data)[order + width - 8] if width >= 8 else data[order]
     alike = np.flatnonzero(endings[:-1] == endings[1:])
+    opens_run = np.ones(len(order), bool)
     for part in np.array_split(alike, 1 + len(alike) * width // _COMPARED_BYTES):
-        equal = part[windows[order[part]] == windows[order[part + 1]]]
-        marks[order[equal]] = marks[order[equal + 1]] = True
+        opens_run[part + 1] = windows[order[part]] != windows[order[part + 1]]
+    run_starts = np.flatnonzero(opens_run)
+    run_sizes = np.diff(run_starts, append=len(order))
+    marks[order] = LATER
+    marks[np.minimum.reduceat(order, run_starts)] = np.where(run_sizes > 1, FIRST, UNIQUE)
     return marks
 
 
