@@ -53,7 +53,7 @@ def test_odd_rows_get_scores(spark, model):
 
 
 def test_rules_compile_to_a_plain_expression(spark, capsys):
-    long = Rule().narrowed(Condition("n_words", True, 0.5)).narrowed(Condition("n_words", True, 2.0))
+    long = Rule((Condition("n_words", True, 0.5),)).narrowed(Condition("n_words", True, 2.0))
     quiet = long.narrowed(Condition("capitals", False, 1e-05))
     assert str(quiet) == "capitals <= 1e-05D AND n_words > 2.0D"
     texts = spark.sql("VALUES (1, 'a b'), (2, 'a b c'), (3, 'A B C') AS texts(doc_id, text)")

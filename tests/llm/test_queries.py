@@ -22,11 +22,13 @@ from tests.llm.support import (
 from tests.llm.test_substring_dedup import brute_force
 from tests.support import assert_matches_sql
 from tillroll.llm import queries
+from tillroll.llm.__main__ import main
 from tillroll.scaling.scratch import materialize
 
 
 def table(data_dir: str, name: str, *columns: str) -> list[tuple]:
-    return list(zip(*pq.read_table(f"{data_dir}/{name}.parquet").select(columns).to_pydict().values()))
+    chosen = pq.read_table(f"{data_dir}/{name}.parquet").select(columns)
+    return list(zip(*chosen.to_pydict().values()))
 
 
 def checksum(ids: list[int]) -> int:
@@ -48,8 +50,9 @@ def test_near_duplicates_match_their_statement(spark, data_dir):
     assert_matches_sql(queries.near_duplicates(spark, data_dir), statement.read_text(), data_dir)
 
 
-def test_token_counts(spark, data_dir, encoded):
-    found = queries.token_counts(spark, data_dir).select("doc_id", "n_tokens", "over_limit")
+def test_token_counts_from_the_command_line(spark, data_dir, encoded, tmp_path):
+    main(["token_counts", data_dir, str(tmp_path / "counts")])
+    found = spark.read.parquet(str(tmp_path / "counts")).select("doc_id", "n_tokens", "over_limit")
     assert_same(found, ((key, len(ids) - 1, len(ids) > 2049) for key, ids in encoded.items()))
 
 
@@ -66,7 +69,8 @@ def test_packed_sequences_are_nearly_full(spark, data_dir, encoded):
 
 def test_bit_packed_tokens(spark, data_dir, encoded):
     starts = np.cumsum([0, *map(len, encoded.values())]).tolist()
-    expected = [(key, at, len(ids), checksum(ids)) for (key, ids), at in zip(encoded.items(), starts)]
+    placed = zip(encoded.items(), starts)
+    expected = [(key, start, len(ids), checksum(ids)) for (key, ids), start in placed]
     assert_same(queries.bit_packed_tokens(spark, data_dir), expected)
 
 

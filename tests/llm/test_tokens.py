@@ -67,7 +67,8 @@ def test_an_overlap_inside_a_long_word_is_widened():
 
 def test_counts_of_odd_rows(spark):
     rows = odd_rows()
-    counts = count_tokens(with_clashing_columns(documents(spark, rows)), word_vocabulary()).collect()
+    texts = with_clashing_columns(documents(spark, rows))
+    counts = count_tokens(texts, word_vocabulary()).collect()
     expected = [(key, len((text or "").encode()), len(library_ids(text))) for key, text in rows]
     assert_same((row[:3] for row in counts), expected)
     by_id = {row.doc_id: row for row in counts}

@@ -149,7 +149,7 @@ def _open_pools(members: DataFrame, components: DataFrame) -> DataFrame:
         .agg(F.expr("count(*) AS kinds"), F.expr("max(struct(count, component)).component AS pool"))
         .where("kinds > 1")
     )
-    return materialize(labelled.join(mixed, "bucket").select("pool", "node", "component").distinct())
+    return materialize(labelled.join(mixed, "bucket").drop("bucket", "kinds").distinct())
 
 
 def _plausible(pools: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
