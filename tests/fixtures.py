@@ -13,6 +13,8 @@ from tillroll.warehouse import Warehouse, scratch_warehouse
 
 def sample_folder(scale: str) -> str:
     """The folder of the sample tables at one scale, such as ``sf0.01``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

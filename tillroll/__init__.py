@@ -9,6 +9,8 @@ Each layer uses only those above it:
     warehouse            where the tables live
     plans, streaming     batch and streaming jobs
     cli                  the command line
+
+The optional subpackage ``llm`` prepares text corpora. No other layer depends on it.
 """
 
 __version__ = "0.1.0"
