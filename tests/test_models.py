@@ -251,6 +251,32 @@ def test_promotion_effects_see_through_who_and_when(spark):
     assert effects["Staff rate"].effect_per_sale is None
 
 
+def test_promotion_effects_equal_a_dense_fit_when_single_days_mislead(spark):
+    chance, sales, terms = random.Random(2), [], []
+    for name in range(30):
+        for day in chance.sample(range(20), 14):
+            is_peak = day % 3 == 0
+            coupon = chance.random() < (0.6 if is_peak else 0.2)
+            cost = f"{10 + name + 40 * is_peak - 3 * coupon + chance.gauss(0, 1):.2f}"
+            labels = {"customer_name": str(name), "promotion": "Coupon" if coupon else "None"}
+            sales.append(sale(1, f"2024-03-{day + 1:02}", cost, **labels))
+            terms.append(np.isin(np.arange(50), [name, 30 + day]))
+    design, costs = np.array(terms, float), np.array([float(row["total_cost"]) for row in sales])
+    plain = np.array([row["promotion"] == "None" for row in sales])
+    lifts = costs - design @ np.linalg.lstsq(design[plain], costs[plain])[0]
+    (coupon,) = promotion_effects(frame(spark, sales)).collect()
+    assert coupon.effect_per_sale == pytest.approx(lifts[~plain].mean(), abs=0.02)
+    assert coupon.naive_difference > 5 and coupon.effect_per_sale == pytest.approx(-3, abs=0.5)
+    assert coupon.compared_transactions == (~plain).sum()
+
+
+def test_one_customer_may_use_any_number_of_promotions(spark):
+    sales = [sale(cost=str(10 + number), promotion=f"Code {number}") for number in range(5000)]
+    effects = promotion_effects(frame(spark, [*sales, sale(promotion="None")])).collect()
+    found = {row.promotion: (row.effect_per_sale, row.standard_error) for row in effects}
+    assert found == {f"Code {number}": (number, None) for number in range(5000)}
+
+
 def test_actions_follow_planted_patterns(spark):
     sales = [sale(product="Tea, Jam", cost=str(10 + n % 3)) for n in range(90)]
     sales += [sale(product="Ice", cost=str(20 + n % 3), promotion="Coupon") for n in range(10)]

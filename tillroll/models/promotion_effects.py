@@ -1,33 +1,29 @@
 """What a promotion adds to a sale, allowing for who chooses it and when.
 
-Promoted and plain sales differ in who makes them, so their means cannot simply be compared. This
-fixed-effects regression compares each customer only with themselves, and also takes out the month,
-the weekday and the customer's category at the time. It is causal to the extent that, given those,
-taking a promotion is unrelated to what the customer would have spent on that trip anyway.
+Promoted and plain sales differ in who makes them and on which days, so their means cannot simply be
+compared. The plain sales are fitted as a shopper's usual ticket plus an effect of the day, where a
+shopper is a customer within one category. That gives each promoted sale the total it would have had
+without the promotion (Borusyak, Jaravel and Spiess, "Revisiting Event-Study Designs", 2024). The
+difference is causal to the extent that, given shopper and day, taking a promotion is unrelated to
+what would have been spent on that trip anyway.
+
+Shoppers and promotions are only ever grouping keys, so there can be any number of them. The one
+vector that is collected and broadcast has a number per calendar day.
 """
 
-from functools import partial
-
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.measures import is_promoted, revenue
-from tillroll.models.arrays import flattened, sum_over_blocks, symmetric_inverse
+from tillroll.scaling.joins import join_lookup
 from tillroll.scaling.scratch import materialize
-from tillroll.schema import NO_PROMOTION
 
-_FACTORS = {
-    "promotion": "promotion",
-    "month": "string(trunc(to_date(txn_ts), 'month'))",
-    "weekday": "string(weekday(txn_ts))",
-    "category": "customer_category",
-}
+_SHOPPER = ["customer_name", "customer_category"]
 
-# The regression has one term per value of each factor, and a square matrix of that size.
-_MAX_TERMS = 4096
+# The fit ends when a sweep would lower the squared error by this share of one squared ticket.
+_TOLERANCE = 1e-5
 
 # Half the width of a 95% confidence interval, in standard errors.
 _CONFIDENCE_FACTOR = 1.96
@@ -36,27 +32,23 @@ _CONFIDENCE_FACTOR = 1.96
 def promotion_effects(sales: DataFrame) -> DataFrame:
     """Per promotion: the naive difference in mean ticket, the adjusted effect, and its total.
 
-    Standard errors are clustered by customer. The effect is null where the data cannot tell it
-    apart from the other factors, as when its users never buy without a promotion.
+    The effect is measured on the ``compared_transactions``: those whose shopper and day also have
+    plain sales. It is null if there are none, as when a promotion's users never buy without one.
+    Standard errors are clustered by customer and by day, and null with only one of either.
     """
-    cells = sales.groupBy(
-        "customer_name", *(F.expr(text).alias(name) for name, text in _FACTORS.items())
-    ).agg(F.count("*").alias("sales"), revenue().alias("revenue"))
-    # A customer has at most one cell per combination of factor values, whatever their sales.
-    customers = materialize(
-        cells.groupBy("customer_name")
-        .agg(F.collect_list(F.struct(*_FACTORS, "sales", "revenue")).alias("cells"))
-        .select("cells")
+    cells = materialize(
+        sales.groupBy(*_SHOPPER, F.to_date("txn_ts").alias("day"), "promotion").agg(
+            F.count("*").alias("sales"), revenue().alias("revenue")
+        )
     )
-    cells = customers.select(F.inline("cells"))
+    plain, promoted = cells.where(~is_promoted()), cells.where(is_promoted())
     mean = F.sum("revenue") / F.sum("sales")
-    plain_mean = cells.where(~is_promoted()).agg(mean).scalar()
     return (
-        cells.where(is_promoted())
-        .groupBy("promotion")
+        promoted.groupBy("promotion")
         .agg(F.sum("sales").alias("promo_transactions"), mean.alias("naive_difference"))
-        .withColumn("naive_difference", F.col("naive_difference") - plain_mean)
-        .join(F.broadcast(_fit(customers, _terms(cells))), "promotion", "left")
+        .withColumn("naive_difference", F.col("naive_difference") - plain.agg(mean).scalar())
+        .join(_mean_lifts(_with_lift(promoted, plain)), "promotion", "left")
+        .fillna(0, ["compared_transactions"])
         .selectExpr(
             "*",
             f"effect_per_sale - {_CONFIDENCE_FACTOR} * standard_error AS effect_low",
@@ -66,77 +58,81 @@ def promotion_effects(sales: DataFrame) -> DataFrame:
     )
 
 
-def _terms(cells: DataFrame) -> dict[str, pa.Array]:
-    """The values of each factor, with promotions first. Having no promotion is the baseline."""
-    found = cells.unpivot([], list(_FACTORS), "factor", "value").distinct().take(_MAX_TERMS + 1)
-    if len(found) > _MAX_TERMS:
-        raise ValueError(f"more than {_MAX_TERMS} promotions, months and categories in one study")
-    values = sorted(set(map(tuple, found)) - {("promotion", NO_PROMOTION)})
-    return {
-        name: pa.array([value for factor, value in values if factor == name], pa.string())
-        for name in _FACTORS
-    }
-
-
-def _fit(customers: DataFrame, terms: dict[str, pa.Array]) -> DataFrame:
-    width, promotions = sum(map(len, terms.values())), len(terms["promotion"])
-    sums = sum_over_blocks(customers, partial(_within_moments, terms), (width, width + 1))
-    inverse = symmetric_inverse(sums[:, :-1])
-    effects = inverse @ sums[:, -1]
-    spread = sum_over_blocks(customers, partial(_score_moments, terms, effects), (width, width))
-    errors = np.sqrt(np.diag(inverse @ spread @ inverse).clip(0))
-    unknown = ~np.isclose(np.diag(inverse @ sums[:, :-1]), 1)[:promotions]
-    fitted = {
-        "promotion": terms["promotion"],
-        "effect_per_sale": pa.array(effects[:promotions], mask=unknown),
-        "standard_error": pa.array(errors[:promotions], mask=unknown),
-    }
-    return customers.sparkSession.createDataFrame(pa.table(fitted))
-
-
-class _Design:
-    """A block of customers as a sparse design: each cell switches on one term per factor."""
-
-    def __init__(self, terms: dict[str, pa.Array], block: pa.RecordBatch):
-        self.customer, cells = flattened(block["cells"])
-        self.sales, self.revenue = (cells.field(name).to_numpy() for name in ("sales", "revenue"))
-        self.customers, self.width = len(block), sum(map(len, terms.values()))
-        self.terms, first = [], 0
-        for name, values in terms.items():
-            # The baseline goes to a spare last column, which `totals` cuts off.
-            term = pc.add(pc.index_in(cells.field(name), values), first)
-            self.terms.append(term.fill_null(self.width).to_numpy())
-            first += len(values)
-
-    def totals(self, row: np.ndarray, rows: int, amount: np.ndarray) -> np.ndarray:
-        """The cells' amounts, added up by the given row and by term."""
-        matrix = np.zeros((rows, self.width + 1))
-        for term in self.terms:
-            np.add.at(matrix, (row, term), amount)
-        return matrix[:, :-1]
-
-    def centred(self, amount: np.ndarray) -> np.ndarray:
-        """The cells' amounts less what their customer's mean per sale accounts for."""
-        mean = np.bincount(self.customer, amount) / np.bincount(self.customer, self.sales)
-        return amount - self.sales * mean[self.customer]
-
-
-def _within_moments(terms: dict[str, pa.Array], block: pa.RecordBatch) -> np.ndarray:
-    """The normal equations after each customer's own means are taken out."""
-    design = _Design(terms, block)
-    raw = sum(design.totals(term, design.width + 1, design.sales)[:-1] for term in design.terms)
-    own = design.totals(design.customer, design.customers, design.sales)
-    between = own.T @ (own / np.bincount(design.customer, design.sales)[:, None])
-    response = design.totals(design.customer, design.customers, design.centred(design.revenue))
-    return np.column_stack([raw - between, response.sum(axis=0)])
-
-
-def _score_moments(
-    terms: dict[str, pa.Array], effects: np.ndarray, block: pa.RecordBatch
-) -> np.ndarray:
-    """The middle of the sandwich estimator, with one score per customer."""
-    design = _Design(terms, block)
-    fitted = sum(np.append(effects, 0)[term] for term in design.terms) * design.sales
-    residuals = design.centred(design.revenue - fitted)
-    scores = design.totals(design.customer, design.customers, residuals)
-    return scores.T @ scores
+def _with_lift(promoted: DataFrame, plain: DataFrame) -> DataFrame:
+    """The cells that can be compared, with the ``lift`` of their revenue over the expected one."""
+    days = _day_effects(plain)
+    usual = (
+        plain.join(days, "day")
+        .groupBy(*_SHOPPER)
+        .agg(F.expr("sum(revenue - sales * day_effect) / sum(sales) AS usual_ticket"))
+    )
+    lift = F.expr("revenue - sales * (usual_ticket + day_effect)")
+    return join_lookup(promoted.join(days, "day"), usual, _SHOPPER).withColumn("lift", lift)
+
+
+def _mean_lifts(cells: DataFrame) -> DataFrame:
+    """Each promotion's lift per sale, with an error clustered both ways (Cameron et al., 2011)."""
+    clusterings = [["customer_name"], ["day"], ["customer_name", "day"]]
+    clusters = cells.groupingSets(
+        [["promotion", *columns] for columns in clusterings], "promotion", "customer_name", "day"
+    ).agg(
+        F.grouping_id().alias("clustering"),
+        F.sum("sales").cast("double").alias("n"),
+        F.sum("lift").alias("lift"),
+    )
+    by_clustering = clusters.groupBy("promotion", "clustering").agg(
+        F.expr("count(*) AS clusters"),
+        F.expr("sum(n) AS compared"),
+        F.expr("sum(lift) / sum(n) AS effect"),
+        F.expr("sum(lift * lift) AS lifts"),
+        F.expr("sum(lift * n) AS mixed"),
+        F.expr("sum(n * n) AS sizes"),
+    )
+    variance = F.expr("(lifts - 2 * effect * mixed + effect * effect * sizes) / pow(compared, 2)")
+    # Clustering 0 is that by both, whose share the other two have counted twice.
+    both_ways = F.sum(F.when(F.col("clustering") == 0, -variance).otherwise(variance))
+    error = F.sqrt(F.greatest(both_ways, F.max(variance), F.lit(0.0)))
+    return by_clustering.groupBy("promotion").agg(
+        F.max("compared").cast("bigint").alias("compared_transactions"),
+        F.max("effect").alias("effect_per_sale"),
+        F.when(F.min("clusters") > 1, error).alias("standard_error"),
+    )
+
+
+def _day_effects(plain: DataFrame) -> DataFrame:
+    """Each day's least-squares ``day_effect``, by conjugate gradients with shoppers demeaned.
+
+    The cells are dealt by shopper once, so a step shuffles only its sums per day.
+    """
+    spark = plain.sparkSession
+    cells = plain.repartition(*_SHOPPER).sortWithinPartitions(*_SHOPPER).persist()
+    try:
+        (squared_ticket,) = cells.agg(F.expr("avg(pow(revenue / sales, 2))")).first()
+        days, sales, residual = _demeaned_by_day(cells, F.col("revenue"))
+
+        def per_day(values: np.ndarray) -> DataFrame:
+            return F.broadcast(spark.createDataFrame(pa.table({"day": days, "day_effect": values})))
+
+        effects, direction, size = np.zeros(len(days)), np.zeros(len(days)), np.inf
+        while True:
+            earlier, size = size, residual @ (residual / sales)
+            if size <= _TOLERANCE * (squared_ticket or 0):
+                return per_day(effects)
+            direction = residual / sales + size / earlier * direction
+            moved = cells.join(per_day(direction), "day")
+            *_, image = _demeaned_by_day(moved, F.expr("sales * day_effect"))
+            step = size / (direction @ image)
+            effects, residual = effects + step * direction, residual - step * image
+    finally:
+        cells.unpersist()
+
+
+def _demeaned_by_day(cells: DataFrame, amount: Column) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """The days in order, their sales, and their amounts less the shoppers' means per sale."""
+    # A shopper has one plain cell per day, however many sales they have.
+    shopper = Window.partitionBy(*_SHOPPER)
+    mean = F.sum(amount).over(shopper) / F.sum("sales").over(shopper)
+    demeaned = cells.select("day", "sales", (amount - F.col("sales") * mean).alias("rest"))
+    totals = demeaned.groupBy("day").sum("sales", "rest").toArrow().sort_by("day")
+    days, sales, rest = totals.columns
+    return days.combine_chunks(), sales.to_numpy(), rest.to_numpy()
