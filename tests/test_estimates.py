@@ -85,6 +85,13 @@ def test_frequent_customers(spark, folder):
     assert all(own < 0.005 * city_sales for city_sales, own in truth.values())
 
 
+@pytest.mark.parametrize("estimate", [sketches.ticket_percentiles, sketches.frequent_customers])
+def test_no_task_merges_a_sketch_from_every_split(spark, data_dir, capsys, estimate):
+    estimate(read_sales(spark, data_dir)).explain()
+    shuffles = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line]
+    assert ["merge_group" in line for line in shuffles] == [False, True]
+
+
 def test_city_overlap(spark, folder):
     statement = "SELECT city, list(DISTINCT customer_name) FROM pos_transactions GROUP BY city"
     customers = {city: set(names) for city, names in duck(folder).sql(statement).fetchall()}

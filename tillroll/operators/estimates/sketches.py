@@ -18,8 +18,8 @@ _THETA_SIZE = 13
 # Sketches that can be merged first meet in this many groups, so no task gets one from every split.
 _MERGE_GROUPS = 64
 
-# Percentiles are off by at most one part in this many of the rows.
-_PERCENTILE_ACCURACY = 5000
+# A KLL sketch of this size is off by less than 0.04% of the rows, 99 times in 100.
+_KLL_SIZE = 8192
 
 # A frequent-items sketch of m counters is off by at most this number over m, times the rows.
 _COUNTER_ERROR_FACTOR = 3.5
@@ -60,11 +60,22 @@ def distinct_customers(sketches: DataFrame) -> DataFrame:
 
 def ticket_percentiles(sales: DataFrame) -> DataFrame:
     """The estimated median, 90th and 99th percentile of the total per payment method and year."""
-    percentiles = F.percentile_approx("total_cost", [0.5, 0.9, 0.99], _PERCENTILE_ACCURACY)
+    cents = (F.col("total_cost") * 100).cast("bigint")
+
+    def percentile(percent: int) -> Column:
+        found = F.kll_sketch_get_quantile_bigint("costs", F.lit(percent / 100))
+        return (found.cast("decimal(20, 0)") / 100).cast("decimal(18, 2)").alias(f"p{percent}")
+
     return (
-        sales.groupBy("payment_method", sale_year().alias("year"))
-        .agg(F.count("*").alias("total_transactions"), percentiles.alias("found"))
-        .selectExpr("* EXCEPT (found)", "found[0] AS p50", "found[1] AS p90", "found[2] AS p99")
+        sales.withColumn("merge_group", _merge_group())
+        .groupBy("payment_method", sale_year().alias("year"), "merge_group")
+        .agg(F.count("*").alias("sales"), F.kll_sketch_agg_bigint(cents, _KLL_SIZE).alias("costs"))
+        .groupBy("payment_method", "year")
+        .agg(
+            F.sum("sales").alias("total_transactions"),
+            F.kll_merge_agg_bigint("costs", _KLL_SIZE).alias("costs"),
+        )
+        .select("payment_method", "year", "total_transactions", *map(percentile, (50, 90, 99)))
     )
 
 
@@ -79,13 +90,20 @@ def frequent_customers(
     least_share = min_share - max_error
     names = math.ceil(1 / (least_share - max_error))
     counters = math.ceil(_COUNTER_ERROR_FACTOR / max_error)
+    frequent = F.expr(f"approx_top_k_estimate(counters, {names})")
     return (
-        sales.groupBy("city")
+        sales.withColumn("merge_group", _merge_group())
+        .groupBy("city", "merge_group")
+        .agg(
+            F.count("*").alias("sales"),
+            F.expr(f"approx_top_k_accumulate(customer_name, {counters}) AS counters"),
+        )
+        .groupBy("city")
         .agg(
-            F.count("*").alias("city_transactions"),
-            F.expr(f"approx_top_k(customer_name, {names}, {counters})").alias("frequent"),
+            F.sum("sales").alias("city_transactions"),
+            F.expr(f"approx_top_k_combine(counters, {counters}) AS counters"),
         )
-        .select("*", F.inline("frequent").alias("customer_name", "approx_transactions"))
+        .select("*", F.inline(frequent).alias("customer_name", "approx_transactions"))
         .where(F.col("approx_transactions") >= least_share * F.col("city_transactions"))
         .select("city", "customer_name", "city_transactions", "approx_transactions")
     )
