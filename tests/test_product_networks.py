@@ -7,9 +7,10 @@ import numpy as np
 import pytest
 
 from tests.support import LIKE_A_CLUSTER, assert_rows, awkward_sales, duck, frame, sale
-from tillroll.operators.products import pair_counts, queries
+from tillroll.operators.products import itemsets, pair_counts, queries
 from tillroll.operators.products.centrality import product_centrality
 from tillroll.operators.products.itemsets import frequent_itemsets
+from tillroll.scaling.scratch import materialize
 
 BASKETS = {
     "awkward": [row["product"] for row in awkward_sales()],
@@ -79,6 +80,20 @@ def test_itemsets_of_the_sample(spark, data_dir, sample_baskets):
     assert_rows(queries.frequent_itemsets(spark, data_dir), itemsets_of(sample_baskets))
 
 
+def test_baskets_that_differ_only_in_rare_products_are_grown_once(spark, monkeypatch):
+    stored = []
+
+    def recorded(rows):
+        stored.append(materialize(rows))
+        return stored[-1]
+
+    monkeypatch.setattr(itemsets, "materialize", recorded)
+    texts = [f"A, B, C, D, Rare {number}" for number in range(200)]
+    found = frequent_itemsets(frame(spark, [sale(product=text) for text in texts]))
+    assert_rows(found, itemsets_of(product_sets(texts)))
+    assert 0 < sum(rows.count() for rows in stored) < 10
+
+
 def test_bundle_rules_of_the_sample(spark, data_dir, sample_baskets):
     counts = {frozenset(row[0].split(", ")): row[2] for row in itemsets_of(sample_baskets)}
     expected = []

@@ -9,7 +9,7 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.baskets import distinct_products
@@ -32,7 +32,7 @@ def frequent_itemsets(
         .selectExpr("nullif(product_a, product_b) AS stem", "product_b AS last", "basket_count")
     )
     levels = [frequent.rows.withColumn("set_size", F.expr("if(stem IS NULL, 1, 2)"))]
-    candidates = _extended(_as_stems(_extended(_baskets(sales))))
+    candidates = _extended(_as_stems(_extended(_baskets(sales, frequent))))
     set_size = 2
     # A larger frequent set needs one frequent subset for each of its products.
     while len(frequent.rows.take(set_size + 1)) > set_size:
@@ -78,16 +78,30 @@ def bundle_rules(itemsets: DataFrame, min_confidence: float = 0.2) -> DataFrame:
     )
 
 
-def _baskets(sales: DataFrame) -> DataFrame:
+def _baskets(sales: DataFrame, pairs: Lookup) -> DataFrame:
     """Sorted sets of ``products``, each standing for a number of ``baskets``, with no stem yet.
 
-    The work on a basket grows much faster than its length, so equal sets are merged first.
+    The work on a basket grows much faster than its length, so it is cut to the products that can
+    still count, and equal sets are then merged.
     """
     three_or_more = sales.where(F.col("product").like(PRODUCT_SEPARATOR.join("%%%")))
-    sets = three_or_more.groupBy(F.sort_array(distinct_products()).alias("products")).count()
+    products = F.sort_array(_promising(distinct_products(), pairs))
+    sets = three_or_more.groupBy(products.alias("products")).count()
     return sets.selectExpr("string(NULL) AS stem", "products", "count AS baskets")
 
 
+def _promising(products: Column, pairs: Lookup) -> Column:
+    """Those of the products that are in two frequent pairs, as all of a larger frequent set are.
+
+    This only saves work, so it is left out where the pairs are too many to broadcast.
+    """
+    if not pairs.is_small:
+        return products
+    members = pairs.rows.dropna(subset="stem").selectExpr("explode(array(stem, last)) AS name")
+    names = [row.name for row in members.groupBy("name").count().where("count > 1").collect()]
+    return F.filter(products, lambda name: name.isin(names))
+
+
 def _extended(stems: DataFrame) -> DataFrame:
     """Each stem with each of the products that may follow it in its basket."""
     return stems.selectExpr("*", "posexplode(products) AS (place, last)")
