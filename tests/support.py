@@ -104,6 +104,7 @@ def write_csv(
 
 def write_data_folder(folder: Path, sales=(), arrivals=(), staged=(), catalog=()) -> str:
     write_parquet(folder / "pos_transactions.parquet", sales, SALE_SCHEMA)
+    write_parquet(folder / "campaign_sales.parquet", sales, SALE_SCHEMA)
     write_parquet(folder / "pos_arrivals.parquet", arrivals, ARRIVAL_SCHEMA)
     write_parquet(folder / "staged_rows.parquet", staged, STAGED_SCHEMA)
     write_parquet(folder / "product_catalog.parquet", catalog, CATALOG_SCHEMA)

@@ -307,4 +307,4 @@ def test_odd_input_gives_finite_numbers(spark, tmp_path, name, sales):
     rows = MODELS[name](spark, write_data_folder(tmp_path, sales)).collect()
     values = [value for row in rows for value in row]
     assert all(math.isfinite(value) for value in values if isinstance(value, float))
-    assert name == "promo_causal_effect" or None not in values
+    assert name in ("promo_causal_effect", "campaign_effects") or None not in values

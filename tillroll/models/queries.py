@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.models import actions, forecasts, lapse, look_alikes, prices, propensity, segments
 from tillroll.models.promotion_effects import promotion_effects
 from tillroll.models.recommender import recommend_products
-from tillroll.sources.datasets import REPORT_DATE, read_catalog, read_sales
+from tillroll.sources.datasets import REPORT_DATE, read_campaign_sales, read_catalog, read_sales
 
 _A_YEAR_EARLIER = REPORT_DATE.replace(year=REPORT_DATE.year - 1)
 _SIX_MONTHS_EARLIER = REPORT_DATE - timedelta(days=181)
@@ -63,6 +63,11 @@ def promo_causal_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     return promotion_effects(read_sales(spark, data_dir))
 
 
+def campaign_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each targeted campaign earned or cost, beside what a plain comparison suggests."""
+    return promotion_effects(read_campaign_sales(spark, data_dir))
+
+
 def business_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stocking and marketing actions per city and season."""
     return actions.recommend_actions(read_sales(spark, data_dir), read_catalog(spark, data_dir))

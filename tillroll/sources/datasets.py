@@ -16,6 +16,11 @@ def read_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "pos_transactions", SALE_SCHEMA)
 
 
+def read_campaign_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales under promotions that were aimed at chosen customers and days."""
+    return _read(spark, data_dir, "campaign_sales", SALE_SCHEMA)
+
+
 def read_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """New, late, repeated and corrected sales, each with its time of arrival."""
     return _read(spark, data_dir, "pos_arrivals", ARRIVAL_SCHEMA)
