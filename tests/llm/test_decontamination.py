@@ -19,6 +19,7 @@ from tests.llm.support import (
 from tests.support import LIKE_A_CLUSTER
 from tillroll.llm import decontamination
 from tillroll.llm.decontamination import SpacedSeeds, drop_contaminated, find_leaks
+from tillroll.scaling.scratch import materialize
 
 ITEMS = [(number, " ".join(words(size, number))) for number, size in enumerate([6, 7, 11, 12, 40])]
 
@@ -81,6 +82,21 @@ def test_filtering_ignores_case_and_punctuation_and_odd_items(spark):
     assert_filtered(drop_contaminated(rows, documents(spark, items, "item_id")), rows, odd_rows())
 
 
+def test_hot_seeds_are_salted_if_the_benchmark_is_not_broadcast(
+    spark, settings, monkeypatch, capsys
+):
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    settings(LIKE_A_CLUSTER)
+    monkeypatch.setattr(decontamination, "materialize", explained)
+    rows = [(key, prose(30, key + 10) if key % 3 else ITEMS[3][1]) for key in range(90)]
+    expected = [(key, brute_force(text, ITEMS)) for key, text in rows]
+    assert_same(leaks_of(spark, rows, ITEMS), expected)
+    assert re.search(r"hashpartitioning\(seed#\w+, _salt", capsys.readouterr().out)
+
+
 def test_empty_tables(spark):
     assert leaks_of(spark, [(1, ITEMS[4][1])], []) == [(1, [])]
     assert leaks_of(spark, [], ITEMS) == []

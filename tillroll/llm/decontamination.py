@@ -109,11 +109,14 @@ def _leaks(documents: DataFrame, benchmark: DataFrame, seeds: SpacedSeeds) -> Da
     passages = Lookup.of(listed.drop("item_id").distinct())
     wanted = documents.sparkSession.sparkContext.broadcast(_bloom_filter(passages.rows))
     hits = documents.select(document_key(), _seed_rows(seeds, wanted))
+    if not passages.is_small:
+        # Copies of a leak make hot seeds. Finding those to salt them reads the hits once more.
+        hits = materialize(hits)
     matched = F.col("matched")
     first_word = F.col("first") + F.bit_count(matched.bitwiseXOR(matched - 1)) - 1
     last_word = F.col("first") + F.length(F.bin(matched)) - 1
     verified = materialize(
-        hits.join(passages.hinted(), "seed")
+        join_lookup(hits, passages, ["seed"])
         .select("key", "passage", "first", F.explode(_matched_words(seeds)).alias("matched"))
         .where(matched != 0)
         .select("key", "passage", first_word.alias("first_word"), last_word.alias("last_word"))
