@@ -33,7 +33,7 @@ def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def sequence_layout(documents: DataFrame) -> DataFrame:
     """The documents' pieces with their places in sequences, and a checksum of their ids."""
     pieces = cut_pieces(documents, tokenizer_file(VOCABULARY), SEQUENCE_TOKENS, END_ID)
-    return pack_pieces(_with_checksum(pieces), SEQUENCE_TOKENS)
+    return pack_pieces(_with_crc32(pieces), SEQUENCE_TOKENS)
 
 
 def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,7 +69,7 @@ def bit_packed_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place and checksum, read back from newly written token files."""
     folder = scratch_folder(spark, "tokens")
     write_token_files(read_documents(spark, data_dir), folder, tokenizer_file(VOCABULARY), END_ID)
-    return _with_checksum(read_token_files(spark, folder))
+    return _with_crc32(read_token_files(spark, folder))
 
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,7 +111,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return near_duplicate_groups(read_documents(spark, data_dir), MinHash(percent=85))
 
 
-def _with_checksum(rows: DataFrame) -> DataFrame:
+def _with_crc32(rows: DataFrame) -> DataFrame:
     return rows.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
 
 
