@@ -39,7 +39,7 @@ _VERSION = re.compile(r"v([0-9]+)")
 _BATCH_NAME = re.compile(r"[A-Za-z0-9]+([-_.][A-Za-z0-9]+)*")
 
 # For each table that this process is writing, the check that its lock still holds.
-_lock_checks: dict[str, Callable[[], None]] = {}
+_lock_confirmers: dict[str, Callable[[], None]] = {}
 
 
 class MissingTableError(FileNotFoundError):
@@ -116,12 +116,12 @@ class Table:
         While another run writes, this raises unless told to ``wait``.
         """
         with exclusive_run(self.spark, f"{self.folder}/locks", wait=wait) as confirm:
-            _lock_checks[self.folder] = confirm
+            _lock_confirmers[self.folder] = confirm
             try:
                 self._finish_pending()
                 yield
             finally:
-                _lock_checks.pop(self.folder, None)
+                _lock_confirmers.pop(self.folder, None)
 
     def has_batch(self, batch: str) -> bool:
         """Whether a change of this name has been made. Only a writer may ask."""
@@ -327,7 +327,7 @@ class Table:
         notes: Sequence[Mapping[str, Any]] = (),
     ) -> None:
         """Decide the change by writing its receipt, then carry it out."""
-        if confirm := _lock_checks.get(self.folder):
+        if confirm := _lock_confirmers.get(self.folder):
             confirm()
         receipt = {
             "batch": batch,
