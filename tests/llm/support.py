@@ -9,6 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tillroll.llm.encoding import tokenizer_file
@@ -94,13 +95,17 @@ def word_vocabulary() -> str:
 
 
 @cache
-def library_tokenizer(path: str) -> Tokenizer:
+def library_tokenizer(path: str) -> Tokenizer | SentencePieceProcessor:
+    if path.endswith(".model"):
+        return SentencePieceProcessor(model_file=path)
     return Tokenizer.from_file(path)
 
 
 def library_ids(text: str | None, path: str | None = None) -> list[int]:
     """The ids that the library gives a whole text."""
     tokenizer = library_tokenizer(path or word_vocabulary())
+    if isinstance(tokenizer, SentencePieceProcessor):
+        return tokenizer.encode(text or "")
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 

@@ -1,5 +1,7 @@
 """Encoding, splicing and counting must give what the library gives a whole text."""
 
+from functools import cache
+
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -19,6 +21,7 @@ from tillroll.llm import encoding
 from tillroll.llm.encoding import Encoder, tokenizer_file
 from tillroll.llm.splicing import Chunking, Splicer
 from tillroll.llm.token_counts import count_tokens
+from tillroll.llm.vocabularies import load_tokenizer
 
 # Fragments whose encoding depends on their neighbours.
 FRAGMENTS = [
@@ -27,14 +30,21 @@ FRAGMENTS = [
     *["́", "̣", "ᄀ", "ᅡ", "y" * 50],
 ]
 texts = st.lists(st.sampled_from(FRAGMENTS), min_size=40, max_size=160).map("".join)
-each_vocabulary = pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+each_vocabulary = pytest.mark.parametrize(
+    "name", ["word_bpe_49k.json", "byte_bpe_50k.json", "piece_bpe_32k.model"]
+)
+
+
+@cache
+def loaded(name: str):
+    return load_tokenizer(tokenizer_file(name))
 
 
 @each_vocabulary
 @settings(max_examples=150, deadline=None, derandomize=True)
 @given(text=texts, chunk=st.integers(20, 90), overlap=st.integers(1, 19))
 def test_spliced_chunks_equal_the_whole(name, text, chunk, overlap):
-    splicer = Splicer(library_tokenizer(tokenizer_file(name)), Chunking(chunk, overlap))
+    splicer = Splicer(loaded(name), Chunking(chunk, overlap))
     spliced = [each for part in splicer.parts(text) for each in part.ids]
     assert spliced == library_ids(text, tokenizer_file(name))
 
@@ -43,7 +53,7 @@ def test_spliced_chunks_equal_the_whole(name, text, chunk, overlap):
 @settings(max_examples=60, deadline=None, derandomize=True)
 @given(batch=st.lists(texts | st.text(max_size=30), max_size=5))
 def test_a_batch_is_encoded_like_its_texts(name, batch):
-    encoder = Encoder(library_tokenizer(tokenizer_file(name)), Chunking())
+    encoder = Encoder(loaded(name), Chunking())
     ids, offsets = encoder.encode(pa.array(["left out", *batch], pa.string())[1:], end_id=1)
     found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
     assert found == [[*library_ids(text, tokenizer_file(name)), 1] for text in batch]
@@ -65,11 +75,14 @@ def test_an_overlap_inside_a_long_word_is_widened():
     assert not any(part.widenings for part in parts[1:])
 
 
-def test_counts_of_odd_rows(spark):
-    rows = odd_rows()
+@each_vocabulary
+def test_counts_of_odd_rows(spark, name):
+    rows, path = odd_rows(), tokenizer_file(name)
     texts = with_clashing_columns(documents(spark, rows))
-    counts = count_tokens(texts, word_vocabulary()).collect()
-    expected = [(key, len((text or "").encode()), len(library_ids(text))) for key, text in rows]
+    counts = count_tokens(texts, path).collect()
+    expected = [
+        (key, len((text or "").encode()), len(library_ids(text, path))) for key, text in rows
+    ]
     assert_same((row[:3] for row in counts), expected)
     by_id = {row.doc_id: row for row in counts}
     assert by_id[905].n_chunks > 2 and by_id[906].n_widenings > 0

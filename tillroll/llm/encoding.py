@@ -1,4 +1,4 @@
-"""Turns texts into exactly the ids that a ``tokenizers`` file gives them, in bounded memory."""
+"""Turns texts into exactly the ids that a vocabulary file gives them, in bounded memory."""
 
 import json
 import os
@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from tillroll.llm.batches import flat_bytes
 from tillroll.llm.splicing import Chunking, Splicer
+from tillroll.llm.vocabularies import AnyTokenizer, load_tokenizer
 
 # Larger slices hold fewer distinct words per byte.
 ENCODING_SLICE_BYTES = 1 << 21
@@ -53,23 +54,21 @@ def load_encoder(path: str, chunking: Chunking) -> "Encoder":
     """The encoder of this Python worker, which keeps its word cache from task to task."""
     # Spark gives a task one core.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    return Encoder(Tokenizer.from_file(path), chunking)
+    return Encoder(load_tokenizer(path), chunking)
 
 
 class Encoder:
-    """Encodes without special tokens, truncation or padding.
+    """Encodes without adding special tokens.
 
     If the tokenizer's steps show that words are encoded independently, each distinct word is
     encoded once and looked up afterwards, which is about ten times as fast.
     """
 
-    def __init__(self, tokenizer: Tokenizer, chunking: Chunking):
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
+    def __init__(self, tokenizer: AnyTokenizer, chunking: Chunking):
         self.splicer = Splicer(tokenizer, chunking)
         self._tokenizer = tokenizer
-        self._by_word = _encodes_words_alone(tokenizer)
-        self._separator = self._ids(_SEPARATOR)
+        self._by_word = isinstance(tokenizer, Tokenizer) and _encodes_words_alone(tokenizer)
+        self._separator = self._ids(_SEPARATOR) if self._by_word else None
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:

@@ -11,7 +11,8 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
-from tokenizers import Tokenizer
+
+from tillroll.llm.vocabularies import AnyTokenizer
 
 # A cut can split a contraction, a combining sequence or a run of spaces; none reaches further.
 _UNSAFE_PRE_TOKENS = 3
@@ -40,7 +41,7 @@ class Part:
 class Splicer:
     """Gives the ids of a text of any length, while the tokenizer sees only a chunk at a time."""
 
-    def __init__(self, tokenizer: Tokenizer, chunking: Chunking):
+    def __init__(self, tokenizer: AnyTokenizer, chunking: Chunking):
         self._tokenizer, self._chunking = tokenizer, chunking
         # A cut may also fall inside a special string, which is then read as ordinary text.
         specials = tokenizer.get_added_tokens_decoder().values()
@@ -75,7 +76,7 @@ class Splicer:
 class _Chunk:
     """The encoding of a stretch of a text."""
 
-    def __init__(self, tokenizer: Tokenizer, text: str, start: int, end: int):
+    def __init__(self, tokenizer: AnyTokenizer, text: str, start: int, end: int):
         self.start, self.end = start, min(end, len(text))
         self._encoding = tokenizer.encode(text[start:end], add_special_tokens=False)
         self.ids = np.array(self._encoding.ids, "<u4")

@@ -17,7 +17,7 @@ from tillroll.llm.splicing import Chunking
 def count_tokens(
     documents: DataFrame, tokenizer: str, chunking: Chunking = Chunking()
 ) -> DataFrame:
-    """Per document ``n_bytes`` and ``n_tokens``, by the ``tokenizers`` file at the given path.
+    """Per document ``n_bytes`` and ``n_tokens``, by the vocabulary file at the given path.
 
     A text longer than one chunk is encoded in overlapping chunks that are spliced at stable
     boundaries; see `tillroll.llm.splicing`. The count is always that of encoding the whole text

@@ -22,13 +22,13 @@ import pyarrow.compute as pc
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from tillroll.llm.batches import binaries, map_partitions, offsets_of, slices
 from tillroll.llm.bit_packing import BitReader, BitWriter, bits_for
 from tillroll.llm.corpus import document_key, whole_text
 from tillroll.llm.encoding import ENCODING_SLICE_BYTES, load_encoder
 from tillroll.llm.splicing import Chunking
+from tillroll.llm.vocabularies import load_tokenizer
 from tillroll.scaling.joins import join_lookup
 from tillroll.scaling.ordering import rows_before, with_slices
 from tillroll.storage import Storage, escape_glob
@@ -48,7 +48,7 @@ def write_token_files(
     null or empty text is the end id alone. A folder that already holds a corpus is refused.
     """
     spark, storage = documents.sparkSession, Storage(documents.sparkSession)
-    largest_id = max(end_id, *Tokenizer.from_file(tokenizer).get_vocab().values())
+    largest_id = max(end_id, *load_tokenizer(tokenizer).get_vocab().values())
     write = partial(
         _write_shard, _ids_uri(storage, folder), tokenizer, end_id, bits_for(largest_id + 1),
         block_ids,
