@@ -20,6 +20,7 @@ from tillroll.llm.quality_rules import (
     drop_poor_quality,
     fit_references,
     jensen_shannon,
+    judge_corpus,
     judge_quality,
 )
 
@@ -51,15 +52,20 @@ def in_language(rows, lang: str | None):
 
 
 @pytest.fixture(scope="module")
-def references(spark):
-    """Learned from two languages; a third of the English rows are copies of one junk text."""
+def corpus(spark):
+    """Two languages; a third of the English rows are copies of one junk text."""
     english = [(key, prose(300, key)) for key in range(40)] + [(99, JUNK[1001])] * 20
     german = [(key, prose(300, key, GERMAN_WORDS)) for key in range(100, 130)]
     corpus = in_language(documents(spark, english + odd_rows()), "en")
     corpus = corpus.union(in_language(documents(spark, german), "de"))
     corpus = corpus.union(in_language(documents(spark, german[:3]), "rare"))
     corpus = corpus.union(in_language(documents(spark, german), None))
-    return fit_references(with_clashing_columns(corpus))
+    return with_clashing_columns(corpus)
+
+
+@pytest.fixture(scope="module")
+def references(corpus):
+    return fit_references(corpus)
 
 
 def test_each_frequent_language_gets_a_reference(references):
@@ -67,6 +73,16 @@ def test_each_frequent_language_gets_a_reference(references):
     assert {"der", "die", "und"} <= set(references[0].common_words[:7])
 
 
+def test_measuring_once_equals_fitting_and_then_judging(corpus, references):
+    assert_same(judge_corpus(corpus), judge_quality(corpus, references).collect())
+
+
+def test_a_corpus_without_languages_is_judged_by_the_base_rules(spark):
+    assert judge_corpus(documents(spark, [])).collect() == []
+    found = judge_corpus(documents(spark, [(1, JUNK[1001]), (2, None)]))
+    assert_same(found.select("doc_id", "kept"), [(1, True), (2, False)])
+
+
 def test_base_counts_equal_plain_python(spark, references):
     texts = [
         "a b c d e",

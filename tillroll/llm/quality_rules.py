@@ -5,7 +5,7 @@ language. Each is compared with the languages' references by Jensen-Shannon dist
 a built-in expression on one row, so judging needs no shuffle and no Python.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from operator import add
@@ -24,6 +24,7 @@ from tillroll.llm.text_statistics import (
     words_of,
 )
 from tillroll.scaling.ordering import top_per_group
+from tillroll.scaling.scratch import materialize
 
 # The commonest word, the next 2, the next 4 and so on each share a bin. Word frequencies fall about
 # as 1 / rank, so these bins are equally well filled even in a short text.
@@ -31,6 +32,9 @@ _WORD_BINS = 5
 _COMMON_WORD_CHARS = 5
 _REPEAT_WINDOW = 5
 
+# Each language's common words, by rank.
+type _Vocabularies = Mapping[str, tuple[str, ...]]
+
 
 @dataclass(frozen=True)
 class LanguageReference:
@@ -59,19 +63,29 @@ class QualityRules:
     min_words_for_distance: int = 50
 
 
+@dataclass(frozen=True)
+class ReferenceSupport:
+    """What a value of ``lang`` needs to get a reference.
+
+    It must have ``min_share`` of all documents, so there are at most ``1 / min_share`` references.
+    Only documents of ``min_words`` or more shape it, and there must be ``min_documents`` of them.
+    """
+
+    min_share: float = 0.01
+    min_documents: int = 10
+    min_words: int = 50
+
+
 def fit_references(
-    documents: DataFrame, min_share: float = 0.01, min_documents: int = 10, min_words: int = 50
+    documents: DataFrame, support: ReferenceSupport = ReferenceSupport()
 ) -> list[LanguageReference]:
-    """A reference for each value of ``lang`` that has ``min_share`` of the documents.
+    """A reference for each frequent value of ``lang``; none if that column is null or absent.
 
-    So there are at most ``1 / min_share`` of them. Each share is the median over the documents of
-    ``min_words`` or more, of which there must be ``min_documents``. Junk and copies thus cannot
-    bend a reference unless they are most of a language.
+    Each share is the median over the language's documents. Junk and copies thus cannot bend a
+    reference unless they are most of a language.
     """
     texts = documents.select(_declared_language(documents).alias("lang"), whole_text())
-    enough = max(min_documents, min_share * texts.count())
-    sizes = texts.dropna(subset="lang").groupBy("lang").count().where(F.col("count") >= enough)
-    vocabularies = _common_words(texts, sorted(row.lang for row in sizes.collect()))
+    vocabularies = _common_words(texts, support)
     if not vocabularies:
         return []
 
@@ -81,24 +95,10 @@ def fit_references(
             for lang, common in vocabularies.items()
         )
         characters = let(character_counts(F.col("text"), words), _character_histogram)
-        return F.when(F.size(words) >= min_words, F.concat(characters, F.coalesce(*by_language)))
+        both = F.concat(characters, F.coalesce(*by_language))
+        return F.when(F.size(words) >= support.min_words, both)
 
-    classes = len(CHARACTER_CLASSES)
-    # Rounding bounds the state of an exact median to 1,001 counts.
-    medians = (F.median(F.round(F.col("shares")[i], 3)) for i in range(classes + _WORD_BINS + 1))
-    typical = (
-        texts.where(F.col("lang").isin(*vocabularies))
-        .select("lang", let(words_of(F.col("text")), histograms).alias("shares"))
-        .groupBy("lang")
-        .agg(F.array(*medians), F.count("shares"))
-    )
-    return [
-        LanguageReference(
-            lang, vocabularies[lang], _scaled(shares[:classes]), _scaled(shares[classes:])
-        )
-        for lang, shares, count in sorted(typical.collect())
-        if count >= max(1, min_documents)
-    ]
+    return _references(texts, let(words_of(F.col("text")), histograms), vocabularies, support)
 
 
 def judge_quality(
@@ -118,6 +118,26 @@ def judge_quality(
     return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
 
 
+def judge_corpus(
+    documents: DataFrame,
+    rules: QualityRules = QualityRules(),
+    support: ReferenceSupport = ReferenceSupport(),
+) -> DataFrame:
+    """The result of `judge_quality` with the references that `fit_references` finds in these rows.
+
+    Each text is measured once, and both the references and the verdicts come from the stored
+    measures.
+    """
+    texts = documents.select("doc_id", _declared_language(documents).alias("lang"), whole_text())
+    vocabularies = _common_words(texts, support)
+    measured = materialize(texts.select("doc_id", "lang", _measures(vocabularies).alias("found")))
+    lang, found = F.col("lang"), F.col("found")
+    shares = F.concat(found["characters"], F.try_element_at(found["words"], lang))
+    shares = F.when(found["base"]["n_words"] >= support.min_words, shares)
+    verdict = _decide(found, lang, _references(measured, shares, vocabularies, support), rules)
+    return measured.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+
+
 def drop_poor_quality(
     documents: DataFrame,
     references: Sequence[LanguageReference],
@@ -138,7 +158,35 @@ def jensen_shannon(shares: Column, reference: Sequence[float]) -> Column:
     return F.sqrt(F.greatest(total, F.lit(0.0)))
 
 
+def _references(
+    rows: DataFrame, shares: Column, vocabularies: _Vocabularies, support: ReferenceSupport
+) -> list[LanguageReference]:
+    """Per ``lang`` the medians of ``shares``: both histograms end to end, or null to be ignored."""
+    classes = len(CHARACTER_CLASSES)
+    # Rounding bounds the state of an exact median to 1,001 counts.
+    medians = (F.median(F.round(F.col("shares")[i], 3)) for i in range(classes + _WORD_BINS + 1))
+    typical = (
+        rows.where(F.col("lang").isin(list(vocabularies)))
+        .select("lang", shares.alias("shares"))
+        .groupBy("lang")
+        .agg(F.array(*medians), F.count("shares"))
+    )
+    return [
+        LanguageReference(
+            lang, vocabularies[lang], _scaled(middle[:classes]), _scaled(middle[classes:])
+        )
+        for lang, middle, count in sorted(typical.collect())
+        if count >= max(1, support.min_documents)
+    ]
+
+
 def _verdict(lang: Column, references: Sequence[LanguageReference], rules: QualityRules) -> Column:
+    vocabularies = {reference.lang: reference.common_words for reference in references}
+    return let(_measures(vocabularies), lambda found: _decide(found, lang, references, rules))
+
+
+def _measures(vocabularies: _Vocabularies) -> Column:
+    """A text's ``base`` counts, ``n_chars``, and histograms of ``characters`` and of ``words``."""
     text = whole_text()
 
     def measures(words: Column, counts: Column) -> Column:
@@ -149,49 +197,58 @@ def _verdict(lang: Column, references: Sequence[LanguageReference], rules: Quali
             "n_dup_lines": repeats_among(lines_of(text)),
             "n_repeat_words": words_in_repeats(words, _REPEAT_WINDOW),
         }
-        has_characters = F.length(text) >= rules.min_chars_for_distance
-        has_words = F.size(words) >= rules.min_words_for_distance
-        is_known = lang.isin([reference.lang for reference in references])
+        fields = (count.cast("bigint").alias(name) for name, count in base.items())
         return F.struct(
-            *(count.cast("bigint").alias(name) for name, count in base.items()),
-            F.when(has_characters, _character_distance(counts, references)).alias("characters"),
-            F.when(has_words & is_known, _word_distance(words, references)).alias("words"),
-        )
-
-    def decide(found: Column) -> Column:
-        too_repetitive = 100 * found["n_repeat_words"] > rules.max_repeat_percent * found["n_words"]
-        base_failed = (found["n_words"] < rules.min_words) | too_repetitive
-        odd_characters = F.zeroifnull(found["characters"]) > rules.max_character_distance
-        allowance = rules.word_noise / F.greatest(found["n_words"], F.lit(1))
-        odd_words = F.zeroifnull(found["words"]) > F.sqrt(rules.max_word_distance**2 + allowance)
-        return (
-            found.dropFields("characters", "words")
-            .withField("base_failed", base_failed)
-            .withField("kept", ~(base_failed | odd_characters | odd_words))
-            .withField("character_distance", found["characters"])
-            .withField("word_distance", found["words"])
+            F.struct(*fields).alias("base"),
+            (counts["in_words"] + counts["spaces"]).alias("n_chars"),
+            _character_histogram(counts).alias("characters"),
+            _word_histograms(words, vocabularies).alias("words"),
         )
 
     def measured(words: Column) -> Column:
         return let(character_counts(text, words), lambda counts: measures(words, counts))
 
-    return let(let(words_of(text), measured), decide)
+    return let(words_of(text), measured)
+
 
+def _decide(
+    found: Column, lang: Column, references: Sequence[LanguageReference], rules: QualityRules
+) -> Column:
+    """The base counts of `_measures` with the verdict and the two distances."""
+    base, n_words = found["base"], found["base"]["n_words"]
+    too_repetitive = 100 * base["n_repeat_words"] > rules.max_repeat_percent * n_words
+    base_failed = (n_words < rules.min_words) | too_repetitive
+    allowance = rules.word_noise / F.greatest(n_words, F.lit(1))
 
-def _character_distance(counts: Column, references: Sequence[LanguageReference]) -> Column:
-    return let(
-        _character_histogram(counts),
-        lambda shares: _least([jensen_shannon(shares, r.character_shares) for r in references]),
+    def verdict(distances: Column) -> Column:
+        odd_characters = F.zeroifnull(distances[0]) > rules.max_character_distance
+        odd_words = F.zeroifnull(distances[1]) > F.sqrt(rules.max_word_distance**2 + allowance)
+        return (
+            base.withField("base_failed", base_failed)
+            .withField("kept", ~(base_failed | odd_characters | odd_words))
+            .withField("character_distance", distances[0])
+            .withField("word_distance", distances[1])
+        )
+
+    is_known = lang.isin([reference.lang for reference in references])
+    by_characters = [jensen_shannon(found["characters"], r.character_shares) for r in references]
+    by_words = [jensen_shannon(found["words"][r.lang], r.word_shares) for r in references]
+    nearest = F.array(
+        F.when(found["n_chars"] >= rules.min_chars_for_distance, _least(by_characters)),
+        F.when((n_words >= rules.min_words_for_distance) & is_known, _least(by_words)),
     )
+    return let(nearest, verdict)
+
 
+def _word_histograms(words: Column, vocabularies: _Vocabularies) -> Column:
+    """A map from each language to the histogram of its common words."""
 
-def _word_distance(words: Column, references: Sequence[LanguageReference]) -> Column:
-    def nearest(common: Column) -> Column:
-        histograms = (_word_histogram(common, F.size(words), r.common_words) for r in references)
-        return _least([jensen_shannon(h, r.word_shares) for h, r in zip(histograms, references)])
+    def by_language(common: Column) -> Column:
+        histograms = (_word_histogram(common, F.size(words), own) for own in vocabularies.values())
+        return F.map_from_arrays(F.lit(list(vocabularies)), F.array(*histograms))
 
-    in_any_language = sorted({word for each in references for word in each.common_words})
-    return let(_among(words, in_any_language), nearest)
+    in_any_language = sorted({word for own in vocabularies.values() for word in own})
+    return let(_among(words, in_any_language), by_language).cast("map<string, array<double>>")
 
 
 def _character_histogram(counts: Column) -> Column:
@@ -210,10 +267,13 @@ def _word_histogram(words: Column, total: Column, common: Sequence[str]) -> Colu
     return let(_among(words, common), shares)
 
 
-def _common_words(texts: DataFrame, languages: Sequence[str]) -> dict[str, tuple[str, ...]]:
-    """The commonest short words of each language, by rank."""
+def _common_words(texts: DataFrame, support: ReferenceSupport) -> _Vocabularies:
+    """The commonest short words of each frequent language."""
+    enough = max(support.min_documents, support.min_share * texts.count())
+    sizes = texts.dropna(subset="lang").groupBy("lang").count().where(F.col("count") >= enough)
+    languages = sorted(row.lang for row in sizes.collect())
     uses = (
-        texts.where(F.col("lang").isin(list(languages)))
+        texts.where(F.col("lang").isin(languages))
         .select("lang", F.explode(words_of(F.col("text"))).alias("word"))
         .where(F.length("word") <= _COMMON_WORD_CHARS)
         .groupBy("lang", "word")

@@ -10,7 +10,7 @@ from tillroll.llm.minhash import MinHash
 from tillroll.llm.near_duplicates import near_duplicate_groups
 from tillroll.llm.packing import cut_pieces, pack_pieces
 from tillroll.llm.quality_classifier import fit_rules, score_quality
-from tillroll.llm.quality_rules import fit_references, judge_quality
+from tillroll.llm.quality_rules import judge_corpus
 from tillroll.llm.secret_scan import MODEL_KIND, find_secrets, fit_secret_model, labelled_samples
 from tillroll.llm.sentence_dedup import drop_repeated_sentences
 from tillroll.llm.substring_dedup import drop_repeated_substrings
@@ -50,8 +50,7 @@ def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, its distances from the corpus's languages, and whether it stays."""
-    documents = read_documents(spark, data_dir)
-    return judge_quality(documents, fit_references(documents))
+    return judge_corpus(read_documents(spark, data_dir))
 
 
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
