@@ -59,9 +59,17 @@ def test_a_batch_is_encoded_like_its_texts(name, batch):
     assert found == [[*library_ids(text, tokenizer_file(name)), 1] for text in batch]
 
 
+def test_every_kind_of_space_is_encoded_as_the_library_does():
+    spaces = [*filter(str.isspace, map(chr, range(0x3001))), "\u180e", "\u200b", "\ufeff"]
+    batch = [f"{gap}AΣ{gap}b{gap * 2}\u0301e{gap}'s{gap}!{gap}7{gap}" for gap in spaces]
+    ids, offsets = Encoder(load_tokenizer(word_vocabulary()), Chunking()).encode(pa.array(batch))
+    found = [ids[start:end].tolist() for start, end in zip(offsets, offsets[1:])]
+    assert found == list(map(library_ids, batch))
+
+
 def test_a_full_word_cache_is_trimmed_and_stays_right(monkeypatch):
     monkeypatch.setattr(encoding, "_CACHED_WORDS", 100)
-    encoder = Encoder(library_tokenizer(word_vocabulary()), Chunking())
+    encoder = Encoder(load_tokenizer(word_vocabulary()), Chunking())
     for seed in range(6):
         text = prose(200, seed)
         assert encoder.encode(pa.array([text]))[0].tolist() == library_ids(text)
