@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.llm.corpus import read_benchmark, read_documents
 from tillroll.llm.decontamination import drop_contaminated
 from tillroll.llm.near_duplicates import drop_near_duplicates
-from tillroll.llm.quality_rules import drop_poor_quality, fit_references
+from tillroll.llm.quality_rules import drop_poor_quality, reference_table
 from tillroll.llm.queries import sequence_layout
 from tillroll.llm.secret_scan import fit_secret_model, labelled_samples, redact_secrets
 from tillroll.scaling.scratch import materialize
@@ -18,7 +18,7 @@ from tillroll.scaling.scratch import materialize
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what is tiny, repetitive or unlike any language, and so all null and empty texts."""
-    return drop_poor_quality(docs, fit_references(docs))
+    return drop_poor_quality(docs, reference_table(docs))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,6 +22,7 @@ from tillroll.llm.quality_rules import (
     jensen_shannon,
     judge_corpus,
     judge_quality,
+    reference_table,
 )
 
 GERMAN_WORDS = "der die und den von zu das mit sich des auf für ist im dem nicht".split()
@@ -51,6 +52,11 @@ def in_language(rows, lang: str | None):
     return rows.withColumn("lang", F.lit(lang).cast("string"))
 
 
+def labelled(spark, texts: list[tuple[str, str | None]]):
+    rows = [(key, *each) for key, each in enumerate(texts)]
+    return spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+
+
 @pytest.fixture(scope="module")
 def corpus(spark):
     """Two languages; a third of the English rows are copies of one junk text."""
@@ -115,6 +121,28 @@ def test_short_texts_and_unknown_languages_are_not_judged_by_words(spark, refere
     assert_same(found, [(1, True, True, None), (2, True, False, None)])
 
 
+def test_small_languages_and_unlabelled_texts_are_judged_by_words(spark):
+    # The 120 languages are made up for the test, and each has under 1% of the rows.
+    stems = [first + second for first in "abcdefghijkl" for second in "qrstuvwxyz"]
+    own = {f"x{stem}": [stem + ending for ending in "klmnopqrst"] for stem in stems}
+    good = [(prose(150, seed, own[lang]), lang) for lang in own for seed in range(10)]
+    good += [(prose(150, seed), "en") for seed in range(100)]
+    good += [(prose(150, 77, own["xaq"]), lang) for lang in (None, "en")] + [(prose(150, 7), None)]
+    junk = [(JUNK[1003], lang) for lang in (*own, "en", None)]
+    rows = labelled(spark, good + junk)
+    expected = [(key,) for key in range(len(good))]
+    assert_same(judge_corpus(rows).where("kept").select("doc_id"), expected)
+    assert_same(drop_poor_quality(rows, reference_table(rows)).select("doc_id"), expected)
+
+
+def test_a_small_label_of_junk_does_not_save_the_junk_of_others(spark):
+    good = [(prose(60, seed), "en") for seed in range(1200)]
+    junk = [(text, lang) for text in JUNK.values() for lang in ("en", None)]
+    only_junk = [(text, f"x{key}") for key, text in JUNK.items()] * 10
+    verdicts = judge_corpus(labelled(spark, junk + only_junk + good)).collect()
+    assert [row.kept for row in verdicts if row.doc_id < len(junk)] == [False] * len(junk)
+
+
 def test_distances(spark):
     pairs = [([0.5, 0.5, 0.0], [0.5, 0.5, 0.0]), ([1.0, 0.0], [0.0, 1.0]), ([1.0, 0.0], [0.5, 0.5])]
     found = spark.range(1).select(*(jensen_shannon(F.lit(a), b) for a, b in pairs)).first()

@@ -3,10 +3,14 @@
 Two histograms describe a text: its characters by class, and its words by how common they are in a
 language. Each is compared with the languages' references by Jensen-Shannon distance. Everything is
 a built-in expression on one row, so judging needs no shuffle and no Python.
+
+A text is compared with its declared language, with those of which it has the most common words, and
+with all frequent ones. So a small label that holds only junk cannot vouch for unrelated texts.
 """
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Sequence
+from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import add
 
@@ -23,8 +27,9 @@ from tillroll.llm.text_statistics import (
     words_in_repeats,
     words_of,
 )
+from tillroll.scaling.joins import join_lookup
 from tillroll.scaling.ordering import top_per_group
-from tillroll.scaling.scratch import materialize
+from tillroll.scaling.scratch import materialize, materialize_measured
 
 # The commonest word, the next 2, the next 4 and so on each share a bin. Word frequencies fall about
 # as 1 / rank, so these bins are equally well filled even in a short text.
@@ -32,8 +37,15 @@ _WORD_BINS = 5
 _COMMON_WORD_CHARS = 5
 _REPEAT_WINDOW = 5
 
-# Each language's common words, by rank.
-type _Vocabularies = Mapping[str, tuple[str, ...]]
+# Numbers, symbols and words in capitals do not tell which language a text is in.
+_TELLING_WORD = r"^[\p{Ll}\p{Lo}\p{Lm}\p{M}]+$"
+_REFERENCE_LIST = (
+    "array<struct<lang: string, common_words: array<string>, character_shares: array<double>, "
+    "word_shares: array<double>, is_frequent: boolean>>"
+)
+
+# A `reference_table`, or its rows.
+type References = DataFrame | Sequence[LanguageReference]
 
 
 @dataclass(frozen=True)
@@ -44,6 +56,7 @@ class LanguageReference:
     common_words: tuple[str, ...]
     character_shares: tuple[float, ...]
     word_shares: tuple[float, ...]
+    is_frequent: bool = True
 
 
 @dataclass(frozen=True)
@@ -67,55 +80,60 @@ class QualityRules:
 class ReferenceSupport:
     """What a value of ``lang`` needs to get a reference.
 
-    It must have ``min_share`` of all documents, so there are at most ``1 / min_share`` references.
-    Only documents of ``min_words`` or more shape it, and there must be ``min_documents`` of them.
+    Only documents of ``min_words`` or more shape it, and there must be ``min_documents`` of them,
+    however large the corpus. The largest language, and each with ``frequent_share`` of those
+    documents, is frequent: the texts of all other languages are compared with it too.
     """
 
-    min_share: float = 0.01
     min_documents: int = 10
     min_words: int = 50
+    frequent_share: float = 0.01
 
 
-def fit_references(
+def reference_table(
     documents: DataFrame, support: ReferenceSupport = ReferenceSupport()
-) -> list[LanguageReference]:
-    """A reference for each frequent value of ``lang``; none if that column is null or absent.
+) -> DataFrame:
+    """The fields of `LanguageReference` per ``lang``; no rows if that column is null or absent.
 
     Each share is the median over the language's documents. Junk and copies thus cannot bend a
     reference unless they are most of a language.
     """
-    texts = documents.select(_declared_language(documents).alias("lang"), whole_text())
+    texts = documents.select(_declared_language(documents), whole_text())
     vocabularies = _common_words(texts, support)
-    if not vocabularies:
-        return []
 
     def histograms(words: Column) -> Column:
-        by_language = (
-            F.when(F.col("lang") == lang, _word_histogram(words, F.size(words), common))
-            for lang, common in vocabularies.items()
-        )
         characters = let(character_counts(F.col("text"), words), _character_histogram)
-        both = F.concat(characters, F.coalesce(*by_language))
+        own = F.array(F.struct("lang", "common_words"))
+        by_language = let(_short(words), lambda short: _word_histograms(short, F.size(words), own))
+        both = F.concat(characters, by_language[F.col("lang")])
         return F.when(F.size(words) >= support.min_words, both)
 
-    return _references(texts, let(words_of(F.col("text")), histograms), vocabularies, support)
+    known = join_lookup(texts, vocabularies, ["lang"])
+    return _references(known, let(words_of(F.col("text")), histograms), vocabularies)
+
+
+def fit_references(
+    documents: DataFrame, support: ReferenceSupport = ReferenceSupport()
+) -> list[LanguageReference]:
+    """The rows of `reference_table` in order of ``lang``, to inspect or to use in a later run."""
+    rows = sorted(reference_table(documents, support).collect())
+    return [LanguageReference(lang, *map(tuple, lists), flag) for lang, *lists, flag in rows]
 
 
 def judge_quality(
-    documents: DataFrame,
-    references: Sequence[LanguageReference],
-    rules: QualityRules = QualityRules(),
+    documents: DataFrame, references: References, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """Per document its counts, its distances from the nearest references, and the verdict.
 
     ``base_failed`` marks texts with too few words, null and empty ones among them, or with too
     many words in repeated windows of five. The others are ``kept`` unless a distance exceeds its
     limit. A distance is null, and rejects nothing, if the text is too short for it or there is no
-    reference. The word distance is null too if the document's ``lang`` is null, absent or has no
-    reference; a wrong ``lang`` does no harm, since the nearest language is taken.
+    reference. The word distance is null too if ``lang`` names a language without a reference. A
+    null, absent or wrong ``lang`` does no harm, since the nearest language is taken.
     """
-    verdict = _verdict(_declared_language(documents), references, rules)
-    return documents.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    texts = documents.select("doc_id", _declared_language(documents), whole_text())
+    judged = _with_languages(texts, references).select("doc_id", _verdict(rules).alias("verdict"))
+    return judged.select("doc_id", "verdict.*")
 
 
 def judge_corpus(
@@ -128,64 +146,73 @@ def judge_corpus(
     Each text is measured once, and both the references and the verdicts come from the stored
     measures.
     """
-    texts = documents.select("doc_id", _declared_language(documents).alias("lang"), whole_text())
+    texts = documents.select("doc_id", _declared_language(documents), whole_text())
     vocabularies = _common_words(texts, support)
-    measured = materialize(texts.select("doc_id", "lang", _measures(vocabularies).alias("found")))
-    lang, found = F.col("lang"), F.col("found")
-    shares = F.concat(found["characters"], F.try_element_at(found["words"], lang))
+    measured = materialize(
+        _with_languages(texts, vocabularies).select("doc_id", "lang", _measures().alias("found"))
+    )
+    found = F.col("found")
+    shares = F.concat(found["characters"], F.try_element_at(found["words"], F.col("lang")))
     shares = F.when(found["base"]["n_words"] >= support.min_words, shares)
-    verdict = _decide(found, lang, _references(measured, shares, vocabularies, support), rules)
-    return measured.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    judged = _with_languages(measured, _references(measured, shares, vocabularies))
+    return judged.withColumn("verdict", _decide(found, rules)).select("doc_id", "verdict.*")
 
 
 def drop_poor_quality(
-    documents: DataFrame,
-    references: Sequence[LanguageReference],
-    rules: QualityRules = QualityRules(),
+    documents: DataFrame, references: References, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows that `judge_quality` keeps, unchanged."""
-    return documents.where(_verdict(_declared_language(documents), references, rules)["kept"])
+    rows = documents.select(F.struct("*").alias("row"), _declared_language(documents), whole_text())
+    return _with_languages(rows, references).where(_verdict(rules)["kept"]).select("row.*")
 
 
-def jensen_shannon(shares: Column, reference: Sequence[float]) -> Column:
+def jensen_shannon(shares: Column, reference: Column | Sequence[float]) -> Column:
     """The distance of two distributions: 0 if they are equal, 1 if they have nothing in common."""
 
     def divergence(ours: Column, theirs: Column) -> Column:
         parts = (F.when(p > 0, p * F.log2(2 * p / (ours + theirs))) for p in (ours, theirs))
         return reduce(add, map(F.zeroifnull, parts)) / 2
 
-    total = F.aggregate(F.zip_with(shares, F.lit(list(reference)), divergence), F.lit(0.0), _plus)
+    typical = reference if isinstance(reference, Column) else F.lit(list(reference))
+    total = F.aggregate(F.zip_with(shares, typical, divergence), F.lit(0.0), _plus)
     return F.sqrt(F.greatest(total, F.lit(0.0)))
 
 
-def _references(
-    rows: DataFrame, shares: Column, vocabularies: _Vocabularies, support: ReferenceSupport
-) -> list[LanguageReference]:
+def _references(rows: DataFrame, shares: Column, vocabularies: DataFrame) -> DataFrame:
     """Per ``lang`` the medians of ``shares``: both histograms end to end, or null to be ignored."""
     classes = len(CHARACTER_CLASSES)
     # Rounding bounds the state of an exact median to 1,001 counts.
-    medians = (F.median(F.round(F.col("shares")[i], 3)) for i in range(classes + _WORD_BINS + 1))
+    medians = [F.median(F.round(F.col("shares")[i], 3)) for i in range(classes + _WORD_BINS + 1)]
+    characters, words = F.array(*medians[:classes]), F.array(*medians[classes:])
     typical = (
-        rows.where(F.col("lang").isin(list(vocabularies)))
-        .select("lang", shares.alias("shares"))
+        rows.select("lang", shares.alias("shares"))
         .groupBy("lang")
-        .agg(F.array(*medians), F.count("shares"))
+        .agg(characters.alias("characters"), words.alias("words"))
     )
-    return [
-        LanguageReference(
-            lang, vocabularies[lang], _scaled(middle[:classes]), _scaled(middle[classes:])
-        )
-        for lang, middle, count in sorted(typical.collect())
-        if count >= max(1, support.min_documents)
-    ]
+    references = typical.join(vocabularies, "lang").select(
+        "lang",
+        "common_words",
+        _scaled(F.col("characters")).alias("character_shares"),
+        _scaled(F.col("words")).alias("word_shares"),
+        "is_frequent",
+    )
+    return materialize(references)
 
 
-def _verdict(lang: Column, references: Sequence[LanguageReference], rules: QualityRules) -> Column:
-    vocabularies = {reference.lang: reference.common_words for reference in references}
-    return let(_measures(vocabularies), lambda found: _decide(found, lang, references, rules))
+def _with_languages(rows: DataFrame, languages: References) -> DataFrame:
+    """Give each row the list of all ``languages``, since its text may be in any of them."""
+    if not isinstance(languages, DataFrame):
+        listed = json.dumps([asdict(reference) for reference in languages])
+        return rows.withColumn("languages", F.from_json(F.lit(listed), _REFERENCE_LIST))
+    together = languages.agg(F.collect_list(F.struct("*")).alias("languages"))
+    return rows.crossJoin(F.broadcast(together))
 
 
-def _measures(vocabularies: _Vocabularies) -> Column:
+def _verdict(rules: QualityRules) -> Column:
+    return let(_measures(), lambda found: _decide(found, rules))
+
+
+def _measures() -> Column:
     """A text's ``base`` counts, ``n_chars``, and histograms of ``characters`` and of ``words``."""
     text = whole_text()
 
@@ -198,11 +225,14 @@ def _measures(vocabularies: _Vocabularies) -> Column:
             "n_repeat_words": words_in_repeats(words, _REPEAT_WINDOW),
         }
         fields = (count.cast("bigint").alias(name) for name, count in base.items())
+        by_language = let(
+            _short(words), lambda short: _word_histograms(short, F.size(words), _candidates(short))
+        )
         return F.struct(
             F.struct(*fields).alias("base"),
             (counts["in_words"] + counts["spaces"]).alias("n_chars"),
             _character_histogram(counts).alias("characters"),
-            _word_histograms(words, vocabularies).alias("words"),
+            by_language.alias("words"),
         )
 
     def measured(words: Column) -> Column:
@@ -211,9 +241,7 @@ def _measures(vocabularies: _Vocabularies) -> Column:
     return let(words_of(text), measured)
 
 
-def _decide(
-    found: Column, lang: Column, references: Sequence[LanguageReference], rules: QualityRules
-) -> Column:
+def _decide(found: Column, rules: QualityRules) -> Column:
     """The base counts of `_measures` with the verdict and the two distances."""
     base, n_words = found["base"], found["base"]["n_words"]
     too_repetitive = 100 * base["n_repeat_words"] > rules.max_repeat_percent * n_words
@@ -230,25 +258,54 @@ def _decide(
             .withField("word_distance", distances[1])
         )
 
-    is_known = lang.isin([reference.lang for reference in references])
-    by_characters = [jensen_shannon(found["characters"], r.character_shares) for r in references]
-    by_words = [jensen_shannon(found["words"][r.lang], r.word_shares) for r in references]
+    def by_characters(reference: Column) -> Column:
+        return jensen_shannon(found["characters"], reference["character_shares"])
+
+    def by_words(reference: Column) -> Column:
+        return jensen_shannon(found["words"][reference["lang"]], reference["word_shares"])
+
+    def is_measured(lang: Column) -> Column:
+        return F.array_contains(F.map_keys(found["words"]), lang)
+
+    compared = F.filter("languages", lambda reference: is_measured(reference["lang"]))
+    characters, words = (F.array_min(F.transform(compared, by)) for by in (by_characters, by_words))
+    is_comparable = F.col("lang").isNull() | is_measured(F.col("lang"))
     nearest = F.array(
-        F.when(found["n_chars"] >= rules.min_chars_for_distance, _least(by_characters)),
-        F.when((n_words >= rules.min_words_for_distance) & is_known, _least(by_words)),
+        F.when(found["n_chars"] >= rules.min_chars_for_distance, characters),
+        F.when((n_words >= rules.min_words_for_distance) & is_comparable, words),
     )
     return let(nearest, verdict)
 
 
-def _word_histograms(words: Column, vocabularies: _Vocabularies) -> Column:
-    """A map from each language to the histogram of its common words."""
+def _candidates(words: Column) -> Column:
+    """Those of ``languages`` that are declared, frequent, or best matched by the words."""
+
+    def overlaps(telling: Column) -> Column:
+        return F.transform(
+            "languages", lambda each: F.size(F.array_intersect(telling, each["common_words"]))
+        )
+
+    def chosen(shared: Column, most: Column) -> Column:
+        def is_chosen(each: Column, place: Column) -> Column:
+            is_best = (shared[place] == most) & (most > 0)
+            return each["is_frequent"] | each["lang"].eqNullSafe(F.col("lang")) | is_best
+
+        return F.filter("languages", is_chosen)
 
-    def by_language(common: Column) -> Column:
-        histograms = (_word_histogram(common, F.size(words), own) for own in vocabularies.values())
-        return F.map_from_arrays(F.lit(list(vocabularies)), F.array(*histograms))
+    counts = let(F.filter(F.array_distinct(words), lambda w: w.rlike(_TELLING_WORD)), overlaps)
+    searched = let(counts, lambda each: let(F.array_max(each), lambda most: chosen(each, most)))
+    all_frequent = F.forall("languages", lambda each: each["is_frequent"])
+    return F.when(all_frequent, F.col("languages")).otherwise(searched)
 
-    in_any_language = sorted({word for own in vocabularies.values() for word in own})
-    return let(_among(words, in_any_language), by_language).cast("map<string, array<double>>")
+
+def _word_histograms(words: Column, total: Column, languages: Column) -> Column:
+    """A map from each of the languages to the histogram of its common words."""
+
+    def entry(language: Column) -> Column:
+        histogram = _word_histogram(words, total, language["common_words"])
+        return F.struct(language["lang"].alias("lang"), histogram.alias("histogram"))
+
+    return let(F.transform(languages, entry), F.map_from_entries)
 
 
 def _character_histogram(counts: Column) -> Column:
@@ -256,24 +313,34 @@ def _character_histogram(counts: Column) -> Column:
     return F.array(*(counts[name] / total for name in CHARACTER_CLASSES))
 
 
-def _word_histogram(words: Column, total: Column, common: Sequence[str]) -> Column:
+def _word_histogram(words: Column, total: Column, common: Column) -> Column:
     """The share of ``total`` words in each bin of common words, and last the share of the rest."""
 
-    def shares(found: Column) -> Column:
-        bins = (common[2**power - 1 : 2 ** (power + 1) - 1] for power in range(_WORD_BINS))
-        counts = [*(F.size(_among(found, members)) for members in bins), total - F.size(found)]
-        return F.array(*(count / F.greatest(total, F.lit(1)) for count in counts))
+    def with_uses(count: Column, word: Column) -> Column:
+        return count + F.size(words) - F.size(F.array_remove(words, word))
+
+    def per_bin(present: Column) -> Column:
+        bins = (F.slice(common, 2**power, 2**power) for power in range(_WORD_BINS))
+        used = (F.array_intersect(members, present) for members in bins)
+        return F.array(*(F.aggregate(members, F.lit(0), with_uses) for members in used))
+
+    def shares(counts: Column) -> Column:
+        with_rest = F.array_append(counts, total - F.aggregate(counts, F.lit(0), _plus))
+        return F.transform(with_rest, lambda count: count / F.greatest(total, F.lit(1)))
 
-    return let(_among(words, common), shares)
+    return let(let(F.array_intersect(words, common), per_bin), shares)
 
 
-def _common_words(texts: DataFrame, support: ReferenceSupport) -> _Vocabularies:
-    """The commonest short words of each frequent language."""
-    enough = max(support.min_documents, support.min_share * texts.count())
-    sizes = texts.dropna(subset="lang").groupBy("lang").count().where(F.col("count") >= enough)
-    languages = sorted(row.lang for row in sizes.collect())
+def _common_words(texts: DataFrame, support: ReferenceSupport) -> DataFrame:
+    """Per ``lang`` with enough documents: its short ``common_words`` by rank, ``is_frequent``."""
+    is_long = F.col("text").rlike(rf"^\s*+(?:\S++\s*+){{{support.min_words}}}")
+    counted = texts.dropna(subset="lang").where(is_long).groupBy("lang").count()
+    sizes, bars = materialize_measured(
+        counted.where(F.col("count") >= support.min_documents),
+        frequent=F.least(F.max("count"), F.sum("count") * support.frequent_share),
+    )
     uses = (
-        texts.where(F.col("lang").isin(languages))
+        texts.dropna(subset="lang")
         .select("lang", F.explode(words_of(F.col("text"))).alias("word"))
         .where(F.length("word") <= _COMMON_WORD_CHARS)
         .groupBy("lang", "word")
@@ -281,25 +348,28 @@ def _common_words(texts: DataFrame, support: ReferenceSupport) -> _Vocabularies:
     )
     order = [F.col("word").rlike(r"^[\p{L}\p{M}]+$").desc(), F.desc("count"), "word"]
     top = top_per_group(uses, ["lang"], order, 2**_WORD_BINS - 1, "rank")
-    ranked = sorted(top.collect(), key=lambda row: row.rank)
-    return {lang: tuple(row.word for row in ranked if row.lang == lang) for lang in languages}
+    ranked = F.sort_array(F.collect_list(F.struct("rank", "word")))["word"].alias("ranked")
+    vocabularies = sizes.join(top.groupBy("lang").agg(ranked), "lang", "left").select(
+        "lang",
+        F.coalesce("ranked", F.array()).alias("common_words"),
+        (F.col("count") >= F.lit(bars["frequent"])).alias("is_frequent"),
+    )
+    return materialize(vocabularies)
 
 
 def _declared_language(documents: DataFrame) -> Column:
-    return (F.col("lang") if "lang" in documents.columns else F.lit(None)).cast("string")
-
-
-def _among(words: Column, members: Sequence[str]) -> Column:
-    return F.filter(words, lambda word: word.isin(list(members)))
+    declared = F.col("lang") if "lang" in documents.columns else F.lit(None)
+    return declared.cast("string").alias("lang")
 
 
-def _least(values: Sequence[Column]) -> Column:
-    return F.array_min(F.array(*values).cast("array<double>"))
+def _short(words: Column) -> Column:
+    return F.filter(words, lambda word: F.length(word) <= _COMMON_WORD_CHARS)
 
 
 def _plus(total: Column, value: Column) -> Column:
     return total + value
 
 
-def _scaled(shares: Sequence[float]) -> tuple[float, ...]:
-    return tuple(share / (sum(shares) or 1) for share in shares)
+def _scaled(shares: Column) -> Column:
+    total = F.aggregate(shares, F.lit(0.0), _plus)
+    return F.transform(shares, lambda share: F.zeroifnull(F.try_divide(share, total)))
