@@ -2,6 +2,7 @@
 
 import random
 import re
+from itertools import accumulate, chain
 
 from tests.llm.support import assert_same, documents, odd_rows, prose, with_clashing_columns, words
 from tests.support import LIKE_A_CLUSTER
@@ -22,6 +23,15 @@ def brute_force(rows, size: SpanSize) -> list[tuple]:
     seen, results = set(), {}
     for row in sorted(set(rows), key=lambda row: (row[0] is None, row[0] or 0)):
         own, removed = sentences(row[1]), set()
+        split = [re.findall(r"\S+", sentence, re.ASCII) for sentence in own]
+        flat, before = list(chain(*split)), [0, *accumulate(map(len, split))]
+        for first in range(len(own) - size.sentences + 1):
+            end = first + size.sentences
+            for start in range(max(0, before[end] - size.min_words), before[first] + 1):
+                if len(window := flat[start : start + size.min_words]) == size.min_words:
+                    match = (tuple(own[first:end]), before[first] - start, *window)
+                    removed.update(range(first, end) if match in seen else ())
+                    seen.add(match)
         for first in range(len(own)):
             ends = (end for end in range(first + 1, len(own) + 1) if is_span(own[first:end]))
             if end := next(ends, None):
@@ -57,6 +67,17 @@ def test_a_common_passage_stays_only_in_the_first_document(spark):
     assert_same(drop_repeated_sentences(documents(spark, rows)).select("doc_id", "text"), expected)
 
 
+def test_short_sentences_go_if_the_equal_words_around_them_are_enough(spark):
+    def text(key: int, before: int, after: int, run: str = "Yes. No. Maybe. ") -> str:
+        left, right = words(30, 1)[-before:], words(30, 2)[:after]
+        return f"Own{key} {' '.join(left)}. {run}{' '.join(right)} own{key}."
+
+    shapes = [(1, 30, 30), (2, 11, 11), (3, 2, 20), (4, 11, 10), (5, 25, 25)]
+    rows = [(shape[0], text(*shape)) for shape in shapes]
+    expected = [rows[0], rows[3], *((shapes[at][0], text(*shapes[at], "")) for at in (1, 2, 4))]
+    assert_same(drop_repeated_sentences(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
 def test_no_documents_and_no_words(spark):
     assert drop_repeated_sentences(documents(spark, [])).collect() == []
     assert_same(drop_repeated_sentences(documents(spark, [(1, None)])), [(1, 0, 0, "")])

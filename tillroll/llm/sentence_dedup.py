@@ -12,14 +12,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.batches import batch_column, lists, record
+from tillroll.llm.batches import batch_column, lists, offsets_of, record
 from tillroll.llm.corpus import document_key, whole_text
-from tillroll.llm.hashing import Texts, owners, runs, span_hashes
+from tillroll.llm.hashing import Texts, owners, places_within, runs, span_hashes
 from tillroll.scaling.joins import join_lookup
 from tillroll.scaling.scratch import materialize
 
 _IS_STOP = np.isin(np.arange(256), list(b".!?"))
 _IS_CLOSER = np.isin(np.arange(256), list(b"\"')]"))
+_SPAN_LIST = "array<struct<hash: long, check: long, first: int, length: int, is_short: boolean>>"
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,9 @@ class SpanSize:
     """A span is the shortest run that has ``sentences`` sentences and ``min_words`` words.
 
     The second bound spares short phrases that recur by chance. A run of ``enough_words`` words is
-    a span even with fewer sentences, so that passages of long sentences are found too.
+    a span even with fewer sentences, so that passages of long sentences are found too. A run of
+    ``sentences`` with too few words is a span together with the words around it that bring it to
+    ``min_words``; those must match as well, but only the run is removed.
     """
 
     sentences: int = 3
@@ -45,32 +48,40 @@ def drop_repeated_sentences(documents: DataFrame, size: SpanSize = SpanSize()) -
     text is returned as the empty one.
     """
     texts = documents.select("doc_id", document_key(), whole_text())
-    listed = batch_column(
-        partial(_spans, size), "array<struct<hash: bigint, check: bigint, first: int>>", "text"
-    )
-    spans = materialize(texts.select("key", F.inline(listed)))
-    # Most spans are unique. Counting half of the hash alone keeps the one large aggregate narrow.
-    repeated = materialize(spans.groupBy("hash").count().where("count > 1").select("hash"))
-    placed = spans.select("hash", "check", F.struct("key", "first").alias("place"))
-    placed = materialize(placed.join(repeated, "hash", "semi"))
+    listed = batch_column(partial(_spans, size), _SPAN_LIST, "text")
+    spans = _recurring(texts.select("key", F.inline(listed)))
+    # A short run has many windows of words around it, so they are hashed only if the run recurs.
+    short = spans.where("is_short").groupBy("key").agg(F.collect_set("first").alias("firsts"))
+    around = batch_column(partial(_windows, size), _SPAN_LIST, "text", "firsts")
+    windows = _recurring(join_lookup(texts, short, ["key"]).select("key", F.inline(around)))
+    place = F.struct("key", "first", "length").alias("place")
+    placed = spans.where("NOT is_short").union(windows).select("hash", "check", place)
     earliest = materialize(placed.groupBy("hash", "check").agg(F.min("place").alias("earliest")))
     later = (
         placed.join(earliest, ["hash", "check"])
         .where("place != earliest")
         .groupBy("place.key")
-        .agg(F.collect_set("place.first").alias("firsts"))
+        .agg(F.collect_set(F.struct("place.first", "place.length")).alias("repeats"))
     )
     cleaned = batch_column(
         partial(_without_spans, size),
         "struct<n_sentences: bigint, n_removed: bigint, text: string>",
         "text",
-        "firsts",
+        "repeats",
     )
     results = join_lookup(texts, later, ["key"], "left").withColumn("cleaned", cleaned)
     text = F.coalesce("cleaned.text", "text").alias("text")
     return results.select("doc_id", "cleaned.n_sentences", "cleaned.n_removed", text)
 
 
+def _recurring(spans: DataFrame) -> DataFrame:
+    """The spans whose ``hash`` occurs more than once."""
+    spans = materialize(spans)
+    # Most spans are unique. Counting half of the hash alone keeps the one large aggregate narrow.
+    repeated = materialize(spans.groupBy("hash").count().where("count > 1").select("hash"))
+    return materialize(spans.join(repeated, "hash", "semi"))
+
+
 class _Sentences:
     """The sentences of some texts, numbered through all of them."""
 
@@ -85,6 +96,7 @@ class _Sentences:
         words_before = np.r_[0, np.flatnonzero(is_last) + 1]
         self.starts, self.ends = word_starts[words_before[:-1]], word_ends[words_before[1:] - 1]
         self.offsets = self.texts.firsts(self.starts)
+        self.word_starts, self.word_ends, self.words_before = word_starts, word_ends, words_before
 
         def reaching(words: int) -> np.ndarray:
             return np.searchsorted(words_before, words_before[:-1] + max(1, words))
@@ -92,6 +104,20 @@ class _Sentences:
         regular = np.maximum(np.arange(len(self.starts)) + size.sentences, reaching(size.min_words))
         self.span_ends = np.minimum(regular, reaching(size.enough_words))
 
+    def hashes(self, firsts: np.ndarray, ends: np.ndarray, seed: int) -> np.ndarray:
+        """A hash of each run of sentences."""
+        each = span_hashes(self.texts.data, self.starts, self.ends, seed)
+        return span_hashes(each, firsts, ends, seed).view(np.int64)
+
+    def listed(self, firsts: np.ndarray, ends: np.ndarray, hashes, is_short) -> pa.Array:
+        """The runs of sentences with their two hashes, as a list per text."""
+        starts = self.offsets[owners(self.offsets)[firsts]]
+        first, length = np.int32([firsts - starts, ends - firsts])
+        one, other = hashes
+        each = record(hash=one, check=other, first=first, length=length, is_short=is_short)
+        order = np.argsort(firsts, kind="stable")
+        return lists(each.take(order), np.searchsorted(firsts[order], self.offsets))
+
     def text_without(self, row: int, removed: np.ndarray) -> str:
         """A text without its marked sentences. Lines that were apart stay apart."""
         own = slice(*self.offsets[row : row + 2])
@@ -109,25 +135,52 @@ class _Sentences:
 def _spans(size: SpanSize, texts: pa.Array) -> pa.Array:
     sentences = _Sentences(texts, size)
     offsets, rows = sentences.offsets, owners(sentences.offsets)
-    firsts = np.flatnonzero(sentences.span_ends <= offsets[rows + 1])
+    whole = np.flatnonzero(sentences.span_ends <= offsets[rows + 1])
+    short = np.flatnonzero(np.arange(len(rows)) + size.sentences <= offsets[rows + 1])
+    before = sentences.words_before
+    short = short[before[short + size.sentences] - before[short] < size.min_words]
+    firsts, ends = np.r_[whole, short], np.r_[sentences.span_ends[whole], short + size.sentences]
+    hashes = [sentences.hashes(firsts, ends, seed) for seed in (0, 1)]
+    return sentences.listed(firsts, ends, hashes, np.arange(len(firsts)) >= len(whole))
 
-    def hashes(seed: int) -> np.ndarray:
-        each = span_hashes(sentences.texts.data, sentences.starts, sentences.ends, seed)
-        return span_hashes(each, firsts, sentences.span_ends[firsts], seed).view(np.int64)
 
-    numbers = (firsts - offsets[rows[firsts]]).astype(np.int32)
-    spans = record(hash=hashes(0), check=hashes(1), first=numbers)
-    return lists(spans, np.searchsorted(firsts, offsets))
-
-
-def _without_spans(size: SpanSize, texts: pa.Array, firsts: pa.Array) -> pa.Array:
+def _windows(size: SpanSize, texts: pa.Array, short_runs: pa.Array) -> pa.Array:
+    """The given short runs, each hashed with every window of ``min_words`` words that holds it."""
+    sentences = _Sentences(texts, size)
+    offsets, before = sentences.offsets, sentences.words_before
+    rows = short_runs.value_parent_indices().to_numpy()
+    short = np.sort(offsets[rows] + short_runs.flatten().to_numpy())
+    earliest = np.maximum(before[short + size.sentences] - size.min_words, before[offsets[rows]])
+    latest = np.minimum(before[short], before[offsets[rows + 1]] - size.min_words)
+    edges = offsets_of(np.maximum(latest - earliest + 1, 0))
+    run = owners(edges)
+    firsts, starts = short[run], earliest[run] + places_within(edges)
+
+    def hashed(seed: int) -> np.ndarray:
+        words = span_hashes(sentences.texts.data, sentences.word_starts, sentences.word_ends, seed)
+        around = span_hashes(words, starts, starts + size.min_words, seed).view(np.int64)
+        lead = before[firsts] - starts
+        return sentences.hashes(firsts, firsts + size.sentences, seed) + around + lead
+
+    hashes = np.array([hashed(0), hashed(1)])
+    # Of a run's windows that its own text has had before, one is enough to remove it.
+    needed = np.zeros(len(run), bool)
+    needed[np.unique(np.c_[rows[run], hashes.T], axis=0, return_index=True)[1]] = True
+    known = np.flatnonzero(~needed)
+    needed[known[np.unique(run[known], return_index=True)[1]]] = True
+    firsts, is_short = firsts[needed], np.ones(needed.sum(), bool)
+    return sentences.listed(firsts, firsts + size.sentences, hashes[:, needed], is_short)
+
+
+def _without_spans(size: SpanSize, texts: pa.Array, repeats: pa.Array) -> pa.Array:
     """The counts and the new texts; null for a text that stays as it is."""
     sentences = _Sentences(texts, size)
     offsets = sentences.offsets
-    rows = firsts.value_parent_indices().to_numpy()
-    places = offsets[rows] + firsts.flatten().to_numpy()
+    rows = repeats.value_parent_indices().to_numpy()
+    firsts, lengths = (field.to_numpy() for field in repeats.flatten().flatten())
+    places = offsets[rows] + firsts
     reach = np.zeros(offsets[-1], np.int64)
-    reach[places] = sentences.span_ends[places]
+    np.maximum.at(reach, places, places + lengths)
     removed = np.arange(len(reach)) < np.maximum.accumulate(reach)
     changed = [None] * len(texts)
     for row in np.unique(rows):
