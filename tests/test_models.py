@@ -212,6 +212,21 @@ def test_a_rarely_bought_product_leads_to_its_partner(spark):
     assert first.product_name == "Partner"
 
 
+@pytest.mark.parametrize("sizes", [{}, {"predictors": 5, "shelf_size": 4}])
+def test_recommendations_are_one_ridge_fit_for_any_tile_size(spark, sizes):
+    bought = np.random.default_rng(1).random((60, 12)) < 0.5
+    baskets = [", ".join(map(str, np.flatnonzero(row))) for row in bought]
+    sales = [sale(customer_name=str(key), product=basket) for key, basket in enumerate(baskets)]
+    expected = {}
+    for product, wanted in enumerate(bought.T):
+        others = np.c_[np.delete(bought, product, axis=1), np.ones(60)]
+        weights = np.linalg.pinv(others.T @ others + 0.3 * 60 * np.eye(12)) @ (others.T @ wanted)
+        expected |= {(key, product): others[key] @ weights for key in np.flatnonzero(~wanted)}
+    picks = recommend_products(frame(spark, sales), date(2025, 1, 1), 12, **sizes).collect()
+    found = {(int(row.customer_name), int(row.product_name)): row.score for row in picks}
+    assert found == pytest.approx(expected, abs=1e-5)
+
+
 def test_look_alikes_that_miss_their_target_are_refused(spark, data_dir):
     with pytest.raises(RuntimeError, match="widen the blocks"):
         similar_customers(read_sales(spark, data_dir), block_size=4, max_passes=2)

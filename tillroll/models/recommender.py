@@ -1,33 +1,33 @@
 """Recommends products that a customer has not bought, from those that they have.
 
 For every product, a ridge regression over all customers predicts buying it from having bought each
-other product (Steck, "Embarrassingly Shallow Autoencoders for Sparse Data", 2019). The inputs are
-taken in groups, most widely bought first, and each group is fitted to what the earlier ones leave
-unexplained. Training is passes of sums and keeps nothing per customer. The range is predicted one
-shelf at a time, so what is broadcast has a fixed size and yet every purchase counts.
+other product (Steck, "Embarrassingly Shallow Autoencoders for Sparse Data", 2019). All weights
+come from the inverse of one matrix, which counts the buyers of each pair of products. It is summed,
+inverted and applied in tiles on the executors, so the fit is the same for a range of any size.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from datetime import date
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.models.arrays import in_blocks, membership, sum_over_blocks, symmetric_inverse
+from tillroll.models.arrays import in_blocks, membership
 from tillroll.models.features import bought_products, sales_before
+from tillroll.models.tiles import TILE_SCHEMA, each_below, inverse, tile_rows
 from tillroll.operators.products.shelves import Shelves
+from tillroll.scaling.joins import Lookup, join_lookup
 from tillroll.scaling.ordering import top_per_group
 from tillroll.scaling.scratch import materialize, materialize_measured
 
 _BLOCK_ROWS = 2048
-_BROADCAST_WEIGHTS = 1 << 23
+_TASK_CUSTOMERS = 8192
+_TASK_WEIGHTS = 1 << 23
 
-# Groups of input products, each with its weights for the products of a shelf.
-type _Model = list[tuple[pa.Array, np.ndarray]]
+# No product has the empty name. Every customer is given it, so that its weights carry popularity.
+_CONSTANT = ""
 
 
 def recommend_products(
@@ -41,93 +41,106 @@ def recommend_products(
 ) -> DataFrame:
     """The ``count`` best unbought products of each customer, learned from sales before ``cutoff``.
 
-    ``ridge`` is the penalty per customer, so it need not change as the data grows. A group of
-    inputs has ``predictors`` products.
+    ``ridge`` is the penalty per customer, so it need not change as the data grows. A task works on
+    tiles of ``predictors`` products a side, or scores about ``shelf_size`` products; neither
+    changes the fit.
     """
-    customers, learned_from = materialize_measured(
+    bought, learned_from = materialize_measured(
         bought_products(sales_before(sales, cutoff)), customers=F.count("*")
     )
-    products, on_sale = materialize_measured(
-        customers.selectExpr("explode(products) AS product_name").groupBy("product_name").count(),
-        products=F.count("*"),
+    with_constant = F.explode(F.array_append("products", _CONSTANT)).alias("product_name")
+    purchases = bought.select("customer_name", with_constant)
+    number = F.row_number().over(Window.orderBy("product_name")) - 1
+    products = Lookup.of(purchases.select("product_name").distinct().withColumn("number", number))
+    customers = materialize(
+        join_lookup(purchases, products, ["product_name"])
+        .groupBy("customer_name")
+        .agg(F.collect_list("number").alias("numbers"))
     )
-    names = products.orderBy(F.desc("count"), "product_name").toArrow()["product_name"]
-    groups = [names[at:][:predictors].combine_chunks() for at in range(0, len(names), predictors)]
-    shelf_size = min(shelf_size, _BROADCAST_WEIGHTS // max(len(names), 1) + 1)
+    size = max(products.rows.count(), 1)
+    blocks = learned_from["customers"] // _TASK_CUSTOMERS + 1
+    customers = customers.withColumn("block", F.pmod(F.hash("customer_name"), blocks))
     penalty = ridge * max(learned_from["customers"], 1)
-    shelves = Shelves.holding(on_sale["products"], shelf_size)
-    picks = []
-    for number in shelves:
-        shelf = _names(products.where(shelves.of("product_name") == number))
-        model: _Model = []
-        for group in groups:
-            model.append((group, _fit(customers, model, group, shelf, penalty)))
-        picks.append(_best_of_shelf(customers, shelf, _without_self(model, shelf), count))
-    best_first = [F.desc("score"), "product_name"]
-    ranked = top_per_group(
-        reduce(DataFrame.union, picks), ["customer_name"], best_first, count, "pick_rank"
+    inverted = inverse(_normal_matrix(customers, size, predictors, penalty), -(-size // predictors))
+    weights = (
+        inverted.withColumn("number", F.col("down") * predictors + F.col("line"))
+        .join(products.hinted(), "number")
+        .where(F.col("product_name") != _CONSTANT)
+        .withColumn("block", each_below(blocks))
     )
+    shelves = Shelves.holding(size, min(shelf_size, _TASK_WEIGHTS // size + 1))
+    picks = _best_per_shelf(customers, weights, shelves, count)
+    best_first = [F.desc("score"), "product_name"]
+    ranked = top_per_group(picks, ["customer_name"], best_first, count, "pick_rank")
     return ranked.select("customer_name", "pick_rank", "product_name", "score")
 
 
-def _names(products: DataFrame) -> pa.Array:
-    return pa.array(sorted(row.product_name for row in products.collect()), pa.string())
-
-
-def _inputs(block: pa.RecordBatch, group: pa.Array, is_first: bool) -> np.ndarray:
-    """Which of the products each customer has. The first group's constant carries popularity."""
-    return np.pad(membership(block["products"], group), [(0, 0), (0, 1)], constant_values=is_first)
-
-
-def _scores(block: pa.RecordBatch, model: list) -> np.ndarray:
-    parts = enumerate(model)
-    return sum(_inputs(block, group, number == 0) @ weights for number, (group, weights) in parts)
-
-
-def _fit(
-    customers: DataFrame, earlier: _Model, group: pa.Array, shelf: pa.Array, penalty: float
-) -> np.ndarray:
-    width = len(group) + 1
-
-    def moments(block: pa.RecordBatch) -> np.ndarray:
-        inputs = _inputs(block, group, not earlier)
-        unexplained = membership(block["products"], shelf) - _scores(block, earlier)
-        return inputs.T @ np.hstack([inputs, unexplained])
-
-    sums = sum_over_blocks(customers.select("products"), moments, (width, width + len(shelf)))
-    weights = symmetric_inverse(sums[:, :width] + penalty * np.eye(width)) @ sums[:, width:]
-    return weights.astype(np.float32)
-
-
-def _without_self(model: _Model, shelf: pa.Array) -> _Model:
-    """A product is among its own inputs; this rescaling stands for a fit that leaves it out."""
-    own_weight = np.zeros(len(shelf), np.float32)
-    for group, weights in model:
-        own_row = pc.index_in(shelf, group).fill_null(-1).to_numpy()
-        own_weight += np.where(own_row >= 0, weights[own_row, np.arange(len(shelf))], 0)
-    return [(group, weights / (1 - own_weight)) for group, weights in model]
+def _normal_matrix(customers: DataFrame, size: int, width: int, penalty: float) -> DataFrame:
+    """The buyers of each pair of products in tiles, with the penalty added to the diagonal."""
+    spark = customers.sparkSession
 
+    def buyers(
+        key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
+        sides = [pa.array(range(size)[at.as_py() * width :][:width], pa.int32()) for at in key[:2]]
+        total = np.zeros([len(side) for side in sides])
+        for block in in_blocks(batches, _BLOCK_ROWS):
+            left, right = (membership(block["numbers"], side) for side in sides)
+            total += left.T @ right
+        yield from tile_rows(key, total).to_batches()
+
+    touched = F.expr(f"explode(array_distinct(transform(numbers, n -> int(n div {width}))))")
+    parts = (
+        customers.select("numbers", "block", touched.alias("down"))
+        .withColumn("across", touched)
+        .withColumn("block", F.col("block") % spark.sparkContext.defaultParallelism)
+        .groupBy("down", "across", "block")
+        .applyInArrow(buyers, TILE_SCHEMA)
+    )
+    start = F.col("across") * width
+    columns = F.sequence(start, F.least(start + width, F.lit(size)) - 1)
+    diagonal = F.transform(columns, lambda at: (at == F.col("id")).cast("double") * penalty)
+    penalties = (
+        spark.range(size)
+        .withColumn("across", each_below(-(-size // width)))
+        .withColumn("cells", diagonal)
+        .selectExpr(f"int(id div {width})", "across", f"int(id % {width})", "cells")
+    )
+    lines = parts.union(penalties).groupBy("down", "across", "line")
+    total = "reduce(slice(p, 2, size(p)), p[0], (a, b) -> zip_with(a, b, (x, y) -> x + y))"
+    listed = lines.agg(F.collect_list("cells").alias("p"))
+    return listed.withColumn("cells", F.expr(total)).drop("p")
 
-def _best_of_shelf(customers: DataFrame, shelf: pa.Array, model: _Model, count: int) -> DataFrame:
-    shared_weights = customers.sparkSession.sparkContext.broadcast(model)
-    keep = min(count, len(shelf))
 
-    def pick(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in in_blocks(batches, _BLOCK_ROWS):
-            scores = _scores(block, shared_weights.value)
-            scores[membership(block["products"], shelf) > 0] = -np.inf
+def _best_per_shelf(
+    customers: DataFrame, weights: DataFrame, shelves: Shelves, count: int
+) -> DataFrame:
+    """Each customer's best unbought products of each shelf; a task has one block and one shelf."""
+    kinds = {"customer_name": pa.string(), "product_name": pa.string(), "score": pa.float64()}
+
+    def best_of(buyers: pa.Table, lines: pa.Table) -> Iterator[pa.RecordBatch]:
+        lines = lines.sort_by([("number", "ascending"), ("across", "ascending")])
+        own, firsts = np.unique(lines["number"].to_numpy(), return_index=True)
+        names = lines["product_name"].take(firsts).combine_chunks()
+        model = np.concatenate(lines["cells"].to_numpy()).reshape(len(own), -1).T
+        # A column of the inverse over its diagonal cell is the fit that leaves the product out.
+        model /= -model[own, np.arange(len(own))]
+        inputs, keep = pa.array(range(len(model)), pa.int32()), min(count, len(own))
+        block_rows = min(_BLOCK_ROWS, _TASK_WEIGHTS // len(model) + 1)
+        for block in in_blocks(buyers.to_batches(), block_rows):
+            bought = membership(block["numbers"], inputs)
+            scores = (bought @ model).astype(np.float32)
+            scores[bought[:, own] > 0] = -np.inf
             rows = np.repeat(np.arange(len(block)), keep)
             columns = np.argpartition(-scores, keep - 1, axis=1)[:, :keep].ravel()
             best = scores[rows, columns].astype(float)
-            picks = {
-                "customer_name": block["customer_name"].take(rows),
-                "product_name": shelf.take(columns),
-                "score": best,
-            }
-            yield pa.record_batch(picks).filter(np.isfinite(best))
-
-    try:
-        schema = "customer_name string, product_name string, score double"
-        return materialize(customers.mapInArrow(pick, schema))
-    finally:
-        shared_weights.unpersist()
+            picks = [block["customer_name"].take(rows), names.take(columns), best]
+            yield pa.record_batch(picks, schema=pa.schema(kinds)).filter(np.isfinite(best))
+
+    def pick(buyers: pa.Table, lines: pa.Table) -> pa.Table:
+        return pa.Table.from_batches(best_of(buyers, lines) if len(lines) else [], pa.schema(kinds))
+
+    asking = customers.withColumn("shelf", each_below(shelves.count)).groupBy("block", "shelf")
+    shelved = weights.withColumn("shelf", shelves.of("product_name").cast("int"))
+    schema = "customer_name string, product_name string, score double"
+    return asking.cogroup(shelved.groupBy("block", "shelf")).applyInArrow(pick, schema)
