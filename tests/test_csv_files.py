@@ -83,6 +83,15 @@ def test_line_breaks_in_fields_across_many_splits(spark, settings, tmp_path, spl
     assert_read_like_python(spark, tmp_path)
 
 
+@pytest.mark.parametrize("other_records", [1, 60], ids=["small", "large"])
+def test_other_files_do_not_move_the_splits_of_a_file(spark, settings, tmp_path, other_records):
+    settings({"spark.sql.files.openCostInBytes": "2000", "spark.sql.files.minPartitionNum": "7"})
+    write_csv(tmp_path / "notes.csv", [text_sale(city="a note\n" * 90)] * 100)
+    for number in range(3):
+        write_csv(tmp_path / f"other {number}.csv", [text_sale()] * other_records)
+    assert_read_like_python(spark, tmp_path)
+
+
 def test_a_large_file_is_spread_over_tasks(spark, settings, tmp_path):
     settings({"spark.sql.files.maxPartitionBytes": "20000"})
     path = write_csv(tmp_path / "large.csv", [text_sale(city="two\nlines")] + [text_sale()] * 2000)

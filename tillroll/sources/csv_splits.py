@@ -4,6 +4,9 @@ A record ends at a line end outside quotes. Files are read as plain lines, which
 freely, and each task joins the lines of its own records. For that it must know whether its split
 starts inside a quoted field, so a first pass works out how each split would end from either start.
 Only the few records that cross from one split to the next are shuffled.
+
+Spark sizes the splits by the total of the files in a scan. Every pass must therefore scan the same
+files, and no filter may be on the path alone, since Spark would take files out of the scan for it.
 """
 
 import sys
@@ -36,17 +39,18 @@ def split_records(spark: SparkSession, sizes: Mapping[str, int], line_end: str)
     """
     settings = spark._jsparkSession.sessionState().conf()
     least_split = min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes())
-    large = [path for path, size in sizes.items() if size > least_split]
-    beginnings = _beginnings(_lines(spark, large, line_end)) if large else {}
+    scan = _lines(spark, list(sizes), line_end)
+    lines, cut_lines = scan.drop("is_cut"), scan.where("is_cut").drop("is_cut")
+    beginnings = _beginnings(cut_lines) if max(sizes.values(), default=0) > least_split else {}
 
-    lines, assemble = _lines(spark, list(sizes), line_end), partial(_records, beginnings, line_end)
+    assemble = partial(_records, beginnings, line_end)
     records = lines.mapInArrow(assemble, _RECORD_SCHEMA).where("began IS NULL")
     records = records.select("file_uri", "is_header", "record")
     if crossings := [(*split, began) for split, began in beginnings.items() if began is not None]:
-        uris, starts, earlier = zip(*crossings)
+        crossed = {f"{split} {file_uri}" for file_uri, *splits in crossings for split in splits}
         in_order = F.expr("sort_array(collect_list(struct(split, record))).record")
         records = records.union(
-            lines.where(F.col("file_uri").isin(*uris) & F.col("split").isin(*starts, *earlier))
+            cut_lines.where(F.concat_ws(" ", "split", "file_uri").isin(crossed))
             .mapInArrow(assemble, _RECORD_SCHEMA)
             .where("began IS NOT NULL")
             .groupBy("file_uri", "began")
@@ -59,7 +63,10 @@ def split_records(spark: SparkSession, sizes: Mapping[str, int], line_end: str)
 
 def _lines(spark: SparkSession, paths: list[str], line_end: str) -> DataFrame:
     return spark.read.text(paths, lineSep=line_end).selectExpr(
-        "_metadata.file_path AS file_uri", "_metadata.file_block_start AS split", "value AS line"
+        "_metadata.file_path AS file_uri",
+        "_metadata.file_block_start AS split",
+        "_metadata.file_block_length < _metadata.file_size AS is_cut",
+        "value AS line",
     )
 
 
