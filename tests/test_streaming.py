@@ -194,3 +194,14 @@ def test_landing_files_keep_their_good_records(warehouse, run_job, tmp_path):
     assert_rows([(Path(path).name, *figures) for path, *figures in report], expected)
     kept = warehouse.quarantine().read().select("total_cost", "bad_fields")
     assert_rows(kept, [("12,50", ["total_cost"])] * 2)
+
+
+def test_small_and_split_files_can_land_together(warehouse, settings, tmp_path):
+    settings({"spark.sql.files.openCostInBytes": "2000", "spark.sql.files.minPartitionNum": "7"})
+    write_csv(tmp_path / "large.csv", [text_sale(city="a note\n" * 90)] * 100)
+    # The bad record is made up for the test.
+    write_csv(tmp_path / "small.csv", [text_sale(), text_sale(total_cost="12,50")])
+    start_job("csv_files", warehouse, str(tmp_path)).awaitTermination()
+    report = landing_report(warehouse.fact_table(), warehouse.quarantine()).collect()
+    expected = [("large.csv", 100, 0, 1000.0), ("small.csv", 1, 1, 10.0)]
+    assert_rows([(Path(path).name, *figures) for path, *figures in report], expected)
