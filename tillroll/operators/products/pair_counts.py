@@ -8,6 +8,7 @@ integer codes in Arrow is about four times faster than exploding the names in th
 import sys
 from collections.abc import Iterable, Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +22,10 @@ from tillroll.schema import PRODUCT_SEPARATOR
 # The helpers below are sent along with the tasks, so executors need not have this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# What a task holds at once: basket text, and counts that it has not yet added up.
-_TEXT_BYTES = 16 * 1024 * 1024
-_PENDING_BYTES = 64 * 1024 * 1024
+# All that a task holds at once, however long its input: basket text, counts of pairs, and names.
+_TEXT_BYTES = 1024 * 1024
+_PENDING_BYTES = 8 * 1024 * 1024
+_HELD_NAMES = 65_536
 
 
 def shared_baskets(sales: DataFrame, *, with_repeats: bool = False) -> DataFrame:
@@ -40,22 +42,59 @@ def shared_baskets(sales: DataFrame, *, with_repeats: bool = False) -> DataFrame
     )
 
 
+class _Tally:
+    """Running counts of product pairs, which are handed on before they outgrow a fixed size."""
+
+    def __init__(self):
+        self.names, self._counts, self._size = pa.array([], pa.string()), [], 0
+
+    def codes(self, names: pa.Array) -> np.ndarray:
+        """The number of each name; a name that the tally knows keeps its number."""
+        self.names = pc.unique(pa.concat_arrays([self.names.cast(names.type), names]))
+        return pc.index_in(names, self.names).to_numpy()
+
+    def add(self, terms: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        """Count the terms, and hand on all counts if adding them up makes too little room."""
+        self._counts.append(terms)
+        self._size += terms.nbytes
+        if self._size >= _PENDING_BYTES:
+            self._add_up()
+            if self._size >= _PENDING_BYTES // 2:
+                yield from self._hand_on()
+
+    def finish(self) -> Iterator[pa.RecordBatch]:
+        """The counts that are still held."""
+        if self._size:
+            self._add_up()
+            yield from self._hand_on()
+
+    def _add_up(self) -> None:
+        pairs = pa.Table.from_batches(self._counts).group_by(["a", "b"], use_threads=False)
+        sums = pairs.aggregate([("count", "sum")]).rename_columns({"count_sum": "count"})
+        self._counts, self._size = sums.to_batches(), sums.nbytes
+
+    def _hand_on(self) -> Iterator[pa.RecordBatch]:
+        counts, self._counts, self._size = self._counts, [], 0
+        for sums in counts:
+            columns = [self.names.take(sums["a"]), self.names.take(sums["b"]), sums["count"]]
+            yield pa.record_batch(columns, ["product_a", "product_b", "basket_count"])
+
+
 def _count_in_task(
     with_repeats: bool, batches: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
-    for block in _gathered(batches, _TEXT_BYTES):
+    tally = _Tally()
+    for block in _gathered(_sliced(batches, _TEXT_BYTES), _TEXT_BYTES):
         texts, copies = pc.value_counts(block["product"]).flatten()
         names, basket, product, listings = _sparse_matrix(texts)
         amount = listings if with_repeats else np.ones_like(listings)
-        terms = _products_by_distance(basket, product, amount, copies.to_numpy()[basket])
-        for pending in _gathered(terms, _PENDING_BYTES):
-            sums = pending.group_by(["a", "b"], use_threads=False).aggregate([("count", "sum")])
-            counts = {
-                "product_a": names.take(sums["a"]),
-                "product_b": names.take(sums["b"]),
-                "basket_count": sums["count_sum"],
-            }
-            yield from pa.table(counts).to_batches()
+        code = tally.codes(names)[product]
+        for terms in _products_by_distance(basket, code, amount, copies.to_numpy()[basket]):
+            yield from tally.add(terms)
+        if len(tally.names) >= _HELD_NAMES:
+            yield from tally.finish()
+            tally = _Tally()
+    yield from tally.finish()
 
 
 def _sparse_matrix(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray, np.ndarray]:
@@ -82,6 +121,14 @@ def _products_by_distance(
         left, right = left[goes_on], right[goes_on] + 1
 
 
+def _sliced(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
+    """The batches in slices, each of which has under ``limit`` bytes of text but for one basket."""
+    for batch in batches:
+        sizes = pc.binary_length(batch["product"]).fill_null(0).to_numpy()
+        starts = np.flatnonzero(np.diff((np.cumsum(sizes) - sizes) // limit, prepend=-1))
+        yield from (batch[start:end] for start, end in pairwise([*starts.tolist(), len(batch)]))
+
+
 def _gathered(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.Table]:
     """The batches in tables of about ``limit`` bytes."""
     held, size = [], 0
