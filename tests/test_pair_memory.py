@@ -31,3 +31,9 @@ def test_many_baskets_are_counted_in_little_memory_and_each_pair_is_sent_once():
     rows, total, mebibytes = counted(baskets(400_000, 5, 100).to_batches(10_000))
     assert (rows, total) == (100 * 101 // 2, 400_000 * 15)
     assert mebibytes < 48
+
+
+def test_one_large_batch_is_counted_in_little_memory():
+    _, total, mebibytes = counted(baskets(400_000, 5, 100).to_batches())
+    assert total == 400_000 * 15
+    assert mebibytes < 48
