@@ -13,6 +13,7 @@ from tillroll.operators.quality.arrivals import latest_versions
 from tillroll.operators.quality.queries import ticket_outliers
 from tillroll.operators.reports import queries as reports
 from tillroll.operators.summaries import STANDARD_SUMMARIES
+from tillroll.operators.trends import breakdowns
 from tillroll.operators.trends.queries import drilldown_cube
 from tillroll.plans.refresh import days_touched, sales_on
 from tillroll.scaling.joins import Lookup
@@ -96,6 +97,20 @@ def test_the_cube_shuffles_only_totals_after_expanding(spark, data_dir, plan_of)
     assert shuffles(after_expanding) == 1
 
 
+def test_the_cube_rolls_up_more_sales_in_more_tasks(spark, plan_of):
+    def tasks(count: int) -> int:
+        sales = spark.range(count).selectExpr(
+            "string(id) AS customer_name",
+            "timestamp_ntz'2024-01-05 10:00:00' AS txn_ts",
+            "CAST(10 AS decimal(18, 2)) AS total_cost",
+            *(f"string(id % 3) AS {n}" for n in ("city", "payment_method", "customer_category")),
+        )
+        plan = plan_of(breakdowns.drilldown_cube(sales))
+        return int(re.search(r"hashpartitioning\(customer_name#\d+, (\d+)\)", plan)[1])
+
+    assert tasks(300_000_000) > 9 * tasks(30_000_000)
+
+
 def test_pairs_are_counted_without_joining_or_exploding_baskets(spark, data_dir, plan_of):
     plan = plan_of(shared_baskets(read_sales(spark, data_dir)))
     assert shuffles(plan) == 1 and not re.search("Join|Generate", plan)

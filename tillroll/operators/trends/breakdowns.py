@@ -11,14 +11,20 @@ from tillroll.functions.measures import as_double, count_and_exact_revenue, is_p
 # The cube's dimensions, each with what it adds to ``rollup_level`` when it is rolled up.
 _CUBE_BITS = {"year": 8, "city": 4, "payment_method": 2, "customer_category": 1}
 
+# A task holds up to sixteen rows per sale while it rolls up its customers.
+_SALES_PER_TASK = 100_000
+
 
 def drilldown_cube(sales: DataFrame) -> DataFrame:
     """Count, revenue and exact distinct customers for all 16 subsets of four dimensions.
 
     A plain cube would shuffle sixteen rows per sale to count customers. Here each customer's
     cells are brought together once and rolled up in place, so that customers can simply be added.
-    A customer has at most one row per cell, however many sales they have.
+    A customer has at most one row per cell, however many sales they have. Spark would size the
+    tasks by the rows before they are multiplied, so their number follows the sales instead.
     """
+    cores = sales.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, sales.count() // _SALES_PER_TASK + 1)
     sums = [F.sum(name).alias(name) for name in ("total_transactions", "total_revenue")]
     masked = {
         name: F.expr(f"if(rollup_level & {bit} = 0, {name}, NULL)")
@@ -28,7 +34,7 @@ def drilldown_cube(sales: DataFrame) -> DataFrame:
         sales.withColumn("year", sale_year())
         .groupBy("customer_name", *_CUBE_BITS)
         .agg(*count_and_exact_revenue())
-        .repartition("customer_name")
+        .repartition(tasks, "customer_name")
         .withColumn("rollup_level", F.expr(f"explode(sequence(0, {sum(_CUBE_BITS.values())}))"))
         .withColumns(masked)
         .groupBy("customer_name", "rollup_level", *_CUBE_BITS)
