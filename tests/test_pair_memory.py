@@ -37,3 +37,10 @@ def test_one_large_batch_is_counted_in_little_memory():
     _, total, mebibytes = counted(baskets(400_000, 5, 100).to_batches())
     assert total == 400_000 * 15
     assert mebibytes < 48
+
+
+def test_repeated_listings_in_long_baskets_are_counted_in_little_memory():
+    twice = [f"{text}, {text}" for text in baskets(12_000, 60, 100)["product"].to_pylist()]
+    _, total, mebibytes = counted(pa.table({"product": twice}).to_batches(10_000), True)
+    assert total == 12_000 * (60 * 61 // 2) * 4
+    assert mebibytes < 48
