@@ -44,3 +44,10 @@ def test_repeated_listings_in_long_baskets_are_counted_in_little_memory():
     _, total, mebibytes = counted(pa.table({"product": twice}).to_batches(10_000), True)
     assert total == 12_000 * (60 * 61 // 2) * 4
     assert mebibytes < 48
+
+
+def test_a_wide_range_of_products_is_counted_in_little_memory():
+    parts = pa.concat_tables(baskets(10_000, 5, 10_000, part * 10_000) for part in range(20))
+    _, total, mebibytes = counted(parts.to_batches())
+    assert total == 200_000 * 15
+    assert mebibytes < 48
