@@ -7,6 +7,8 @@ from itertools import accumulate, chain
 from tests.llm.support import assert_same, documents, odd_rows, prose, with_clashing_columns, words
 from tests.support import LIKE_A_CLUSTER
 from tillroll.llm.sentence_dedup import SpanSize, drop_repeated_sentences
+from tillroll.scaling.scratch import lasting_folder
+from tillroll.storage import Storage
 
 SENTENCE = re.compile(r"""(?=\S).*?(?:[.!?]["')\]]?(?=\s)|\S(?=[^\S\n]*\n))""", re.ASCII)
 
@@ -78,6 +80,17 @@ def test_short_sentences_go_if_the_equal_words_around_them_are_enough(spark):
     assert_same(drop_repeated_sentences(documents(spark, rows)).select("doc_id", "text"), expected)
 
 
+def test_short_sentences_take_less_scratch_space_than_their_text(spark):
+    draw, pool = random.Random(2), [" ".join(words(5, key)) + "." for key in range(6)]
+    texts = [" ".join(draw.choices(pool, k=150)) for _ in range(40)]
+    rows = list(enumerate(texts * 2))
+    drop_repeated_sentences(documents(spark, rows[:1]))
+    used = Storage(spark).total_size(lasting_folder(spark))
+    found = drop_repeated_sentences(documents(spark, rows)).collect()
+    assert Storage(spark).total_size(lasting_folder(spark)) - used < sum(map(len, texts))
+    assert_same(((*row[:3], sentences(row.text)) for row in found), brute_force(rows, SpanSize()))
+
+
 def test_no_documents_and_no_words(spark):
     assert drop_repeated_sentences(documents(spark, [])).collect() == []
     assert_same(drop_repeated_sentences(documents(spark, [(1, None)])), [(1, 0, 0, "")])
