@@ -27,6 +27,7 @@ from tests.support import (
 from tillroll.operators.reports.customers import customer_totals, with_loyalty
 from tillroll.operators.summaries import CITY_SUMMARY, PROMOTION_SUMMARY, STANDARD_SUMMARIES
 from tillroll.schema import ARRIVAL_SCHEMA, SALE_COLUMNS
+from tillroll.sources import csv_splits
 from tillroll.streaming.customer_scores import CUSTOMER_KEY, customer_scores
 from tillroll.streaming.file_load import landing_report
 from tillroll.streaming.increments import Pace
@@ -205,3 +206,24 @@ def test_small_and_split_files_can_land_together(warehouse, settings, tmp_path):
     report = landing_report(warehouse.fact_table(), warehouse.quarantine()).collect()
     expected = [("large.csv", 100, 0, 1000.0), ("small.csv", 1, 1, 10.0)]
     assert_rows([(Path(path).name, *figures) for path, *figures in report], expected)
+
+
+@pytest.mark.parametrize("cores", ["4", "12"], ids=["lost", "added"])
+def test_large_files_land_while_the_cluster_changes_size(
+    warehouse, settings, monkeypatch, tmp_path, cores
+):
+    parallelism, first_pass = "spark.sql.leafNodeDefaultParallelism", csv_splits._beginnings
+
+    def then_resize(lines):
+        beginnings = first_pass(lines)
+        settings({parallelism: cores})
+        return beginnings
+
+    settings({"spark.sql.files.openCostInBytes": "2000", parallelism: "7"})
+    monkeypatch.setattr(csv_splits, "_beginnings", then_resize)
+    # The bad record is made up for the test.
+    records = [*[text_sale(city="a note\n" * 90)] * 100, text_sale(total_cost="12,50")]
+    write_csv(tmp_path / "large.csv", records)
+    start_job("csv_files", warehouse, str(tmp_path)).awaitTermination()
+    report = landing_report(warehouse.fact_table(), warehouse.quarantine())
+    assert_rows(report.drop("source_file"), [(100, 1, 1000.0)])

@@ -5,8 +5,8 @@ freely, and each task joins the lines of its own records. For that it must know
 starts inside a quoted field, so a first pass works out how each split would end from either start.
 Only the few records that cross from one split to the next are shuffled.
 
-Spark sizes the splits by the total of the files in a scan. Every pass must therefore scan the same
-files, and no filter may be on the path alone, since Spark would take files out of the scan for it.
+Spark sizes the splits anew for every query, by the total of its files and the cores of the moment.
+The scan is therefore planned once and shared by all passes, so executors may come and go meanwhile.
 """
 
 import sys
@@ -62,12 +62,16 @@ def split_records(spark: SparkSession, sizes: Mapping[str, int], line_end: str)
 
 
 def _lines(spark: SparkSession, paths: list[str], line_end: str) -> DataFrame:
-    return spark.read.text(paths, lineSep=line_end).selectExpr(
+    """The lines of the files, in splits that are the same for every query that reads them."""
+    lines = spark.read.text(paths, lineSep=line_end).selectExpr(
         "_metadata.file_path AS file_uri",
         "_metadata.file_block_start AS split",
         "_metadata.file_block_length < _metadata.file_size AS is_cut",
         "value AS line",
     )
+    # An RDD keeps its partitions. Unlike ``lines.rdd``, the JVM's sends no row through Python.
+    planned = spark._jsparkSession.createDataFrame(lines._jdf.rdd(), lines._jdf.schema())
+    return DataFrame(planned, spark)
 
 
 def _beginnings(lines: DataFrame) -> dict[tuple[str, int], int | None]:
@@ -104,7 +108,7 @@ def _records(
     continued = {(file_uri, began) for (file_uri, _), began in beginnings.items()}
     for (file_uri, split), parts in _by_split(batches):
         if split and (file_uri, split) not in beginnings:
-            raise RuntimeError(f"{file_uri} or the cluster changed between two reads; try again")
+            raise RuntimeError(f"{file_uri} changed between two reads; try again")
 
         def batch(records: pa.Array, began: int | None, is_header: bool) -> pa.RecordBatch:
             fixed = [file_uri, split, pa.scalar(began, pa.int64()), is_header]
