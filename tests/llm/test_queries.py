@@ -76,12 +76,30 @@ def test_bit_packed_tokens(spark, data_dir, encoded):
 
 def test_repeated_substrings(spark, data_dir, sample):
     expected = [
-        (key, size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest())
+        (
+            key,
+            size,
+            size - len(kept),
+            len(spans),
+            hashlib.sha256(kept).hexdigest(),
+            kept.decode(errors="replace"),
+        )
         for key, size, spans, kept in brute_force(sample, 400)
     ]
     assert_same(queries.repeated_substrings(spark, data_dir), expected)
 
 
+def test_repeated_substrings_return_the_text_that_is_left(spark, tmp_path):
+    # The texts are made up for the test. "é" and "è" share their first byte, which goes too.
+    shared, cut, clean = (prose(80, seed) for seed in range(3))
+    texts = [f"Before<{shared}>after", f"One[{shared}]two", f"{cut}é", f"{cut}è", clean, None]
+    documents(spark, enumerate(texts)).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(queries.repeated_substrings(spark, str(tmp_path)).collect())
+    left = ["Before<>after", "One[]two", "\ufffd", "\ufffd", clean, ""]
+    assert [row.text for row in found] == left
+    assert found[2].kept_sha256 == hashlib.sha256("é".encode()[1:]).hexdigest()
+
+
 def test_secret_spans(spark, data_dir, sample):
     texts, found = dict(sample), queries.secret_spans(spark, data_dir).collect()
     assert len(found) == len(sample) and any(row.n_assign for row in found)
