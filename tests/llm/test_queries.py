@@ -19,7 +19,7 @@ from tests.llm.support import (
     prose,
     with_clashing_columns,
 )
-from tests.llm.test_substring_dedup import brute_force
+from tests.llm.test_substring_dedup import brute_force, copied_bytes
 from tests.support import assert_matches_sql
 from tillroll.llm import queries
 from tillroll.llm.__main__ import main
@@ -75,6 +75,7 @@ def test_bit_packed_tokens(spark, data_dir, encoded):
 
 
 def test_repeated_substrings(spark, data_dir, sample):
+    copied = copied_bytes(sample, 400)
     expected = [
         (
             key,
@@ -83,6 +84,7 @@ def test_repeated_substrings(spark, data_dir, sample):
             len(spans),
             hashlib.sha256(kept).hexdigest(),
             kept.decode(errors="replace"),
+            copied[key],
         )
         for key, size, spans, kept in brute_force(sample, 400)
     ]

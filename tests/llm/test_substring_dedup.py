@@ -34,6 +34,20 @@ def brute_force(rows, width: int) -> list[tuple]:
     return results
 
 
+def copied_bytes(rows, width: int) -> dict[int, int]:
+    seen, counts = set(), {}
+    for key, text in sorted(set(rows)):
+        data = (text or "").encode()
+        windows = [data[at : at + width] for at in range(len(data) - width + 1)]
+        copied = bytearray(len(data))
+        for at, window in enumerate(windows):
+            if window in seen:
+                copied[at : at + width] = b"\1" * width
+        seen.update(windows)
+        counts[key] = sum(copied)
+    return counts
+
+
 def deduplicated(spark, rows, *arguments) -> list[tuple]:
     found = drop_repeated_substrings(with_clashing_columns(documents(spark, rows)), *arguments)
     return [(key, size, [*map(tuple, spans)], kept) for key, size, spans, kept in found.collect()]
@@ -72,6 +86,31 @@ def test_crowded_groups_are_split_without_loss(spark, settings):
     assert_same(deduplicated(spark, rows, 60, 3), brute_force(rows, 60))
 
 
+def test_only_passages_of_earlier_documents_count_as_copied(spark):
+    # The texts are made up for the test.
+    shared, own = (random.Random(seed).randbytes(250).hex() for seed in (1, 2))
+    rows = [(3, f"[{shared}|{shared}]"), (-1, f"<{shared}>"), (-1, f"<{shared}>"), (None, shared)]
+    rows += [(4, f"{own}|{own}"), (5, f"({shared[:399]})"), (6, None)]
+    found = drop_repeated_substrings(documents(spark, rows), count_copied=True)
+    expected = [(3, 3, 1000), *[(-1, 0, 0)] * 2, (None, 0, 500), (4, 1, 0), (5, 401, 0), (6, 0, 0)]
+    assert_same(found.selectExpr("doc_id", "length(kept)", "n_copied"), expected)
+
+
+@pytest.mark.parametrize("group_segments", [3, 256])
+def test_copied_bytes_are_exact_in_whole_and_split_groups(spark, settings, group_segments):
+    settings(LIKE_A_CLUSTER)
+    # The texts are made up for the test: overlapping parts of one passage, and copies of those.
+    draw, passage = random.Random(2), prose(300, 2)
+    starts = [draw.choices(range(0, len(passage), 9), k=3) for _ in range(60)]
+    texts = ["#".join(passage[at : at + draw.randint(50, 120)] for at in own * 2) for own in starts]
+    texts += [*texts[:20], *[f"<{prose(40, 3)}>", f"[{prose(40, 3)}]"] * 2]
+    rows = list(zip(draw.sample(range(-500, 500), len(texts)), texts))
+    found = drop_repeated_substrings(documents(spark, rows), 60, group_segments, count_copied=True)
+    copied = copied_bytes(rows, 60)
+    expected = [(key, kept, copied[key]) for key, _, _, kept in brute_force(rows, 60)]
+    assert_same(found.select("doc_id", "kept", "n_copied"), expected)
+
+
 def test_a_repeat_across_the_blocks_of_a_huge_text(spark):
     huge, cut = random.Random(1).randbytes(600_000).hex(), 1 << 20
     found = sorted(deduplicated(spark, [(1, huge), (2, f"<{huge[cut - 300 : cut + 600]}>")]))
