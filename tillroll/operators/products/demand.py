product_repurchase: take baskets apart in tasks of a set size

Symptom: On 20 million sales with 12 shuffle partitions the query spilled 1,037 MB, and one task held 470 MB.
Evidence: Collecting each buyer's days sorted one row per listed product for a whole input split, and again in a fixed number of tasks after the shuffle; 2 million sales became 4.9 million shuffled rows.
Fix: Shuffle whole baskets by customer into as many tasks as their size needs, and split them there. Customers who would crowd a task are still reduced to distinct days before their shuffle.
Effect: at 1 GB of input CPU 559 -> 509 s, shuffle 1.80 -> 1.04 GB, spill 1.55 -> 0.00 GB, read 0.43 -> 1.15 GB, longest task 32 -> 6 s, peak JVM execution memory of a task 38 -> 36 MB; at 6 GB of input CPU 2520 -> 1918 s, shuffle 10.84 -> 5.99 GB, spill 5.83 -> 0.00 GB, read 2.56 -> 6.91 GB, longest task 51 -> 8 s, peak JVM execution memory of a task 38 -> 403 MB; with hot keys, at 1 GB of input CPU 604 -> 422 s, shuffle 1.54 -> 0.88 GB, spill 1.36 -> 0.00 GB, read 0.42 -> 1.13 GB, longest task 36 -> 6 s, peak JVM execution memory of a task 38 -> 36 MB.

@@ -1,11 +1,16 @@
 """When products sell, how soon their buyers come back, and how often they are returned."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.baskets import distinct_products
 from tillroll.functions.dates import sale_day
 from tillroll.operators.products.lines import product_lines, times_listed
+from tillroll.scaling.tasks import in_few_tasks
+
+# A task sorts one row per listed product, which takes many times the memory of the basket's text.
+_PRODUCT_BYTES_PER_TASK = 6_000_000
+_MAX_BUSY_CUSTOMERS = 1000
 
 
 def product_seasonality(sales: DataFrame) -> DataFrame:
@@ -40,13 +45,16 @@ def product_seasonality(sales: DataFrame) -> DataFrame:
 def product_repurchase(sales: DataFrame) -> DataFrame:
     """Per product: its buyers, those who bought it on two days or more, and the median gap.
 
-    Purchases are reduced to distinct days before the shuffle, so the calendar bounds both what is
-    kept per buyer and the table of gap lengths behind the exact median.
+    Baskets are shuffled whole, by customer, and are taken apart only in tasks of a set size. The
+    purchases of a customer who would crowd such a task are instead reduced to distinct days before
+    their shuffle. The calendar bounds both what is kept per buyer and the table of gap lengths
+    behind the exact median.
     """
+    baskets = sales.select("customer_name", "product", F.unix_date(sale_day()).alias("day"))
+    tasks, is_busy = _tasks_by_customer(baskets)
     return (
-        product_lines(sales, "customer_name", F.unix_date(sale_day()).alias("day"))
-        .groupBy("customer_name", "product_name")
-        .agg(F.sort_array(F.collect_set("day")).alias("days"))
+        _purchase_days(baskets.where(~is_busy).repartition(tasks, "customer_name"))
+        .union(_purchase_days(baskets.where(is_busy)))
         .selectExpr("*", "posexplode(days) AS (earlier_days, day)")
         .groupBy("product_name", F.expr("day - get(days, earlier_days - 1) AS gap"))
         .agg(
@@ -74,3 +82,30 @@ def return_rates(sales: DataFrame) -> DataFrame:
     rate = F.col("refund_count") / F.col("basket_count")
     usual_rate = counts.selectExpr("sum(refund_count) / sum(basket_count)").scalar()
     return counts.withColumns({"return_rate": rate, "return_index": F.try_divide(rate, usual_rate)})
+
+
+def _purchase_days(baskets: DataFrame) -> DataFrame:
+    """The distinct ``days`` on which each customer bought each product, in order."""
+    return (
+        product_lines(baskets, "customer_name", "day")
+        .groupBy("customer_name", "product_name")
+        .agg(F.sort_array(F.collect_set("day")).alias("days"))
+    )
+
+
+def _tasks_by_customer(baskets: DataFrame) -> tuple[int, Column]:
+    """How many tasks the baskets need, and whether a basket's customer would fill half of one.
+
+    Customers are counted in a fixed-size sketch, by a hash so that a null name is one too. A wrong
+    count changes only where a customer's days are gathered, never the result.
+    """
+    name_hash = F.xxhash64("customer_name")
+    sizes = baskets.select(name_hash.alias("name_hash"), F.octet_length("product").alias("bytes"))
+    frequent, total, product_bytes = (
+        in_few_tasks(sizes)
+        .selectExpr(f"approx_top_k(name_hash, {_MAX_BUSY_CUSTOMERS})", "count(*)", "sum(bytes)")
+        .first()
+    )
+    cores = baskets.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, (product_bytes or 0) // _PRODUCT_BYTES_PER_TASK + 1)
+    return tasks, name_hash.isin([value for value, count in frequent if 2 * count * tasks > total])
