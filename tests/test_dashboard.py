@@ -1,20 +1,26 @@
 """The dashboard's panels and the summaries that SQL files define."""
 
 from datetime import date
+from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
-from tests.support import assert_rows, frame, sale
+from tests.support import assert_rows, awkward_sales, frame, sale
 from tillroll.cli import FILES_REFUSED, main
 from tillroll.operators.summaries import CITY_SUMMARY
+from tillroll.plans import reporting
 from tillroll.plans.dashboard import PANELS, Dashboard
 from tillroll.plans.refresh import one_refresh_at_a_time, refresh_summaries
-from tillroll.plans.reporting import export_reports
+from tillroll.plans.reporting import REPORTS, export_reports, read_export
 from tillroll.plans.sql_summaries import refresh_sql_summaries, sql_summary_table
+from tillroll.sources.fact_table import FactTable
 from tillroll.sources.locks import AlreadyRunningError
-from tillroll.warehouse import scratch_warehouse
+from tillroll.sources.stored_reports import ReportStore
+from tillroll.warehouse import Warehouse, scratch_warehouse
 
 SALES = [sale(promotion="Coupon")] * 5 + [sale(at="2023-01-01", city=city) for city in ("", "Avon")]
+YEARLY = [name for name in PANELS if "yoy" in name or name.endswith(("choices", "series"))]
 
 
 @pytest.fixture
@@ -38,6 +44,59 @@ def test_stored_panels_equal_live_ones(spark, stocked, tmp_path):
     assert [row.year for row in broken.serve("city_series", "Avon").rows.collect()] == [2023, 2024]
 
 
+def test_the_yearly_panels_of_a_page_share_one_scan(stocked, tmp_path):
+    sales = stocked.fact_table().read()
+    with (
+        patch.object(FactTable, "read", return_value=sales) as read,
+        patch.object(reporting, "materialize_ordered", side_effect=lambda rows: rows),
+    ):
+        answers = Dashboard(stocked, str(tmp_path)).serve_page(YEARLY)
+    assert read.call_count == 1 and len(answers) == 6
+    for answer in answers.values():
+        assert set(answer.rows.inputFiles()).isdisjoint(sales.inputFiles())
+
+
+@pytest.mark.parametrize("others, own_scans", [([], 1), (["yoy_payment", "payment_metrics"], 0)])
+def test_the_yearly_city_export_shares_the_payment_scan(stocked, tmp_path, others, own_scans):
+    files = []
+    with patch.object(ReportStore, "write", lambda _, name, rows: files.append(rows.inputFiles())):
+        export_reports(stocked.fact_table().read(), str(tmp_path), names=["yoy_city", *others])
+    assert sum(map(bool, files)) == own_scans
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_a_shared_scan_keeps_nulls_and_repeats(spark, warehouse, tmp_path, copies):
+    nulls = [sale(**{name: None}) for name in ("city", "payment_method", "txn_ts", "total_items")]
+    nulls.append(sale(at="1999-01-01", total_cost=None))
+    warehouse.fact_table().append(frame(spark, (awkward_sales(90) + nulls) * copies))
+    sales, export = warehouse.fact_table().read(), str(tmp_path)
+    dashboard, choices = Dashboard(warehouse, export), {"payment_series": "Cash"}
+    for panel, answer in dashboard.serve_page(YEARLY, choices).items():
+        alone = dashboard.serve(panel, choices.get(panel)).rows
+        assert answer.served_from == "live" and answer.rows.dtypes == alone.dtypes
+        assert_rows(answer.rows, alone, ordered=True)
+    names = ["yoy_city", "yoy_payment"]
+    export_reports(sales, export, names=names)
+    for name in names:
+        alone = REPORTS[name](sales, None).fillna("")
+        assert_rows(read_export(spark, export, name), alone, ordered=True)
+
+
+def test_each_page_is_fresh_and_falls_back_report_by_report(spark, tmp_path):
+    warehouse, export = Warehouse(spark, str(tmp_path), "page_tests"), str(tmp_path / "export")
+    dashboard, panels = Dashboard(warehouse, export), ["city_choices", "payment_choices"]
+    for count, city in enumerate(["Avon", "Brook"], 1):
+        warehouse.fact_table().append(frame(spark, [sale(city=city)]))
+        assert dashboard.serve_page(panels)["city_choices"].rows.count() == count
+    export_reports(warehouse.fact_table().read(), export, names=["yoy_payment"])
+    # The damage is made up for the test: this file's payment method is a number.
+    damaged = frame(spark, [sale()]).toArrow().drop_columns("payment_method")
+    path = tmp_path / "raw/pos_transactions/v000001/damaged.parquet"
+    pq.write_table(damaged.append_column("payment_method", [[1]]), path)
+    answers = dashboard.serve_page(panels)
+    assert [answers[panel].served_from for panel in panels] == ["live", "stored"]
+
+
 def test_the_city_report_needs_only_the_summary(spark, warehouse):
     refresh_summaries(warehouse, [CITY_SUMMARY], sales=frame(spark, SALES))
     rows = Dashboard(warehouse).serve("city_metrics").rows

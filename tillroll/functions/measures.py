@@ -18,14 +18,17 @@ def revenue() -> Column:
     return F.sum("total_cost").cast("double")
 
 
-def count_and_revenue() -> list[Column]:
-    """The two aggregates that nearly every result starts with."""
-    return [F.count("*").alias("total_transactions"), revenue().alias("total_revenue")]
+def count_and_revenue(weight: str | None = None) -> list[Column]:
+    """The two aggregates that nearly every result starts with.
+
+    Where each row sums up several sales, ``weight`` names the column that says how many.
+    """
+    return [_count(weight), revenue().alias("total_revenue")]
 
 
-def count_and_exact_revenue() -> list[Column]:
+def count_and_exact_revenue(weight: str | None = None) -> list[Column]:
     """Like `count_and_revenue`, but keeps the decimal for totals that are added up again."""
-    return [F.count("*").alias("total_transactions"), F.sum("total_cost").alias("total_revenue")]
+    return [_count(weight), F.sum("total_cost").alias("total_revenue")]
 
 
 def as_double(name: str) -> Column:
@@ -57,3 +60,7 @@ def round_noisy_two_places(value: Column) -> Column:
 def loyalty(purchases: Column, idle_days: Column) -> Column:
     """Purchases over one plus the days since the last one; null where that divisor is zero."""
     return round_two_places(F.try_divide(purchases, idle_days + 1))
+
+
+def _count(weight: str | None) -> Column:
+    return (F.count("*") if weight is None else F.sum(weight)).alias("total_transactions")

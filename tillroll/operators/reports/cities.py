@@ -28,11 +28,14 @@ def city_metrics(daily_city_summary: DataFrame, *, with_days: bool = False) -> D
     )
 
 
-def yearly_city_metrics(sales: DataFrame) -> DataFrame:
-    """Count and revenue per city and calendar year. Unfinished years are reported as they are."""
+def yearly_city_metrics(sales: DataFrame, *, weight: str | None = None) -> DataFrame:
+    """Count and revenue per city and calendar year. Unfinished years are reported as they are.
+
+    For subtotals, ``weight`` names the column that holds each row's number of sales.
+    """
     return (
         sales.groupBy("city", sale_year().alias("year"))
-        .agg(*count_and_revenue())
+        .agg(*count_and_revenue(weight))
         .orderBy("year", "city")
     )
 

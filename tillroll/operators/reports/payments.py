@@ -24,11 +24,14 @@ def avg_ticket_by_payment(sales: DataFrame) -> DataFrame:
     return _mean_tickets(payment_metrics(sales))
 
 
-def yearly_payment_metrics(sales: DataFrame) -> DataFrame:
-    """Count and revenue per calendar year and payment method."""
+def yearly_payment_metrics(sales: DataFrame, *, weight: str | None = None) -> DataFrame:
+    """Count and revenue per calendar year and payment method.
+
+    For subtotals, ``weight`` names the column that holds each row's number of sales.
+    """
     return (
         sales.groupBy(sale_year().alias("year"), "payment_method")
-        .agg(*count_and_revenue())
+        .agg(*count_and_revenue(weight))
         .orderBy("year", "payment_method")
     )
 
@@ -38,10 +41,10 @@ def yearly_payment_slice(sales: DataFrame, payment_method: str) -> DataFrame:
     return yearly_payment_metrics(sales.where(F.col("payment_method") == payment_method))
 
 
-def yearly_totals(sales: DataFrame) -> DataFrame:
+def yearly_totals(sales: DataFrame, *, weight: str | None = None) -> DataFrame:
     """The exact sums per year and payment method from which `reports_from` needs no more sales."""
     return sales.groupBy(sale_year().alias("year"), "payment_method").agg(
-        *count_and_exact_revenue(), F.sum("total_items").alias("items")
+        *count_and_exact_revenue(weight), F.sum("total_items").alias("items")
     )
 
 

@@ -1,6 +1,6 @@
 """Serves every panel of the dashboard: from the tables, or else from the exported reports."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date
 from functools import partial
@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.reports.choices import report_choices
-from tillroll.operators.reports.cities import city_metrics
+from tillroll.operators.reports.cities import city_metrics, yearly_city_metrics
 from tillroll.operators.reports.customers import tier_counts
+from tillroll.operators.reports.payments import yearly_payment_metrics
+from tillroll.operators.reports.subtotals import SALE_COUNT, yearly_subtotals
 from tillroll.operators.summaries import CITY_SUMMARY
-from tillroll.plans.reporting import REPORTS, Answer, with_fallback
+from tillroll.plans.reporting import REPORTS, Answer, is_unreadable, with_fallback
+from tillroll.scaling.scratch import materialize
 from tillroll.warehouse import Warehouse
 
 
@@ -35,6 +38,10 @@ _DERIVED: dict[str, tuple[str, Callable[[DataFrame, str | None], DataFrame]]] =
 }
 PANELS = (*REPORTS, *_DERIVED)
 
+# The reports that can be rolled up from yearly subtotals, and the panels that need one of them.
+_YEARLY = {"yoy_city": yearly_city_metrics, "yoy_payment": yearly_payment_metrics}
+_YEARLY_PANELS = {*_YEARLY, *(name for name, (report, _) in _DERIVED.items() if report in _YEARLY)}
+
 
 @dataclass(frozen=True)
 class Dashboard:
@@ -44,18 +51,46 @@ class Dashboard:
     export_folder: str | None = None
     as_of: date | None = None
 
-    def serve(self, panel: str, choice: str | None = None) -> Answer:
-        """One of `PANELS`. A series is that of ``choice``, or else of the first on offer."""
+    def serve(
+        self, panel: str, choice: str | None = None, *, subtotals: DataFrame | None = None
+    ) -> Answer:
+        """One of `PANELS`. A series is that of ``choice``, or else of the first on offer.
+
+        Given the fact table's yearly ``subtotals``, a live yearly report reads those instead.
+        """
         report, derive = _DERIVED.get(panel, (panel, lambda rows, _: rows))
-        live = partial(self._live, report)
+        live = partial(self._live, report, subtotals)
         if self.export_folder is None:
             answer = Answer(live(), "live")
         else:
             answer = with_fallback(self.warehouse.spark, report, live, self.export_folder)
         return replace(answer, rows=derive(answer.rows, choice))
 
-    def _live(self, report: str) -> DataFrame:
+    def serve_page(
+        self, panels: Sequence[str] = PANELS, choices: Mapping[str, str] | None = None
+    ) -> dict[str, Answer]:
+        """`serve` several panels, each with its entry in ``choices`` if it has one.
+
+        The yearly reports, choice lists and series among them share one scan of the fact table.
+        """
+        choices = choices or {}
+        subtotals = self._subtotals() if len(_YEARLY_PANELS.intersection(panels)) > 1 else None
+        return {name: self.serve(name, choices.get(name), subtotals=subtotals) for name in panels}
+
+    def _subtotals(self) -> DataFrame | None:
+        """None if the sales cannot be read, so that each report tries and falls back by itself."""
+        try:
+            sales = self.warehouse.fact_table().read()
+            return materialize(yearly_subtotals(sales).drop("total_items"))
+        except Exception as error:
+            if not is_unreadable(error):
+                raise
+        return None
+
+    def _live(self, report: str, subtotals: DataFrame | None) -> DataFrame:
         """The city report is as fresh as the last refresh, and never reads the fact table."""
         if report == "city_metrics":
             return city_metrics(self.warehouse.summary_table(CITY_SUMMARY).read())
+        if report in _YEARLY and subtotals is not None:
+            return _YEARLY[report](subtotals, weight=SALE_COUNT)
         return REPORTS[report](self.warehouse.fact_table().read(), self.as_of)

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.reports import cities, customers, payments
+from tillroll.operators.reports.subtotals import SALE_COUNT, yearly_subtotals
 from tillroll.operators.summaries import CITY_SUMMARY
 from tillroll.plans.concurrency import run_each
 from tillroll.scaling.scratch import materialize_ordered
@@ -54,13 +55,17 @@ def export_reports(
     """Write each report as headered CSV to ``folder/<name>``, replacing an earlier export.
 
     The three customer reports share one cached aggregation, the only large shuffle of the job, and
-    the three payment reports share another.
+    the three payment reports share another with the yearly city report.
     """
-    spark = sales.sparkSession
+    spark, names = sales.sparkSession, list(names)
     store = ReportStore(spark, folder)
-    shared = [customers.customer_totals(sales).persist(), payments.yearly_totals(sales).persist()]
+    subtotals = yearly_subtotals(sales).persist()
+    by_payment = payments.yearly_totals(subtotals, weight=SALE_COUNT).persist()
+    shared = [customers.customer_totals(sales).persist(), by_payment, subtotals]
     payment_names = ("payment_metrics", "yoy_payment", "avg_tx_by_payment")
-    ready = dict(zip(payment_names, payments.reports_from(shared[1])))
+    ready = dict(zip(payment_names, payments.reports_from(by_payment)))
+    if any(name in payment_names for name in names):
+        ready["yoy_city"] = cities.yearly_city_metrics(subtotals, weight=SALE_COUNT)
 
     def export(name: str) -> None:
         store.write(name, ready[name] if name in ready else REPORTS[name](sales, as_of))
@@ -100,7 +105,7 @@ def with_fallback(
     try:
         return Answer(materialize_ordered(live()), "live")
     except Exception as error:
-        if not isinstance(error, OSError) and not _UNREADABLE_SOURCE.search(str(error)):
+        if not is_unreadable(error):
             raise
     if ReportStore(spark, export_folder).has(name):
         log.warning("the sales are unavailable; serving the stored copy of %s", name)
@@ -109,6 +114,11 @@ def with_fallback(
     return Answer(_empty_report(spark, name), "nowhere")
 
 
+def is_unreadable(error: Exception) -> bool:
+    """Whether the error comes from data that is gone or damaged, and not from a faulty query."""
+    return isinstance(error, OSError) or bool(_UNREADABLE_SOURCE.search(str(error)))
+
+
 def _empty_report(spark: SparkSession, name: str) -> DataFrame:
     columns = (F.lit(None).cast(field.dataType).alias(field.name) for field in SALE_SCHEMA)
     return REPORTS[name](spark.range(0).select(*columns), None).limit(0)
