@@ -49,6 +49,7 @@ def test_the_yearly_panels_of_a_page_share_one_scan(stocked, tmp_path):
     with (
         patch.object(FactTable, "read", return_value=sales) as read,
         patch.object(reporting, "materialize_ordered", side_effect=lambda rows: rows),
+        patch.object(reporting, "materialize", side_effect=lambda rows: rows),
     ):
         answers = Dashboard(stocked, str(tmp_path)).serve_page(YEARLY)
     assert read.call_count == 1 and len(answers) == 6
@@ -97,6 +98,27 @@ def test_each_page_is_fresh_and_falls_back_report_by_report(spark, tmp_path):
     assert [answers[panel].served_from for panel in panels] == ["live", "stored"]
 
 
+def test_live_tiers_are_counted_without_storing_the_customers(spark, warehouse, tmp_path):
+    sales = [sale(customer_name=name, promotion="") for name in ("Ann", "ann", "", None)]
+    sales += [sale(customer_name=None, promotion=None)]
+    warehouse.fact_table().append(frame(spark, sales * 5))
+    tiers = Dashboard(warehouse, str(tmp_path)).serve("promo_tiers").rows
+    assert_rows(tiers, [("Highly Responsive", 3), ("Moderately Responsive", 1)], ordered=True)
+    assert spark.read.parquet(*tiers.inputFiles()).count() == 2
+
+
+def test_a_choice_list_is_ordered_without_sampling(stocked, tmp_path, capsys):
+    choices = Dashboard(stocked, str(tmp_path)).serve("city_choices").rows
+    assert_rows(choices, [("", 1), ("Avon", 2)], ordered=True)
+    choices.explain()
+    assert "rangepartitioning" not in capsys.readouterr().out
+
+
+def test_a_page_without_tables_or_export_is_empty(warehouse, tmp_path):
+    for answer in Dashboard(warehouse, str(tmp_path)).serve_page().values():
+        assert answer.served_from == "nowhere" and answer.rows.isEmpty()
+
+
 def test_the_city_report_needs_only_the_summary(spark, warehouse):
     refresh_summaries(warehouse, [CITY_SUMMARY], sales=frame(spark, SALES))
     rows = Dashboard(warehouse).serve("city_metrics").rows

@@ -20,7 +20,9 @@ from tillroll.warehouse import Warehouse
 
 
 def _choices(dimension: str, yearly: DataFrame, _: str | None) -> DataFrame:
-    return report_choices(yearly, [dimension]).drop("dimension").orderBy("sort_position")
+    # One task numbers the list anyway, and `orderBy` would run that task twice to take a sample.
+    choices = report_choices(yearly, [dimension]).drop("dimension")
+    return choices.repartition(1).sortWithinPartitions("sort_position")
 
 
 def _series(dimension: str, yearly: DataFrame, choice: str | None) -> DataFrame:
@@ -61,9 +63,15 @@ class Dashboard:
         report, derive = _DERIVED.get(panel, (panel, lambda rows, _: rows))
         live = partial(self._live, report, subtotals)
         if self.export_folder is None:
-            answer = Answer(live(), "live")
+            return Answer(derive(live(), choice), "live")
+        spark, folder = self.warehouse.spark, self.export_folder
+        if panel == "promo_tiers":
+            # Live tiers are counted first, so that the customers are neither sorted nor written.
+            answer = with_fallback(spark, report, lambda: derive(live(), choice), folder)
+            if answer.served_from == "live":
+                return answer
         else:
-            answer = with_fallback(self.warehouse.spark, report, live, self.export_folder)
+            answer = with_fallback(spark, report, live, folder, ordered=panel in REPORTS)
         return replace(answer, rows=derive(answer.rows, choice))
 
     def serve_page(

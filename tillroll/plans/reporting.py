@@ -14,7 +14,7 @@ from tillroll.operators.reports import cities, customers, payments
 from tillroll.operators.reports.subtotals import SALE_COUNT, yearly_subtotals
 from tillroll.operators.summaries import CITY_SUMMARY
 from tillroll.plans.concurrency import run_each
-from tillroll.scaling.scratch import materialize_ordered
+from tillroll.scaling.scratch import materialize, materialize_ordered
 from tillroll.schema import SALE_SCHEMA
 from tillroll.sources.stored_reports import ReportStore
 
@@ -95,15 +95,22 @@ def serve_report(
 
 
 def with_fallback(
-    spark: SparkSession, name: str, live: Callable[[], DataFrame], export_folder: str
+    spark: SparkSession,
+    name: str,
+    live: Callable[[], DataFrame],
+    export_folder: str,
+    *,
+    ordered: bool = True,
 ) -> Answer:
     """Compute a report, or fall back on its export if its tables are missing or unreadable.
 
     Any other failure is raised, so that a stale copy never hides a fault in a query. Without an
-    export either, the answer has the report's columns and no rows.
+    export either, the answer has the report's columns and no rows. Unless ``ordered``, live rows
+    are not sorted again when they are read.
     """
+    store = materialize_ordered if ordered else materialize
     try:
-        return Answer(materialize_ordered(live()), "live")
+        return Answer(store(live()), "live")
     except Exception as error:
         if not is_unreadable(error):
             raise
