@@ -1,9 +1,11 @@
 """Merging into, cleaning and compacting the fact table."""
 
 from collections import Counter
+from datetime import date
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.faults import OutageError, failing_moves
 from tests.support import LIKE_A_CLUSTER, arrival, as_tuple, assert_rows, awkward_sales, frame, sale
@@ -84,6 +86,42 @@ def test_compaction_keeps_every_row_in_sorted_monthly_files(spark, settings, tmp
         assert all(ids == sorted(ids) for ids in stored)
 
 
+def test_the_layout_after_a_compaction_reads_no_sale_again(spark, tmp_path):
+    sales = [sale(1), sale(1), sale(None, cost="-4"), sale(2, total_cost=None)]
+    sales += [sale(3, txn_ts=None), sale(None, "2024-02-29", total_cost=None)]
+    expected = [
+        (date(2024, 1, 1), 4, 1, 2, 16.0, 1),
+        (date(2024, 2, 1), 1, None, None, None, 1),
+        (None, 1, 3, 3, 10.0, 1),
+    ]
+    table = FactTable(spark, tmp_path)
+    table.append(frame(spark, sales))
+    layout = monthly_layout(table, measured=compact(table))
+    assert set(layout.inputFiles()).isdisjoint(table.read().inputFiles())
+    assert layout.dtypes == monthly_layout(table).dtypes
+    assert_rows(layout, expected)
+    assert_rows(monthly_layout(table), expected)
+
+
+def test_a_compacted_empty_table_has_no_months(spark, tmp_path):
+    table = FactTable(spark, tmp_path)
+    table.create_if_absent()
+    assert monthly_layout(table, measured=compact(table)).isEmpty()
+
+
+def test_compaction_notices_one_cent_in_a_huge_revenue(spark, table, monkeypatch):
+    table.append(frame(spark, [sale(4, cost="9000000000000000")]))
+    replace = table.replace
+
+    def losing_a_cent(rows, **options):
+        cost = F.expr("if(transaction_id = 3, 9.99, total_cost)")
+        replace(rows.withColumn("total_cost", cost), **options)
+
+    monkeypatch.setattr(table, "replace", losing_a_cent)
+    with pytest.raises(ReconciliationError):
+        compact(table)
+
+
 def test_compaction_does_not_switch_to_a_damaged_copy(table, monkeypatch):
     rows, replace = table.read().collect(), table.replace
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import sale_month
-from tillroll.functions.measures import count_and_exact_revenue, revenue
+from tillroll.functions.measures import as_double, count_and_exact_revenue
 from tillroll.operators.quality.arrivals import latest_versions
 from tillroll.operators.quality.duplicates import count_copies
 from tillroll.scaling.joins import Lookup, join_lookup
@@ -36,35 +36,41 @@ def drop_repeats(table: FactTable) -> None:
         table.replace(count_copies(table.read_with_origin(), keep=["source_file"]))
 
 
-def compact(table: FactTable) -> None:
+def compact(table: FactTable) -> DataFrame:
     """Rewrite the table as one folder per month, of few files with disjoint ranges of ids.
 
     Files are cut by size, not by month, so a busy month is spread over many tasks. The table
-    switches only if every month's count and revenue are unchanged.
+    switches only if every month's count and revenue are unchanged. Returns what that check
+    measured on the new files, one row per month, for `monthly_layout`.
     """
     with table.writing():
-        sales = table.read_with_origin()
+        sales, measured = table.read_with_origin(), None
 
         def unchanged(written: DataFrame) -> None:
-            if differences := _monthly_totals(written) ^ _monthly_totals(sales):
+            nonlocal measured
+            measured = materialize(_measure_months(written).coalesce(1))
+            totals = measured.select("sale_month", "total_transactions", "total_revenue").collect()
+            if differences := set(map(tuple, totals)) ^ _monthly_totals(sales):
                 raise ReconciliationError(f"compaction changed these totals: {sorted(differences)}")
 
         by_month = sales.withColumn(MONTH_FOLDER, sale_month())
         table.replace(by_month, folders_by=[MONTH_FOLDER], check=unchanged)
+    return measured
 
 
-def monthly_layout(table: FactTable) -> DataFrame:
-    """Per month: its rows, range of ids and revenue, and how many files they are spread over."""
-    return (
-        table.read()
-        .groupBy(sale_month().alias("sale_month"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("transaction_id").alias("min_id"),
-            F.max("transaction_id").alias("max_id"),
-            revenue().alias("total_revenue"),
-            F.count_distinct("_metadata.file_path").cast("int").alias("file_count"),
-        )
+def monthly_layout(table: FactTable, *, measured: DataFrame | None = None) -> DataFrame:
+    """Per month: its rows, range of ids and revenue, and how many files they are spread over.
+
+    Given what `compact` ``measured``, this is the layout that it left, and no sale is read again.
+    """
+    months = _measure_months(table.read()) if measured is None else measured
+    return months.select(
+        "sale_month",
+        F.col("total_transactions").alias("row_count"),
+        "min_id",
+        "max_id",
+        as_double("total_revenue"),
+        "file_count",
     )
 
 
@@ -86,5 +92,14 @@ def _merge(table: FactTable, arrivals: DataFrame, batch: str) -> None:
     table.append(rows, batch, retire=files)
 
 
+def _measure_months(stored: DataFrame) -> DataFrame:
+    return stored.groupBy(sale_month().alias("sale_month")).agg(
+        *count_and_exact_revenue(),
+        F.min("transaction_id").alias("min_id"),
+        F.max("transaction_id").alias("max_id"),
+        F.count_distinct("_metadata.file_path").cast("int").alias("file_count"),
+    )
+
+
 def _monthly_totals(sales: DataFrame) -> set[tuple]:
     return set(map(tuple, sales.groupBy(sale_month()).agg(*count_and_exact_revenue()).collect()))
